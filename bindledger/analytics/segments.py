@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +33,32 @@ def agency_traits(log: DataFrame, threshold: int, min_quotes: int) -> DataFrame:
     )
 
 
-def _best_model(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+def _cluster(points: DataFrame, scores: list[str], segments: int, agencies: int) -> DataFrame:
+    if not scores:
+        return points.withColumn("segment", F.lit(0))
+    points = VectorAssembler(inputCols=scores, outputCol="features").transform(points)
+    total_variance = agencies * len(scores)
     fitted = []
     for seed in range(MAX_STARTS):
         model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
         fitted.append((model.summary.trainingCost, seed, model))
         if fitted[-1][0] <= UNEXPLAINED_SHARE * total_variance:
             break
-    return min(fitted)[2]
+    return min(fitted)[2].transform(points)
+
+
+def _use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
+    """k-means leaves segments empty when agencies coincide; give each one from the largest."""
+    sizes = dict(assigned.groupBy("segment").count().collect())
+    unused = [segment for segment in range(segments) if segment not in sizes]
+    if not sizes or not unused:
+        return assigned
+    largest = max(sizes, key=sizes.get)
+    members = assigned.where(F.col("segment") == largest).orderBy("producercode")
+    segment = F.col("segment")
+    for spare, agency in zip(unused, members.take(len(unused) + 1)[1:]):
+        segment = F.when(F.col("producercode") == agency.producercode, spare).otherwise(segment)
+    return assigned.withColumn("segment", segment)
 
 
 def segment_agencies(traits: DataFrame, segments: int) -> DataFrame:
@@ -56,12 +74,11 @@ def segment_agencies(traits: DataFrame, segments: int) -> DataFrame:
         for name, mean, deviation in zip(TRAITS, means, deviations)
         if deviation
     }
+    points = traits.withColumns(scores)
+    assigned = _use_every_segment(_cluster(points, list(scores), segments, agencies), segments)
     if not scores:
-        return traits.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+        return assigned.withColumn("distance", F.lit(0.0))
 
-    assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
-    points = assembler.transform(traits.withColumns(scores))
-    assigned = _best_model(points, segments, agencies * len(scores)).transform(points)
     centres = assigned.groupBy("segment").agg(*(F.avg(z).alias(f"mean_{z}") for z in scores))
     distance = F.sqrt(sum((F.col(z) - F.col(f"mean_{z}")) ** 2 for z in scores))
     # There is one centre per segment.

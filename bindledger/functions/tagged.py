@@ -63,7 +63,8 @@ def untag(value: Column) -> Column:
     Tags only wrap values, so one left-to-right pass over the tokens removes them without a schema.
     Whole numbers lose their fraction, and unreadable numbers become null.
     """
-    with_nulls = F.regexp_replace(F.to_json(value), _NO_VALUE, '{"NULL":null}')
+    with_zeros = F.regexp_replace(F.to_json(value), r'(\{"N":"[+-]?)\.(?=\d)', r"$1\0.")
+    with_nulls = F.regexp_replace(with_zeros, _NO_VALUE, '{"NULL":null}')
     return F.regexp_replace(with_nulls, "|".join(_TOKENS), _CAPTURED_PARTS)
 
 

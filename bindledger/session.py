@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Set each of ``defaults`` unless the cluster or the caller has chosen a value."""
@@ -42,6 +46,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     )
 
 
+def local_settings(cores: int | None = None, java_options: str = "") -> dict[str, str]:
+    """Settings for one machine, where the cost per file and per task outweighs that per row."""
+    cores = cores or os.cpu_count()
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Without its native library, Hadoop starts a chmod process for every file it creates.
+        # Leaving out checksum files halves their number, and vfork makes each start cheaper.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": f"{_FAST_PROCESS_START} {java_options}",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
