@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import cycle_close, day_number, month_start
-from bindledger.functions.money import exact, or_zero, total
+from bindledger.functions.dates import SHORTEST_MONTH, cycle_close, day_number, month_start
+from bindledger.functions.keys import standard_producer_code
+from bindledger.functions.money import bind_ratio, cents, exact, or_zero, total
 from bindledger.functions.text import is_filled
-from bindledger.operators.bills import charge_quotes
+from bindledger.operators.bills import BILL, bill_quotes, charge_quotes
 from bindledger.operators.counters import counter_key
 from bindledger.operators.cycles import CYCLE
 from bindledger.operators.order_log import QUOTE
 from bindledger.operators.quotes import cycle_quotes, save_time_ranking
 from bindledger.operators.relational import keep_greatest
 
-_SHORTEST_MONTH = 28
-
 
 def compare_counters(counters: DataFrame, bills: DataFrame, threshold: int) -> DataFrame:
     """Set the counters shown to agencies beside the bills, with a ``verdict`` on each pair."""
@@ -91,7 +90,7 @@ def policies_of_other_type(charges: DataFrame, log: DataFrame) -> DataFrame:
     ingestion month, keeping apart only the days on which a month can end.
     """
     day = F.col("ingestion_yyyymmdd")
-    landed = F.greatest(day, F.floor(day / 100) * 100 + _SHORTEST_MONTH)
+    landed = F.greatest(day, F.floor(day / 100) * 100 + SHORTEST_MONTH)
     rows = log.where(is_filled("quoteid")).withColumns(
         {"other_type": F.col("log_type"), "landed": landed}
     )
@@ -127,3 +126,23 @@ def transfers(log: DataFrame, threshold: int) -> DataFrame:
             F.sum("amount").cast("double").alias("charged_amount"),
         )
     )
+
+
+def split_agencies(log: DataFrame, threshold: int) -> DataFrame:
+    """The agencies billed under several spellings of their code, and their bill if joined up."""
+    bills = bill_quotes(cycle_quotes(log), threshold, chargeable=total("chargeable"))
+    joined = bills.groupBy(*CYCLE, standard_producer_code("producercode").alias("producercode")).agg(
+        F.count("*").alias("spellings"),
+        bind_ratio(F.sum("binds"), F.sum("quotes")).alias("joint_ratio"),
+        F.sum("totalamount").alias("billed"),
+        cents(F.sum("chargeable")).alias("exposure"),
+    )
+    due = F.when(F.col("joint_ratio") < threshold, F.col("exposure")).otherwise(0)
+    return joined.where("spellings > 1").select(
+        *BILL,
+        "spellings",
+        "joint_ratio",
+        F.col("billed").cast("double").alias("billed_amount"),
+        due.cast("double").alias("joint_amount"),
+        (due - F.col("billed")).cast("double").alias("adjustment"),
+    )

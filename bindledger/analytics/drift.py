@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.documents import json_type
-from bindledger.functions.tagged import VARIANT_MAP
+from bindledger.functions.documents import VARIANT_MAP, json_type
 from bindledger.operators.intake import BILLING, accepted_saves
 from bindledger.operators.payloads import KNOWN_KEYS
 from bindledger.operators.relational import shared

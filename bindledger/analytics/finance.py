@@ -11,6 +11,8 @@ from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by, landed_early, with_order_month
 from bindledger.operators.quotes import cycle_quotes, quote_views
 from bindledger.operators.relational import attach, shared, with_subtotals
+from bindledger.operators.reports import as_quotes
+from bindledger.sources.reports import LABEL
 
 
 def restatements(log: DataFrame, threshold: int) -> DataFrame:
@@ -147,3 +149,26 @@ def sample_charges(charges: DataFrame, size: int, seed: int) -> DataFrame:
     return drawn.join(populations, list(BILL)).select(
         *BILL, "draw_no", "quoteid", "amount", "population", weight.alias("weight")
     )
+
+
+def forgone_by_waivers(transactions: DataFrame, threshold: int) -> DataFrame:
+    """The bills with unbound quotes that were let off by hand, and the amount that this cost."""
+    quotes = as_quotes(transactions)
+    let_off = ~F.col("bound") & (F.col("waived") != "N")
+    bills = bill_quotes(
+        quotes,
+        threshold,
+        LABEL,
+        hand_waived=F.count_if(let_off),
+        unclear_waivers=F.count_if(let_off & (F.col("waived") != "Y")),
+        in_full=cents(total(F.when(~F.col("bound"), F.col("spend")))),
+    )
+    return bills.where("hand_waived > 0").select(
+        *LABEL,
+        "producercode",
+        "ratio",
+        "hand_waived",
+        "unclear_waivers",
+        as_double("totalamount"),
+        F.expr("double(if(billed, in_full - totalamount, 0)) AS forgone_amount"),
+    )

@@ -80,7 +80,7 @@ def _hubs(saves: DataFrame) -> DataFrame:
 
 def _with_component(quotes: DataFrame, saves: DataFrame) -> DataFrame:
     """Label quotes by household. Linking each quote to its licences' hubs avoids all pairs."""
-    links = attach(_listings(saves), _hubs(saves), ["licence"], "inner").where("quoteid != hub")
+    links = attach(_listings(saves).distinct(), _hubs(saves), ["licence"]).where("quoteid != hub")
     labels = connected_components(links.selectExpr("hub AS a", "quoteid AS b").distinct())
     labelled = attach(quotes, labels.withColumnRenamed("node", "quoteid"), ["quoteid"])
     return labelled.withColumn("component", F.coalesce("component", "quoteid"))

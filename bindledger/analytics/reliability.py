@@ -9,6 +9,7 @@ from bindledger.functions.dates import epoch_seconds, parse_audit_time, seconds_
 from bindledger.functions.keys import failed_report_type
 from bindledger.functions.money import or_zero
 from bindledger.functions.text import is_filled, or_empty
+from bindledger.operators.changes import IMAGE, KEYS, OLD_IMAGE, RECORD, RECORD_ID
 from bindledger.operators.intake import CALL_ORDER, CORRELATION_HEADER, SAVE_RESOURCE
 from bindledger.operators.relational import attach, keep_greatest, shared
 from bindledger.operators.sessions import number_runs, time_slot
@@ -77,16 +78,14 @@ def as_save_calls(lost: DataFrame) -> DataFrame:
 
 def landing_counts(audit_log: DataFrame, log: DataFrame) -> DataFrame:
     """Per audit day, how often the saves audited as published are found in the log."""
-    published = (
+    published = shared(
         audit_log.where((F.col("status") == "Success") & is_filled("correlationid"))
         .groupBy("correlationid", F.col("pk").alias("quoteid"))
         .agg(F.substring(F.min("sk"), 1, len("yyyy-MM-dd")).alias("audit_day"))
     )
-    by_quote = shared(
-        log.where(is_filled("correlationid"))
-        .groupBy("correlationid", "quoteid")
-        .agg(F.count("*").alias("own_rows"))
-    )
+    logged = log.groupBy("correlationid", "quoteid").agg(F.count("*").alias("own_rows"))
+    published_ids = published.select("correlationid").distinct()
+    by_quote = shared(attach(logged, published_ids, ["correlationid"], "semi"))
     by_save = by_quote.groupBy("correlationid").agg(F.sum("own_rows").alias("log_rows"))
     found = attach(
         attach(published, by_quote, ["correlationid", "quoteid"]), by_save, ["correlationid"]
@@ -145,14 +144,17 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
     def entries(forward: Column, backward: Column) -> Column:
         return F.inline(F.array(entry(forward, 1), entry(backward, -1)))
 
-    wanted = attach(log_rows, publishes.select("correlationid").distinct(), ["correlationid"], "semi")
-    ticks = wanted.groupBy("correlationid", "at").agg(
-        F.count("*").alias("log_rows"), F.min("ingestion_yyyymmdd").alias("first_ingestion")
+    ends = publishes.select(
+        "pk", "sk", "correlationid", "at", entries(seconds + tolerance_seconds, seconds - tolerance_seconds)
     )
-    ends = entries(seconds + tolerance_seconds, seconds - tolerance_seconds)
-    marks = ticks.select("*", entries(seconds, seconds)).unionByName(
-        publishes.select("pk", "sk", "correlationid", "at", ends), allowMissingColumns=True
+    ticks = (
+        log_rows.groupBy("correlationid", "at")
+        .agg(F.count("*").alias("log_rows"), F.min("ingestion_yyyymmdd").alias("first_ingestion"))
+        .withColumn("slot", time_slot("at", 2 * tolerance_seconds))
     )
+    searched = ["correlationid", "slot"]
+    near = attach(ticks, ends.select(*searched).distinct(), searched, "semi").drop("slot")
+    marks = near.select("*", entries(seconds, seconds)).unionByName(ends, allowMissingColumns=True)
     # Log rows have no pk and so sort first at equal positions, which includes both limits.
     totals = Timeline.of(
         stage(marks, "marks"), ["correlationid", "slot", "direction"], ["position", "pk", "sk"]
@@ -162,3 +164,36 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
         .groupBy("pk", "sk", "correlationid", F.col("at").alias("audited_at"))
         .agg(or_zero(F.sum("seen")).alias("log_rows"), F.min("earliest").alias("first_ingestion"))
     )
+
+
+def broken_chains(records: DataFrame) -> DataFrame:
+    """The change records that do not follow from the previous record of their item.
+
+    The ``gap`` is 'lost_remove' if an existing item is inserted, 'lost_insert' if a removed one is
+    changed, and 'lost_update' if the old image is of another save than the one last seen.
+    """
+    links = records.select(
+        KEYS.text("PK").alias("pk"),
+        KEYS.text("SK").alias("sk"),
+        *RECORD_ID,
+        RECORD.text("eventName").alias("event_name"),
+        OLD_IMAGE.string("CorrelationID").alias("old_save"),
+        IMAGE.string("CorrelationID").alias("new_save"),
+    ).dropna(subset=["pk", "sk", "event_name"])
+    chained = Timeline.of(stage(links.distinct(), "links"), ["pk", "sk"], RECORD_ID).measure(
+        before=previous_row("batch_id", "event_name", "new_save")
+    )
+    existed, inserts = F.expr("before.event_name != 'REMOVE'"), F.expr("event_name = 'INSERT'")
+    gap = (
+        F.when(existed & inserts, "lost_remove")
+        .when(~existed & ~inserts, "lost_insert")
+        .when(F.col("old_save") != F.col("before.new_save"), "lost_update")
+    )
+    return chained.rows.where(gap.isNotNull()).select(
+        *RECORD_ID,
+        "pk",
+        "sk",
+        "event_name",
+        F.col("before.batch_id").alias("previous_batch_id"),
+        gap.alias("gap"),
+    )

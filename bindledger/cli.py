@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from bindledger.catalog import JOBS, Job
 from bindledger.operators.cycles import InvalidRun
-from bindledger.session import build_session
+from bindledger.session import build_session, local_settings
+from bindledger.sources.workspace import staging_scope
 from bindledger.streaming.runner import Pace
 
 
@@ -38,6 +39,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.add_argument("data_dir", help="folder that holds the input tables")
     parser.add_argument("--result", help="new folder for the result as Parquet; default: a preview")
+    parser.add_argument("--local", action="store_true", help="tune Spark for this one machine")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         _add_option(parser, parameter.name, parameter.default)
 
@@ -61,11 +63,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bindledger").setLevel(logging.INFO)
-    try:
-        result = job(build_session(), **options)
-    except (InvalidRun, FileNotFoundError) as error:
-        parser.error(str(error))
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    spark = build_session(local_settings() if options.pop("local") else None)
+    with staging_scope(spark):
+        try:
+            result = job(spark, **options)
+        except (InvalidRun, FileNotFoundError) as error:
+            parser.error(str(error))
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bindledger.functions.text import as_column, matching
 
 MONTHS_TO_CLOSE = 2
+SHORTEST_MONTH = 28
 AUDIT_TIME_ZONE = "America/New_York"
 
 _YEAR = r"(?!0000)\d{4}"

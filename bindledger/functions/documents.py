@@ -15,15 +15,19 @@ from bindledger.functions.dates import at_clock_time, parse_us_date
 from bindledger.functions.text import matching, parse_boolean
 
 ENVELOPE_ROOT = "$[0]"
+VARIANT_MAP = "map<string,variant>"
 
 _MEMBER_NAME = r'[{,]\s*+"\w++"\s*+:\s*+'
 _EXPONENT = r"[eE][+-]?\d+"
 _RESPELT_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d+(?:{_EXPONENT})?|{_EXPONENT})|-?[1-9]\d{{38,}}"
+# A much cheaper test, which few documents pass.
+_MAY_BE_RESPELT = r":\s*+-?\d{1,38}+[\d.eE]"
 
 
 def quote_fractions(text: Column) -> Column:
     """Put quotes round the numbers that parsing would respell, so that 1.50 stays '1.50'."""
-    return F.regexp_replace(text, f"({_MEMBER_NAME})({_RESPELT_NUMBER})", '$1"$2"')
+    quoted = F.regexp_replace(text, f"({_MEMBER_NAME})({_RESPELT_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(_MAY_BE_RESPELT), quoted).otherwise(text)
 
 
 def parse_in_envelope(text: Column, seal: Column) -> Column:

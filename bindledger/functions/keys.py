@@ -10,6 +10,14 @@ COUNTER_PREFIX = "v0ProducerCode#"
 COUNTER_SORT_KEY = "OrderMonth#%s#OrderYear#%s#ProducerCode#%s"
 FAILURE_SUFFIX = "#Failure"
 UNKNOWN_REPORT_TYPE = "UNKNOWN"
+PRODUCER_CODE_DIGITS = 8
+
+
+def standard_producer_code(code: Column | str) -> Column:
+    """A code without outer spaces and, if it is a number, with the zeros that clients drop."""
+    code = F.trim(code)
+    is_short_number = code.rlike(rf"\A\d{{1,{PRODUCER_CODE_DIGITS}}}\z")
+    return F.when(is_short_number, F.lpad(code, PRODUCER_CODE_DIGITS, "0")).otherwise(code)
 
 
 def counter_pk(report_type: Column | str) -> Column:

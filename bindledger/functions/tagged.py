@@ -6,8 +6,6 @@ Every value is wrapped in an object naming its type, at every depth: ``{"S": "OH
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +13,15 @@ from bindledger.functions.documents import Fields
 from bindledger.functions.money import MONEY
 from bindledger.functions.text import matching, parse_whole
 
-VARIANT_MAP = "map<string,variant>"
-
-# JSON nested over 1,000 deep does not parse, and each tagged level takes two levels of JSON.
-_DEEPEST_LEVEL = 500
+TEXT_MAP = "map<string,string>"
+OPENED_VALUE = f"struct<S:string,N:string,BOOL:string,`NULL`:string,M:{TEXT_MAP},L:array<string>>"
 
+_TEXT_TAGS = ("S", "N", "BOOL")
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r'"(?:\+|(-))?0*(\d+)(?:\.0*|(\.\d+))?([eE][+-]?\d+)?"'
-_NO_VALUE = rf'\{{"NULL":\w+\}}|\{{"N":(?!{_NUMBER}){_STRING}\}}'
+_UNREADABLE_NUMBER = rf'\{{"N":(?!{_NUMBER}){_STRING}\}}'
+# What plain JSON spells with characters that the tagged form lacks.
+_REPAIRS = {'{"NULL":true}': '{"NULL":null}', '{"N":".': '{"N":"0.', '{"N":"-.': '{"N":"-0.'}
 # The tokens of compact tagged JSON. Each captures the part that plain JSON keeps.
 _TOKENS = (
     rf'\{{"N":{_NUMBER}\}}',
@@ -50,68 +49,43 @@ class TaggedFields(Fields):
         return self.get(f"{key}.N", "string").try_cast(MONEY)
 
     def text(self, key: str) -> Column:
-        return F.coalesce(*(self.get(f"{key}.{tag}", "string") for tag in ("S", "N", "BOOL")))
+        return F.coalesce(*(self.get(f"{key}.{tag}", "string") for tag in _TEXT_TAGS))
 
     def integer(self, key: str) -> Column:
         digits = matching(self.string(key), r"\d+")
         return parse_whole(F.coalesce(self.get(f"{key}.N", "string"), digits))
 
 
-def untag(value: Column) -> Column:
-    """A tagged variant as plain JSON text, at any depth.
+def untag(text: Column) -> Column:
+    """Compact tagged JSON as plain JSON, at any depth.
 
     Tags only wrap values, so one left-to-right pass over the tokens removes them without a schema.
     Whole numbers lose their fraction, and unreadable numbers become null.
     """
-    with_zeros = F.regexp_replace(F.to_json(value), r'(\{"N":"[+-]?)\.(?=\d)', r"$1\0.")
-    with_nulls = F.regexp_replace(with_zeros, _NO_VALUE, '{"NULL":null}')
+    for sent, repaired in _REPAIRS.items():
+        text = F.replace(text, F.lit(sent), F.lit(repaired))
+    with_nulls = F.regexp_replace(text, _UNREADABLE_NUMBER, '{"NULL":null}')
     return F.regexp_replace(with_nulls, "|".join(_TOKENS), _CAPTURED_PARTS)
 
 
+def open_value(text: Column) -> Column:
+    """Parse the outermost tag of a value into an ``OPENED_VALUE``; its members stay JSON text."""
+    return F.from_json(text, OPENED_VALUE)
+
+
 def members(value: Column) -> Column:
-    """What an M or L value holds, by attribute name or list position; empty for other values."""
-    items = F.try_variant_get(value, "$.L", "array<variant>")
-    by_position = F.transform(items, lambda item, place: F.struct(place.cast("string"), item))
-    return F.coalesce(
-        F.try_variant_get(value, "$.M", VARIANT_MAP),
-        F.map_from_entries(by_position),
-        F.create_map().cast(VARIANT_MAP),
-    )
-
-
-def leaf(value: Column) -> Column:
-    """The ``tag`` and ``text`` of a scalar or of an empty map or list; null for anything else."""
-    scalars = {tag: F.try_variant_get(value, f"$.{tag}", "string") for tag in ("S", "N", "BOOL")}
-    textless = {
-        "NULL": F.try_variant_get(value, "$.NULL", "string").isNotNull(),
-        "M": F.try_variant_get(value, "$.M", "string") == "{}",
-        "L": F.try_variant_get(value, "$.L", "string") == "[]",
-    }
-
-    def described(tag: str, text: Column) -> Column:
-        return F.struct(F.lit(tag).alias("tag"), text.alias("text"))
-
-    no_text = F.lit(None).cast("string")
-    return F.coalesce(
-        *(F.when(text.isNotNull(), described(tag, text)) for tag, text in scalars.items()),
-        *(F.when(applies, described(tag, no_text)) for tag, applies in textless.items()),
-    )
-
-
-def descendants(roots: Column, node_type: str, children: Callable[[Column], Column]) -> Column:
-    """``roots`` and all nodes below them, found level by level within the row.
-
-    ``children`` maps a node to an array of nodes of the same ``node_type``.
-    """
+    """What an opened M or L holds, by attribute name or list position; empty for other values."""
+    by_position = F.transform(value["L"], lambda item, place: F.struct(place.cast("string"), item))
+    return F.coalesce(value["M"], F.map_from_entries(by_position), F.create_map().cast(TEXT_MAP))
+
 
-    def state(level: Column, found: Column) -> Column:
-        return F.struct(level.alias("level"), found.alias("found"))
+def leaf_tag(value: Column) -> Column:
+    """The tag of an opened scalar or empty map or list; null for anything else."""
+    scalars = (F.when(value[tag].isNotNull(), tag) for tag in (*_TEXT_TAGS, "NULL"))
+    empties = (F.when(F.size(value[tag]) == 0, tag) for tag in ("M", "L"))
+    return F.coalesce(*scalars, *empties)
 
-    def descend(walk: Column, _: Column) -> Column:
-        level = walk["level"]
-        deeper = state(F.flatten(F.transform(level, children)), F.concat(walk["found"], level))
-        return F.when(F.size(level) > 0, deeper).otherwise(walk)
 
-    nodes = f"array<{node_type}>"
-    start = state(roots, F.array()).cast(f"struct<level:{nodes},found:{nodes}>")
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_DEEPEST_LEVEL)), start, descend)["found"]
+def leaf_text(value: Column) -> Column:
+    """An opened string, number or boolean as it was written."""
+    return F.coalesce(*(value[tag] for tag in _TEXT_TAGS))

@@ -35,7 +35,7 @@ def parse_decimal(text: Column | str) -> Column:
     return matching(text, _PLAIN_DECIMAL).cast("double")
 
 
-def parse_number(text: Column | str, data_type: str) -> Column:
+def parse_number(text: Column | str, data_type: str = "double") -> Column:
     """Read a decimal number that may have an exponent, as JSON numbers can."""
     return matching(text, rf"{_PLAIN_DECIMAL}(?:[eE][+-]?\d{{1,3}})?").try_cast(data_type)
 

@@ -53,18 +53,26 @@ EVENT_COLUMNS = (
 
 
 def unpack_batches(feed: DataFrame) -> DataFrame:
-    """One row per ``record`` of each batch.
+    """One row per record of each batch, parsed as ``record`` and compact as ``record_text``.
 
     An unreadable batch gives one row with ``record_index`` -1 and its text in ``bad_batch``.
     """
     parsed = with_document(feed, "batch_json", verbatim_numbers=False)
     batches = with_once(parsed, records=BODY.get("Records", "array<variant>"))
-    return batches.selectExpr(
-        "batch_id",
-        "arrived_at",
-        "if(records IS NULL, batch_json, NULL) AS bad_batch",
-        "posexplode(coalesce(records, array(NULL))) AS (record_index, record)",
-    ).withColumn("record_index", F.expr("if(bad_batch IS NULL, record_index, -1)"))
+    # Copying the text out of the batch is several times faster than printing a variant.
+    texts = F.from_json("batch_json", "Records array<string>")["Records"]
+    return (
+        batches.withColumns({"texts": texts, "bad_batch": F.expr("nvl2(records, NULL, batch_json)")})
+        .selectExpr("*", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
+        .selectExpr(
+            "batch_id",
+            "nvl2(bad_batch, -1, place) AS record_index",
+            "arrived_at",
+            "bad_batch",
+            "record",
+            "get(texts, place) AS record_text",
+        )
+    )
 
 
 def triage(feed: DataFrame) -> DataFrame:
@@ -86,6 +94,11 @@ def triage(feed: DataFrame) -> DataFrame:
     return with_once(records, outcome=outcome)
 
 
+def record_name() -> Column:
+    """The text by which log rows and audit entries remember the record they came from."""
+    return F.concat_ws("/", *RECORD_ID)
+
+
 def is_rejected() -> Column:
     """Whether a triaged record failed validation, as opposed to being skipped or published."""
     return F.col("outcome").isin(*REJECTED)
@@ -98,14 +111,13 @@ def rejected_text() -> Column:
 
 def _plain_payload() -> Column:
     payload_map = Fields("record", f"{IMAGE.path}.payload.M")
-    return F.when(payload_map.exists(), untag(IMAGE.get("payload")))
+    text = F.get_json_object("record_text", f"{IMAGE.path}.payload")
+    return F.when(payload_map.exists(), untag(text))
 
 
 def audit_entry() -> Column:
     """The audit entry of a triaged record: new quotes succeed, rejects fail, the rest have none."""
-    step = AuditedStep(
-        "publish", F.concat_ws("/", *RECORD_ID), "arrived_at", IMAGE.text("CorrelationID")
-    )
+    step = AuditedStep("publish", record_name(), "arrived_at", IMAGE.text("CorrelationID"))
     quote_id = IMAGE_BILLING.string("quoteID")
     is_new_quote = (
         (F.col("outcome") == "publish")

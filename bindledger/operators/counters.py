@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.keys import counter_pk, counter_sk
+from bindledger.functions.keys import counter_pk, counter_sk, standard_producer_code
 from bindledger.functions.money import bind_ratio, or_zero
 from bindledger.functions.text import is_filled, parameter
 from bindledger.operators.cycles import with_order_month
@@ -18,6 +18,7 @@ from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.operators.quotes import fill_billing_values, save_time_ranking
 from bindledger.operators.relational import keep_greatest
 
+LOOKUP_PARAMETERS = ("reporttype", "ordermonth", "orderyear", "producercode")
 COUNTS = ("ordercounter", "bindcounter")
 # What the counters need to know about an event, beside its item key.
 COUNTED_STATE = (*EVENT_ORDER, "producercode", "order_month", "bound")
@@ -77,17 +78,17 @@ def add_to_counters(stored: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
+def _key_named_by(report_type: Column, month: Column, year: Column, producer: Column) -> list[Column]:
+    return [counter_pk(report_type).alias("pk"), counter_sk(month, year, producer).alias("sk")]
+
+
+def _lookup_parameters() -> list[Column]:
+    return [parameter("params", name) for name in LOOKUP_PARAMETERS]
+
+
 def look_up_counters(lookups: DataFrame, counters: DataFrame) -> DataFrame:
     """Answer each call with the stored values of exactly the counter it names."""
-    report_type, month, year, producer = (
-        parameter("params", name)
-        for name in ("reporttype", "ordermonth", "orderyear", "producercode")
-    )
-    asked = lookups.select(
-        "lookup_id",
-        counter_pk(report_type).alias("pk"),
-        counter_sk(month, year, producer).alias("sk"),
-    )
+    asked = lookups.select("lookup_id", *_key_named_by(*_lookup_parameters()))
     answered = asked.join(counters.withColumn("found", F.lit(True)), ["pk", "sk"], "left")
     response = F.struct(
         F.col("ordercounter").alias("orderCounter"),
@@ -104,3 +105,30 @@ def look_up_counters(lookups: DataFrame, counters: DataFrame) -> DataFrame:
         "bindratio",
         response_json.alias("response_json"),
     )
+
+
+def explain_misses(lookups: DataFrame, counters: DataFrame) -> DataFrame:
+    """The calls that name no counter, each with its ``cause``.
+
+    A call is 'misspelt' if it would have found the counter ``meant_pk``, ``meant_sk`` with an
+    upper-case type, an unpadded month and a standard producer code. Otherwise it is 'incomplete' if
+    a parameter is missing, and 'no_counter' if not.
+    """
+    sent = report_type, month, year, producer = _lookup_parameters()
+    unpadded = F.regexp_replace(month, r"\A0+", "")
+    meant = _key_named_by(F.upper(report_type), unpadded, year, standard_producer_code(producer))
+    misses = lookups.select(
+        "lookup_id",
+        *_key_named_by(*sent),
+        F.struct(*meant).alias("meant"),
+        F.array_contains(F.array(*sent), "").alias("incomplete"),
+    ).join(counters, ["pk", "sk"], "anti")
+    known = counters.selectExpr("pk AS meant_pk", "sk AS meant_sk")
+    cause = (
+        F.when(F.isnotnull("meant_pk"), "misspelt")
+        .when(F.col("incomplete"), "incomplete")
+        .otherwise("no_counter")
+    )
+    return misses.join(known, F.expr("meant.pk = meant_pk AND meant.sk = meant_sk"), "left").select(
+        "lookup_id", "pk", "sk", cause.alias("cause"), "meant_pk", "meant_sk"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.dates import (
     MONTHS_TO_CLOSE,
+    SHORTEST_MONTH,
     close_month_of,
     cycle_close,
     day_number,
@@ -114,8 +115,11 @@ def landed_early() -> Column:
 
 def landed_by(months_after: int = MONTHS_TO_CLOSE) -> Column:
     """Whether a log row was ingested by a month end of its cycle; by default, the close."""
+    day = F.col("ingestion_yyyymmdd")
     month_end = F.last_day(F.add_months("firstorderdate", months_after))
-    return F.col("ingestion_yyyymmdd") <= day_number(month_end)
+    # The first test spares most rows the calendar arithmetic of the second.
+    within_order_month = day <= month_number("firstorderdate") * 100 + SHORTEST_MONTH
+    return within_order_month | (day <= day_number(month_end))
 
 
 def with_order_month(log: DataFrame) -> DataFrame:

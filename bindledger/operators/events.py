@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import cycle_close, day_number
-from bindledger.functions.documents import Fields
-from bindledger.functions.tagged import VARIANT_MAP
+from bindledger.functions.documents import VARIANT_MAP, Fields
 from bindledger.functions.text import is_filled
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING

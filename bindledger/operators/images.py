@@ -2,78 +2,101 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.tagged import VARIANT_MAP, descendants, leaf, members
+from bindledger.functions.tagged import (
+    OPENED_VALUE,
+    TEXT_MAP,
+    TaggedFields,
+    leaf_tag,
+    leaf_text,
+    members,
+    open_value,
+)
 from bindledger.functions.text import parse_number
 from bindledger.operators.changes import IMAGE, OLD_IMAGE, RECORD, RECORD_ID
-from bindledger.operators.relational import with_once
+
+_NODES = f"array<struct<leaf_path:string,old:{OPENED_VALUE},new:{OPENED_VALUE}>>"
+_LEAVES = "array<struct<leaf_path:string,old_tag:string,old_value:string,new_tag:string,new_value:string>>"
+# Three nested loops of eight steps reach 512 levels, which is deeper than the JSON parser accepts.
+# Spark copies the accumulator at every step, so one long loop would be slow even when idle.
+_NESTED_LOOPS = 3
+_STEPS_PER_LOOP = 8
 
 
-def _below(node: Column) -> Column:
-    return F.concat(node["leaf_path"], F.lit("."))
+def _unequal_members(prefix: Column, old: Column, new: Column) -> Column:
+    def node(name: Column, before: Column, after: Column) -> Column:
+        opened = F.struct(F.concat(prefix, name), open_value(before), open_value(after))
+        return F.when(~before.eqNullSafe(after), opened)
 
+    return F.array_compact(F.map_values(F.map_zip_with(old, new, node)))
 
-def _nodes(prefix: Column, values: Column) -> Column:
-    def node(entry: Column) -> Column:
-        path = F.concat(prefix, entry["key"])
-        return F.struct(path.alias("leaf_path"), entry["value"].alias("value"))
 
-    return F.transform(F.map_entries(values), node)
+def _has_members(node: Column) -> Column:
+    return F.greatest(*(F.size(node[side][tag]) for side in ("old", "new") for tag in "ML")) > 0
 
 
-def _changed_nodes(prefix: Column, old: Column, new: Column) -> Column:
-    def node(name: Column, before: Column, after: Column) -> Column:
-        path = F.concat(prefix, name)
-        return F.struct(path.alias("leaf_path"), before.alias("old"), after.alias("new"))
+def _children(node: Column) -> Column:
+    prefix = F.concat(node["leaf_path"], F.lit("."))
+    return _unequal_members(prefix, members(node["old"]), members(node["new"]))
+
+
+def _as_leaf(node: Column) -> Column:
+    old, new = ((leaf_tag(node[side]), leaf_text(node[side])) for side in ("old", "new"))
+    same = old[0].eqNullSafe(new[0]) & old[1].eqNullSafe(new[1])
+    return F.when(~same, F.struct(node["leaf_path"], *old, *new))
+
 
-    def differs(pair: Column) -> Column:
-        return ~F.to_json(pair["old"]).eqNullSafe(F.to_json(pair["new"]))
+def _walk(level: Column, leaves: Column) -> Column:
+    return F.struct(level, leaves).cast(f"struct<level:{_NODES},leaves:{_LEAVES}>")
 
-    return F.filter(F.map_values(F.map_zip_with(old, new, node)), differs)
+
+def _descend(walk: Column) -> Column:
+    found = F.array_compact(F.transform(walk["level"], _as_leaf)).cast(_LEAVES)
+    deeper = F.flatten(F.transform(F.filter(walk["level"], _has_members), _children))
+    return _walk(deeper, F.concat(walk["leaves"], found))
+
+
+def _looped(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    def unless_done(walk: Column, _: Column) -> Column:
+        return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
+
+    return lambda walk: F.aggregate(F.array_repeat(F.lit(0), _STEPS_PER_LOOP), walk, unless_done)
+
+
+def differing_leaves(old: Column, new: Column) -> Column:
+    """The leaves in which two maps of tagged attributes differ, with tag and value on each side.
+
+    Both are walked together, level by level within the row, and equal branches are not entered.
+    """
+    step = _descend
+    for _ in range(_NESTED_LOOPS):
+        step = _looped(step)
+    return step(_walk(_unequal_members(F.lit(""), old, new), F.array()))["leaves"]
+
+
+def _attributes(image: TaggedFields) -> Column:
+    return F.from_json(F.get_json_object("record_text", image.path), TEXT_MAP)
 
 
 def image_leaves(records: DataFrame) -> DataFrame:
     """One row per leaf of each record's new image, with its path, tag and typed value."""
-    nodes = descendants(
-        _nodes(F.lit(""), IMAGE.whole(VARIANT_MAP)),
-        "struct<leaf_path:string,value:variant>",
-        lambda node: _nodes(_below(node), members(node["value"])),
-    )
-    leaves = with_once(records.select(*RECORD_ID, F.inline(nodes)), leaf=leaf(F.col("value")))
-    tag, text = F.col("leaf.tag"), F.col("leaf.text")
-    return leaves.where("leaf IS NOT NULL").select(
+    leaves = differing_leaves(F.create_map().cast(TEXT_MAP), _attributes(IMAGE))
+    tag, text = F.col("new_tag"), F.col("new_value")
+    return records.select(*RECORD_ID, F.inline(leaves)).select(
         *RECORD_ID,
         "leaf_path",
-        tag,
+        tag.alias("tag"),
         F.when(tag == "S", text).alias("text_value"),
-        F.when(tag == "N", parse_number(text, "double")).alias("number_value"),
+        F.when(tag == "N", parse_number(text)).alias("number_value"),
         F.when(tag == "BOOL", text.try_cast("boolean")).alias("bool_value"),
     )
 
 
 def image_differences(records: DataFrame) -> DataFrame:
-    """One row per leaf that an update added, dropped or changed.
-
-    Both images are walked together, and branches that are equal are not entered.
-    """
-    updates = records.where(RECORD.text("eventName") == "MODIFY")
-    nodes = descendants(
-        _changed_nodes(F.lit(""), OLD_IMAGE.whole(VARIANT_MAP), IMAGE.whole(VARIANT_MAP)),
-        "struct<leaf_path:string,old:variant,new:variant>",
-        lambda node: _changed_nodes(_below(node), members(node["old"]), members(node["new"])),
-    )
-    pairs = with_once(
-        updates.select(*RECORD_ID, F.inline(nodes)),
-        before=leaf(F.col("old")),
-        after=leaf(F.col("new")),
-    )
-    return pairs.where("NOT before <=> after").selectExpr(
-        *RECORD_ID,
-        "leaf_path",
-        "before.tag AS old_tag",
-        "before.text AS old_value",
-        "after.tag AS new_tag",
-        "after.text AS new_value",
-    )
+    """One row per leaf that an update with both images added, dropped or changed."""
+    leaves = differing_leaves(_attributes(OLD_IMAGE), _attributes(IMAGE))
+    return records.where(RECORD.text("eventName") == "MODIFY").select(*RECORD_ID, F.inline(leaves))

@@ -57,6 +57,7 @@ def histories(log: DataFrame) -> DataFrame:
     opens_step = ~F.col("moment").eqNullSafe(F.col("before.moment"))
     stepped = (
         Timeline.of(saves, QUOTE, ["moment", *most_drivers_first, "row_no"])
+        .in_key_order()
         .measure(
             before=previous_row("moment"),
             peak_drivers=so_far(F.max, "totalordereddrivers"),
@@ -67,7 +68,7 @@ def histories(log: DataFrame) -> DataFrame:
             step_before=so_far(F.max, F.when(opens_step, F.col("before.moment.currenttimestamp"))),
         )
     )
-    return stepped.rows.orderBy(*QUOTE, "step", "row_no").select(
+    return stepped.rows.sortWithinPartitions(*QUOTE, "step").select(
         *QUOTE,
         F.col("step").cast("int"),
         *own,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import format_seconds
@@ -42,7 +44,9 @@ def transactions_from_log(extract: DataFrame) -> DataFrame:
     )
 
 
-def transactions_from_text(records: DataFrame) -> DataFrame:
+def transactions_from_text(
+    records: DataFrame, parse_price: Callable[[Column], Column] = parse_decimal
+) -> DataFrame:
     """The transaction report of CSV records, whose ``REPORTED_FIELDS`` are text and never null.
 
     Unlike the log, an extract may have been edited: a hand-kept ``waived`` value is honoured, and
@@ -59,14 +63,15 @@ def transactions_from_text(records: DataFrame) -> DataFrame:
     bound = F.col("policynumber") != ""
     return quotes.withColumns(
         {
-            "costperreport": F.when(cost == "", 0.0).otherwise(parse_decimal(cost)),
+            "costperreport": F.when(cost == "", 0.0).otherwise(parse_price(cost)),
             "waived": F.when(bound, "Y").when(waived == "", "N").otherwise(waived),
             "ordereddriversforcurrreq": billed_drivers("peak_drivers"),
         }
     ).select(*LABEL, *TRANSACTION_COLUMNS)
 
 
-def _as_quotes(transactions: DataFrame) -> DataFrame:
+def as_quotes(transactions: DataFrame) -> DataFrame:
+    """Transactions as quotes to bill. Only a ``waived`` of exactly 'N' is chargeable."""
     spend = F.col("ordereddriversforcurrreq") * exact("costperreport")
     return transactions.withColumns(
         {
@@ -92,7 +97,7 @@ def producers_from_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
 
 def producers_from_transactions(transactions: DataFrame, threshold: int) -> DataFrame:
     """The producer report of transactions. One waived by hand is free, but is not a bind."""
-    return producers_from_quotes(_as_quotes(transactions), threshold)
+    return producers_from_quotes(as_quotes(transactions), threshold)
 
 
 def expenses_from_transactions(transactions: DataFrame, threshold: int) -> DataFrame:
@@ -101,7 +106,7 @@ def expenses_from_transactions(transactions: DataFrame, threshold: int) -> DataF
     Each cycle has an 'agency' line per producer and a 'total' line that adds them up in cents.
     """
     agencies = bill_quotes(
-        _as_quotes(transactions),
+        as_quotes(transactions),
         threshold,
         LABEL,
         reports=F.sum("ordereddriversforcurrreq"),

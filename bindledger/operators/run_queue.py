@@ -19,6 +19,12 @@ def _within_range() -> Column:
     return F.expr("ingestion_yyyymmdd BETWEEN try_cast(start_date AS int) AND try_cast(end_date AS int)")
 
 
+def days_asked_for(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Prune the log to the span of ingestion days that any of the described runs can take."""
+    span = runs.where("status = 'ok'").selectExpr("int(min(start_date))", "int(max(end_date))")
+    return log.where(F.col("ingestion_yyyymmdd").between(*span.first()))
+
+
 def with_outcome(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Add to described runs their ``extract_rows`` and ``outcome``.
 

@@ -126,14 +126,21 @@ class Timeline:
         """The rows with all measures added so far."""
         return self.frame.drop(_SLICE)
 
+    @property
+    def _groups(self) -> Sequence[str]:
+        return [*self.keys, _SLICE] if self.sliced else self.keys
+
+    def in_key_order(self) -> Timeline:
+        """Shuffle by range instead of by hash, so that the measured rows come out fully sorted."""
+        return replace(self, frame=self.frame.repartitionByRange(*self._groups))
+
     def where(self, condition: Column | str) -> Timeline:
         """Keep some rows; later measures see only those."""
         return replace(self, frame=self.frame.where(as_column(condition)))
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add a column for each measure."""
-        groups = [*self.keys, _SLICE] if self.sliced else self.keys
-        window = Window.partitionBy(*groups).orderBy(*self.order)
+        window = Window.partitionBy(*self._groups).orderBy(*self.order)
         frame = self.frame.withColumns(
             {name: measure.within_slice(window) for name, measure in measures.items()}
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.dates import order_month_of
 from bindledger.functions.money import as_double
+from bindledger.functions.text import parse_number
 from bindledger.operators import reports
 from bindledger.operators.archives import text_records
 from bindledger.operators.audit import audit_rows, rejected_save_entry
@@ -26,7 +27,8 @@ from bindledger.operators.events import log_row
 from bindledger.operators.intake import BILLING, has_item_key, judge_saves
 from bindledger.operators.ledger import price
 from bindledger.operators.quotes import cycle_quotes
-from bindledger.operators.run_queue import deciding_runs, extracts_of, with_outcome
+from bindledger.operators.run_queue import days_asked_for, deciding_runs, extracts_of, with_outcome
+from bindledger.session import run_together
 from bindledger.sources.reports import LABEL, CycleLabel, ReportStore, labels_in
 from bindledger.sources.tables import read_table
 from bindledger.sources.trail import append_audit, append_log
@@ -56,6 +58,15 @@ def _report_no_data(label: CycleLabel) -> None:
     logger.warning("No data for %s %d; nothing was written.", *label)
 
 
+def _write_bills(store: ReportStore, label: CycleLabel, threshold: int) -> None:
+    transactions = store.read_transactions([label])
+    run_together(
+        store.spark,
+        lambda: store.write_producers(reports.producers_from_transactions(transactions, threshold)),
+        lambda: store.write_expenses(reports.expenses_from_transactions(transactions, threshold)),
+    )
+
+
 def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold: int) -> RunSummary:
     """Write one run's extract and its transaction, producer and expense reports."""
     extract = run.extract(log)
@@ -63,11 +74,12 @@ def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold:
     if not rows:
         _report_no_data(run.label)
         return RunSummary(run.label)
-    store.write_extract(extract)
-    store.write_transactions(reports.transactions_from_log(extract))
-    transactions = store.read_transactions([run.label])
-    store.write_producers(reports.producers_from_transactions(transactions, threshold))
-    store.write_expenses(reports.expenses_from_transactions(transactions, threshold))
+    run_together(
+        store.spark,
+        lambda: store.write_extract(extract),
+        lambda: store.write_transactions(reports.transactions_from_log(extract)),
+    )
+    _write_bills(store, run.label, threshold)
 
     quotes, producers = store.read_producers([run.label]).agg(F.sum("quotes"), F.count("*")).first()
     logger.info("Billed %s %d: %d rows, %d quotes, %d producers.", *run.label, rows, quotes, producers)
@@ -86,11 +98,18 @@ def bill_stored_cycles(
     return billed
 
 
+def _write_transactions(store: ReportStore, report: DataFrame, source: DataFrame) -> list[CycleLabel]:
+    """Store a transaction report of many cycles, and list the cycles of the rows behind it."""
+    labels, _ = run_together(
+        store.spark, lambda: labels_in(source), lambda: store.write_transactions(report)
+    )
+    return labels
+
+
 def bill_all_cycles(log: DataFrame, store: ReportStore, threshold: int) -> DataFrame:
     """Write the transaction and producer reports of every cycle in ``log``; return the bills."""
     rows = with_close_month(cycle_rows(log))
-    store.write_transactions(reports.transactions_from_log(rows))
-    labels = labels_in(rows)
+    labels = _write_transactions(store, reports.transactions_from_log(rows), rows)
     transactions = store.read_transactions(labels)
     store.write_producers(reports.producers_from_transactions(transactions, threshold))
     bills = store.read_producers(labels).withColumn("order_month", order_month_of("ingestion_yyyymm"))
@@ -165,10 +184,34 @@ def transaction_report(
     return store.read_transactions([run.label]).drop(*LABEL)
 
 
+def rebill_from_extract(
+    spark: SparkSession,
+    data_dir: str,
+    report_type: str = "MVR",
+    start_date: str = "20230101",
+    end_date: str = "20230331",
+    threshold: int = DEFAULT_THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bill one cycle from its stored CSV extract, so that corrections made there by hand count.
+
+    A ``waived`` column may be added to the extract. If none is stored yet, it is exported first.
+    """
+    run = BillingRun.parse(report_type, start_date, end_date)
+    store = ReportStore(spark, output_dir)
+    if not store.has_extract(run.label):
+        monthly_extract(spark, data_dir, report_type, start_date, end_date, store.root)
+    written = [run.label] if store.has_extract(run.label) else []
+    if written:
+        records = store.read_extract_text(run.label, reports.REPORTED_FIELDS)
+        store.write_transactions(reports.transactions_from_text(records, parse_number))
+        _write_bills(store, run.label, threshold)
+    return store.read_producers(written).select("producercode", "bindratio", "totalamount")
+
+
 def _report_archives(lines: DataFrame, store: ReportStore) -> list[CycleLabel]:
     records = text_records(lines, reports.REPORTED_FIELDS)
-    store.write_transactions(reports.transactions_from_text(records))
-    return labels_in(lines)
+    return _write_transactions(store, reports.transactions_from_text(records), lines)
 
 
 def transaction_report_from_csv(
@@ -217,10 +260,11 @@ def billing_reruns(
     the runs without an entry are therefore done again.
     """
     store = ReportStore(spark, output_dir)
-    log = read_table(spark, data_dir, "order_log")
-    requested = with_outcome(describe_runs(read_table(spark, data_dir, "report_runs")), log)
-    journal = store.read(RUN_JOURNAL, requested.schema)
-    pending = stage(requested.join(journal, "run_id", "anti"), "runs")
+    done = store.read(RUN_JOURNAL, "run_id bigint")
+    waiting = describe_runs(read_table(spark, data_dir, "report_runs")).join(done, "run_id", "anti")
+    log = days_asked_for(waiting, read_table(spark, data_dir, "order_log"))
+    pending = stage(with_outcome(waiting, log), "runs")
+    journal = store.read(RUN_JOURNAL, pending.schema)
 
     deciding = deciding_runs(journal.unionByName(pending)).join(pending, "run_id", "semi")
     transactions = reports.transactions_from_log(extracts_of(deciding, log))
@@ -253,8 +297,12 @@ def requests_to_bills(
         rejected_save_entry().alias("audit"),
     )
     parsed = stage(parsed, "saves")
-    append_audit(store, audit_rows(parsed))
-    return bill_all_cycles(append_log(store, parsed.where("loggable")), store, threshold)
+    log, _ = run_together(
+        spark,
+        lambda: append_log(store, parsed.where("loggable")),
+        lambda: append_audit(store, audit_rows(parsed)),
+    )
+    return bill_all_cycles(log, store, threshold)
 
 
 def expense_report(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bindledger.analytics.reliability import broken_chains
 from bindledger.operators import changes
 from bindledger.operators.audit import AUDIT_SUMMARY, audit_rows
 from bindledger.operators.changes import EVENT_COLUMNS, KEYS, RECORD_ID
 from bindledger.operators.events import keyed_messages
 from bindledger.operators.images import image_differences, image_leaves
+from bindledger.session import run_together
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import append_audit, append_log
+from bindledger.sources.trail import EVENT_TABLE, append_audit, append_log
 from bindledger.sources.workspace import stage
 
 
@@ -55,8 +56,11 @@ def change_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     handled = stage(changes.publications(_read_records(spark, data_dir)).distinct(), "changes")
     events = handled.where("outcome = 'publish'").select(*EVENT_COLUMNS)
     messages = events.select("partition_key", "event_json", *RECORD_ID)
-    store.replace("events", keyed_messages(messages, RECORD_ID))
-    append_audit(store, audit_rows(handled))
+    run_together(
+        spark,
+        lambda: store.replace(EVENT_TABLE, keyed_messages(messages, RECORD_ID)),
+        lambda: append_audit(store, audit_rows(handled)),
+    )
     return events
 
 
@@ -75,9 +79,9 @@ def land_order_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = Store(spark, output_dir)
     handled = stage(changes.landings(_read_records(spark, data_dir)).distinct(), "changes")
-    _set_aside(store, handled)
-    rows = handled.where("outcome = 'publish'").withColumn("source_id", F.concat_ws("/", *RECORD_ID))
-    return append_log(store, rows)
+    rows = handled.where("outcome = 'publish'").withColumn("source_id", changes.record_name())
+    log, _ = run_together(spark, lambda: append_log(store, rows), lambda: _set_aside(store, handled))
+    return log
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,3 +107,8 @@ def change_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each update changed, with their old and new values."""
     records = changes.unpack_batches(read_table(spark, data_dir, "change_feed"))
     return image_differences(records).distinct()
+
+
+def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where the feed has lost changes, from records that do not follow their item's last."""
+    return broken_chains(changes.unpack_batches(read_table(spark, data_dir, "change_feed")))

@@ -32,13 +32,21 @@ def counter_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rebuild_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recount all counters from the whole log into ``rebuilt_counters``, a table fit for lookups."""
+    """Recount all counters from the whole log.
+
+    The table is stored in the folder ``rebuilt``, which lookups can take as ``counters_dir``.
+    """
     rebuilt = counters.counters_from_log(read_table(spark, data_dir, "order_log"))
-    return Store(spark, output_dir).replace("rebuilt_counters", rebuilt)
+    return Store(spark, output_dir).replace("rebuilt/producer_counters.parquet", rebuilt)
 
 
-def bind_ratio_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bind_ratio_lookup(spark: SparkSession, data_dir: str, counters_dir: str | None = None) -> DataFrame:
     """Answer all bind-ratio calls in bulk with the stored values, which are never recomputed."""
-    return counters.look_up_counters(
-        read_table(spark, data_dir, "ratio_lookups"), read_table(spark, data_dir, "producer_counters")
-    )
+    stored = read_table(spark, counters_dir or data_dir, "producer_counters")
+    return counters.look_up_counters(read_table(spark, data_dir, "ratio_lookups"), stored)
+
+
+def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each bind-ratio call that finds nothing, and name the counter it probably meant."""
+    stored = read_table(spark, data_dir, "producer_counters")
+    return counters.explain_misses(read_table(spark, data_dir, "ratio_lookups"), stored)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from bindledger.plans.shared_sql import EVENT_COUNTERS, LATEST_FIRST, counter_key, filled_log, ratio
+from bindledger.plans.shared_sql import (
+    EVENT_COUNTERS,
+    LATEST_FIRST,
+    counter_key,
+    filled_log,
+    ratio,
+    standard_code,
+)
 
 COUNTER_UPSERT_SQL = f"""
     WITH added AS (
@@ -37,3 +44,16 @@ BIND_RATIO_LOOKUP_SQL = """
                 '#ProducerCode#', params['producercode']) AS sk
         FROM ratio_lookups) asked
     LEFT JOIN producer_counters c USING (pk, sk)"""
+
+LOOKUP_MISSES_SQL = f"""
+    SELECT lookup_id, miss.pk, miss.sk,
+        CASE WHEN c.pk IS NOT NULL THEN 'misspelt'
+            WHEN params['reporttype'] != '' AND params['ordermonth'] != ''
+                AND params['orderyear'] != '' AND params['producercode'] != '' THEN 'no_counter'
+            ELSE 'incomplete' END AS cause,
+        c.pk AS meant_pk, c.sk AS meant_sk
+    FROM ({BIND_RATIO_LOOKUP_SQL}) miss JOIN ratio_lookups USING (lookup_id)
+    LEFT JOIN producer_counters c ON c.pk = concat('v0ProducerCode#', upper(params['reporttype']))
+        AND c.sk = concat('OrderMonth#', ltrim(params['ordermonth'], '0'), '#OrderYear#',
+            params['orderyear'], '#ProducerCode#', {standard_code("params['producercode']")})
+    WHERE NOT found"""

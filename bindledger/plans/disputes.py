@@ -44,3 +44,10 @@ def quote_transfers(
 ) -> DataFrame:
     """Show which agencies are billed for reports that another agency first ordered."""
     return disputes.transfers(read_table(spark, data_dir, "order_log"), threshold)
+
+
+def split_producer_codes(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Find agencies billed in parts because their code was sent without its zeros or with spaces."""
+    return disputes.split_agencies(read_table(spark, data_dir, "order_log"), threshold)

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from bindledger.plans.shared_sql import BILLS, CHARGES, CYCLE_ROWS, counter_key
+from bindledger.plans.shared_sql import (
+    BILLS,
+    CHARGES,
+    CYCLE_ROWS,
+    QUOTES,
+    cents,
+    counter_key,
+    ratio,
+    standard_code,
+)
 
 COUNTER_DRIFT_SQL = f"""
     SELECT pk, sk, ordercounter AS stored_orders, bindcounter AS stored_binds,
@@ -56,3 +65,18 @@ QUOTE_TRANSFERS_SQL = f"""
         {CYCLE_ROWS} GROUP BY ALL) USING (log_type, order_month, quoteid)
     WHERE quoteid != '' AND from_producer != '' AND producercode NOT IN ('', from_producer)
     GROUP BY ALL"""
+
+SPLIT_PRODUCER_CODES_SQL = f"""
+    WITH apart AS (
+        SELECT log_type, order_month, {standard_code("producercode")} AS code,
+            count(*) AS spellings, sum(amount) AS billed
+        FROM ({BILLS}) GROUP BY ALL),
+    together AS (
+        SELECT log_type, order_month, {standard_code("producercode")} AS code,
+            {ratio("count(*) FILTER (bound)", "count(*)")} AS joint_ratio,
+            if(joint_ratio < 50, {cents("sum(if(bound, 0, spend))")}, 0) AS due
+        FROM ({QUOTES}) GROUP BY log_type, order_month, code)
+    SELECT log_type, order_month, code AS producercode, spellings, joint_ratio,
+        billed::DOUBLE AS billed_amount, due::DOUBLE AS joint_amount,
+        (due - billed)::DOUBLE AS adjustment
+    FROM apart JOIN together USING (log_type, order_month, code) WHERE spellings > 1"""

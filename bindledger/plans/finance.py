@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bindledger.analytics import finance
+from bindledger.operators.archives import text_records
 from bindledger.operators.bills import DEFAULT_THRESHOLD
+from bindledger.operators.reports import REPORTED_FIELDS, transactions_from_text
 from bindledger.plans.inputs import read_bills, read_charges
 from bindledger.sources.tables import read_table
 
@@ -44,6 +46,14 @@ def reprice_bills(
     return finance.reprice(log, read_table(spark, data_dir, "report_costs"), threshold)
 
 
+def waiver_impact(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """What the hand-set waivers in the archived extracts cost, and how many are neither Y nor N."""
+    records = text_records(read_table(spark, data_dir, "extract_lines"), REPORTED_FIELDS)
+    return finance.forgone_by_waivers(transactions_from_text(records), threshold)
+
+
 def bill_review_sample(
     spark: SparkSession,
     data_dir: str,

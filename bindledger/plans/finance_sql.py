@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bindledger.plans.billing_sql import TRANSACTION_REPORT_FROM_CSV_SQL
 from bindledger.plans.shared_sql import (
     BILLS,
     CHARGES,
@@ -10,6 +11,7 @@ from bindledger.plans.shared_sql import (
     cents,
     filled_log,
     month_end,
+    ratio,
     yyyymmdd,
 )
 
@@ -71,3 +73,19 @@ REPRICE_BILLS_SQL = f"""
         LEFT JOIN report_costs c ON c.basestate = q.basestate AND c.reporttype = upper(log_type)
         WHERE ratio < 50 AND NOT bound
         GROUP BY ALL)"""
+
+WAIVER_IMPACT_SQL = f"""
+    SELECT * EXCLUDE (owed, in_full), if(ratio < 50, owed, 0)::DOUBLE AS totalamount,
+        if(ratio < 50, in_full - owed, 0)::DOUBLE AS forgone_amount
+    FROM (
+        SELECT log_type, ingestion_yyyymm, producercode,
+            {ratio("count(*) FILTER (policynumber != '')", "count(*)")} AS ratio,
+            count(*) FILTER (policynumber = '' AND waived != 'N') AS hand_waived,
+            count(*) FILTER (waived NOT IN ('Y', 'N')) AS unclear_waivers,
+            {cents("sum(if(waived = 'N', spend, 0))")} AS owed,
+            {cents("sum(if(policynumber = '', spend, 0))")} AS in_full
+        FROM (
+            SELECT *, coalesce(ordereddriversforcurrreq * costperreport::DECIMAL(24,4), 0) AS spend
+            FROM ({TRANSACTION_REPORT_FROM_CSV_SQL}))
+        GROUP BY ALL)
+    WHERE hand_waived > 0"""

@@ -82,6 +82,12 @@ def counter_key(report_type: str) -> str:
             || '#ProducerCode#' || producercode AS sk"""
 
 
+def standard_code(code: str) -> str:
+    """A producer code without outer spaces, padded to eight digits if it is a shorter number."""
+    bare = f"trim({code}, ' ')"
+    return f"if(regexp_full_match({bare}, '[0-9]{{1,7}}'), lpad({bare}, 8, '0'), {bare})"
+
+
 def filled_log(log: str = "order_log") -> str:
     """The dated log rows with billing's defaults, their order month and their close."""
     return f"""

@@ -1,11 +1,14 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and running actions side by side."""
 
 from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_DEFAULTS = {
@@ -13,6 +16,8 @@ JOB_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join even where the next operator could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Only codes and licence numbers change case, and loading ICU costs every JVM seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Payloads compress so well that a small shuffle block can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
@@ -65,3 +70,16 @@ def local_settings(cores: int | None = None, java_options: str = "") -> dict[str
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that the tail of one does not idle the cluster.
+
+    Returns their results in order. A failure is raised after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [action.result() for action in started]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -61,6 +61,11 @@ class CycleLabel(NamedTuple):
     log_type: str
     ingestion_yyyymm: int
 
+    @property
+    def folder(self) -> str:
+        """The path below a table."""
+        return f"log_type={self.log_type}/ingestion_yyyymm={self.ingestion_yyyymm}"
+
 
 def labels_in(rows: DataFrame) -> list[CycleLabel]:
     """The cycles that occur in ``rows``: at most one per report type and calendar month."""
@@ -88,13 +93,28 @@ class ReportStore(Store):
         ]
         self._write_csv(EXTRACTS, rows.select(*values, *LABEL))
 
+    def has_extract(self, label: CycleLabel) -> bool:
+        """Whether an extract is stored for the cycle."""
+        return self.has(f"{EXTRACTS}/{label.folder}")
+
+    def _read_extract(self, label: CycleLabel, schema: str | None, dialect: dict) -> DataFrame:
+        reader = self.spark.read.options(**dialect, multiLine=True, enforceSchema=False)
+        return reader.csv(self.path(f"{EXTRACTS}/{label.folder}"), schema)
+
     def read_extract(self, label: CycleLabel) -> DataFrame:
-        """One cycle's extract with the log's types; empty if none is stored."""
-        folder = f"{EXTRACTS}/log_type={label.log_type}/ingestion_yyyymm={label.ingestion_yyyymm}"
-        paths = [self.path(folder)] if self.has(folder) else []
-        return self.spark.read.options(**CSV_DIALECT).csv(
-            paths, ddl(EXTRACT_COLUMNS), multiLine=True
-        )
+        """One cycle's extract with the log's types."""
+        return self._read_extract(label, ddl(EXTRACT_COLUMNS), CSV_DIALECT)
+
+    def read_extract_text(self, label: CycleLabel, names: Iterable[str]) -> DataFrame:
+        """The named fields of an extract that may have been edited, as labelled text.
+
+        Empty fields and absent columns are ''. Files with differing headers are refused.
+        """
+        any_line_ending = {key: value for key, value in CSV_DIALECT.items() if key != "lineSep"}
+        records = self._read_extract(label, None, any_line_ending)
+        fields = {name: or_empty(name) if name in records.columns else F.lit("") for name in names}
+        labels = {name: F.lit(value) for name, value in label._asdict().items()}
+        return records.withColumns(fields | labels).select(*LABEL, *fields)
 
     def write_transactions(self, rows: DataFrame) -> None:
         """Store labelled transaction reports."""

@@ -1,4 +1,4 @@
-"""The two append-only tables that several jobs add to: the audit trail and the order log."""
+"""The tables that several jobs write: the published events, the audit trail and the order log."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from bindledger.sources.schemas import LOG_PARTITIONS, TABLES
 from bindledger.sources.store import Store
 
+EVENT_TABLE = "events"
 AUDIT_TABLE = "audit"
 AUDIT_IDENTITY = ("origin", "entry_id")
 # Named like the input table, so that an output folder can be the data folder of a billing job.

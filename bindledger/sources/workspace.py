@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,9 +38,24 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _staged_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`stage` makes within the block, once the block has ended."""
+    staged: list[str] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in staged:
+            file_system, hadoop_path = _resolve(spark, path)
+            file_system.delete(hadoop_path, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -17,11 +17,9 @@ from bindledger.operators.events import keyed_messages
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.store import Store, packed
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT_TABLE, LOG_TABLE
+from bindledger.sources.trail import AUDIT_TABLE, EVENT_TABLE, LOG_TABLE
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end, write_batch
 
-EVENT_TABLE = "events"
-
 
 def _follow_records(job: StreamJob, wanted: Column | None = None) -> DataFrame:
     """The triaged feed. The state is one id per batch, so a redelivery is caught however late."""
@@ -85,7 +83,7 @@ def stream_change_publish(
     events = spark.read.parquet(job.store.path(EVENT_TABLE))
     audit = spark.read.parquet(job.store.path(AUDIT_TABLE))
     successes = audit.where("status = 'Success'").select("entry_id")
-    return events.join(successes, F.concat_ws("/", *RECORD_ID) == F.col("entry_id"), "left").selectExpr(
+    return events.join(successes, changes.record_name() == F.col("entry_id"), "left").selectExpr(
         *RECORD_ID,
         "key AS partition_key",
         "quoteid",

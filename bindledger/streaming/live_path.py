@@ -20,16 +20,18 @@ from bindledger.operators.ledger import (
     price,
 )
 from bindledger.operators.relational import attach, keep_greatest, with_document
+from bindledger.session import run_together
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.store import Store, packed
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT_TABLE, LOG_TABLE
-from bindledger.streaming.changes import EVENT_TABLE
+from bindledger.sources.trail import AUDIT_TABLE, EVENT_TABLE, LOG_TABLE
+from bindledger.sources.workspace import stage
 from bindledger.streaming.items import ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end, write_batch
-from bindledger.streaming.tables import MergedTable, PublishedTotals, summing
+from bindledger.streaming.tables import MergedTable, PublishedTotals, sharing_keys, summing
 
 _ENTRY_VALUES = (*CALL_ORDER, "published", "producercode", "order_month", "bound")
+_add_up_charges = summing(AGENCY_MONTH, ["charged"])
 
 
 def _assess(saves: DataFrame) -> DataFrame:
@@ -82,10 +84,7 @@ class LivePath:
     def __init__(self, store: Store, opening_items: DataFrame) -> None:
         self._store = store
         self._opening_items = opening_items
-        self._add_up_charges = summing(AGENCY_MONTH, ["charged"])
-        self._agency_charges = MergedTable(
-            store, "state/agency_charges", self._add_up_charges, ["order_month"]
-        )
+        self._agency_charges = MergedTable(store, "state/agency_charges", _add_up_charges)
         self._item_charges = MergedTable(store, "state/item_charges", _settle)
         self.items = ItemTable(store)
         self.counters = PublishedTotals(
@@ -95,48 +94,58 @@ class LivePath:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         calls = self._store.replace("state/calls", batch)
         saves = calls.where("stored").drop("stored", "audit")
-        self.items.apply(batch_id, saves, self._opening_items)
-
+        charges = saves.withColumnRenamed("currentrequestcharge", "charged")
         entries = saves.selectExpr(*ITEM_KEY, *_ENTRY_VALUES, "currentrequestcharge AS totalcharge")
         if batch_id == 0:
-            opened = opening_totals(self._opening_items).withColumnRenamed("opening_total", "totalcharge")
+            opened = opening_totals(self._opening_items).toDF(*ITEM_KEY, "totalcharge")
             entries = entries.unionByName(opened, allowMissingColumns=True)
+
         with self._item_charges.revising(batch_id, entries, ITEM_KEY) as (before, after):
-            self.counters.update(
-                batch_id, as_counts(before.where("published")), as_counts(after.where("published"))
+            counted = [as_counts(settled.where("published")) for settled in (before, after)]
+            changes, *_ = run_together(
+                self._store.spark,
+                lambda: self._write_changes(batch_id, saves, before),
+                lambda: self.counters.update(batch_id, *counted),
+                lambda: self.items.apply(batch_id, saves, self._opening_items),
+                lambda: self._agency_charges.append(batch_id, _add_up_charges(charges)),
             )
-            changes = self._write_changes(batch_id, saves, before)
         self._publish(batch_id, changes.where("published"), audit_rows(calls))
 
     def _write_changes(self, batch_id: int, saves: DataFrame, earlier: DataFrame) -> DataFrame:
-        charged = saves.withColumnRenamed("currentrequestcharge", "charged")
-        self._agency_charges.append(batch_id, self._add_up_charges(charged))
         if batch_id == 0:
             changes = changes_from_saves(saves, opening_totals(self._opening_items))
         else:
             openings = earlier.groupBy(*ITEM_KEY).agg(F.sum("totalcharge").alias("opening_total"))
-            changes = attach(
-                changes_from_saves(saves, openings), self._agency_charges.read(batch_id - 1), AGENCY_MONTH
+            agencies = sharing_keys(self._agency_charges.parts(batch_id - 1), saves, AGENCY_MONTH)
+            changes = (
+                attach(changes_from_saves(saves, openings), _add_up_charges(agencies), AGENCY_MONTH)
+                .withColumn("charge", (F.col("charge") + or_zero("charged")).cast(MONEY))
+                .drop("charged")
             )
-            continued = (F.col("charge") + or_zero("charged")).cast(MONEY)
-            changes = changes.withColumn("charge", continued).drop("charged")
         return write_batch(self._store, "item_changes", batch_id, changes.drop("save_no", "saves"))
 
     def _publish(self, batch_id: int, changes: DataFrame, failures: DataFrame) -> None:
         events = with_document(changes, "payload", verbatim_numbers=False).select(
-            F.col("producercode").alias("partition_key"), event_json(BODY).alias("event_json"), *CALL_ORDER
+            F.col("producercode").alias("partition_key"),
+            event_json(BODY).alias("event_json"),
+            *CALL_ORDER,
         )
-        write_batch(self._store, EVENT_TABLE, batch_id, keyed_messages(events, CALL_ORDER))
-
         log_rows = with_document(changes, "payload").select(*log_row(BILLING, "received_at"))
-        write_batch(self._store, LOG_TABLE, batch_id, packed(log_rows, LOG_PARTITIONS), LOG_PARTITIONS)
-
-        new_quotes = (
+        log_rows = packed(log_rows, LOG_PARTITIONS)
+        successes = audit_rows(
             changes.where("event_name = 'INSERT'")
             .withColumnRenamed("correlationid", "correlation_id")
             .withColumn("audit", call_step("publish").success(F.col("quoteid")))
         )
-        write_batch(self._store, AUDIT_TABLE, batch_id, failures.union(audit_rows(new_quotes)))
+        store = self._store
+        run_together(
+            store.spark,
+            lambda: write_batch(store, LOG_TABLE, batch_id, log_rows, LOG_PARTITIONS),
+            lambda: write_batch(store, AUDIT_TABLE, batch_id, failures.union(successes)),
+            lambda: write_batch(
+                store, EVENT_TABLE, batch_id, keyed_messages(stage(events, "events"), CALL_ORDER)
+            ),
+        )
 
 
 def stream_requests_to_counters(

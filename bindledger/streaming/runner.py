@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bindledger.sources.store import Store
 from bindledger.sources.tables import stream_table
+from bindledger.sources.workspace import staging_scope
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,12 @@ class StreamJob:
         self, consumer: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each micro-batch's new or updated rows to ``handle``, which must be repeatable."""
-        return self._start(consumer, rows.writeStream.outputMode("update").foreachBatch(handle))
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with staging_scope(self.store.spark):
+                handle(batch, batch_id)
+
+        return self._start(consumer, rows.writeStream.outputMode("update").foreachBatch(run_batch))
 
 
 def write_batch(

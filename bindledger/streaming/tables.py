@@ -33,7 +33,7 @@ class MergedTable:
 
     ``merge`` must accept its own output, as sums and latest rows do. Every ``SNAPSHOT_EVERY``
     batches the merged rows are written down, so a read never opens more parts than that. Files are
-    sorted by ``sort_by``, so that a filter on those columns skips most of their pages.
+    sorted by ``sort_by``, so that a filter on those columns skips most of the data.
     """
 
     def __init__(
@@ -54,7 +54,8 @@ class MergedTable:
         part = write_batch(self._store, self._name, batch_id, self._sorted(rows))
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             merged = self._merge(self.parts(batch_id - 1).unionByName(part))
-            self._store.replace(f"{self._name}/snapshot={batch_id}", self._sorted(merged).to(part.schema))
+            snapshot = self._sorted(packed(merged.to(part.schema), self._sort_by))
+            self._store.replace(f"{self._name}/snapshot={batch_id}", snapshot)
         return part
 
     def parts(self, through: int | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from bindledger.functions.money import bind_ratio
 from bindledger.operators.cycles import BillingRun, InvalidRun
@@ -16,7 +15,18 @@ from bindledger.plans import billing
 from bindledger.sources.reports import CycleLabel, ReportStore
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from tests.support import NOON, add_file, bag, call, data_files, log_row, save, write_tables
+from tests.support import (
+    NOON,
+    SQL,
+    add_file,
+    assert_matches_sql,
+    bag,
+    call,
+    data_files,
+    log_row,
+    save,
+    write_tables,
+)
 
 LATER = NOON + timedelta(hours=1)
 MARCH = CycleLabel("mvr", 202303)
@@ -138,6 +148,23 @@ def test_extract_round_trip_keeps_every_value(spark, tmp_path):
     assert bag(extract) == bag(read_table(spark, data_dir, "order_log").drop("log_type"))
 
 
+def test_untouched_extract_gives_the_same_bills(spark, tmp_path):
+    dear = log_row("010", producercode="F", costperreport=1e7, lob='a,\n"b"')
+    data_dir = write_tables(tmp_path, order_log=[*WORKED_EXAMPLE, dear])
+    assert_matches_sql(billing.rebill_from_extract(spark, data_dir), data_dir, SQL["monthly_billing"])
+
+
+def test_waiver_added_to_the_extract_lowers_the_bill(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), log_row("002")])
+    billing.monthly_extract(spark, data_dir, "MVR", "20230101", "20230331", out)
+    (extract,) = data_files(out)
+    records = list(csv.reader(extract.read_text().splitlines()))
+    with extract.open("w", newline="") as edited:
+        csv.writer(edited).writerows([*row, mark] for row, mark in zip(records, ["waived", "Y", ""]))
+    bills = billing.rebill_from_extract(spark, data_dir, output_dir=out)
+    assert bag(bills) == bag([("A", "0%", 5.0)])
+
+
 def test_cycle_without_transactions_is_reported(spark, odd_dir, out, caplog):
     billing.transaction_report(spark, odd_dir, output_dir=out)
     billed = billing.bill_stored_cycles(ReportStore(spark, out), [MARCH, CycleLabel("mvr", 202304)], 50)
@@ -184,5 +211,5 @@ def test_log_built_from_calls_can_be_billed_again(spark, tmp_path, out):
         bills = billing.requests_to_bills(spark, data_dir, output_dir=out)
         assert bag(bills) == bag([("mvr", 202301, "A", 1, 0, 0, 10.0)])
     assert read_table(spark, out, "order_log").count() == 1
-    assert bag(spark.read.parquet(f"{out}/audit").select(F.col("reason"))) == bag([("bad_json",)])
+    assert bag(spark.read.parquet(f"{out}/audit").select("reason")) == bag([("bad_json",)])
     assert bag(billing.monthly_billing(spark, out)) == bag([("A", "0%", 10.0)])

@@ -40,6 +40,10 @@ def loads(text):
     return text and json.loads(text, parse_float=Decimal)
 
 
+def compact(value):
+    return F.lit(json.dumps(value, separators=(",", ":")))
+
+
 def records_in(data_dir):
     found = {}
     for row in pq.read_table(f"{data_dir}/change_feed.parquet").to_pylist():
@@ -59,13 +63,13 @@ def data_dir(request, odd_dir, sample_data):
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(st.lists(_VALUES, min_size=8, max_size=12))
 def test_untagging_reverses_tagging(spark, value):
-    plain = untag(F.parse_json(F.lit(json.dumps(tagged(value)))))
+    plain = untag(compact(tagged(value)))
     assert loads(spark.range(1, numPartitions=1).select(plain).first()[0]) == value
 
 
 def test_untagged_numbers_are_valid_json(spark):
     sent = ["5.0", "5.50", "100", "0", "007", "+2", "-0.5", ".5", "1E3", "abc", ""]
-    numbers = F.parse_json(F.lit(json.dumps({"L": [{"N": text} for text in sent]})))
+    numbers = compact({"L": [{"N": text} for text in sent]})
     assert spark.range(1).select(untag(numbers)).first()[0] == "[5,5.50,100,0,7,2,-0.5,0.5,1E3,null,null]"
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from bindledger.plans import counters, intake, reliability
-from tests.support import ABSENT, NOON, add_file, bag, call, event, save, write_tables
+from tests.support import ABSENT, NOON, add_file, bag, call, event, log_row, save, write_tables
 
 PRICES = [{"basestate": "OH", "reporttype": "MVR", "costperreport": Decimal("2.505")}]
 KEYS = '"quoteID": "1", "reportType": "MVR"'
@@ -112,6 +112,15 @@ def test_events_are_counted_once(spark, tmp_path, out):
     assert unusable.event_json == event(2, quoteID="")["event_json"]
 
 
+def test_lookups_can_use_rebuilt_counters(spark, tmp_path, out):
+    params = {"reporttype": "MVR", "ordermonth": "1", "orderyear": "2023", "producercode": "A"}
+    lookups = [{"lookup_id": 1, "params": params}]
+    data_dir = write_tables(tmp_path / "in", order_log=[log_row("001")], ratio_lookups=lookups)
+    counters.rebuild_counters(spark, data_dir, out)
+    (answer,) = counters.bind_ratio_lookup(spark, data_dir, f"{out}/rebuilt").collect()
+    assert json.loads(answer.response_json) == {"orderCounter": 1, "bindCounter": 0, "bindRatio": "0"}
+
+
 def test_lost_saves_go_through_intake_again(spark, tmp_path, out):
     failure = {"pk": "MVR#Failure", "status": "Failure", "payload": save("r1")["body"]}
     audit = [

@@ -18,7 +18,7 @@ from bindledger.operators.cycles import BillingRun
 from bindledger.operators.timeline import Timeline, next_row, overall, previous_row, so_far
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.tables import read_table
-from bindledger.sources.workspace import new_folder
+from bindledger.sources.workspace import new_folder, path_exists, stage, staging_scope
 from tests.support import SQL, add_file, assert_matches_sql, bag, log_row, settings, write_tables
 
 TIMELINE_JOBS = (
@@ -145,6 +145,14 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert all(set(nodes) == expected[component] for component, nodes in found)
 
 
+def test_a_scope_removes_only_what_was_staged_within_it(spark):
+    kept = stage(spark.range(3), "kept")
+    with staging_scope(spark):
+        file = stage(spark.range(3), "passing").inputFiles()[0]
+        assert path_exists(spark, file)
+    assert not path_exists(spark, file) and kept.count() == 3
+
+
 def _session(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
