@@ -1,3 +1,3 @@
-"""Bill insurance agencies for the driver reports they order on quotes that never bind."""
+"""Bill insurance agencies for the paid reports they order on quotes that never bind."""
 
 __version__ = "0.1.0"

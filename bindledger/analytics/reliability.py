@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import epoch_seconds, parse_audit_time, seconds_between
+from bindledger.functions.dates import elapsed, parse_audit_time, seconds_between
 from bindledger.functions.keys import failed_report_type
 from bindledger.functions.money import or_zero
 from bindledger.functions.text import is_filled, or_empty
@@ -132,21 +132,19 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
     and the start of the next. Running totals from both ends of each slot then give the exact
     ``log_rows`` and ``first_ingestion`` without pairing publishes with log rows.
     """
-    seconds = epoch_seconds("at")
+    at, tolerance = F.col("at"), F.make_dt_interval(secs=F.lit(tolerance_seconds))
 
-    def entry(time: Column, direction: int) -> Column:
+    def entry(time: Column, backward: bool) -> Column:
         return F.struct(
-            F.floor(time / (2 * tolerance_seconds)).cast("bigint").alias("slot"),
-            F.lit(direction).alias("direction"),
-            (time * direction * 1_000_000).cast("bigint").alias("position"),
+            time_slot(time, 2 * tolerance_seconds).alias("slot"),
+            F.lit(backward).alias("backward"),
+            (-elapsed(time) if backward else elapsed(time)).alias("position"),
         )
 
-    def entries(forward: Column, backward: Column) -> Column:
-        return F.inline(F.array(entry(forward, 1), entry(backward, -1)))
+    def entries(up_to: Column, down_to: Column) -> Column:
+        return F.inline(F.array(entry(up_to, False), entry(down_to, True)))
 
-    ends = publishes.select(
-        "pk", "sk", "correlationid", "at", entries(seconds + tolerance_seconds, seconds - tolerance_seconds)
-    )
+    ends = publishes.select("pk", "sk", "correlationid", "at", entries(at + tolerance, at - tolerance))
     ticks = (
         log_rows.groupBy("correlationid", "at")
         .agg(F.count("*").alias("log_rows"), F.min("ingestion_yyyymmdd").alias("first_ingestion"))
@@ -154,10 +152,10 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
     )
     searched = ["correlationid", "slot"]
     near = attach(ticks, ends.select(*searched).distinct(), searched, "semi").drop("slot")
-    marks = near.select("*", entries(seconds, seconds)).unionByName(ends, allowMissingColumns=True)
+    marks = near.select("*", entries(at, at)).unionByName(ends, allowMissingColumns=True)
     # Log rows have no pk and so sort first at equal positions, which includes both limits.
     totals = Timeline.of(
-        stage(marks, "marks"), ["correlationid", "slot", "direction"], ["position", "pk", "sk"]
+        stage(marks, "marks"), ["correlationid", "slot", "backward"], ["position", "pk", "sk"]
     ).measure(seen=so_far(F.sum, "log_rows"), earliest=so_far(F.min, "first_ingestion"))
     return (
         totals.rows.where("pk IS NOT NULL")

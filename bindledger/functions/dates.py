@@ -112,6 +112,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20,6)")
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """The exact seconds since 1970, as a decimal."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def elapsed(time: Column | str) -> Column:
+    """The interval since the start of the calendar."""
+    return as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")

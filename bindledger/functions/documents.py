@@ -25,7 +25,7 @@ _MAY_BE_RESPELT = r":\s*+-?\d{1,38}+[\d.eE]"
 
 
 def quote_fractions(text: Column) -> Column:
-    """Put quotes round the numbers that parsing would respell, so that 1.50 stays '1.50'."""
+    """Quote the numbers that parsing would respell, so that 1.50 stays '1.50'."""
     quoted = F.regexp_replace(text, f"({_MEMBER_NAME})({_RESPELT_NUMBER})", '$1"$2"')
     return F.when(text.rlike(_MAY_BE_RESPELT), quoted).otherwise(text)
 

@@ -16,6 +16,7 @@ from bindledger.functions.dates import parse_iso_date, parse_iso_time
 from bindledger.functions.text import parse_boolean, parse_decimal, parse_whole
 from bindledger.operators.relational import with_once
 from bindledger.sources.schemas import LOG_COLUMNS
+from bindledger.sources.workspace import stage
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _PARSERS = {
@@ -51,7 +52,8 @@ def text_records(lines: DataFrame, names: Iterable[str]) -> DataFrame:
         F.size("header").alias("width"),
         F.transform(F.lit(names), lambda name: F.array_position("header", name) - 1).alias("places"),
     )
-    records = lines.where("line_no != 0 AND line_text != ''").join(headers, "file_id")
+    # Staged, the headers have a known size, so Spark can broadcast them and leave the lines in place.
+    records = lines.where("line_no != 0 AND line_text != ''").join(stage(headers, "headers"), "file_id")
     return with_once(records, fields=fields).selectExpr(
         *lines.columns,
         "size(fields) < width AS short_line",

@@ -17,7 +17,7 @@ from bindledger.sources.workspace import stage
 
 def _choose_groups(edges: DataFrame, pass_no: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, component)")
-    # Ranking by id first collapses stars round their least node at once. Later passes rank by a
+    # Ranking by id first collapses stars onto their least node at once. Later passes rank by a
     # new hash each, which no ordering of the ids can slow down.
     shuffled = [F.xxhash64("component", F.lit(pass_no)).alias("rank")] if pass_no else []
     return keep_least(choices, ["node"], [*shuffled, "component"]).select("node", "component")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import epoch_seconds, seconds_between
+from bindledger.functions.dates import elapsed, seconds_between
 
 
 def time_slot(time: Column | str, gap_seconds: int) -> Column:
     """Number the stretches of ``gap_seconds``. Rows in one slot always belong to one run."""
-    return F.floor(epoch_seconds(time) / gap_seconds).cast("bigint")
+    return F.floor(elapsed(time).cast("bigint") / gap_seconds)
 
 
 def number_runs(

@@ -132,7 +132,8 @@ class Timeline:
 
     def in_key_order(self) -> Timeline:
         """Shuffle by range instead of by hash, so that the measured rows come out fully sorted."""
-        return replace(self, frame=self.frame.repartitionByRange(*self._groups))
+        partitions = shuffle_partitions(self.frame.sparkSession)
+        return replace(self, frame=self.frame.repartitionByRange(partitions, *self._groups))
 
     def where(self, condition: Column | str) -> Timeline:
         """Keep some rows; later measures see only those."""

@@ -24,7 +24,6 @@ from bindledger.operators.ledger import (
     changes_from_saves,
     opening_totals,
     post_to_ledger,
-    price,
 )
 from bindledger.operators.routing import route_calls
 from bindledger.plans.inputs import read_priced_saves, read_saves

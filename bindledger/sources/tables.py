@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindledger.session import JOB_DEFAULTS, STREAM_DEFAULTS, apply_defaults
 from bindledger.sources.schemas import TABLES, ddl
-from bindledger.sources.workspace import path_exists
+from bindledger.sources.workspace import is_folder, path_exists
 
 FORMATS = ("parquet", "json")
 # Tables of JSON text, where parsing costs far more than the compressed bytes suggest.
@@ -26,7 +26,8 @@ def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     file_format = _format_of(spark, data_dir, name)
-    return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, ddl(TABLES[name]))
+    rows = spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, ddl(TABLES[name]))
+    return rows.selectExpr(*TABLES[name])
 
 
 def _use_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
@@ -46,11 +47,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int)
     """Follow an input table, taking new files up to ``max_bytes`` in each micro-batch."""
     apply_defaults(spark, JOB_DEFAULTS | STREAM_DEFAULTS)
     file_format = _format_of(spark, data_dir, name)
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    pattern = f"{data_dir}/{{{name}.{file_format}}}"
-    rows = spark.readStream.load(
-        pattern, file_format, ddl(TABLES[name]), maxBytesPerTrigger=max_bytes
-    )
+    path = f"{data_dir}/{name}.{file_format}"
+    if not is_folder(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = f"{data_dir}/{{{name}.{file_format}}}"
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    rows = reader.load(path, file_format, ddl(TABLES[name])).selectExpr(*TABLES[name])
     if name in PARSE_BOUND_TABLES:
         return _use_all_cores(rows, _scan(spark, data_dir, name))
     return rows

@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def completed_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """Ascending, each N for which the folder ``<prefix>=N`` holds a finished write."""
     file_system, pattern = _resolve(spark, f"{prefix}=*/_SUCCESS")

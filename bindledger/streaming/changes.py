@@ -14,44 +14,61 @@ from bindledger.operators import changes
 from bindledger.operators.audit import audit_rows
 from bindledger.operators.changes import EVENT_COLUMNS, RECORD_ID
 from bindledger.operators.events import keyed_messages
+from bindledger.session import run_together
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.store import Store, packed
 from bindledger.sources.tables import read_table
 from bindledger.sources.trail import AUDIT_TABLE, EVENT_TABLE, LOG_TABLE
+from bindledger.sources.workspace import stage
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end, write_batch
+from bindledger.streaming.tables import MergedTable
 
 
-def _follow_records(job: StreamJob, wanted: Column | None = None) -> DataFrame:
-    """The triaged feed. The state is one id per batch, so a redelivery is caught however late."""
-    feed = job.follow("change_feed")
-    feed = feed if wanted is None else feed.where(wanted)
-    return changes.triage(feed.dropDuplicates(["batch_id"]))
-
+class _Deliveries:
+    """The feed batches that one consumer has taken, so that a redelivery is caught however late.
 
-def _start_publisher(job: StreamJob, records: DataFrame) -> StreamingQuery:
-    def publish(handled: DataFrame, batch_id: int) -> None:
-        handled.persist()
-        try:
-            events = handled.where("outcome = 'publish'").select(*EVENT_COLUMNS)
-            write_batch(job.store, EVENT_TABLE, batch_id, keyed_messages(events, RECORD_ID))
-            write_batch(job.store, AUDIT_TABLE, batch_id, audit_rows(handled))
-        finally:
-            handled.unpersist()
+    A streaming ``dropDuplicates`` would send all copies of a batch to one task. Here each task first
+    drops its own. Ids are stored sorted, and only the range of the new ones is read back.
+    """
 
-    return job.for_each_batch(EVENT_TABLE, changes.publications(records), publish)
+    def __init__(self, store: Store, consumer: str) -> None:
+        self._taken = MergedTable(store, f"state/{consumer}_batches", lambda ids: ids, ["batch_id"])
+
+    def keep_new(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        """The distinct ``records`` of feed batches that no earlier micro-batch has had."""
+        records = stage(records.distinct(), "records")
+        if micro_batch:
+            span = records.agg(F.min("batch_id"), F.max("batch_id")).first()
+            earlier = self._taken.read(micro_batch - 1, F.col("batch_id").between(*span))
+            records = records.join(earlier, "batch_id", "anti")
+        self._taken.append(micro_batch, records.select("batch_id").distinct())
+        return records
+
+
+def _start_publisher(job: StreamJob, feed: DataFrame) -> StreamingQuery:
+    store, deliveries = job.store, _Deliveries(job.store, "events")
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        handled = deliveries.keep_new(records, batch_id)
+        events = handled.where("outcome = 'publish'").select(*EVENT_COLUMNS)
+        run_together(
+            store.spark,
+            lambda: write_batch(store, EVENT_TABLE, batch_id, keyed_messages(events, RECORD_ID)),
+            lambda: write_batch(store, AUDIT_TABLE, batch_id, audit_rows(handled)),
+        )
 
+    return job.for_each_batch("events", changes.publications(changes.triage(feed)), publish)
 
-def _log_rows(records: DataFrame) -> DataFrame:
-    return changes.landings(records).where("outcome = 'publish'").drop("outcome", "raw_input")
 
+def _start_log_writer(job: StreamJob, feed: DataFrame) -> StreamingQuery:
+    deliveries = _Deliveries(job.store, "log")
 
-def _start_log_writer(job: StreamJob, records: DataFrame) -> StreamingQuery:
-    def land(rows: DataFrame, batch_id: int) -> None:
-        # Adaptive execution, which sizes the files, is off within a stateful query.
-        staged = job.store.replace("state/landing", rows)
-        write_batch(job.store, LOG_TABLE, batch_id, packed(staged, LOG_PARTITIONS), LOG_PARTITIONS)
+    def land(records: DataFrame, batch_id: int) -> None:
+        rows = packed(deliveries.keep_new(records, batch_id), LOG_PARTITIONS)
+        write_batch(job.store, LOG_TABLE, batch_id, rows, LOG_PARTITIONS)
 
-    return job.for_each_batch("log", _log_rows(records), land)
+    valid = changes.landings(changes.triage(feed)).where("outcome = 'publish'")
+    return job.for_each_batch("log", valid.drop("outcome", "raw_input"), land)
 
 
 def _arrived_after_subscription(store: Store, feed: DataFrame) -> Column:
@@ -75,10 +92,11 @@ def stream_change_publish(
     With ``from_latest``, changes that had arrived before the job was first started are skipped.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    wanted = None
+    feed = job.follow("change_feed")
     if from_latest:
-        wanted = _arrived_after_subscription(job.store, read_table(spark, data_dir, "change_feed"))
-    run_to_end(_start_publisher(job, _follow_records(job, wanted)))
+        so_far = read_table(spark, data_dir, "change_feed")
+        feed = feed.where(_arrived_after_subscription(job.store, so_far))
+    run_to_end(_start_publisher(job, feed))
 
     events = spark.read.parquet(job.store.path(EVENT_TABLE))
     audit = spark.read.parquet(job.store.path(AUDIT_TABLE))
@@ -107,9 +125,9 @@ def stream_fan_out(
     Each consumer has its own checkpoint, so one can be left out of ``consumers`` and catch up later.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    records = _follow_records(job)
+    feed = job.follow("change_feed")
     starters = [{"events": _start_publisher, "log": _start_log_writer}[name] for name in consumers]
-    run_to_end(*(start(job, records) for start in starters))
+    run_to_end(*(start(job, feed) for start in starters))
 
     def written(consumer: str, table: str, producer: str, charge: str, charge_type: str) -> DataFrame:
         columns = f"reporttype string, {producer} string, quoteid string, {charge} {charge_type}"

@@ -39,7 +39,7 @@ def stream_audit_match(
     """Match each save audited as published with the log rows of about the same time.
 
     Either side may be read first. Each micro-batch matches anew only its own correlation ids, and
-    reads back only the hours round its own rows.
+    reads back only the hours around its own rows.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     sightings = MergedTable(job.store, "state/sightings", lambda parts: parts, ["period"])
@@ -116,9 +116,10 @@ def stream_cycle_close(
         arrived = progress.append(batch_id, _last_days(quotes.append(batch_id, _merge_quotes(batch))))
         due = _cycles_due(progress.read(batch_id - 1), arrived)
         if due:
+            # The test on the month alone is the one that Parquet can skip data by.
             months = F.col("ingestion_yyyymm").isin({month for _, month in due})
-            billable = reduce_to_quotes(quotes.parts(batch_id).where(months & in_partitions(LABEL, due)), LABEL)
-            reports.write_producers(producers_from_quotes(billable, threshold))
+            parts = quotes.parts(batch_id).where(months & in_partitions(LABEL, due))
+            reports.write_producers(producers_from_quotes(reduce_to_quotes(parts, LABEL), threshold))
 
     run_to_end(job.for_each_batch("cycle_close", rows.select(*_QUOTE_COLUMNS), close_cycles))
     cycle = {

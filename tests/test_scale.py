@@ -8,6 +8,7 @@ from itertools import accumulate, groupby
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ from bindledger.operators.timeline import Timeline, next_row, overall, previous_
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.tables import read_table
 from bindledger.sources.workspace import new_folder, path_exists, stage, staging_scope
-from tests.support import SQL, add_file, assert_matches_sql, bag, log_row, settings, write_tables
+from tests.support import SQL, add_file, assert_matches_sql, bag, data_files, log_row, settings, write_tables
 
 TIMELINE_JOBS = (
+    "change_feed_gaps",
     "get_quotes_as_of",
     "quote_history",
     "quote_state_periods",
@@ -131,6 +133,15 @@ def test_slicing_changes_no_result(spark, odd_dir, monkeypatch, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name])
 
 
+def test_histories_are_stored_in_order_even_with_a_sliced_quote(spark, odd_dir, out, monkeypatch):
+    monkeypatch.setattr(timeline, "MIN_HOT_KEY_ROWS", 10)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        JOBS["quote_history"](spark, odd_dir, out)
+    rows = [row for file in sorted(data_files(out)) for row in pq.read_table(file).to_pylist()]
+    places = [(row["log_type"], row["quoteid"], row["step"]) for row in rows]
+    assert places and places == sorted(places)
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     generator = random.Random(0)
     edges = [(n, n + 1) for n in range(300)] + [(2_000, n) for n in range(1_000, 1_500)]

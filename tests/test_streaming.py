@@ -145,6 +145,14 @@ def test_cycle_is_billed_when_it_closes_and_corrected_alone(spark, tmp_path, out
     assert untouched <= data_files(out)
 
 
+def test_a_stream_can_follow_the_partitioned_log_that_another_lands(spark, tmp_path, out):
+    change = record("INSERT", image(costPerReport=4))
+    feed = [batch(1, change), batch(2, change, at=NOON + timedelta(days=90))]
+    JOBS["stream_fan_out"](spark, write_tables(tmp_path / "in", change_feed=feed), ["log"], out)
+    bills = JOBS["stream_cycle_close"](spark, out, pace=FILE_BY_FILE)
+    assert bag(bills) == bag([("mvr", 202301, "A", date(2023, 3, 31), 1, 0, 0, 4.0)])
+
+
 def test_live_path_writes_every_stage(spark, tmp_path, out):
     data_dir = write_tables(
         tmp_path / "in",
