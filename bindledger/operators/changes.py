@@ -60,7 +60,7 @@ def unpack_batches(feed: DataFrame) -> DataFrame:
     parsed = with_document(feed, "batch_json", verbatim_numbers=False)
     batches = with_once(parsed, records=BODY.get("Records", "array<variant>"))
     # Copying the text out of the batch is several times faster than printing a variant.
-    texts = F.from_json("batch_json", "Records array<string>")["Records"]
+    texts = F.when(F.isnotnull("records"), F.from_json("batch_json", "Records array<string>")["Records"])
     return (
         batches.withColumns({"texts": texts, "bad_batch": F.expr("nvl2(records, NULL, batch_json)")})
         .selectExpr("*", "posexplode(coalesce(records, array(NULL))) AS (place, record)")

@@ -15,6 +15,8 @@ from bindledger.sources.workspace import is_folder, path_exists
 FORMATS = ("parquet", "json")
 # Tables of JSON text, where parsing costs far more than the compressed bytes suggest.
 PARSE_BOUND_TABLES = frozenset({"api_requests", "change_feed", "producer_events"})
+# By default a file stream ignores a new file that is dated a week before one it has seen.
+NO_FILE_TOO_OLD = "36500d"
 
 
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -51,7 +53,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int)
     if not is_folder(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         path = f"{data_dir}/{{{name}.{file_format}}}"
-    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=NO_FILE_TOO_OLD)
     rows = reader.load(path, file_format, ddl(TABLES[name])).selectExpr(*TABLES[name])
     if name in PARSE_BOUND_TABLES:
         return _use_all_cores(rows, _scan(spark, data_dir, name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import os
 import random
 from datetime import date, timedelta
 from decimal import Decimal
@@ -129,6 +130,14 @@ def test_batches_are_bounded_and_old_events_are_counted(spark, tmp_path, out, ca
     assert Path(out, "checkpoints/consumed_events/commits/1").exists()
 
 
+def test_a_restored_file_with_an_old_date_is_read(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", producer_events=[event(1)])
+    JOBS["stream_fresh_events"](spark, data_dir, output_dir=out)
+    add_file(data_dir, "producer_events", [event(2)])
+    os.utime(f"{data_dir}/producer_events.parquet/part-1.parquet", (1e9, 1e9))
+    assert JOBS["stream_fresh_events"](spark, data_dir, output_dir=out).count() == 2
+
+
 def test_cycle_is_billed_when_it_closes_and_corrected_alone(spark, tmp_path, out):
     def bills_after(*rows):
         add_file(tmp_path, "order_log", rows)
