@@ -9,7 +9,7 @@ from bindledger.functions.dates import MONTHS_TO_CLOSE, month_start
 from bindledger.functions.money import as_double, bind_ratio, cents, exact, or_zero, total
 from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by, landed_early, with_order_month
-from bindledger.operators.quotes import cycle_quotes, quote_views
+from bindledger.operators.quotes import cycle_quotes, in_view, quote_views
 from bindledger.operators.relational import attach, shared, with_subtotals
 from bindledger.operators.reports import as_quotes
 from bindledger.sources.reports import LABEL
@@ -20,10 +20,6 @@ def restatements(log: DataFrame, threshold: int) -> DataFrame:
     rows = with_order_month(log.where(~landed_early()))
     views = {"closed": landed_by(), "restated": F.lit(True)}
     bills = bill_quotes(quote_views(rows, views), threshold, [*CYCLE, "view"])
-
-    def in_view(view: str, name: str) -> Column:
-        return F.max(F.when(F.col("view") == view, F.col(name)))
-
     compared = bills.groupBy(*BILL).agg(
         *(in_view(view, "ratio").alias(f"{view}_ratio") for view in views),
         *(or_zero(in_view(view, "totalamount")).alias(f"{view}_amount") for view in views),

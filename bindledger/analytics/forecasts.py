@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bindledger.functions.money import or_zero
 from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by
-from bindledger.operators.quotes import cycle_quotes, quote_views, save_time_ranking
+from bindledger.operators.quotes import cycle_quotes, in_view, quote_views, save_time_ranking
 from bindledger.sources.workspace import stage
 
 HASHED_FEATURES = 1 << 16
@@ -73,10 +73,6 @@ def _provisional_bills(log: DataFrame, threshold: int) -> DataFrame:
     """Each bill as it stood at the end of its order month, with the ``final_amount``."""
     views = {"provisional": landed_by(0), "final": F.lit(True)}
     bills = bill_quotes(quote_views(cycle_rows(log), views), threshold, [*CYCLE, "view"])
-
-    def in_view(view: str, name: str) -> Column:
-        return F.max(F.when(F.col("view") == view, F.col(name)))
-
     return (
         bills.groupBy(*BILL)
         .agg(

@@ -164,22 +164,23 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
     )
 
 
-def broken_chains(records: DataFrame) -> DataFrame:
-    """The change records that do not follow from the previous record of their item.
+def check_continuity(records: DataFrame) -> DataFrame:
+    """Compare each change record with the previous record of its item.
 
     The ``gap`` is 'lost_remove' if an existing item is inserted, 'lost_insert' if a removed one is
-    changed, and 'lost_update' if the old image is of another save than the one last seen.
+    changed, 'lost_update' if the old image is of another save than the one last seen, or else null.
     """
     links = records.select(
         KEYS.text("PK").alias("pk"),
         KEYS.text("SK").alias("sk"),
         *RECORD_ID,
+        F.col("arrived_at").cast("date").alias("arrival_day"),
         RECORD.text("eventName").alias("event_name"),
         OLD_IMAGE.string("CorrelationID").alias("old_save"),
         IMAGE.string("CorrelationID").alias("new_save"),
     ).dropna(subset=["pk", "sk", "event_name"])
     chained = Timeline.of(stage(links.distinct(), "links"), ["pk", "sk"], RECORD_ID).measure(
-        before=previous_row("batch_id", "event_name", "new_save")
+        before=previous_row(*RECORD_ID, "event_name", "new_save")
     )
     existed, inserts = F.expr("before.event_name != 'REMOVE'"), F.expr("event_name = 'INSERT'")
     gap = (
@@ -187,11 +188,14 @@ def broken_chains(records: DataFrame) -> DataFrame:
         .when(~existed & ~inserts, "lost_insert")
         .when(F.col("old_save") != F.col("before.new_save"), "lost_update")
     )
-    return chained.rows.where(gap.isNotNull()).select(
-        *RECORD_ID,
-        "pk",
-        "sk",
-        "event_name",
-        F.col("before.batch_id").alias("previous_batch_id"),
-        gap.alias("gap"),
+    return chained.rows.withColumn("gap", gap)
+
+
+def count_gaps(checked: DataFrame) -> DataFrame:
+    """Per arrival day: the records, those that have a predecessor, and each kind of gap."""
+    gaps = ("lost_insert", "lost_update", "lost_remove")
+    return checked.groupBy("arrival_day").agg(
+        F.count("*").alias("records"),
+        F.count("before").alias("compared"),
+        *(F.count_if(F.col("gap") == gap).alias(gap) for gap in gaps),
     )

@@ -70,6 +70,11 @@ def cycle_quotes(log: DataFrame, details: Sequence[str] = (), **aggregates: Colu
     return reduce_to_quotes(fill_billing_values(cycle_rows(log)), CYCLE, details, **aggregates)
 
 
+def in_view(view: str | int, name: str) -> Column:
+    """An aggregate that picks a column from the one row of a group that belongs to ``view``."""
+    return F.max(F.when(F.col("view") == view, F.col(name)))
+
+
 def quote_views(rows: DataFrame, views: Mapping[str | int, Column]) -> DataFrame:
     """The quotes under several choices of rows at once, told apart by the column ``view``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindledger.analytics.reliability import broken_chains
+from bindledger.analytics.reliability import check_continuity, count_gaps
 from bindledger.operators import changes
 from bindledger.operators.audit import AUDIT_SUMMARY, audit_rows
 from bindledger.operators.changes import EVENT_COLUMNS, KEYS, RECORD_ID
@@ -109,6 +109,11 @@ def change_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_differences(records).distinct()
 
 
-def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the feed has lost changes, from records that do not follow their item's last."""
-    return broken_chains(changes.unpack_batches(read_table(spark, data_dir, "change_feed")))
+def change_feed_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check per day that the feed lost no change: each record must follow from its item's last.
+
+    The records that do not are stored in ``feed_gaps``, each with its predecessor.
+    """
+    checked = check_continuity(changes.unpack_batches(read_table(spark, data_dir, "change_feed")))
+    Store(spark, output_dir).replace("feed_gaps", checked.where("gap IS NOT NULL"))
+    return count_gaps(checked)

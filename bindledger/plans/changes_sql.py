@@ -125,13 +125,18 @@ CHANGE_FIELD_DIFFS_SQL = f"""
     WHERE o.tag IS DISTINCT FROM n.tag OR o.written IS DISTINCT FROM n.written"""
 
 CHANGE_FEED_GAPS_SQL = f"""
-    SELECT batch_id, record_index, pk, sk, event_name, lag(batch_id) OVER item AS previous_batch_id,
-        CASE WHEN event_name = 'INSERT' AND lag(event_name) OVER item != 'REMOVE' THEN 'lost_remove'
-            WHEN event_name != 'INSERT' AND lag(event_name) OVER item = 'REMOVE' THEN 'lost_insert'
-            WHEN (old_image ->> '$.CorrelationID.S') != lag(image ->> '$.CorrelationID.S') OVER item
-            THEN 'lost_update' END AS gap
-    FROM (SELECT *, {_text("dynamodb.Keys.PK", "record")} AS pk,
-        {_text("dynamodb.Keys.SK", "record")} AS sk FROM ({_RECORDS}))
-    WHERE pk IS NOT NULL AND sk IS NOT NULL AND event_name IS NOT NULL
-    WINDOW item AS (PARTITION BY pk, sk ORDER BY batch_id, record_index)
-    QUALIFY gap IS NOT NULL"""
+    WITH checked AS (
+        SELECT arrived_at::DATE AS arrival_day, lag(event_name) OVER item AS previous,
+            CASE WHEN event_name = 'INSERT' AND previous != 'REMOVE' THEN 'remove'
+                WHEN event_name != 'INSERT' AND previous = 'REMOVE' THEN 'insert'
+                WHEN (old_image ->> '$.CorrelationID.S') != lag(image ->> '$.CorrelationID.S') OVER item
+                THEN 'update' END AS lost
+        FROM (SELECT *, {_text("dynamodb.Keys.PK", "record")} AS pk,
+            {_text("dynamodb.Keys.SK", "record")} AS sk FROM ({_RECORDS}))
+        WHERE pk IS NOT NULL AND sk IS NOT NULL AND event_name IS NOT NULL
+        WINDOW item AS (PARTITION BY pk, sk ORDER BY batch_id, record_index))
+    SELECT arrival_day, count(*) AS records, count(previous) AS compared,
+        count(*) FILTER (lost = 'insert') AS lost_insert,
+        count(*) FILTER (lost = 'update') AS lost_update,
+        count(*) FILTER (lost = 'remove') AS lost_remove
+    FROM checked GROUP BY ALL"""

@@ -22,19 +22,14 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
-STREAM_DEFAULTS = {
-    # Late data is never dropped, so state is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Set each of ``defaults`` unless the cluster or the caller has chosen a value."""
+def apply_defaults(spark: SparkSession) -> None:
+    """Apply ``JOB_DEFAULTS`` wherever the cluster or the caller has not chosen a value."""
+    # List a partitioned table with one task per core rather than one per folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**JOB_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -59,7 +54,6 @@ def local_settings(cores: int | None = None, java_options: str = "") -> dict[str
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Without its native library, Hadoop starts a chmod process for every file it creates.
         # Leaving out checksum files halves their number, and vfork makes each start cheaper.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindledger.session import JOB_DEFAULTS, STREAM_DEFAULTS, apply_defaults
+from bindledger.session import apply_defaults
 from bindledger.sources.schemas import TABLES, ddl
 from bindledger.sources.workspace import is_folder, path_exists
 
@@ -40,14 +40,14 @@ def _use_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole input table with its declared schema."""
-    apply_defaults(spark, JOB_DEFAULTS)
+    apply_defaults(spark)
     rows = _scan(spark, data_dir, name)
     return _use_all_cores(rows, rows) if name in PARSE_BOUND_TABLES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int) -> DataFrame:
     """Follow an input table, taking new files up to ``max_bytes`` in each micro-batch."""
-    apply_defaults(spark, JOB_DEFAULTS | STREAM_DEFAULTS)
+    apply_defaults(spark)
     file_format = _format_of(spark, data_dir, name)
     path = f"{data_dir}/{name}.{file_format}"
     if not is_folder(spark, path):

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import seconds_between
+from bindledger.functions.dates import month_number, seconds_between
 from bindledger.functions.money import MONEY, or_zero
 from bindledger.functions.text import is_filled, or_empty, parse_number
 from bindledger.operators.bills import DEFAULT_THRESHOLD
@@ -96,7 +96,9 @@ def _first_events(events: DataFrame) -> DataFrame:
 
 
 def _as_spending(saves: DataFrame) -> DataFrame:
-    return saves.selectExpr("*", "date(arrived_at) AS spend_day", "1L AS saves")
+    return saves.selectExpr("*", "date(arrived_at) AS spend_day", "1L AS saves").withColumn(
+        "spend_month", month_number("spend_day")
+    )
 
 
 def stream_daily_spend(
@@ -108,8 +110,8 @@ def stream_daily_spend(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     saves = MergedTable(job.store, "state/saves", _first_events)
-    per_day = ["spend_day", "producercode", "reporttype"]
-    totals = PublishedTotals(job.store, "daily_spend", per_day, ["saves", "spend"], "spend_day")
+    per_day = ["spend_month", "spend_day", "producercode", "reporttype"]
+    totals = PublishedTotals(job.store, "daily_spend", per_day, ["saves", "spend"], "spend_month")
     events = read_events(job.follow("producer_events")).where(BILLING.exists())
     charges = events.select(
         "correlationid",
@@ -125,7 +127,7 @@ def stream_daily_spend(
             totals.update(batch_id, _as_spending(before), _as_spending(after))
 
     run_to_end(job.for_each_batch("daily_spend", charges, add_up))
-    return totals.read()
+    return totals.read().drop("spend_month")
 
 
 def _states_at_day_end(events: DataFrame) -> DataFrame:
