@@ -21,6 +21,9 @@ MAX_ITERATIONS = 25
 # few quotes near the average and fades as data grows.
 QUOTE_PRIOR_PRECISION = 3.0
 BILL_PRIOR_PRECISION = 0.3
+# One large fleet can outweigh hundreds of bills. Averaging the model with the provisional amount
+# keeps most of the gain and quarters the harm when such a bill turns out unchanged.
+MODEL_WEIGHT = 0.5
 
 
 def _clipped(value: Column, low: float, high: float) -> Column:
@@ -93,7 +96,8 @@ def bill_forecasts(
     """Forecast final bills from provisional ones.
 
     The chance of a bill depends on how far the binds still expected fall short of those needed, in
-    standard deviations. The amount is that chance times the part of the exposure that tends to stay.
+    standard deviations. The modelled amount is that chance times the part of the exposure that
+    tends to stay.
     """
     bills = stage(_provisional_bills(log, threshold), "bills").withColumn("owes", F.expr("final_amount > 0"))
     learnt_from = F.col("order_month") <= train_through
@@ -124,11 +128,13 @@ def bill_forecasts(
         VectorAssembler(inputCols=list(features), outputCol="features"),
         BILL_PRIOR_PRECISION,
     )
+    modelled = F.col("probability") * F.col("exposure") * kept_share
+    forecast = modelled * MODEL_WEIGHT + F.col("provisional_amount") * (1 - MODEL_WEIGHT)
     return scored.select(
         *BILL,
         "quotes",
         "provisional_amount",
         "final_amount",
-        (F.col("probability") * F.col("exposure") * kept_share).alias("forecast_amount"),
+        forecast.alias("forecast_amount"),
         F.col("probability").alias("bill_probability"),
     )

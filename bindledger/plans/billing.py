@@ -134,7 +134,7 @@ def monthly_billing(
     run = BillingRun.parse(report_type, start_date, end_date)
     store = ReportStore(spark, output_dir)
     summary = run_billing(read_table(spark, data_dir, "order_log"), run, store, threshold)
-    written = [run.label] if summary.rows else []
+    written = [run.label] if summary.status == "ok" else []
     return store.read_producers(written).select("producercode", "bindratio", "totalamount")
 
 

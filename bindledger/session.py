@@ -22,14 +22,22 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# Without its native library, Hadoop starts a chmod process for every local file that it creates.
 _FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Apply ``JOB_DEFAULTS`` wherever the cluster or the caller has not chosen a value."""
-    # List a partitioned table with one task per core rather than one per folder.
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**JOB_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = dict(JOB_DEFAULTS)
+    if is_local(spark):
+        # List a partitioned table with one task per core rather than one per folder.
+        cores = spark.sparkContext.defaultParallelism
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -54,10 +62,9 @@ def local_settings(cores: int | None = None, java_options: str = "") -> dict[str
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # Without its native library, Hadoop starts a chmod process for every file it creates.
-        # Leaving out checksum files halves their number, and vfork makes each start cheaper.
+        # No checksum file beside every data file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": f"{_FAST_PROCESS_START} {java_options}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m {_FAST_PROCESS_START} {java_options}",
     }
 
 

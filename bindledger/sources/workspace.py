@@ -10,6 +10,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bindledger.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
@@ -20,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bindledger-"))
     return context.getCheckpointDir()

@@ -50,8 +50,8 @@ SQL = {
 
 def start_test_session() -> SparkSession:
     """A local session in a zone with clock changes of its own, on which no result may depend."""
-    # Thousands of tiny jobs gain nothing from the optimising compiler or a large young generation.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn300m"
+    # Thousands of tiny jobs gain nothing from the optimising compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     zone = {"spark.sql.session.timeZone": "Europe/Berlin"}
     session = build_session(JOB_DEFAULTS | local_settings(8, java_options) | zone)
     session.sparkContext.setLogLevel("ERROR")
@@ -64,7 +64,9 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"part-{number}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / "_unfinished")
+    (target / "_unfinished").rename(target / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

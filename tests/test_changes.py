@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.tagged import untag
 from bindledger.plans import changes
+from tests.odd_tables import odd_tables
 from tests.support import (
     SQL,
     add_file,
@@ -130,6 +131,14 @@ def test_item_copy_equals_applying_records_one_by_one(spark, data_dir):
         assert item == items[item["pk"], item["sk"]]
 
 
+def test_applying_the_feed_to_its_own_result_changes_nothing(spark, odd_dir, tmp_path):
+    once = changes.apply_change_feed(spark, odd_dir).collect()
+    again = write_tables(
+        tmp_path, quote_store=[row.asDict() for row in once], change_feed=odd_tables()["change_feed"]
+    )
+    assert bag(changes.apply_change_feed(spark, again)) == bag(once)
+
+
 def test_leaves_are_found_at_any_depth(spark, tmp_path):
     def nested(value):
         for _ in range(100):

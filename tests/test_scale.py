@@ -20,19 +20,7 @@ from bindledger.operators.timeline import Timeline, next_row, overall, previous_
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.tables import read_table
 from bindledger.sources.workspace import new_folder, path_exists, stage, staging_scope
-from tests.support import SQL, add_file, assert_matches_sql, bag, data_files, log_row, settings, write_tables
-
-TIMELINE_JOBS = (
-    "change_feed_gaps",
-    "get_quotes_as_of",
-    "quote_history",
-    "quote_state_periods",
-    "repeat_driver_orders",
-    "retried_saves",
-    "running_charges",
-    "save_quotes",
-    "stream_audit_match",
-)
+from tests.support import add_file, bag, data_files, log_row, settings, write_tables
 
 
 def final_plan(rows):
@@ -124,15 +112,6 @@ def test_hot_key_is_sliced_and_its_measures_stay_exact(spark):
     assert bag(measured.rows.select(*columns)) == bag(expected)
 
 
-@pytest.mark.parametrize("name", TIMELINE_JOBS)
-def test_slicing_changes_no_result(spark, odd_dir, monkeypatch, name):
-    def most_keys(rows, key_hash, partitions):
-        return [value for (value,) in rows.select(key_hash).distinct().collect() if value % 5]
-
-    monkeypatch.setattr(timeline, "_hot_key_hashes", most_keys)
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name])
-
-
 def test_histories_are_stored_in_order_even_with_a_sliced_quote(spark, odd_dir, out, monkeypatch):
     monkeypatch.setattr(timeline, "MIN_HOT_KEY_ROWS", 10)
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):

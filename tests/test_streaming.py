@@ -6,6 +6,8 @@ import json
 import logging
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -138,6 +140,27 @@ def test_a_restored_file_with_an_old_date_is_read(spark, tmp_path, out):
     assert JOBS["stream_fresh_events"](spark, data_dir, output_dir=out).count() == 2
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path, out):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 300
+        while not Path(out, f"checkpoints/counters/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return spark.read.parquet(f"{out}/counters").first().ordercounter
+
+    data_dir = write_tables(tmp_path / "in", producer_events=[event(1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["stream_producer_counters"], spark, data_dir, out, Pace(every="1 second"))
+        try:
+            assert wait_for_batch(0) == 1
+            add_file(data_dir, "producer_events", [event(2, quoteID="002")])
+            assert wait_for_batch(1) == 2
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+
+
 def test_cycle_is_billed_when_it_closes_and_corrected_alone(spark, tmp_path, out):
     def bills_after(*rows):
         add_file(tmp_path, "order_log", rows)
