@@ -86,6 +86,12 @@ def _lookup_parameters() -> list[Column]:
     return [parameter("params", name) for name in LOOKUP_PARAMETERS]
 
 
+def one_counter(counters: DataFrame, report_type: str, month: int, year: int, producer: str) -> DataFrame:
+    """The stored counter of one agency and month, if any. The key is pushed down to the scan."""
+    pk, sk = _key_named_by(*map(F.lit, (report_type, month, year, producer)))
+    return counters.where((F.col("pk") == pk) & (F.col("sk") == sk))
+
+
 def look_up_counters(lookups: DataFrame, counters: DataFrame) -> DataFrame:
     """Answer each call with the stored values of exactly the counter it names."""
     asked = lookups.select("lookup_id", *_key_named_by(*_lookup_parameters()))

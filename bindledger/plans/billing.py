@@ -30,6 +30,7 @@ from bindledger.operators.quotes import cycle_quotes
 from bindledger.operators.run_queue import days_asked_for, deciding_runs, extracts_of, with_outcome
 from bindledger.session import run_together
 from bindledger.sources.reports import LABEL, CycleLabel, ReportStore, labels_in
+from bindledger.sources.store import packed
 from bindledger.sources.tables import read_table
 from bindledger.sources.trail import append_audit, append_log
 from bindledger.sources.workspace import stage
@@ -101,7 +102,7 @@ def bill_stored_cycles(
 def _write_transactions(store: ReportStore, report: DataFrame, source: DataFrame) -> list[CycleLabel]:
     """Store a transaction report of many cycles, and list the cycles of the rows behind it."""
     labels, _ = run_together(
-        store.spark, lambda: labels_in(source), lambda: store.write_transactions(report)
+        store.spark, lambda: labels_in(source), lambda: store.write_transactions(packed(report, LABEL))
     )
     return labels
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.text import or_empty
 from bindledger.sources.schemas import EXTRACT_COLUMNS, ddl
-from bindledger.sources.store import Store, in_partitions, packed, replacing_writer
+from bindledger.sources.store import Store, in_partitions, replacing_writer
 
 EXTRACTS = "extracts"
 TRANSACTION_REPORTS = "transaction_reports"
@@ -119,7 +119,7 @@ class ReportStore(Store):
     def write_transactions(self, rows: DataFrame) -> None:
         """Store labelled transaction reports."""
         rows = rows.select(*TRANSACTION_COLUMNS, *LABEL)
-        replacing_writer(packed(rows, LABEL), LABEL).parquet(self.path(TRANSACTION_REPORTS))
+        replacing_writer(rows, LABEL).parquet(self.path(TRANSACTION_REPORTS))
 
     def read_transactions(self, labels: Collection[CycleLabel] | None = None) -> DataFrame:
         """All stored transaction report files of the given cycles, or of every cycle."""

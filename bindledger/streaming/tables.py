@@ -14,18 +14,29 @@ from bindledger.sources.workspace import completed_numbers
 from bindledger.streaming.runner import write_batch
 
 SNAPSHOT_EVERY = 64
-# The most 8-byte key hashes that are broadcast. Larger batches are joined by shuffle.
-MAX_BROADCAST_KEYS = 5_000_000
+# The most key hashes, or 64-bit words of a bitmap of them, that are ever broadcast.
+MAX_BROADCAST_ROWS = 1 << 22
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def sharing_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in the stored ``batch``, and rarely a few whole keys more."""
-    hashes = batch.select(F.xxhash64(*keys).alias("key_hash")).distinct()
-    if batch.count() <= MAX_BROADCAST_KEYS:
+    """The ``rows`` whose key occurs in the stored ``batch``, and rarely a few whole keys more.
+
+    A small batch's keys are broadcast. For a large one, a bitmap of fixed size first drops most
+    other rows, so that the history is not shuffled as a whole.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = batch.select(key_hash.alias("key_hash")).distinct()
+    if batch.count() <= MAX_BROADCAST_ROWS:
         hashes = F.broadcast(hashes)
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "semi")
+    else:
+        word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(MAX_BROADCAST_ROWS)), F.pmod(key_hash, F.lit(64))
+        mask = F.call_function("shiftleft", F.expr("1L"), bit.cast("int"))
+        bitmap = batch.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+        is_marked = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_marked, "semi")
+    return rows.join(hashes, key_hash == F.col("key_hash"), "semi")
 
 
 class MergedTable:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from bindledger.catalog import JOBS
 from bindledger.operators import reports, timeline
 from bindledger.operators.components import connected_components
+from bindledger.operators.counters import one_counter
 from bindledger.operators.cycles import BillingRun
 from bindledger.operators.timeline import Timeline, next_row, overall, previous_row, so_far
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.tables import read_table
 from bindledger.sources.workspace import new_folder, path_exists, stage, staging_scope
+from bindledger.streaming import tables
 from tests.support import add_file, bag, data_files, log_row, settings, write_tables
 
 
@@ -76,6 +78,20 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, name):
     assert re.search("WindowGroupLimit .* Partial", final_plan(JOBS[name](spark, odd_dir)))
 
 
+def test_one_counter_is_found_by_a_pushed_down_key(spark, odd_dir):
+    counter = one_counter(read_table(spark, odd_dir, "producer_counters"), "MVR", 1, 2023, "007")
+    assert "EqualTo(sk,OrderMonth#1#OrderYear#2023#ProducerCode#007)" in final_plan(counter)
+    assert counter.count() == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [16, 1_000])
+def test_history_is_cut_to_a_batchs_keys_on_either_side_of_the_limit(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", broadcast_limit)
+    history = spark.range(20_000).selectExpr("id", "nullif(id % 10000, 0) AS key")
+    touched = tables.sharing_keys(history, history.where("id < 100"), ["key"])
+    assert bag(touched) == bag(history.where("id % 10000 < 100"))
+
+
 def test_join_on_a_dominant_agency_is_split(spark, tmp_path):
     rows = [log_row(str(n), producercode="big" if n % 3 else str(n % 300)) for n in range(9_000)]
     add_file(tmp_path, "order_log", rows)
