@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.documents import Fields
 from bindledger.functions.money import MONEY
-from bindledger.functions.text import matching, parse_whole
+from bindledger.functions.text import matching, parse_number, parse_whole
 
 TEXT_MAP = "map<string,string>"
 OPENED_VALUE = f"struct<S:string,N:string,BOOL:string,`NULL`:string,M:{TEXT_MAP},L:array<string>>"
@@ -46,7 +46,7 @@ class TaggedFields(Fields):
 
     def money(self, key: str) -> Column:
         """An attribute tagged N, at four decimals; null under any other tag."""
-        return self.get(f"{key}.N", "string").try_cast(MONEY)
+        return parse_number(self.get(f"{key}.N", "string"), MONEY)
 
     def text(self, key: str) -> Column:
         return F.coalesce(*(self.get(f"{key}.{tag}", "string") for tag in _TEXT_TAGS))

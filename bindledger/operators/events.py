@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.dates import cycle_close, day_number
 from bindledger.functions.documents import VARIANT_MAP, Fields
+from bindledger.functions.keys import log_type_of
 from bindledger.functions.text import is_filled
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING
@@ -58,7 +59,7 @@ def log_row(billing: Fields, saved_at: str) -> list[Column]:
         "totalcharge": F.col("totalcharge").cast("double"),
         "closedate": cycle_close(values["firstorderdate"]),
         "currenttimestamp": F.col(saved_at),
-        "log_type": F.lower("reporttype"),
+        "log_type": log_type_of("reporttype"),
         "ingestion_yyyymmdd": day_number(saved_at),
     }
     return [values[name].alias(name) for name in TABLES["order_log"]]

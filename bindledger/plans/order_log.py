@@ -62,7 +62,7 @@ class QuoteTable:
     def _complete_stopped_merge(self) -> None:
         if self._store.has(f"{PENDING_MERGE}/_SUCCESS"):
             pending = self._store.read(PENDING_MERGE, _QUOTE_TABLE_DDL)
-            last_day = pending.select("merged_through").first()[0]
+            last_day = pending.agg(F.max("merged_through")).first()[0] or 0
             if last_day > self.last_merged_day():
                 self._swap_in(pending, last_day)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,8 @@ from bindledger.sources.workspace import new_folder, path_exists
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[object]]) -> Column:
     """A filter on the partition ``columns`` that prunes a scan to the listed value tuples."""
@@ -94,5 +97,7 @@ class Store:
             new = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
         if pack:
             new = packed(new, partition_by)
-        partitioned_writer(new, partition_by).parquet(self.path(table), mode="append")
+        # Under a shared attempt number, this commit would also publish what a killed job left behind.
+        writer = partitioned_writer(new, partition_by).option(_ATTEMPT_SETTING, secrets.randbits(31))
+        writer.parquet(self.path(table), mode="append")
         return self.read(table, rows.schema)

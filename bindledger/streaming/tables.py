@@ -80,6 +80,8 @@ class MergedTable:
                 through += 1
         folders = [f"{root}/snapshot={base}"] if base >= 0 else []
         folders += [f"{root}/batch={n}" for n in range(base + 1, through + 1)]
+        if not folders and self._schema is None:
+            raise FileNotFoundError(f"{root} is empty: its stream has not had any input yet")
         return spark.read.load(folders, "parquet", self._schema)
 
     def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:

@@ -171,6 +171,15 @@ def test_a_bad_record_does_not_stop_the_rest_of_its_batch(spark, tmp_path, out):
     assert loads(failure.payload) == untagged(records[2]["dynamodb"]["NewImage"]["payload"])
 
 
+def test_no_report_type_stops_the_landing(spark, tmp_path):
+    types = ["M/V:R=%20", "../..", "007", "_x", "[a]*", "/" * 60, "X" * 500]
+    feed = [batch(1, *(record("INSERT", image(ReportType=name)) for name in types))]
+    landed = changes.land_order_log(spark, write_tables(tmp_path, change_feed=feed))
+    log_types = dict(landed.select("reporttype", "log_type").collect())
+    assert len(log_types.pop(types.pop())) == 64
+    assert log_types == {name: name.lower() for name in types}
+
+
 def test_landing_resumes_without_losing_or_repeating_rows(spark, tmp_path, out):
     first = batch(1, record("INSERT", image()), record("MODIFY", image(ReportType="CLUE")))
     data_dir = write_tables(tmp_path / "in", change_feed=[first])

@@ -79,7 +79,8 @@ def interrupted_runs(request, spark, tmp_path_factory):
             for table in STREAMED_TABLES:
                 add_file(data_dir, table, rows[table][part::3])
             forget_last_commit(out)
-            result = JOBS[name](spark, data_dir, output_dir=out, pace=FILE_BY_FILE)
+            JOBS[name](spark, data_dir, output_dir=out, pace=FILE_BY_FILE)
+        result = JOBS[name](spark, data_dir, output_dir=out)
         if name in SQL:
             assert_matches_sql(result, data_dir, SQL[name])
         else:
