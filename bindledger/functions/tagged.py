@@ -18,17 +18,18 @@ OPENED_VALUE = f"struct<S:string,N:string,BOOL:string,`NULL`:string,M:{TEXT_MAP}
 
 _TEXT_TAGS = ("S", "N", "BOOL")
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Captures the minus sign, the digits without leading zeros, a non-zero fraction and the exponent.
 _NUMBER = r'"(?:\+|(-))?0*(\d+)(?:\.0*|(\.\d+))?([eE][+-]?\d+)?"'
 _UNREADABLE_NUMBER = rf'\{{"N":(?!{_NUMBER}){_STRING}\}}'
 # What plain JSON spells with characters that the tagged form lacks.
 _REPAIRS = {'{"NULL":true}': '{"NULL":null}', '{"N":".': '{"N":"0.', '{"N":"-.': '{"N":"-0.'}
 # The tokens of compact tagged JSON. Each captures the part that plain JSON keeps.
 _TOKENS = (
-    rf'\{{"N":{_NUMBER}\}}',
-    rf'\{{"[A-Z]+":({_STRING}|[\w.+-]+)\}}',
-    r'\{"[A-Z]+":([\[{])',
-    r"([\]}])\}",
-    f"({_STRING})",
+    rf'\{{"N":{_NUMBER}\}}',  # a number
+    rf'\{{"[A-Z]+":({_STRING}|[\w.+-]+)\}}',  # any other scalar
+    r'\{"[A-Z]+":([\[{])',  # the start of a list or map
+    r"([\]}])\}",  # its end
+    f"({_STRING})",  # an attribute name, consumed whole so that nothing inside it matches
 )
 _CAPTURED_PARTS = "$1$2$3$4$5$6$7$8"
 

@@ -47,7 +47,10 @@ def _with_spend(quotes: DataFrame) -> DataFrame:
 
 
 def reduce_to_quotes(
-    rows: DataFrame, keys: Sequence[str] = CYCLE, details: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str] = CYCLE,
+    details: Sequence[Column | str] = (),
+    **aggregates: Column,
 ) -> DataFrame:
     """One row per ``keys`` and quote id of filled log rows.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import format_seconds
+from bindledger.functions.dates import elapsed, format_seconds
 from bindledger.functions.money import as_double, bind_ratio, cents, exact, percent_text, total
 from bindledger.functions.text import or_empty, parse_decimal, parse_whole
 from bindledger.operators.bills import bill_quotes
@@ -33,15 +33,24 @@ REPORTED_FIELDS = (
 )
 
 
+def quotes_from_log(extract: DataFrame, details: Sequence[Column | str] = ()) -> DataFrame:
+    """The quotes of labelled log rows."""
+    return reduce_to_quotes(fill_billing_values(extract), LABEL, details)
+
+
 def transactions_from_log(extract: DataFrame) -> DataFrame:
     """The transaction report of labelled log rows: a line per quote, waived if it is bound."""
-    dates = {name: or_empty(format_seconds(name)) for name in _DATES}
-    quotes = reduce_to_quotes(fill_billing_values(extract).withColumns(dates), LABEL, _DETAILS)
-    return (
-        quotes.withColumn("waived", F.when(F.col("bound"), "Y").otherwise("N"))
-        .withColumnRenamed("drivers", "ordereddriversforcurrreq")
-        .select(*LABEL, *TRANSACTION_COLUMNS)
+    # Dates are reported, and break ties, in whole seconds. Only those that are kept get formatted.
+    quoted_second = elapsed("quotedate").cast("bigint")
+    quotes = quotes_from_log(
+        extract, ["basestate", "reporttype", quoted_second, "policyissuedate", "quotedate"]
     )
+    reported = {
+        **{name: or_empty(format_seconds(name)) for name in _DATES},
+        "waived": F.when(F.col("bound"), "Y").otherwise("N"),
+        "ordereddriversforcurrreq": F.col("drivers"),
+    }
+    return quotes.withColumns(reported).select(*LABEL, *TRANSACTION_COLUMNS)
 
 
 def transactions_from_text(
@@ -71,10 +80,15 @@ def transactions_from_text(
 
 
 def as_quotes(transactions: DataFrame) -> DataFrame:
-    """Transactions as quotes to bill. Only a ``waived`` of exactly 'N' is chargeable."""
-    spend = F.col("ordereddriversforcurrreq") * exact("costperreport")
+    """Transactions as quotes to bill.
+
+    Only a ``waived`` of exactly 'N' is chargeable. A quote waived by hand is free, but is not a bind.
+    """
+    drivers = F.col("ordereddriversforcurrreq")
+    spend = drivers * exact("costperreport")
     return transactions.withColumns(
         {
+            "drivers": drivers,
             "bound": F.col("policynumber") != "",
             "spend": spend,
             "chargeable": F.when(F.col("waived") == "N", spend),
@@ -95,21 +109,16 @@ def producers_from_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def producers_from_transactions(transactions: DataFrame, threshold: int) -> DataFrame:
-    """The producer report of transactions. One waived by hand is free, but is not a bind."""
-    return producers_from_quotes(as_quotes(transactions), threshold)
-
-
-def expenses_from_transactions(transactions: DataFrame, threshold: int) -> DataFrame:
+def expenses_from_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
     """The expense report: what reports cost, what is billed back, and what the insurer bears.
 
     Each cycle has an 'agency' line per producer and a 'total' line that adds them up in cents.
     """
     agencies = bill_quotes(
-        as_quotes(transactions),
+        quotes,
         threshold,
         LABEL,
-        reports=F.sum("ordereddriversforcurrreq"),
+        reports=F.sum("drivers"),
         expense=cents(total("spend")),
     )
     per_agency = [*LABEL, "producercode"]

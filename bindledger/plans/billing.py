@@ -60,11 +60,11 @@ def _report_no_data(label: CycleLabel) -> None:
 
 
 def _write_bills(store: ReportStore, label: CycleLabel, threshold: int) -> None:
-    transactions = store.read_transactions([label])
+    quotes = reports.as_quotes(store.read_transactions([label]))
     run_together(
         store.spark,
-        lambda: store.write_producers(reports.producers_from_transactions(transactions, threshold)),
-        lambda: store.write_expenses(reports.expenses_from_transactions(transactions, threshold)),
+        lambda: store.write_producers(reports.producers_from_quotes(quotes, threshold)),
+        lambda: store.write_expenses(reports.expenses_from_quotes(quotes, threshold)),
     )
 
 
@@ -91,11 +91,11 @@ def bill_stored_cycles(
     store: ReportStore, labels: Collection[CycleLabel], threshold: int
 ) -> list[CycleLabel]:
     """Write the producer reports of cycles from their stored transactions; return those billed."""
-    transactions = store.read_transactions(labels)
-    billed = labels_in(transactions)
+    quotes = reports.as_quotes(store.read_transactions(labels))
+    billed = labels_in(quotes)
     for label in sorted(set(labels) - set(billed)):
         _report_no_data(label)
-    store.write_producers(reports.producers_from_transactions(transactions, threshold))
+    store.write_producers(reports.producers_from_quotes(quotes, threshold))
     return billed
 
 
@@ -111,8 +111,8 @@ def bill_all_cycles(log: DataFrame, store: ReportStore, threshold: int) -> DataF
     """Write the transaction and producer reports of every cycle in ``log``; return the bills."""
     rows = with_close_month(cycle_rows(log))
     labels = _write_transactions(store, reports.transactions_from_log(rows), rows)
-    transactions = store.read_transactions(labels)
-    store.write_producers(reports.producers_from_transactions(transactions, threshold))
+    quotes = reports.as_quotes(store.read_transactions(labels))
+    store.write_producers(reports.producers_from_quotes(quotes, threshold))
     bills = store.read_producers(labels).withColumn("order_month", order_month_of("ingestion_yyyymm"))
     return bills.select(*BILL, "quotes", "binds", "ratio", "totalamount")
 
@@ -268,8 +268,7 @@ def billing_reruns(
     journal = store.read(RUN_JOURNAL, pending.schema)
 
     deciding = deciding_runs(journal.unionByName(pending)).join(pending, "run_id", "semi")
-    transactions = reports.transactions_from_log(extracts_of(deciding, log))
-    bills = reports.producers_from_transactions(transactions, threshold)
+    bills = reports.producers_from_quotes(reports.quotes_from_log(extracts_of(deciding, log)), threshold)
     # At most one run per report type and calendar month decides.
     store.write_producers(bills.join(F.broadcast(deciding.select(*LABEL, "run_id")), list(LABEL)))
     store.append_new(RUN_JOURNAL, pending, ["run_id"])
@@ -314,8 +313,7 @@ def expense_report(
 ) -> DataFrame:
     """Store as CSV, and return, every cycle's report of what was spent, billed back and borne."""
     rows = with_close_month(cycle_rows(read_table(spark, data_dir, "order_log")))
-    transactions = reports.transactions_from_log(rows)
-    lines = stage(reports.expenses_from_transactions(transactions, threshold), "expenses")
+    lines = stage(reports.expenses_from_quotes(reports.quotes_from_log(rows), threshold), "expenses")
     ReportStore(spark, output_dir).write_expenses(lines)
     return lines
 

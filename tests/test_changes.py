@@ -152,6 +152,18 @@ def test_leaves_are_found_at_any_depth(spark, tmp_path):
     assert bag(changes.change_field_diffs(spark, data_dir)) == bag([(1, 0, path, "N", "5", "L", None)])
 
 
+def test_huge_batches_fleets_and_notes_are_processed_whole(spark, tmp_path):
+    fields = {"driver": [{"licenseNumber": str(n)} for n in range(10_000)], "note": 'a"\\\n' * 250_000}
+    records = [record("INSERT", image(fields)), *[record("MODIFY", image())] * 3_000]
+    data_dir = write_tables(tmp_path, change_feed=[batch(1, *records)])
+    events = changes.change_publish(spark, data_dir)
+    assert events.count() == 3_001
+    published = loads(events.where("record_index = 0").first().event_json)["billing"]
+    assert {key: published[key] for key in fields} == fields
+    leaves_per_image = 12
+    assert changes.decode_change_images(spark, data_dir).count() == 3_001 * leaves_per_image + 10_001
+
+
 def test_a_bad_record_does_not_stop_the_rest_of_its_batch(spark, tmp_path, out):
     # Records damaged on purpose for this test.
     untagged_list = image()

@@ -38,7 +38,7 @@ def test_one_cycle_is_billed_from_a_pruned_scan_in_two_shuffles(spark, tmp_path)
     log.write.partitionBy(*LOG_PARTITIONS).parquet(str(tmp_path / "order_log.parquet"))
     run = BillingRun.parse("MVR", "20230101", "20230331")
     transactions = reports.transactions_from_log(run.extract(read_table(spark, str(tmp_path), "order_log")))
-    plan = final_plan(reports.producers_from_transactions(transactions, 50))
+    plan = final_plan(reports.producers_from_quotes(reports.as_quotes(transactions), 50))
     assert re.search(r"PartitionFilters: \[[^]]*log_type#\d+ = mvr[^]]*<= 20230331", plan)
     assert "LessThanOrEqual(firstorderdate,2023-01-31)" in plan
     assert "correlationid" not in plan
