@@ -129,7 +129,8 @@ def bill_forecasts(
         BILL_PRIOR_PRECISION,
     )
     modelled = F.col("probability") * F.col("exposure") * kept_share
-    forecast = modelled * MODEL_WEIGHT + F.col("provisional_amount") * (1 - MODEL_WEIGHT)
+    unchanged = F.greatest("provisional_amount", F.lit(0.0))
+    forecast = modelled * MODEL_WEIGHT + unchanged * (1 - MODEL_WEIGHT)
     return scored.select(
         *BILL,
         "quotes",

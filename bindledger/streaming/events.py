@@ -81,7 +81,7 @@ def stream_producer_counters(
     )
 
     def count(events: DataFrame, batch_id: int) -> None:
-        with quotes.revising(batch_id, last_states(events), ITEM_KEY) as (before, after):
+        with quotes.revising(batch_id, events, ITEM_KEY) as (before, after):
             counters.update(batch_id, as_counts(before), as_counts(after))
 
     run_to_end(job.for_each_batch("counters", _follow_states(job), count))
@@ -123,7 +123,7 @@ def stream_daily_spend(
     )
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        with saves.revising(batch_id, _first_events(batch), _SAVE_IDENTITY) as (before, after):
+        with saves.revising(batch_id, batch, _SAVE_IDENTITY) as (before, after):
             totals.update(batch_id, _as_spending(before), _as_spending(after))
 
     run_to_end(job.for_each_batch("daily_spend", charges, add_up))
@@ -182,7 +182,7 @@ def stream_threshold_alerts(
     )
 
     def watch(events: DataFrame, batch_id: int) -> None:
-        with quotes.revising(batch_id, _states_at_day_end(events), ITEM_KEY) as (before, after):
+        with quotes.revising(batch_id, events, ITEM_KEY) as (before, after):
             alerts.update(batch_id, _daily_count_changes(before), _daily_count_changes(after))
 
     dated = _follow_states(job).withColumn("alert_day", F.col("arrived_at").cast("date"))

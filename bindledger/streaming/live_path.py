@@ -92,7 +92,7 @@ class LivePath:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        calls = self._store.replace("state/calls", batch)
+        calls = stage(batch, "calls")
         saves = calls.where("stored").drop("stored", "audit")
         charges = saves.withColumnRenamed("currentrequestcharge", "charged")
         entries = saves.selectExpr(*ITEM_KEY, *_ENTRY_VALUES, "currentrequestcharge AS totalcharge")

@@ -93,14 +93,13 @@ class MergedTable:
     def revising(
         self, batch_id: int, rows: DataFrame, keys: Sequence[str]
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Append ``rows``, and give the merged rows of their keys from before and after that.
+        """Merge ``rows`` in, and give the merged rows of their keys from before and after that.
 
         Earlier parts are scanned once; only the rows of the batch's keys are shuffled.
         """
-        part = self.append(batch_id, rows)
+        part = self.append(batch_id, self._merge(rows))
         if batch_id == 0:
-            after = self._merge(part)
-            yield after.limit(0), after
+            yield part.limit(0), part
             return
         before = self._merge(sharing_keys(self.parts(batch_id - 1), part, keys)).persist()
         try:
