@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.documents import ENVELOPE_ROOT, Fields
-from bindledger.operators.relational import with_document
+from bindledger.operators.relational import with_document, with_once
 
 # Names fixed by the service's interface.
 SAVE_RESOURCE = "/saveBilling"
@@ -47,15 +47,14 @@ def judge_calls(requests: DataFrame, verbatim_numbers: bool = True) -> DataFrame
     )
     correlated = F.map_contains_key(headers, CORRELATION_HEADER)
     correlation_id = F.when(correlated, headers[CORRELATION_HEADER]).otherwise(F.col("request_id"))
-    verdicts = {
+    routing = {
         "route": F.when(is_save, "save").when(is_get, "get"),
-        "outcome": outcome,
         "correlation_id": correlation_id,
         "source": F.lit(CALL_SOURCE),
     }
     return (
-        with_document(requests, "body", verbatim_numbers)
-        .withColumns(verdicts)
+        with_once(with_document(requests, "body", verbatim_numbers), outcome=outcome)
+        .withColumns(routing)
         .withColumns({"quoteid": key_part("quoteID"), "reporttype": key_part("reportType")})
     )
 

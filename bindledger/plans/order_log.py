@@ -51,6 +51,7 @@ class QuoteTable:
         new_rows = cycle_rows(log.where(day > self.last_merged_day()))
         if through is not None:
             new_rows = new_rows.where(day <= through)
+        # One row per report type and calendar month.
         touched = new_rows.groupBy(*CYCLE).agg(F.max(day).alias("last_day")).collect()
         if not touched:
             return

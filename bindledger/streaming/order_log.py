@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindledger.analytics.reliability import timely_matches
@@ -29,6 +29,13 @@ def _most_complete(matches: DataFrame) -> DataFrame:
     )
 
 
+def _in_periods_around(rows: DataFrame) -> Column:
+    """A filter for the periods of ``rows`` and their neighbours, at most one per calendar hour."""
+    periods = {row.period + step for row in rows.select("period").distinct().collect() for step in (-1, 0, 1)}
+    # As text, a long list reaches the JVM in one call.
+    return F.expr(f"period IN ({', '.join(map(str, periods)) or 'NULL'})")
+
+
 def stream_audit_match(
     spark: SparkSession,
     data_dir: str,
@@ -60,9 +67,8 @@ def stream_audit_match(
     def match(batch: DataFrame, batch_id: int) -> None:
         nearby = arrived = sightings.append(batch_id, batch)
         if batch_id:
-            periods = [row.period for row in arrived.select("period").distinct().collect()]
-            around = F.col("period").isin({n + step for n in periods for step in (-1, 0, 1)})
-            nearby = sharing_keys(sightings.read(batch_id, around), arrived, ["correlationid"])
+            around = sightings.read(batch_id, _in_periods_around(arrived))
+            nearby = sharing_keys(around, arrived, ["correlationid"])
         sides = nearby.where("pk IS NOT NULL"), nearby.where("pk IS NULL")
         matches.append(batch_id, timely_matches(*sides, tolerance_seconds))
 

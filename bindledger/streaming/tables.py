@@ -123,7 +123,7 @@ class PublishedTotals:
     """Totals that can rise and fall, published as a plain Parquet table.
 
     Each batch records its net change, and the ``period`` partitions that it touched are rewritten
-    as ``present`` shows their totals.
+    as ``present`` shows their totals. Periods are calendar months, so there are few of them.
     """
 
     def __init__(
