@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, hadoop_path = _resolve(spark, path)
