@@ -15,15 +15,14 @@ from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by
 from bindledger.operators.quotes import cycle_quotes, in_view, quote_views, save_time_ranking
 from bindledger.sources.workspace import stage
 
-HASHED_FEATURES = 1 << 16
-MAX_ITERATIONS = 25
+# Hash buckets for each distinct value among the training rows, so that few values share one.
+BUCKETS_PER_VALUE = 32
+# A fit ends when it has converged. This limit is only a guard, and reaching it is an error.
+MAX_ITERATIONS = 10_000
 # The ridge penalty as the precision of a normal prior on each coefficient. It holds agencies with
 # few quotes near the average and fades as data grows.
 QUOTE_PRIOR_PRECISION = 3.0
 BILL_PRIOR_PRECISION = 0.3
-# One large fleet can outweigh hundreds of bills. Averaging the model with the provisional amount
-# keeps most of the gain and quarters the harm when such a bill turns out unchanged.
-MODEL_WEIGHT = 0.5
 
 
 def _clipped(value: Column, low: float, high: float) -> Column:
@@ -38,9 +37,11 @@ def _with_probability(
     if positives in (0, rows):
         return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
     regression = LogisticRegression(
-        regParam=precision / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=precision / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-7
     )
     model = regression.fit(encoder.transform(training.withColumn("label", F.col(label).cast("int"))))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The regression has not converged in {MAX_ITERATIONS} iterations")
     predictions = model.transform(encoder.transform(scored))
     return predictions.withColumn("probability", vector_to_array("probability")[1])
 
@@ -65,7 +66,9 @@ def bind_probabilities(log: DataFrame, train_through: int) -> DataFrame:
     )
     quotes = stage(quotes.select(*CYCLE, "quoteid", "is_bound", *features), "quotes")
     learnt_from = F.col("order_month") <= train_through
-    encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    values = sum(quotes.where(learnt_from).agg(*map(F.approx_count_distinct, features)).first())
+    buckets = 1 << (BUCKETS_PER_VALUE * values).bit_length()
+    encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=buckets)
     scored = _with_probability(
         quotes.where(learnt_from), quotes.where(~learnt_from), "is_bound", encoder, QUOTE_PRIOR_PRECISION
     )
@@ -90,6 +93,21 @@ def _provisional_bills(log: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _model_weight(training: DataFrame, correction: Column, unchanged: Column) -> float:
+    """How much of the model's ``correction`` to apply to the provisional amount.
+
+    One large fleet can outweigh hundreds of bills, so the least-squares weight swings from month to
+    month, and too much of it does more harm than too little. This is the mean of the training months'
+    weights less their deviation.
+    """
+    proposed, needed = correction / F.col("quotes"), (F.col("final_amount") - unchanged) / F.col("quotes")
+    best = F.try_divide(F.sum(proposed * needed), F.sum(proposed * proposed))
+    months = training.groupBy("order_month").agg(
+        F.when(best.isNotNull(), _clipped(best, 0, 1)).alias("weight")
+    )
+    return months.select(_clipped(F.avg("weight") - F.stddev_pop("weight"), 0, 1)).first()[0]
+
+
 def bill_forecasts(
     log: DataFrame, threshold: int, train_through: int, forecast_from: int
 ) -> DataFrame:
@@ -97,7 +115,7 @@ def bill_forecasts(
 
     The chance of a bill depends on how far the binds still expected fall short of those needed, in
     standard deviations. The modelled amount is that chance times the part of the exposure that
-    tends to stay.
+    tends to stay. Everything is learnt from order months through ``train_through``.
     """
     bills = stage(_provisional_bills(log, threshold), "bills").withColumn("owes", F.expr("final_amount > 0"))
     learnt_from = F.col("order_month") <= train_through
@@ -123,15 +141,15 @@ def bill_forecasts(
     bills = bills.withColumns(features)
     scored = _with_probability(
         bills.where(learnt_from),
-        bills.where(F.col("order_month") >= forecast_from),
+        bills,
         "owes",
         VectorAssembler(inputCols=list(features), outputCol="features"),
         BILL_PRIOR_PRECISION,
     )
-    modelled = F.col("probability") * F.col("exposure") * kept_share
     unchanged = F.greatest("provisional_amount", F.lit(0.0))
-    forecast = modelled * MODEL_WEIGHT + unchanged * (1 - MODEL_WEIGHT)
-    return scored.select(
+    correction = F.col("probability") * F.col("exposure") * kept_share - unchanged
+    forecast = unchanged + correction * _model_weight(scored.where(learnt_from), correction, unchanged)
+    return scored.where(F.col("order_month") >= forecast_from).select(
         *BILL,
         "quotes",
         "provisional_amount",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from bindledger.operators.bills import bill_quotes
 from bindledger.operators.quotes import cycle_quotes
+from bindledger.session import run_together
 from bindledger.sources.workspace import stage
 
 TRAITS = ("bind_share", "drivers_per_quote", "billed_share")
-# k-means can settle badly, so it is restarted until it leaves at most this share of the variance.
-UNEXPLAINED_SHARE = 0.5
-MAX_STARTS = 6
+# A start ends when no centre moves any more. This limit is only a guard, and reaching it is an error.
+MAX_ITERATIONS = 10_000
 
 
 def agency_traits(log: DataFrame, threshold: int, min_quotes: int) -> DataFrame:
@@ -33,18 +35,19 @@ def agency_traits(log: DataFrame, threshold: int, min_quotes: int) -> DataFrame:
     )
 
 
-def _cluster(points: DataFrame, scores: list[str], segments: int, agencies: int) -> DataFrame:
+def _cluster(points: DataFrame, scores: list[str], segments: int, starts: int) -> DataFrame:
+    """k-means can settle badly, so all ``starts`` are run to their end and the best one is kept."""
     if not scores:
         return points.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=scores, outputCol="features").transform(points)
-    total_variance = agencies * len(scores)
-    fitted = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
-        fitted.append((model.summary.trainingCost, seed, model))
-        if fitted[-1][0] <= UNEXPLAINED_SHARE * total_variance:
-            break
-    return min(fitted)[2].transform(points)
+    searches = (
+        KMeans(k=segments, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS, predictionCol="segment")
+        for seed in range(starts)
+    )
+    models = run_together(points.sparkSession, *(partial(search.fit, points) for search in searches))
+    if any(model.summary.numIter >= MAX_ITERATIONS for model in models):
+        raise ArithmeticError(f"k-means has not settled in {MAX_ITERATIONS} iterations")
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
 def _use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
@@ -61,21 +64,19 @@ def _use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
     return assigned.withColumn("segment", segment)
 
 
-def segment_agencies(traits: DataFrame, segments: int) -> DataFrame:
+def segment_agencies(traits: DataFrame, segments: int, starts: int) -> DataFrame:
     """Add each agency's k-means ``segment`` and its standardised ``distance`` to that mean."""
     traits = stage(traits, "traits")
     # Summing equal doubles can leave a tiny deviation, so constants are told by their range.
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS)
-    agencies, means, deviations = traits.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*spreads)
-    ).first()
+    means, deviations = traits.agg(F.array(*map(F.avg, TRAITS)), F.array(*spreads)).first()
     scores = {
         f"z_{name}": (F.col(name) - mean) / deviation
         for name, mean, deviation in zip(TRAITS, means, deviations)
         if deviation
     }
     points = traits.withColumns(scores)
-    assigned = _use_every_segment(_cluster(points, list(scores), segments, agencies), segments)
+    assigned = _use_every_segment(_cluster(points, list(scores), segments, starts), segments)
     if not scores:
         return assigned.withColumn("distance", F.lit(0.0))
 

@@ -2,7 +2,7 @@
 
 The beta-binomial likelihood depends only on how many bills have each number of binds, of misses
 and of quotes. Spark counts those. Distinct counts that sum to at most N quotes number under
-sqrt(2N) + 1, so the fit itself works on a small table at any scale.
+sqrt(2N) + 1, so each type's fit, which runs in a task, works on a small list at any scale.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bindledger.operators.bills import BILL
+from bindledger.operators.relational import attach
+from bindledger.sources.library import ship_library
 from bindledger.sources.workspace import stage
 
 SMALLEST_PARAMETER = 0.01
@@ -86,12 +88,18 @@ def smooth_rates(bills: DataFrame) -> DataFrame:
     counts = bills.withColumn("misses", F.col("quotes") - F.col("binds")).unpivot(
         "log_type", ["binds", "misses", "quotes"], "kind", "n"
     )
-    histograms: dict[str, dict[str, list]] = defaultdict(lambda: defaultdict(list))
-    for log_type, kind, n, holders in sorted(counts.groupBy("log_type", "kind", "n").count().collect()):
-        histograms[log_type][kind].append((n, holders))
-
-    pairs = [list(fit_prior(of_type)) for of_type in histograms.values()]
-    priors = F.map_from_arrays(F.lit(list(histograms)), F.lit(pairs)).cast("map<string,array<double>>")
-    alpha, beta = (priors[F.col("log_type")][place] for place in (0, 1))
-    rate = (F.col("binds") + alpha) / (F.col("quotes") + alpha + beta)
-    return bills.withColumns({"prior_alpha": alpha, "prior_beta": beta, "smoothed_rate": rate})
+    ship_library(bills.sparkSession)
+
+    @F.udf("prior_alpha double, prior_beta double")
+    def prior(entries: list[Row]) -> tuple[float, float]:
+        histograms = defaultdict(list)
+        for kind, n, holders in sorted(entries):
+            histograms[kind].append((n, holders))
+        return fit_prior(histograms)
+
+    entries = F.collect_list(F.struct("kind", "n", "count"))
+    priors = (
+        counts.groupBy("log_type", "kind", "n").count().groupBy("log_type").agg(prior(entries).alias("prior"))
+    )
+    rate = F.expr("(binds + prior_alpha) / (quotes + prior_alpha + prior_beta)")
+    return attach(bills, priors.select("log_type", "prior.*"), ["log_type"]).withColumn("smoothed_rate", rate)

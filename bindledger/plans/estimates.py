@@ -63,10 +63,11 @@ def producer_segments(
     segments: int = 4,
     min_quotes: int = 10,
     threshold: int = DEFAULT_THRESHOLD,
+    starts: int = 6,
 ) -> DataFrame:
     """Cluster agencies by how often they bind, how many reports they order and how often they pay."""
     traits = agency_traits(read_table(spark, data_dir, "order_log"), threshold, min_quotes)
-    return segment_agencies(traits, segments)
+    return segment_agencies(traits, segments, starts)
 
 
 def smoothed_bind_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,6 +140,8 @@ def test_scores_and_forecasts_do_not_see_later_rows(spark, sample_data, tmp_path
         before, after = (job(spark, folder).collect() for folder in (known, with_binds))
         assert bag(before) != bag(after)
         assert {r[:3]: r[-1] for r in after} == pytest.approx({r[:3]: r[-1] for r in before}, abs=1e-4)
+    forecasts = [{row[:3]: row.forecast_amount for row in rows} for rows in (before, after)]
+    assert forecasts[1] == pytest.approx(forecasts[0], abs=1e-3)
 
 
 def test_forecast_beats_the_provisional_bill(spark, data_dir):
