@@ -18,20 +18,25 @@ OPENED_VALUE = f"struct<S:string,N:string,BOOL:string,`NULL`:string,M:{TEXT_MAP}
 
 _TEXT_TAGS = ("S", "N", "BOOL")
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Captures the minus sign, the digits without leading zeros, a non-zero fraction and the exponent.
-_NUMBER = r'"(?:\+|(-))?0*(\d+)(?:\.0*|(\.\d+))?([eE][+-]?\d+)?"'
-_UNREADABLE_NUMBER = rf'\{{"N":(?!{_NUMBER}){_STRING}\}}'
-# What plain JSON spells with characters that the tagged form lacks.
-_REPAIRS = {'{"NULL":true}': '{"NULL":null}', '{"N":".': '{"N":"0.', '{"N":"-.': '{"N":"-0.'}
-# The tokens of compact tagged JSON. Each captures the part that plain JSON keeps.
-_TOKENS = (
-    rf'\{{"N":{_NUMBER}\}}',  # a number
-    rf'\{{"[A-Z]+":({_STRING}|[\w.+-]+)\}}',  # any other scalar
-    r'\{"[A-Z]+":([\[{])',  # the start of a list or map
-    r"([\]}])\}",  # its end
-    f"({_STRING})",  # an attribute name, consumed whole so that nothing inside it matches
+# A number without an exponent. Captures the minus sign, the digits without leading zeros and a
+# fraction that is not zero.
+_PLAIN_NUMBER = r'"(?:\+|(-))?0*(\d+)(?:\.0*|(\.\d+))?"'
+# Any number. Captures the minus sign, the digits before and after the point, and the exponent.
+_NUMBER = r'\A\{"N":"?(?:\+|(-))?(?=\.?\d)0*(\d*)(?:\.(\d*?)0*)?(?:[eE]([+-]?\d{1,3}))?"?\}\z'
+# The tokens of compact JSON in which every value is tagged. Each captures what plain JSON keeps.
+_SOUND_TOKEN = "|".join(
+    [
+        rf'\{{"N":{_PLAIN_NUMBER}\}}',
+        rf'\{{"(?:S|BOOL|NULL)":({_STRING}|true|false|null)\}}',
+        r'\{"[ML]":([\[{])',  # the start of a map or list
+        r"([\]}])\}",  # its end
+        f"({_STRING}:)",  # an attribute name, consumed whole so that nothing inside it matches
+    ]
 )
-_CAPTURED_PARTS = "$1$2$3$4$5$6$7$8"
+_CAPTURED_PARTS = "$1$2$3$4$5$6$7"
+_OPENING_TAGS = ('{"M":{', '{"M":[', '{"L":[', '{"L":{')
+# The tokens of any compact JSON: a tagged scalar, an opening tag, a string, a bracket, or the rest.
+_ANY_TOKEN = rf'\{{"(?:S|N|BOOL|NULL)":(?:{_STRING}|[\w.+-]++)\}}|\{{"[ML]":[\[{{]|{_STRING}|[^"\[\]{{}}]++|.'
 
 
 class TaggedFields(Fields):
@@ -57,16 +62,71 @@ class TaggedFields(Fields):
         return parse_whole(F.coalesce(self.get(f"{key}.N", "string"), digits))
 
 
+def _plain_number(token: Column) -> Column:
+    """A value tagged N as a JSON number, written out in full if it is whole; null if unreadable."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, part) for part in (1, 2, 3, 4))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"0+\z", "")
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    written_out = F.regexp_replace(F.rpad(digits, point, "0"), r"\A0+", "")
+    as_sent = F.concat(
+        F.when(whole == "", "0").otherwise(whole),
+        F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)),
+        F.when(exponent == "", "").otherwise(F.concat(F.lit("E"), exponent)),
+    )
+    return (
+        F.when(~token.rlike(_NUMBER), "null")
+        .when(digits == "", "0")
+        .otherwise(F.concat(sign, F.when(point >= F.length(digits), written_out).otherwise(as_sent)))
+    )
+
+
+def _plain_token(token: Column) -> Column:
+    return (
+        F.when(token.isin(*_OPENING_TAGS), F.right(token, F.lit(1)))
+        .when(token.startswith('{"N":'), _plain_number(token))
+        .when(token == '{"NULL":true}', "null")
+        .otherwise(F.regexp_replace(token, r'(?s)\A\{"\w+":(.*)\}\z', "$1"))
+    )
+
+
+def _untag_by_structure(text: Column) -> Column:
+    """Walk the tokens with a stack that tells the brackets of values (v) from those of tags (t).
+
+    Whatever stands directly within a tag's braces after its value, the closing one included, is dropped.
+    """
+
+    def walk(stack: Column, levels: Column) -> Column:
+        return F.struct(stack.alias("stack"), levels.alias("levels"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        stack = so_far["stack"]
+        top = F.left(stack, F.lit(1))
+        moved = (
+            F.when(token.isin("}", "]"), F.substr(stack, F.lit(2)))
+            .when(token.isin("{", "["), F.concat(top, stack))
+            .when(token.isin(*_OPENING_TAGS), F.concat(top, F.lit("t"), stack))
+            .otherwise(stack)
+        )
+        return walk(moved, F.concat(so_far["levels"], top))
+
+    tokens = F.regexp_extract_all(text, F.lit(_ANY_TOKEN), 0)
+    levels = F.split(F.aggregate(tokens, walk(F.lit("v"), F.lit("")), step)["levels"], "")
+    return F.array_join(
+        F.zip_with(tokens, levels, lambda token, level: F.when(level == "v", _plain_token(token))), ""
+    )
+
+
 def untag(text: Column) -> Column:
-    """Compact tagged JSON as plain JSON, at any depth.
+    """Compact tagged JSON as plain JSON, at any depth. The result is always valid.
 
-    Tags only wrap values, so one left-to-right pass over the tokens removes them without a schema.
-    Whole numbers lose their fraction, and unreadable numbers become null.
+    Whole numbers have no fraction or exponent, unreadable ones become null, and a value without a tag
+    stays as it is. Where every value is tagged, one pass over the tokens removes the tags.
     """
-    for sent, repaired in _REPAIRS.items():
-        text = F.replace(text, F.lit(sent), F.lit(repaired))
-    with_nulls = F.regexp_replace(text, _UNREADABLE_NUMBER, '{"NULL":null}')
-    return F.regexp_replace(with_nulls, "|".join(_TOKENS), _CAPTURED_PARTS)
+    is_sound = text.rlike(rf"\A(?:,|{_SOUND_TOKEN})*+\z")
+    with_nulls = F.replace(text, F.lit('{"NULL":true}'), F.lit('{"NULL":null}'))
+    return F.when(is_sound, F.regexp_replace(with_nulls, _SOUND_TOKEN, _CAPTURED_PARTS)).otherwise(
+        _untag_by_structure(text)
+    )
 
 
 def open_value(text: Column) -> Column:

@@ -75,7 +75,13 @@ def differing_leaves(old: Column, new: Column) -> Column:
     step = _descend
     for _ in range(_NESTED_LOOPS):
         step = _looped(step)
-    return step(_walk(_unequal_members(F.lit(""), old, new), F.array()))["leaves"]
+    too_deep = F.raise_error(f"An image is nested over {_STEPS_PER_LOOP**_NESTED_LOOPS} levels deep.")
+    walks = F.array(step(_walk(_unequal_members(F.lit(""), old, new), F.array())))
+    return (
+        F.transform(
+            walks, lambda walk: F.when(F.size(walk["level"]) > 0, too_deep).otherwise(walk["leaves"])
+        )[0]
+    )
 
 
 def _attributes(image: TaggedFields) -> Column:
