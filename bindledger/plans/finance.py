@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindledger.analytics import finance
+from bindledger.analytics import finance, prices
 from bindledger.operators.archives import text_records
 from bindledger.operators.bills import DEFAULT_THRESHOLD
 from bindledger.operators.reports import REPORTED_FIELDS, transactions_from_text
 from bindledger.plans.inputs import read_bills, read_charges
+from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
+from bindledger.sources.workspace import stage
 
 
 def late_row_adjustments(
@@ -46,6 +48,22 @@ def reprice_bills(
     return finance.reprice(log, read_table(spark, data_dir, "report_costs"), threshold)
 
 
+def price_history(
+    spark: SparkSession, data_dir: str, min_run: int = 5, output_dir: str | None = None
+) -> DataFrame:
+    """Recover when each report price was valid, by state and type, telling changes from mistakes.
+
+    A price takes effect with ``min_run`` sightings in a row. The periods are stored in ``price_periods``,
+    and the log rows with another price than their period's in ``mispriced_rows``.
+    """
+    store, rows = Store(spark, output_dir), prices.priced_rows(read_table(spark, data_dir, "order_log"))
+    sightings = stage(prices.sightings_in_periods(rows, min_run), "sightings")
+    store.replace("mispriced_rows", prices.mispriced_rows(rows, sightings))
+    return store.replace(
+        "price_periods", prices.price_periods(sightings, read_table(spark, data_dir, "report_costs"))
+    )
+
+
 def waiver_impact(
     spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -89,3 +89,25 @@ WAIVER_IMPACT_SQL = f"""
             FROM ({TRANSACTION_REPORT_FROM_CSV_SQL}))
         GROUP BY ALL)
     WHERE hand_waived > 0"""
+
+PRICE_HISTORY_SQL = """
+    WITH sightings AS (
+        SELECT *, row_number() OVER (PARTITION BY log_type, basestate ORDER BY seen_at, price) AS place
+        FROM (SELECT DISTINCT log_type, basestate, currenttimestamp AS seen_at,
+                coalesce(try_cast(costperreport AS DECIMAL(24,4))::DOUBLE, costperreport) AS price
+            FROM order_log WHERE basestate != '' AND seen_at IS NOT NULL AND isfinite(costperreport))),
+    runs AS (
+        SELECT log_type, basestate, price, min(place) AS first_place, min(seen_at) AS valid_from
+        FROM (SELECT *, place - row_number() OVER (PARTITION BY log_type, basestate, price ORDER BY place)
+            AS run FROM sightings)
+        GROUP BY log_type, basestate, price, run HAVING count(*) >= 5),
+    periods AS (
+        SELECT *, lead(valid_from) OVER (PARTITION BY log_type, basestate ORDER BY first_place) AS valid_to
+        FROM (FROM runs QUALIFY price IS DISTINCT FROM
+            lag(price) OVER (PARTITION BY log_type, basestate ORDER BY first_place)))
+    SELECT p.log_type, p.basestate, valid_from, valid_to, p.price, count(*) AS sightings,
+        count(*) FILTER (s.price != p.price) AS mispriced, c.costperreport::DOUBLE AS list_price
+    FROM sightings s
+    ASOF JOIN periods p ON s.log_type = p.log_type AND s.basestate = p.basestate AND place >= first_place
+    LEFT JOIN report_costs c ON c.basestate = p.basestate AND c.reporttype = upper(p.log_type)
+    GROUP BY ALL"""
