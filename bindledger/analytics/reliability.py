@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import elapsed, parse_audit_time, seconds_between
-from bindledger.functions.keys import failed_report_type
+from bindledger.functions.keys import COUNTER_PREFIX, failed_report_type
 from bindledger.functions.money import or_zero
+from bindledger.functions.tagged import TaggedFields
 from bindledger.functions.text import is_filled, or_empty
 from bindledger.operators.changes import IMAGE, KEYS, OLD_IMAGE, RECORD, RECORD_ID
 from bindledger.operators.intake import CALL_ORDER, CORRELATION_HEADER, SAVE_RESOURCE
@@ -164,12 +165,18 @@ def timely_matches(publishes: DataFrame, log_rows: DataFrame, tolerance_seconds:
     )
 
 
-def check_continuity(records: DataFrame) -> DataFrame:
-    """Compare each change record with the previous record of its item.
+def check_continuity(records: DataFrame, items: DataFrame) -> DataFrame:
+    """Compare each change record with the previous record of its item, or else with the stored item.
 
-    The ``gap`` is 'lost_remove' if an existing item is inserted, 'lost_insert' if a removed one is
-    changed, 'lost_update' if the old image is of another save than the one last seen, or else null.
+    The ``gap`` is 'lost_remove' if an existing item is inserted, 'lost_insert' if an absent one is
+    changed, 'lost_update' if the old image is not the state last seen, or else null. Images are
+    compared whole, in any order of their attributes. A stored item is compared by its save and total
+    charge. Counters are not among the stored items, so their first record is taken on trust.
     """
+
+    def digest(image: TaggedFields) -> Column:
+        return F.when(image.exists(), F.xxhash64(F.to_json(image.whole())))
+
     links = records.select(
         KEYS.text("PK").alias("pk"),
         KEYS.text("SK").alias("sk"),
@@ -177,18 +184,27 @@ def check_continuity(records: DataFrame) -> DataFrame:
         F.col("arrived_at").cast("date").alias("arrival_day"),
         RECORD.text("eventName").alias("event_name"),
         OLD_IMAGE.string("CorrelationID").alias("old_save"),
-        IMAGE.string("CorrelationID").alias("new_save"),
+        OLD_IMAGE.money("totalCharge").alias("old_total"),
+        digest(OLD_IMAGE).alias("old_digest"),
+        digest(IMAGE).alias("new_digest"),
     ).dropna(subset=["pk", "sk", "event_name"])
     chained = Timeline.of(stage(links.distinct(), "links"), ["pk", "sk"], RECORD_ID).measure(
-        before=previous_row(*RECORD_ID, "event_name", "new_save")
+        before=previous_row(*RECORD_ID, "event_name", "new_digest")
+    )
+    stored = items.select("pk", "sk", F.struct("correlationid", "totalcharge").alias("stored"))
+    is_first, inserts = F.isnull("before"), F.expr("event_name = 'INSERT'")
+    existed = F.when(~is_first, F.expr("before.event_name != 'REMOVE'")).when(
+        ~F.col("pk").startswith(COUNTER_PREFIX), F.isnotnull("stored")
+    )
+    differs = F.when(~is_first, F.expr("old_digest != before.new_digest")).otherwise(
+        F.expr("old_save != stored.correlationid OR old_total != stored.totalcharge")
     )
-    existed, inserts = F.expr("before.event_name != 'REMOVE'"), F.expr("event_name = 'INSERT'")
     gap = (
         F.when(existed & inserts, "lost_remove")
         .when(~existed & ~inserts, "lost_insert")
-        .when(F.col("old_save") != F.col("before.new_save"), "lost_update")
+        .when(differs, "lost_update")
     )
-    return chained.rows.withColumn("gap", gap)
+    return attach(chained.rows, stored, ["pk", "sk"]).withColumn("gap", gap)
 
 
 def count_gaps(checked: DataFrame) -> DataFrame:

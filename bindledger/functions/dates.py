@@ -41,6 +41,12 @@ def month_index(month: Column | str) -> Column:
     return F.floor(month / 100) * 12 + month % 100
 
 
+def shift_month(month: int, months: int) -> int:
+    """The yyyymm month that lies ``months`` after another."""
+    year, month_of_year = divmod(month // 100 * 12 + month % 100 - 1 + months, 12)
+    return year * 100 + month_of_year + 1
+
+
 def cycle_close(day: Column | str) -> Column:
     """The day on which the cycle of a date's month closes: the end of the second month after."""
     return F.last_day(F.add_months(day, MONTHS_TO_CLOSE))

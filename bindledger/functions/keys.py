@@ -1,4 +1,4 @@
-"""The text keys of the counter table, the audit trail and the order log."""
+"""The text keys of the counter table and the audit trail."""
 
 from __future__ import annotations
 
@@ -12,9 +12,6 @@ FAILURE_SUFFIX = "#Failure"
 UNKNOWN_REPORT_TYPE = "UNKNOWN"
 PRODUCER_CODE_DIGITS = 8
 
-# Even with every character escaped, this many fit into a folder name.
-_LONGEST_LOG_TYPE = 60
-
 
 def standard_producer_code(code: Column | str) -> Column:
     """A code without outer spaces and, if it is a number, with the zeros that clients drop."""
@@ -23,16 +20,6 @@ def standard_producer_code(code: Column | str) -> Column:
     return F.when(is_short_number, F.lpad(code, PRODUCER_CODE_DIGITS, "0")).otherwise(code)
 
 
-def log_type_of(report_type: Column | str) -> Column:
-    """The log that holds a report type: its lower case.
-
-    Clients choose the type, and one too long to name a folder would stop every write. Such a type is
-    filed under its digest.
-    """
-    name = F.lower(report_type)
-    return F.when(F.length(name) > _LONGEST_LOG_TYPE, F.sha2(name, 256)).otherwise(name)
-
-
 def counter_pk(report_type: Column | str) -> Column:
     """The partition key of a report type's counters."""
     return F.concat(F.lit(COUNTER_PREFIX), report_type)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from bindledger.functions.text import as_column
 
 MONEY = "decimal(18,4)"
+# A logged amount this large cannot be multiplied and summed exactly.
+TOO_LARGE = 1e20
 
 
 def or_zero(number: Column | str) -> Column:
@@ -30,7 +32,10 @@ def finite(number: Column | str) -> Column:
 
 
 def exact(amount: Column | str) -> Column:
-    """A logged double at four decimals, with room to multiply by any count. Null if not finite."""
+    """A logged double at four decimals, with room to multiply by any count.
+
+    Null if it is not finite or ``TOO_LARGE``.
+    """
     return as_column(amount).try_cast("decimal(24,4)")
 
 

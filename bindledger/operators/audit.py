@@ -13,14 +13,14 @@ from bindledger.functions.dates import format_audit_time
 from bindledger.functions.documents import Fields
 from bindledger.functions.keys import failure_pk
 from bindledger.operators.intake import BILLING, SAVE_RESOURCE
-from bindledger.sources.trail import AUDIT_IDENTITY
+from bindledger.sources.trail import AUDIT
 
 # The audited steps, as the trail names them.
 STORE_EVENT = "SaveBilling/DynamoDB"
 PUBLISH_EVENT = "SaveBilling/Kinesis"
 
 AUDIT_SUMMARY = ("pk", "sk", "status", "event", "correlationid", "quoteid", "reason")
-AUDIT_COLUMNS = (*AUDIT_IDENTITY, *AUDIT_SUMMARY, "payload", "raw_input")
+AUDIT_COLUMNS = (*AUDIT.identity, *AUDIT_SUMMARY, "payload", "raw_input")
 
 
 def _entry(**values: Column) -> Column:

@@ -99,6 +99,16 @@ def record_name() -> Column:
     return F.concat_ws("/", *RECORD_ID)
 
 
+def record_number() -> Column:
+    """A record's place in the feed as one number: the low 43 bits of its batch, then 21 for its index."""
+    return F.shiftleft("batch_id", 21).bitwiseXOR(F.col("record_index"))
+
+
+def once_each(records: DataFrame) -> DataFrame:
+    """Drop the repeats of records whose batch was delivered again."""
+    return records.dropDuplicates(list(RECORD_ID))
+
+
 def is_rejected() -> Column:
     """Whether a triaged record failed validation, as opposed to being skipped or published."""
     return F.col("outcome").isin(*REJECTED)
@@ -115,8 +125,11 @@ def _plain_payload() -> Column:
     return F.when(payload_map.exists(), untag(text))
 
 
-def audit_entry() -> Column:
-    """The audit entry of a triaged record: new quotes succeed, rejects fail, the rest have none."""
+def audit_entry(unwrapped: str | None = None) -> Column:
+    """The audit entry of a triaged record: new quotes succeed, rejects fail, the rest have none.
+
+    ``unwrapped`` names the column with the record's plain payload, if there is one already.
+    """
     step = AuditedStep("publish", record_name(), "arrived_at", IMAGE.text("CorrelationID"))
     quote_id = IMAGE_BILLING.string("quoteID")
     is_new_quote = (
@@ -124,7 +137,7 @@ def audit_entry() -> Column:
         & (F.col("event_name") == "INSERT")
         & (IMAGE.string("PK") == quote_id)
     )
-    payload = F.coalesce(_plain_payload(), IMAGE.text("payload"))
+    payload = F.coalesce(unwrapped or _plain_payload(), IMAGE.text("payload"))
     failure = step.failure(IMAGE_BILLING, F.col("outcome"), payload, rejected_text())
     return F.when(is_new_quote, step.success(quote_id)).when(is_rejected(), failure)
 
@@ -140,17 +153,17 @@ def _with_item(records: DataFrame) -> DataFrame:
 
 
 def publications(records: DataFrame) -> DataFrame:
-    """For published and rejected records: ``outcome``, the ``EVENT_COLUMNS`` and ``audit``."""
-    # If broken tags keep a payload from being unwrapped, it is passed on as it came.
-    plain = F.coalesce(F.try_parse_json(_plain_payload()), IMAGE.get("payload.M"))
+    """For published and rejected records: the ``EVENT_COLUMNS``, their arrival, outcome and audit."""
     event = {
         "partition_key": IMAGE_BILLING.text("producerCode"),
         "quoteid": IMAGE_BILLING.text("quoteID"),
         "event_json": event_json(Fields("plain")),
-        "audit": audit_entry(),
+        "audit": audit_entry("payload"),
     }
-    items = with_once(_with_item(records), plain=plain)
-    return items.withColumns(event).select(*EVENT_COLUMNS, "outcome", "audit")
+    items = with_once(
+        with_once(_with_item(records), payload=_plain_payload()), plain=F.try_parse_json("payload")
+    )
+    return items.withColumns(event).select(*EVENT_COLUMNS, "arrived_at", "outcome", "audit")
 
 
 def landings(records: DataFrame) -> DataFrame:
@@ -158,6 +171,7 @@ def landings(records: DataFrame) -> DataFrame:
     return _with_item(records).select(
         *log_row(IMAGE_BILLING, "arrived_at"),
         *RECORD_ID,
+        "arrived_at",
         "outcome",
         rejected_text().alias("raw_input"),
     )
@@ -167,6 +181,7 @@ def item_changes(feed: DataFrame) -> DataFrame:
     """Each record as the item it stores or ``removes``, without validation."""
     return unpack_batches(feed).select(
         *RECORD_ID,
+        "arrived_at",
         "bad_batch",
         KEYS.text("PK").alias("pk"),
         KEYS.text("SK").alias("sk"),

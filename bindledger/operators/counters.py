@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.keys import counter_pk, counter_sk, standard_producer_code
-from bindledger.functions.money import bind_ratio, or_zero
+from bindledger.functions.money import bind_ratio, or_zero, total
 from bindledger.functions.text import is_filled, parameter
 from bindledger.operators.cycles import with_order_month
 from bindledger.operators.events import EVENT_ORDER
@@ -63,18 +63,39 @@ def counters_from_log(log: DataFrame) -> DataFrame:
     )
 
 
-def add_to_counters(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add counts to the stored counters. Counters without an addition stay exactly as stored."""
-    added = additions.select("pk", "sk", F.struct(*COUNTS).alias("added"))
-    joined = stored.withColumn("stored", F.lit(True)).join(added, ["pk", "sk"], "full")
-    changed = F.isnotnull("added")
-    fresh = {name: or_zero(name) + F.col("added")[name] for name in COUNTS}
+def as_stored_counters(counts: DataFrame) -> DataFrame:
+    """Counts by agency and month in the shape that lookups read, with their ``order_month``."""
+    return with_bind_ratio(counts.select(*counter_key("reporttype"), *COUNTS, "order_month"))
+
+
+def opening_counters(stored: DataFrame) -> DataFrame:
+    """Stored counters as rows for :func:`gather_additions`. A key without a month has month 0."""
+    month, year = (
+        F.regexp_extract("sk", r"\AOrderMonth#(\d\d?)#OrderYear#(\d{1,4})#", part).try_cast("int")
+        for part in (1, 2)
+    )
+    opening = F.struct(*COUNTS, "bindratio").alias("opening")
+    return stored.select("pk", "sk", or_zero(year * 100 + month).alias("order_month"), opening)
+
+
+def gather_additions(rows: DataFrame) -> DataFrame:
+    """Per counter, its ``opening`` values and the sum of the counts added to it."""
+    sums = (total(name).alias(name) for name in COUNTS)
+    counters = rows.groupBy("order_month", "pk", "sk").agg(F.max("opening").alias("opening"), *sums)
+    return counters.where("opening IS NOT NULL OR ordercounter != 0 OR bindcounter != 0")
+
+
+def add_to_counters(gathered: DataFrame) -> DataFrame:
+    """Add the gathered counts to the opening ones. Counters without an addition stay as stored."""
+    changed, opening = F.col("ordercounter") != 0, F.col("opening")
+    fresh = {name: or_zero(opening[name]) + F.col(name) for name in COUNTS}
     fresh["bindratio"] = bind_ratio(fresh["bindcounter"], fresh["ordercounter"])
-    return joined.select(
+    return gathered.select(
         "pk",
         "sk",
-        merge_action(F.isnotnull("stored"), changed).alias("merge_action"),
-        *(F.when(changed, new).otherwise(F.col(name)).alias(name) for name, new in fresh.items()),
+        merge_action(opening.isNotNull(), changed).alias("merge_action"),
+        *(F.when(changed, new).otherwise(opening[name]).alias(name) for name, new in fresh.items()),
+        "order_month",
     )
 
 

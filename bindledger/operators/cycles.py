@@ -22,11 +22,12 @@ from bindledger.functions.dates import (
     day_number,
     month_number,
     parse_compact_date,
+    shift_month,
 )
 from bindledger.functions.text import parameter
+from bindledger.sources.folders import LOG_TYPES
 from bindledger.sources.reports import CycleLabel
 
-LOG_TYPES = ("mvr", "clue")
 CYCLE = ("log_type", "order_month")
 
 
@@ -47,6 +48,13 @@ def _read_day(text: str) -> date:
     raise InvalidRun("bad_date", f"{text!r} is not written as yyyyMMdd")
 
 
+def known_log_type(report_type: str) -> str:
+    """The log of a report type given in any case. Raises :class:`InvalidRun` if there is none."""
+    if report_type.lower() not in LOG_TYPES:
+        raise InvalidRun("bad_type", f"{report_type!r} is not one of {LOG_TYPES}")
+    return report_type.lower()
+
+
 @dataclass(frozen=True)
 class BillingRun:
     """One run: the order month of ``start``, from rows ingested ``start`` through ``end``."""
@@ -61,15 +69,14 @@ class BillingRun:
         start, end = _read_day(start_date), _read_day(end_date)
         if end < start:
             raise InvalidRun("bad_range", f"{end_date} is before {start_date}")
-        if report_type.lower() not in LOG_TYPES:
-            raise InvalidRun("bad_type", f"{report_type!r} is not one of {LOG_TYPES}")
-        return cls(report_type.lower(), start, end)
+        return cls(known_log_type(report_type), start, end)
 
     @property
     def label(self) -> CycleLabel:
         """The folder of the run's reports. The end date never moves it."""
-        year, month = divmod(self.start.year * 12 + self.start.month - 1 + MONTHS_TO_CLOSE, 12)
-        return CycleLabel(self.log_type, year * 100 + month + 1)
+        return CycleLabel(
+            self.log_type, shift_month(self.start.year * 100 + self.start.month, MONTHS_TO_CLOSE)
+        )
 
     def extract(self, log: DataFrame) -> DataFrame:
         """The run's log rows with their label. Every predicate reaches the scan."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.dates import cycle_close, day_number
 from bindledger.functions.documents import VARIANT_MAP, Fields
-from bindledger.functions.keys import log_type_of
 from bindledger.functions.text import is_filled
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING
@@ -59,19 +58,16 @@ def log_row(billing: Fields, saved_at: str) -> list[Column]:
         "totalcharge": F.col("totalcharge").cast("double"),
         "closedate": cycle_close(values["firstorderdate"]),
         "currenttimestamp": F.col(saved_at),
-        "log_type": log_type_of("reporttype"),
+        "log_type": F.lower("reporttype"),
         "ingestion_yyyymmdd": day_number(saved_at),
     }
     return [values[name].alias(name) for name in TABLES["order_log"]]
 
 
-def keyed_messages(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Lay events out as ``key`` and ``value``, each producer's in ``order``.
-
-    The sort is by range, so a dominant producer fills consecutive files instead of one task.
-    """
+def keyed_messages(events: DataFrame, sequence_number: Column) -> DataFrame:
+    """Lay events out as ``key`` and ``value``. The ``sequence_number`` names and orders each."""
     renamed = events.withColumnsRenamed({"partition_key": "key", "event_json": "value"})
-    return renamed.orderBy("key", *order)
+    return renamed.withColumn("sequence_number", sequence_number)
 
 
 def read_events(events: DataFrame) -> DataFrame:

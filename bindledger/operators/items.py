@@ -1,4 +1,4 @@
-"""The stored quote items: merging saves into them and answering gets from them."""
+"""The stored quote items: their values, and answering gets from them."""
 
 from __future__ import annotations
 
@@ -18,22 +18,6 @@ def merge_action(was_stored: Column, is_changed: Column) -> Column:
     return F.when(~was_stored, "inserted").when(is_changed, "updated").otherwise("kept")
 
 
-def upsert_items(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace or add each item's last change. Items without a change keep their values."""
-    stored = items.select("pk", "sk", F.struct(*ITEM_VALUES).alias("stored"))
-    last = changes.where("save_no = saves").select(
-        "pk", "sk", "saves", F.struct(*ITEM_VALUES).alias("saved")
-    )
-    merged = stored.join(last, ["pk", "sk"], "full").select(
-        "pk",
-        "sk",
-        merge_action(F.isnotnull("stored"), F.isnotnull("saved")).alias("merge_action"),
-        F.coalesce("saves", F.lit(0)).alias("saves"),
-        F.coalesce("saved", "stored").alias("item"),
-    )
-    return merged.select("pk", "sk", "merge_action", "saves", "item.*")
-
-
 def answer_gets(gets: DataFrame, saves: DataFrame, items: DataFrame) -> DataFrame:
     """Answer each get with its item's last save or, without one, with the stored item."""
     saved = saves.where(has_item_key()).selectExpr(

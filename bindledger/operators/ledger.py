@@ -10,7 +10,7 @@ from bindledger.functions.text import or_empty
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING, CALL_ORDER, ITEM_KEY
 from bindledger.operators.relational import attach
-from bindledger.operators.timeline import Timeline, overall, so_far
+from bindledger.operators.timeline import Timeline, so_far
 
 AGENCY_MONTH = ("reporttype", "order_month", "producercode")
 # What the ledger needs to know about a priced save.
@@ -57,13 +57,12 @@ def post_to_ledger(saves: DataFrame, openings: DataFrame) -> DataFrame:
 
     ``totalcharge`` continues the item's ``opening_total``, and ``charge`` runs over the agency's
     order month. ``event_name`` is INSERT for the first save of an item without an opening, else
-    MODIFY. A save is number ``save_no`` of its item's ``saves``.
+    MODIFY.
     """
-    one = F.lit(1)
     running_charge = so_far(F.sum, "currentrequestcharge")
     by_agency = Timeline.of(saves, AGENCY_MONTH, CALL_ORDER).measure(charge=running_charge)
     by_item = Timeline.of(by_agency.rows, ITEM_KEY, CALL_ORDER).measure(
-        totalcharge=running_charge, save_no=so_far(F.sum, one), saves=overall(F.sum, one)
+        totalcharge=running_charge, save_no=so_far(F.sum, F.lit(1))
     )
     is_new = (F.col("save_no") == 1) & F.isnull("opening_total")
     posted = {
@@ -71,7 +70,7 @@ def post_to_ledger(saves: DataFrame, openings: DataFrame) -> DataFrame:
         "totalcharge": (or_zero("opening_total") + F.col("totalcharge")).cast(MONEY),
         "charge": F.when(F.isnotnull("order_month"), F.col("charge")).cast(MONEY),
     }
-    return attach(by_item.rows, openings, ITEM_KEY).withColumns(posted).drop("opening_total")
+    return attach(by_item.rows, openings, ITEM_KEY).withColumns(posted).drop("opening_total", "save_no")
 
 
 def changes_from_saves(saves: DataFrame, openings: DataFrame) -> DataFrame:

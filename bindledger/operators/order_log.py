@@ -9,7 +9,6 @@ from bindledger.functions.dates import cycle_close, seconds_between
 from bindledger.functions.money import finite
 from bindledger.functions.text import is_filled, or_empty
 from bindledger.operators.cycles import CYCLE, landed_by, landed_early, with_order_month
-from bindledger.operators.items import merge_action
 from bindledger.operators.quotes import (
     QUOTE_STATE,
     fill_billing_values,
@@ -23,7 +22,6 @@ from bindledger.sources.schemas import LOG_COLUMNS, TABLES
 QUOTE = ("log_type", "quoteid")
 # The values of the per-quote billing table. A merge also needs the raw highest driver count.
 QUOTE_TABLE_VALUES = ("currenttimestamp", "producercode", "policynumber", "costperreport", "drivers")
-QUOTE_TABLE_COLUMNS = (*CYCLE, "quoteid", *QUOTE_TABLE_VALUES, "merge_action", "totalordereddrivers")
 
 
 def latest_rows(log: DataFrame) -> DataFrame:
@@ -170,12 +168,13 @@ def merge_quotes(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new cycle rows into stored quotes, with the result that the whole log would give.
 
     A stored quote stands in for all its earlier rows. An older row that lands late can therefore
-    raise the drivers, but never replaces a newer state.
+    raise the drivers, but never replaces a newer state, and a row that was merged before is harmless.
+    A quote keeps its ``first_load``, and says whether the merge has ``changed`` it.
     """
-    values = F.struct(*QUOTE_TABLE_VALUES)
+    state = F.struct(*QUOTE_TABLE_VALUES, "totalordereddrivers")
     both = fill_billing_values(new_rows).unionByName(
-        stored.withColumn("before", values), allowMissingColumns=True
+        stored.withColumn("before", state), allowMissingColumns=True
     )
-    merged = reduce_to_quotes(both, before=F.max("before"))
-    action = merge_action(F.isnotnull("before"), F.col("before") != values)
-    return merged.withColumn("merge_action", action).select(*QUOTE_TABLE_COLUMNS)
+    merged = reduce_to_quotes(both, before=F.max("before"), first_load=F.max("first_load"))
+    changed = (~F.col("before").eqNullSafe(state)).alias("changed")
+    return merged.select(*CYCLE, "quoteid", *QUOTE_TABLE_VALUES, "totalordereddrivers", "first_load", changed)

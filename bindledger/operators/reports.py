@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import elapsed, format_seconds
-from bindledger.functions.money import as_double, bind_ratio, cents, exact, percent_text, total
-from bindledger.functions.text import or_empty, parse_decimal, parse_whole
+from bindledger.functions.money import (
+    TOO_LARGE,
+    as_double,
+    bind_ratio,
+    cents,
+    exact,
+    or_zero,
+    percent_text,
+    total,
+)
+from bindledger.functions.text import or_empty, parse_decimal, parse_number, parse_whole
 from bindledger.operators.bills import bill_quotes
 from bindledger.operators.quotes import (
     QUOTE_STATE,
@@ -17,7 +26,7 @@ from bindledger.operators.quotes import (
     fill_billing_values,
     reduce_to_quotes,
 )
-from bindledger.operators.relational import keep_greatest
+from bindledger.operators.relational import attach, keep_greatest
 from bindledger.sources.reports import LABEL, TRANSACTION_COLUMNS
 
 _DATES = ("quotedate", "policyissuedate")
@@ -53,32 +62,40 @@ def transactions_from_log(extract: DataFrame) -> DataFrame:
     return quotes.withColumns(reported).select(*LABEL, *TRANSACTION_COLUMNS)
 
 
-def transactions_from_text(
-    records: DataFrame, parse_price: Callable[[Column], Column] = parse_decimal
-) -> DataFrame:
+def transactions_from_text(records: DataFrame, as_logged: bool = False) -> DataFrame:
     """The transaction report of CSV records, whose ``REPORTED_FIELDS`` are text and never null.
 
     Unlike the log, an extract may have been edited: a hand-kept ``waived`` value is honoured, and
-    an unreadable price becomes null.
+    an unreadable price becomes null. Ties are broken by text. With ``as_logged``, prices are treated as
+    the log's doubles instead: they may have an exponent, and are ranked by value.
     """
+    cost, waived = F.col("costperreport"), F.col("waived")
+    price = F.when(cost == "", 0.0).otherwise((parse_number if as_logged else parse_decimal)(cost))
     undated = (F.col("currenttimestamp") == "").alias("undated")
+    by_value = [or_zero(price).alias("price")] if as_logged else []
     quotes = keep_greatest(
         records,
         [*LABEL, "quoteid"],
-        [undated, "currenttimestamp", *QUOTE_STATE, "waived", *_DETAILS],
+        [undated, "currenttimestamp", "policynumber", "producercode", *by_value, cost, waived, *_DETAILS],
         peak_drivers=F.max(parse_whole("totalordereddrivers")),
     )
-    cost, waived = F.col("costperreport"), F.col("waived")
     bound = F.col("policynumber") != ""
     return quotes.withColumns(
         {
-            "costperreport": F.when(cost == "", 0.0).otherwise(parse_price(cost)),
+            "costperreport": price,
             "waived": F.when(bound, "Y").when(waived == "", "N").otherwise(waived),
             "ordereddriversforcurrreq": billed_drivers("peak_drivers"),
         }
     ).select(*LABEL, *TRANSACTION_COLUMNS)
 
 
+def unbillable(transactions: DataFrame) -> DataFrame:
+    """The transactions whose price is a number, but one that no bill can include."""
+    price = F.col("costperreport")
+    too_large = (price >= TOO_LARGE) | (price <= -TOO_LARGE)
+    return transactions.where(too_large).withColumn("reason", F.lit("price_too_large"))
+
+
 def as_quotes(transactions: DataFrame) -> DataFrame:
     """Transactions as quotes to bill.
 
@@ -109,24 +126,26 @@ def producers_from_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def expenses_from_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
+def expenses_from_quotes(quotes: DataFrame, threshold: int, issued: DataFrame | None = None) -> DataFrame:
     """The expense report: what reports cost, what is billed back, and what the insurer bears.
 
-    Each cycle has an 'agency' line per producer and a 'total' line that adds them up in cents.
+    Each cycle has an 'agency' line per producer and a 'total' line that adds them up in cents. In the
+    cycles of the ``issued`` producer reports, those decide what is billed back.
     """
-    agencies = bill_quotes(
-        quotes,
-        threshold,
-        LABEL,
-        reports=F.sum("drivers"),
-        expense=cents(total("spend")),
-    )
     per_agency = [*LABEL, "producercode"]
+    agencies = bill_quotes(quotes, threshold, LABEL, reports=F.sum("drivers"), expense=cents(total("spend")))
+    if issued is not None:
+        cycles = issued.select(*LABEL, F.lit(True).alias("issued")).distinct()
+        agencies = (
+            attach(agencies, cycles, LABEL)
+            .withColumn("totalamount", F.when(F.isnull("issued"), F.col("totalamount")))
+            .unionByName(issued.select(*per_agency, cents("totalamount").alias("totalamount")), True)
+        )
     lines = agencies.groupingSets([per_agency, list(LABEL)], *per_agency).agg(
         F.when(F.grouping("producercode") == 1, "total").otherwise("agency").alias("line"),
-        *(F.sum(name).alias(name) for name in ("quotes", "binds", "reports", "expense")),
-        F.sum("totalamount").alias("billed_back"),
-        F.sum(F.col("expense") - F.col("totalamount")).alias("net_expense"),
+        *(total(name).alias(name) for name in ("quotes", "binds", "reports", "expense")),
+        total("totalamount").alias("billed_back"),
+        F.sum(or_zero("expense") - or_zero("totalamount")).alias("net_expense"),
     )
     return lines.select(
         *LABEL,

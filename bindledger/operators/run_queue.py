@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from bindledger.functions.dates import month_number
 from bindledger.functions.money import or_zero
+from bindledger.operators.bills import bill_quotes
 from bindledger.operators.cycles import CYCLE, with_order_month
+from bindledger.operators.quotes import fill_billing_values, reduce_to_quotes
 from bindledger.operators.relational import attach, keep_greatest
 from bindledger.sources.reports import LABEL
 
@@ -48,6 +50,23 @@ def with_outcome(runs: DataFrame, log: DataFrame) -> DataFrame:
     return sized.withColumns({"outcome": outcome, "extract_rows": or_zero("extract_rows")})
 
 
+def run_totals(runs: DataFrame, log: DataFrame, threshold: int) -> DataFrame:
+    """The quotes, producers and billed amount of each run that has data, from one scan of the log.
+
+    Runs with equal parameters are billed once.
+    """
+    asked = [*CYCLE, "start_date", "end_date"]
+    billed = runs.where("outcome = 'billed'").select("run_id", *asked)
+    rows = with_order_month(log).join(billed.select(asked).distinct(), list(CYCLE)).where(_within_range())
+    bills = bill_quotes(reduce_to_quotes(fill_billing_values(rows), asked), threshold, asked)
+    totals = bills.groupBy(asked).agg(
+        F.sum("quotes").alias("quotes"),
+        F.count("*").alias("producers"),
+        F.sum("totalamount").cast("double").alias("billed_amount"),
+    )
+    return billed.join(totals, asked).drop(*asked)
+
+
 def deciding_runs(runs: DataFrame) -> DataFrame:
     """The last billed run of each cycle."""
     billed = runs.where("outcome = 'billed'")

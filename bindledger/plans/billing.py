@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import order_month_of
-from bindledger.functions.money import as_double
-from bindledger.functions.text import parse_number
+from bindledger.functions.dates import MONTHS_TO_CLOSE, order_month_of, shift_month
+from bindledger.functions.money import as_double, cents
 from bindledger.operators import reports
 from bindledger.operators.archives import text_records
 from bindledger.operators.audit import audit_rows, rejected_save_entry
@@ -19,20 +20,36 @@ from bindledger.operators.bills import BILL, DEFAULT_THRESHOLD, charge_quotes
 from bindledger.operators.cycles import (
     CYCLE,
     BillingRun,
+    InvalidRun,
     cycle_rows,
     describe_runs,
+    known_log_type,
     with_close_month,
 )
 from bindledger.operators.events import log_row
 from bindledger.operators.intake import BILLING, has_item_key, judge_saves
 from bindledger.operators.ledger import price
 from bindledger.operators.quotes import cycle_quotes
-from bindledger.operators.run_queue import days_asked_for, deciding_runs, extracts_of, with_outcome
+from bindledger.operators.run_queue import (
+    days_asked_for,
+    deciding_runs,
+    extracts_of,
+    run_totals,
+    with_outcome,
+)
 from bindledger.session import run_together
-from bindledger.sources.reports import LABEL, CycleLabel, ReportStore, labels_in
-from bindledger.sources.store import packed
+from bindledger.sources.reports import (
+    EXTRACTS,
+    LABEL,
+    TRANSACTION_REPORTS,
+    CycleLabel,
+    ReportStore,
+    belongs_in,
+    labels_in,
+)
+from bindledger.sources.status import TOTALS, RunStatus
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import append_audit, append_log
+from bindledger.sources.trail import AUDIT, append_log, read_log
 from bindledger.sources.workspace import stage
 
 RUN_JOURNAL = "run_journal"
@@ -48,71 +65,100 @@ class RunSummary:
     rows: int = 0
     quotes: int = 0
     producers: int = 0
+    billed_amount: float = 0.0
 
     @property
     def status(self) -> str:
-        """'ok', or 'no_data' if the run found no rows and so wrote nothing."""
-        return "ok" if self.rows else "no_data"
+        """'done', or 'no_data' if the run found no rows and so wrote no report."""
+        return "done" if self.rows else "no_data"
 
 
 def _report_no_data(label: CycleLabel) -> None:
-    logger.warning("No data for %s %d; nothing was written.", *label)
+    logger.warning("No data for %s %d; no report was written.", *label)
+
+
+def _set_aside_unbillable(store: ReportStore, transactions: DataFrame) -> None:
+    unbillable = reports.unbillable(transactions)
+    if quotes := unbillable.count():
+        logger.warning("%d quotes have a price too large to bill; they were set aside.", quotes)
+        store.write_unbillable(unbillable)
+
+
+def _write_producers(store: ReportStore, transactions: DataFrame, threshold: int) -> None:
+    run_together(
+        store.spark,
+        lambda: store.write_producers(
+            reports.producers_from_quotes(reports.as_quotes(transactions), threshold)
+        ),
+        lambda: _set_aside_unbillable(store, transactions),
+    )
 
 
 def _write_bills(store: ReportStore, label: CycleLabel, threshold: int) -> None:
-    quotes = reports.as_quotes(store.read_transactions([label]))
+    transactions = store.read_transactions([label])
+    expenses = reports.expenses_from_quotes(reports.as_quotes(transactions), threshold)
     run_together(
         store.spark,
-        lambda: store.write_producers(reports.producers_from_quotes(quotes, threshold)),
-        lambda: store.write_expenses(reports.expenses_from_quotes(quotes, threshold)),
+        lambda: _write_producers(store, transactions, threshold),
+        lambda: store.write_expenses(expenses, [label]),
     )
 
 
 def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold: int) -> RunSummary:
     """Write one run's extract and its transaction, producer and expense reports."""
-    extract = run.extract(log)
-    rows = extract.count()
-    if not rows:
+    extract, exported = run.extract(log), Observation()
+    if extract.isEmpty():
         _report_no_data(run.label)
         return RunSummary(run.label)
     run_together(
         store.spark,
-        lambda: store.write_extract(extract),
+        lambda: store.write_extract(extract.observe(exported, F.count("*").alias("rows"))),
         lambda: store.write_transactions(reports.transactions_from_log(extract)),
     )
     _write_bills(store, run.label, threshold)
 
-    quotes, producers = store.read_producers([run.label]).agg(F.sum("quotes"), F.count("*")).first()
-    logger.info("Billed %s %d: %d rows, %d quotes, %d producers.", *run.label, rows, quotes, producers)
-    return RunSummary(run.label, rows, quotes, producers)
+    totals = F.sum("quotes"), F.count("*"), F.sum(cents("totalamount")).cast("double")
+    figures = exported.get["rows"], *store.read_producers([run.label]).agg(*totals).first()
+    logger.info("Billed %s %d: %d rows, %d quotes, %d producers, %.2f in all.", *run.label, *figures)
+    return RunSummary(run.label, *figures)
 
 
 def bill_stored_cycles(
     store: ReportStore, labels: Collection[CycleLabel], threshold: int
 ) -> list[CycleLabel]:
     """Write the producer reports of cycles from their stored transactions; return those billed."""
-    quotes = reports.as_quotes(store.read_transactions(labels))
-    billed = labels_in(quotes)
+    transactions = store.read_transactions(labels)
+    billed = labels_in(transactions)
     for label in sorted(set(labels) - set(billed)):
         _report_no_data(label)
-    store.write_producers(reports.producers_from_quotes(quotes, threshold))
+    if billed:
+        _write_producers(store, transactions, threshold)
     return billed
 
 
 def _write_transactions(store: ReportStore, report: DataFrame, source: DataFrame) -> list[CycleLabel]:
     """Store a transaction report of many cycles, and list the cycles of the rows behind it."""
     labels, _ = run_together(
-        store.spark, lambda: labels_in(source), lambda: store.write_transactions(packed(report, LABEL))
+        store.spark, lambda: labels_in(source), lambda: store.write_transactions(report, many_cycles=True)
     )
     return labels
 
 
-def bill_all_cycles(log: DataFrame, store: ReportStore, threshold: int) -> DataFrame:
-    """Write the transaction and producer reports of every cycle in ``log``; return the bills."""
-    rows = with_close_month(cycle_rows(log))
+def _labelled(log: DataFrame) -> DataFrame:
+    return with_close_month(cycle_rows(log))
+
+
+def _rows_of_cycles(log: DataFrame, labels: Collection[CycleLabel]) -> DataFrame:
+    """The labelled rows of these cycles, from a scan of just the days on which they can have landed."""
+    months = [label.ingestion_yyyymm for label in labels] or [0]
+    days = shift_month(min(months), -MONTHS_TO_CLOSE) * 100, max(months) * 100 + 31
+    return _labelled(log.where(F.col("ingestion_yyyymmdd").between(*days))).where(belongs_in(labels))
+
+
+def _bill_cycles(rows: DataFrame, store: ReportStore, threshold: int) -> DataFrame:
+    """Write the transaction and producer reports of the cycles of labelled rows; return the bills."""
     labels = _write_transactions(store, reports.transactions_from_log(rows), rows)
-    quotes = reports.as_quotes(store.read_transactions(labels))
-    store.write_producers(reports.producers_from_quotes(quotes, threshold))
+    _write_producers(store, store.read_transactions(labels), threshold)
     bills = store.read_producers(labels).withColumn("order_month", order_month_of("ingestion_yyyymm"))
     return bills.select(*BILL, "quotes", "binds", "ratio", "totalamount")
 
@@ -125,17 +171,36 @@ def monthly_billing(
     end_date: str = "20230331",
     threshold: int = DEFAULT_THRESHOLD,
     output_dir: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Run one month's billing and return each agency's bind ratio and bill.
 
     The month of ``start_date`` is billed, from the log rows ingested ``start_date`` through
     ``end_date`` (both yyyyMMdd). A rerun replaces the outputs of this cycle only. An unknown type
-    and unreadable or reversed dates raise ``InvalidRun``.
+    and unreadable or reversed dates raise ``InvalidRun``. However the run ends, that is entered in
+    ``run_status`` under ``run_id``, by default the time in microseconds.
     """
-    run = BillingRun.parse(report_type, start_date, end_date)
     store = ReportStore(spark, output_dir)
-    summary = run_billing(read_table(spark, data_dir, "order_log"), run, store, threshold)
-    written = [run.label] if summary.status == "ok" else []
+    outcome = {
+        "run_id": time.time_ns() // 1000 if run_id is None else run_id,
+        "received_at": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}",
+        "status": "failed",
+    }
+    try:
+        run = BillingRun.parse(report_type, start_date, end_date)
+        outcome |= run.label._asdict()
+        summary = run_billing(read_table(spark, data_dir, "order_log"), run, store, threshold)
+        outcome |= dict(zip(TOTALS, astuple(summary)[1:]), status=summary.status)
+    except InvalidRun as refusal:
+        outcome["status"] = refusal.status
+        raise
+    finally:
+        status = RunStatus(store)
+        status.record(
+            spark.range(0, 1, 1, 1).withColumns({name: F.lit(value) for name, value in outcome.items()})
+        )
+        status.publish()
+    written = [run.label] if summary.rows else []
     return store.read_producers(written).select("producercode", "bindratio", "totalamount")
 
 
@@ -200,12 +265,12 @@ def rebill_from_extract(
     """
     run = BillingRun.parse(report_type, start_date, end_date)
     store = ReportStore(spark, output_dir)
-    if not store.has_extract(run.label):
+    if not store.has_cycle(EXTRACTS, run.label):
         monthly_extract(spark, data_dir, report_type, start_date, end_date, store.root)
-    written = [run.label] if store.has_extract(run.label) else []
+    written = [run.label] if store.has_cycle(EXTRACTS, run.label) else []
     if written:
         records = store.read_extract_text(run.label, reports.REPORTED_FIELDS)
-        store.write_transactions(reports.transactions_from_text(records, parse_number))
+        store.write_transactions(reports.transactions_from_text(records, as_logged=True))
         _write_bills(store, run.label, threshold)
     return store.read_producers(written).select("producercode", "bindratio", "totalamount")
 
@@ -237,6 +302,23 @@ def producer_report(
     return store.read_producers(billed).select(*LABEL, "producercode", "bindratio", "totalamount")
 
 
+def bill_stored_report(
+    spark: SparkSession,
+    data_dir: str,
+    report_type: str = "MVR",
+    close_month: int = 202211,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Bill one cycle from its stored transaction report alone, as that stands after any correction.
+
+    ``data_dir`` is the output folder of an earlier job. Only this cycle's producer report is replaced
+    there. A cycle without stored rows is logged as missing, and nothing is written.
+    """
+    store = ReportStore(spark, data_dir)
+    billed = bill_stored_cycles(store, [CycleLabel(known_log_type(report_type), close_month)], threshold)
+    return store.read_producers(billed).select("producercode", "quotes", "binds", "bindratio", "totalamount")
+
+
 def billing_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -245,7 +327,7 @@ def billing_backfill(
 ) -> DataFrame:
     """Bill every report type and order month in the log at once, each as of its close."""
     log = read_table(spark, data_dir, "order_log")
-    return bill_all_cycles(log, ReportStore(spark, output_dir), threshold)
+    return _bill_cycles(_labelled(log), ReportStore(spark, output_dir), threshold)
 
 
 def billing_reruns(
@@ -271,10 +353,76 @@ def billing_reruns(
     bills = reports.producers_from_quotes(reports.quotes_from_log(extracts_of(deciding, log)), threshold)
     # At most one run per report type and calendar month decides.
     store.write_producers(bills.join(F.broadcast(deciding.select(*LABEL, "run_id")), list(LABEL)))
-    store.append_new(RUN_JOURNAL, pending, ["run_id"])
+    store.append(RUN_JOURNAL, pending)
     return store.read_producers().select(*LABEL, "producercode", "run_id", "bindratio", "totalamount")
 
 
+def _carry_out(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: int) -> DataFrame:
+    """Store the reports of those described runs that become current, and return all their outcomes."""
+    log = days_asked_for(runs, log)
+    runs = stage(with_outcome(runs, log), "runs")
+    earlier = RunStatus(store).settled().where("status = 'done'").withColumn("outcome", F.lit("billed"))
+    deciding = stage(deciding_runs(runs.unionByName(earlier, True)).join(runs, "run_id", "semi"), "runs")
+
+    def write_reports() -> None:
+        labels = _write_transactions(
+            store, reports.transactions_from_log(extracts_of(deciding, log)), deciding
+        )
+        transactions = store.read_transactions(labels)
+        quotes = reports.as_quotes(transactions)
+        bills = reports.producers_from_quotes(quotes, threshold).join(deciding, list(LABEL))
+        run_together(
+            store.spark,
+            lambda: store.write_producers(bills),
+            lambda: store.write_expenses(reports.expenses_from_quotes(quotes, threshold), labels),
+            lambda: _set_aside_unbillable(store, transactions),
+        )
+
+    totals, _ = run_together(
+        store.spark, lambda: stage(run_totals(runs, log, threshold), "totals"), write_reports
+    )
+    figures = {name: F.expr(f"if(status = 'ok', nvl({name}, 0), NULL)") for name in TOTALS}
+    status = F.expr("if(outcome = 'billed', 'done', outcome)")
+    return runs.join(totals, "run_id", "left").withColumns(figures | {"status": status})
+
+
+def _work_off(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: int) -> None:
+    """Carry runs out together. If that breaks, try each half, until the runs that break stand alone."""
+    if not (count := runs.count()):
+        return
+    try:
+        outcomes = _carry_out(runs, log, store, threshold)
+    except Exception:
+        logger.exception("%d billing runs broke.", count)
+        if count > 1:
+            middle = runs.orderBy("run_id").offset(count // 2 - 1).first().run_id
+            for half in (F.col("run_id") <= middle, F.col("run_id") > middle):
+                _work_off(runs.where(half), log, store, threshold)
+            return
+        outcomes = runs.replace("ok", "failed", "status")
+    RunStatus(store).record(outcomes)
+
+
+def billing_run_status(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry out the requested billing runs, and keep each one's outcome and totals in ``run_status``.
+
+    A run is 'done' only once its cycle's reports are stored. One that breaks is 'failed', does not stop
+    the others, and is tried again next time; no other run is.
+    """
+    store = ReportStore(spark, output_dir)
+    status = RunStatus(store)
+    waiting = describe_runs(read_table(spark, data_dir, "report_runs")).join(
+        status.settled(), "run_id", "anti"
+    )
+    _work_off(stage(waiting, "runs"), read_table(spark, data_dir, "order_log"), store, threshold)
+    return status.publish()
+
+
 def requests_to_bills(
     spark: SparkSession,
     data_dir: str,
@@ -283,6 +431,7 @@ def requests_to_bills(
 ) -> DataFrame:
     """Go from raw calls to bills: audit the rejected saves, price and log the others, and bill.
 
+    Only the cycles that these calls touch are billed, and only from log rows that were made from calls.
     Stored items are not read, so the logged ``totalcharge``, which no bill uses, is left null.
     """
     store = ReportStore(spark, output_dir)
@@ -297,12 +446,14 @@ def requests_to_bills(
         rejected_save_entry().alias("audit"),
     )
     parsed = stage(parsed, "saves")
-    log, _ = run_together(
+    logged = parsed.where("loggable")
+    touched, *_ = run_together(
         spark,
-        lambda: append_log(store, parsed.where("loggable")),
-        lambda: append_audit(store, audit_rows(parsed)),
+        lambda: labels_in(_labelled(logged)),
+        lambda: append_log(store, logged, "call"),
+        lambda: AUDIT.append_new(store, audit_rows(parsed)),
     )
-    return bill_all_cycles(log, store, threshold)
+    return _bill_cycles(_rows_of_cycles(read_log(store, "call"), touched), store, threshold)
 
 
 def expense_report(
@@ -310,11 +461,29 @@ def expense_report(
     data_dir: str,
     threshold: int = DEFAULT_THRESHOLD,
     output_dir: str | None = None,
+    report_type: str | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
-    """Store as CSV, and return, every cycle's report of what was spent, billed back and borne."""
-    rows = with_close_month(cycle_rows(read_table(spark, data_dir, "order_log")))
-    lines = stage(reports.expenses_from_quotes(reports.quotes_from_log(rows), threshold), "expenses")
-    ReportStore(spark, output_dir).write_expenses(lines)
+    """Store as CSV, and return, the report of what was spent, billed back and borne.
+
+    Given a run's type and dates it replaces that cycle's report only, and otherwise that of every cycle.
+    A cycle's stored transactions and bills are used where they exist, so waivers count and the report
+    agrees with what was issued. The log is read for the rest.
+    """
+    store, log = ReportStore(spark, output_dir), read_table(spark, data_dir, "order_log")
+    if report_type or start_date or end_date:
+        run = BillingRun.parse(report_type or "", start_date or "", end_date or "")
+        rows, labels = run.extract(log), [run.label]
+    else:
+        rows = _labelled(log)
+        labels = labels_in(rows)
+    stored = [label for label in labels if store.has_cycle(TRANSACTION_REPORTS, label)]
+    quotes = reports.as_quotes(store.read_transactions(stored))
+    if stored != labels:
+        quotes = quotes.unionByName(reports.quotes_from_log(rows.where(~belongs_in(stored))), True)
+    lines = stage(reports.expenses_from_quotes(quotes, threshold, store.read_producers(labels)), "expenses")
+    store.write_expenses(lines, labels)
     return lines
 
 

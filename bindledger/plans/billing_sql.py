@@ -141,6 +141,21 @@ BILLING_RERUNS_SQL = f"""
     QUALIFY rank() OVER (
         PARTITION BY log_type, ingestion_yyyymm ORDER BY received_at DESC, run_id DESC) = 1"""
 
+BILLING_RUN_STATUS_SQL = f"""
+    WITH sizes AS (SELECT run_id, count(*) AS taken FROM ({_ROWS_OF_EVERY_RUN}) GROUP BY ALL),
+    totals AS (
+        SELECT run_id, sum(quotes)::BIGINT AS counted, count(*) AS bills, sum(amount)::DOUBLE AS owed
+        FROM ({bills_of(_ROWS_OF_EVERY_RUN, "run_id")}) GROUP BY ALL),
+    runs AS (
+        SELECT *, if(status = 'ok', 0, NULL) AS zero
+        FROM ({BILLING_CYCLES_SQL}) LEFT JOIN sizes USING (run_id) LEFT JOIN totals USING (run_id))
+    SELECT run_id, CASE WHEN taken > 0 THEN 'done' WHEN zero = 0 THEN 'no_data' ELSE status END AS status,
+        CASE WHEN taken > 0 THEN 200 WHEN zero = 0 THEN 404 ELSE 500 END AS status_code,
+        log_type, ingestion_yyyymm, coalesce(taken, zero) AS extract_rows, coalesce(counted, zero) AS quotes,
+        coalesce(bills, zero) AS producers, coalesce(owed, zero) AS billed_amount,
+        if(zero = 0, run_id IN (SELECT run_id FROM ({BILLING_RERUNS_SQL})), NULL) AS is_current
+    FROM runs"""
+
 _LOGGED_SAVES = f"""(
     SELECT lower(reporttype) AS log_type, quoteid, producercode, basestate,
         costperreport::DOUBLE AS costperreport, received_at AS currenttimestamp,

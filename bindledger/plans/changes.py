@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bindledger.analytics.reliability import check_continuity, count_gaps
 from bindledger.operators import changes
@@ -13,19 +14,40 @@ from bindledger.operators.images import image_differences, image_leaves
 from bindledger.session import run_together
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import EVENT_TABLE, append_audit, append_log
+from bindledger.sources.trail import AUDIT, EVENTS, DailyTable, append_log, read_log
 from bindledger.sources.workspace import stage
 
+REJECTED_CHANGES = DailyTable("rejected_changes", RECORD_ID, "arrived_at")
+
 
 def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.triage(read_table(spark, data_dir, "change_feed"))
 
 
 def _set_aside(store: Store, records: DataFrame) -> None:
-    rejects = records.where(changes.is_rejected()).selectExpr(
-        *RECORD_ID, "outcome AS reason", "raw_input"
+    rejects = records.where(changes.is_rejected())
+    REJECTED_CHANGES.append_new(
+        store, rejects.selectExpr(*RECORD_ID, "outcome AS reason", "raw_input", "arrived_at")
     )
-    store.append_new("rejected_changes", rejects, RECORD_ID)
+
+
+def publish_records(store: Store, records: DataFrame) -> DataFrame:
+    """Add the events and audit entries of triaged records, unless they are there; return the events."""
+    handled = stage(changes.once_each(changes.publications(records)), "changes")
+    events = handled.where("outcome = 'publish'").drop("outcome", "audit")
+    run_together(
+        store.spark,
+        lambda: EVENTS.append_new(store, keyed_messages(events, changes.record_number())),
+        lambda: AUDIT.append_new(store, audit_rows(handled)),
+    )
+    return events.select(*EVENT_COLUMNS)
+
+
+def land_records(store: Store, records: DataFrame) -> None:
+    """Add the valid ones of triaged records to the order log, unless they are there; set rejects aside."""
+    handled = stage(changes.once_each(changes.landings(records)), "changes")
+    rows = handled.where("outcome = 'publish'").withColumn("source_id", changes.record_name())
+    run_together(store.spark, lambda: append_log(store, rows, "feed"), lambda: _set_aside(store, handled))
 
 
 def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,48 +62,50 @@ def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
         KEYS.text("SK").alias("sk"),
         "outcome",
         changes.rejected_text().alias("raw_input"),
+        "arrived_at",
     )
-    verdicts = stage(verdicts.distinct(), "verdicts")
+    verdicts = stage(changes.once_each(verdicts), "verdicts")
     _set_aside(Store(spark, output_dir), verdicts)
-    return verdicts.drop("raw_input")
+    return verdicts.drop("raw_input", "arrived_at")
 
 
 def change_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn every valid change into an enriched JSON event.
 
-    The events are stored in ``events`` as key and value, each producer's in feed order. New quotes
-    and rejected changes are appended to the audit trail.
+    New events are appended to ``events`` as key and value, by day and each producer's in feed order;
+    any consumer of ``producer_events`` can take the output folder as its data folder. New quotes and
+    rejected changes are appended to the audit trail.
     """
-    store = Store(spark, output_dir)
-    handled = stage(changes.publications(_read_records(spark, data_dir)).distinct(), "changes")
-    events = handled.where("outcome = 'publish'").select(*EVENT_COLUMNS)
-    messages = events.select("partition_key", "event_json", *RECORD_ID)
-    run_together(
-        spark,
-        lambda: store.replace(EVENT_TABLE, keyed_messages(messages, RECORD_ID)),
-        lambda: append_audit(store, audit_rows(handled)),
-    )
-    return events
+    return publish_records(Store(spark, output_dir), _read_records(spark, data_dir))
 
 
 def publish_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit publishing: a success for each new quote and a failure for each rejected change."""
     records = _read_records(spark, data_dir).withColumn("audit", changes.audit_entry())
-    entries = stage(audit_rows(records, *RECORD_ID).distinct(), "entries")
-    append_audit(Store(spark, output_dir), entries.drop(*RECORD_ID))
+    entries = stage(changes.once_each(audit_rows(records, *RECORD_ID)), "entries")
+    AUDIT.append_new(Store(spark, output_dir), entries.drop(*RECORD_ID))
     return entries.select(*RECORD_ID, *AUDIT_SUMMARY)
 
 
-def land_order_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append every valid change to the order log as a typed row, and return the log.
+def land_order_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    arrived_from: str | None = None,
+    arrived_before: str | None = None,
+) -> DataFrame:
+    """Append every valid change to the order log as a typed row, and return all that have landed.
 
-    Rows remember their batch and place in it, so a repeated batch or a rerun adds nothing.
+    Rows remember their batch and place in it, so a repeated batch or a rerun adds nothing. The two UTC
+    times, if given, keep a daily run from parsing the whole feed.
     """
-    store = Store(spark, output_dir)
-    handled = stage(changes.landings(_read_records(spark, data_dir)).distinct(), "changes")
-    rows = handled.where("outcome = 'publish'").withColumn("source_id", changes.record_name())
-    log, _ = run_together(spark, lambda: append_log(store, rows), lambda: _set_aside(store, handled))
-    return log
+    store, feed = Store(spark, output_dir), read_table(spark, data_dir, "change_feed")
+    if arrived_from:
+        feed = feed.where(F.col("arrived_at") >= F.lit(arrived_from).cast("timestamp_ntz"))
+    if arrived_before:
+        feed = feed.where(F.col("arrived_at") < F.lit(arrived_before).cast("timestamp_ntz"))
+    land_records(store, changes.triage(feed))
+    return read_log(store, "feed").drop("source_id")
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,9 +113,9 @@ def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     store = Store(spark, output_dir)
     records = stage(changes.item_changes(read_table(spark, data_dir, "change_feed")), "changes")
     unreadable = records.where("bad_batch IS NOT NULL").selectExpr(
-        *RECORD_ID, "'bad_batch' AS outcome", "bad_batch AS raw_input"
+        *RECORD_ID, "'bad_batch' AS outcome", "bad_batch AS raw_input", "arrived_at"
     )
-    _set_aside(store, unreadable.distinct())
+    _set_aside(store, changes.once_each(unreadable))
     merged = changes.apply_changes(read_table(spark, data_dir, "quote_store"), records)
     return store.replace("item_copy", merged)
 
@@ -112,8 +136,10 @@ def change_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check per day that the feed lost no change: each record must follow from its item's last.
 
-    The records that do not are stored in ``feed_gaps``, each with its predecessor.
+    An item's first record must follow from the stored items. The records that do not follow are stored
+    in ``feed_gaps``, each with its predecessor.
     """
-    checked = check_continuity(changes.unpack_batches(read_table(spark, data_dir, "change_feed")))
+    records = changes.unpack_batches(read_table(spark, data_dir, "change_feed"))
+    checked = stage(check_continuity(records, read_table(spark, data_dir, "quote_store")), "checked")
     Store(spark, output_dir).replace("feed_gaps", checked.where("gap IS NOT NULL"))
     return count_gaps(checked)

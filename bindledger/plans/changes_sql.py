@@ -14,7 +14,8 @@ from bindledger.plans.shared_sql import (
 )
 
 
-def _text(key: str, source: str = "billing") -> str:
+def tagged_text(key: str, source: str = "billing") -> str:
+    """A tagged member of a JSON column as text."""
     tagged = (f"{source} ->> '$.{key}.{tag}'" for tag in ("S", "N", "BOOL"))
     return f"coalesce({', '.join(tagged)})"
 
@@ -22,7 +23,7 @@ def _text(key: str, source: str = "billing") -> str:
 def _integer(key: str) -> str:
     return rf"""CASE WHEN regexp_full_match(billing ->> '$.{key}.S', '\d+')
         OR regexp_full_match(billing ->> '$.{key}.N', '-?\d+(\.0*)?')
-        THEN try_cast({_text(key)} AS INT) END"""
+        THEN try_cast({tagged_text(key)} AS INT) END"""
 
 
 def _money(key: str) -> str:
@@ -43,57 +44,57 @@ _RECORDS = f"""
         record -> '$.dynamodb.OldImage' AS old_image, image -> '$.payload.M.billing.M' AS billing
     FROM unpacked"""
 
-_TRIAGED = f"""
+TRIAGED = f"""
     SELECT *, CASE
         WHEN record_index = -1 THEN 'bad_batch'
         WHEN event_name = 'REMOVE' THEN 'remove'
         WHEN (image -> 'payload') IS NULL THEN 'no_payload'
-        WHEN (image ->> '$.PK.S') = 'v0ProducerCode#' || {_text("reportType")} THEN 'counter'
+        WHEN (image ->> '$.PK.S') = 'v0ProducerCode#' || {tagged_text("reportType")} THEN 'counter'
         WHEN list_has_all(json_keys(billing), ['quoteID', 'producerCode', 'reportType']) IS NOT TRUE
             THEN 'bad_payload'
         WHEN list_count(json_extract_string(image, ['$.PK.S', '$.SK.S', '$.ReportType.S',
             '$.CorrelationID.S', '$.chargeUpdatedFlag.BOOL'])) < 5 THEN 'missing_attribute'
-        WHEN 'firstOrderDate' IN json_keys(billing) AND {_text("firstOrderDate")} IS DISTINCT FROM ''
-            AND {us_date(_text("firstOrderDate"))} IS NULL THEN 'bad_date'
+        WHEN 'firstOrderDate' IN json_keys(billing) AND {tagged_text("firstOrderDate")} IS DISTINCT FROM ''
+            AND {us_date(tagged_text("firstOrderDate"))} IS NULL THEN 'bad_date'
         ELSE 'publish' END AS outcome
     FROM ({_RECORDS})"""
 
 CHANGE_TRIAGE_SQL = f"""
-    SELECT batch_id, record_index, event_name, {_text("dynamodb.Keys.PK", "record")} AS pk,
-        {_text("dynamodb.Keys.SK", "record")} AS sk, outcome
-    FROM ({_TRIAGED})"""
+    SELECT batch_id, record_index, event_name, {tagged_text("dynamodb.Keys.PK", "record")} AS pk,
+        {tagged_text("dynamodb.Keys.SK", "record")} AS sk, outcome
+    FROM ({TRIAGED})"""
 
 PUBLISH_AUDIT_SQL = f"""
     SELECT batch_id, record_index,
-        if(failed, coalesce({_text("reportType")}, 'UNKNOWN') || '#Failure', image ->> '$.PK.S') AS pk,
+        if(failed, coalesce({tagged_text("reportType")}, 'UNKNOWN') || '#Failure', image ->> '$.PK.S') AS pk,
         {eastern_key("arrived_at")} AS sk, if(failed, 'Failure', 'Success') AS status,
-        'SaveBilling/Kinesis' AS event, {_text("CorrelationID", "image")} AS correlationid,
-        if(failed, {_text("quoteID")}, NULL) AS quoteid, if(failed, outcome, NULL) AS reason
+        'SaveBilling/Kinesis' AS event, {tagged_text("CorrelationID", "image")} AS correlationid,
+        if(failed, {tagged_text("quoteID")}, NULL) AS quoteid, if(failed, outcome, NULL) AS reason
     FROM (SELECT *, outcome IN ('bad_batch', 'bad_payload', 'missing_attribute', 'bad_date') AS failed
-        FROM ({_TRIAGED}))
+        FROM ({TRIAGED}))
     WHERE failed OR (outcome = 'publish' AND event_name = 'INSERT'
         AND (image ->> '$.PK.S') = (billing ->> '$.quoteID.S'))"""
 
 LAND_ORDER_LOG_SQL = f"""
-    SELECT {_text("producerCode")} AS producercode, {_text("lob")} AS lob,
-        {_text("baseState")} AS basestate, {_text("quoteID")} AS quoteid,
+    SELECT {tagged_text("producerCode")} AS producercode, {tagged_text("lob")} AS lob,
+        {tagged_text("baseState")} AS basestate, {tagged_text("quoteID")} AS quoteid,
         {_money("currentRequestCharge")}::DOUBLE AS billingamount,
         {_integer("totalDrivers")} AS totaldrivers,
         {_integer("totalOrderedDrivers")} AS totalordereddrivers,
         {_integer("orderedDriversForCurrReq")} AS ordereddriversforcurrreq,
         {_money("costPerReport")}::DOUBLE AS costperreport,
-        {us_date(_text("firstOrderDate"))} AS firstorderdate,
+        {us_date(tagged_text("firstOrderDate"))} AS firstorderdate,
         {month_end("firstorderdate")} AS closedate, arrived_at AS currenttimestamp,
-        {us_date(_text("startDate"))} AS startdate, image ->> '$.ReportType.S' AS reporttype,
-        {clock_time(_text("orderDate"), _text("orderTime"))} AS orderdate,
-        {clock_time(_text("quoteDate"), _text("quoteTime"))} AS quotedate,
-        {boolean(_text("policyIssued"))} AS policyissued,
-        {clock_time(_text("policyIssueDate"), _text("policyIssueTime"))} AS policyissuedate,
-        {_text("policyNumber")} AS policynumber, image ->> '$.CorrelationID.S' AS correlationid,
-        {boolean(_text("shallOrderFlag"))} AS shallorderflag,
+        {us_date(tagged_text("startDate"))} AS startdate, image ->> '$.ReportType.S' AS reporttype,
+        {clock_time(tagged_text("orderDate"), tagged_text("orderTime"))} AS orderdate,
+        {clock_time(tagged_text("quoteDate"), tagged_text("quoteTime"))} AS quotedate,
+        {boolean(tagged_text("policyIssued"))} AS policyissued,
+        {clock_time(tagged_text("policyIssueDate"), tagged_text("policyIssueTime"))} AS policyissuedate,
+        {tagged_text("policyNumber")} AS policynumber, image ->> '$.CorrelationID.S' AS correlationid,
+        {boolean(tagged_text("shallOrderFlag"))} AS shallorderflag,
         {_money("totalCharge")}::DOUBLE AS totalcharge,
         lower(reporttype) AS log_type, {yyyymmdd("arrived_at")} AS ingestion_yyyymmdd
-    FROM ({_TRIAGED}) WHERE outcome = 'publish'"""
+    FROM ({TRIAGED}) WHERE outcome = 'publish'"""
 
 
 def _leaves(image: str, condition: str = "true") -> str:
@@ -127,12 +128,17 @@ CHANGE_FIELD_DIFFS_SQL = f"""
 CHANGE_FEED_GAPS_SQL = f"""
     WITH checked AS (
         SELECT arrived_at::DATE AS arrival_day, lag(event_name) OVER item AS previous,
-            CASE WHEN event_name = 'INSERT' AND previous != 'REMOVE' THEN 'remove'
-                WHEN event_name != 'INSERT' AND previous = 'REMOVE' THEN 'insert'
-                WHEN (old_image ->> '$.CorrelationID.S') != lag(image ->> '$.CorrelationID.S') OVER item
+            CASE WHEN previous IS NOT NULL THEN previous != 'REMOVE'
+                WHEN NOT starts_with(pk, 'v0ProducerCode#') THEN stored.pk IS NOT NULL END AS existed,
+            CASE WHEN event_name = 'INSERT' AND existed THEN 'remove'
+                WHEN event_name != 'INSERT' AND NOT existed THEN 'insert'
+                WHEN old_image::VARCHAR != lag(image::VARCHAR) OVER item THEN 'update'
+                WHEN previous IS NULL AND ((old_image ->> '$.CorrelationID.S') != correlationid
+                    OR try_cast(old_image ->> '$.totalCharge.N' AS {MONEY}) != totalcharge)
                 THEN 'update' END AS lost
-        FROM (SELECT *, {_text("dynamodb.Keys.PK", "record")} AS pk,
-            {_text("dynamodb.Keys.SK", "record")} AS sk FROM ({_RECORDS}))
+        FROM (SELECT *, {tagged_text("dynamodb.Keys.PK", "record")} AS pk,
+            {tagged_text("dynamodb.Keys.SK", "record")} AS sk FROM ({_RECORDS}))
+        LEFT JOIN quote_store stored USING (pk, sk)
         WHERE pk IS NOT NULL AND sk IS NOT NULL AND event_name IS NOT NULL
         WINDOW item AS (PARTITION BY pk, sk ORDER BY batch_id, record_index))
     SELECT arrival_day, count(*) AS records, count(previous) AS compared,

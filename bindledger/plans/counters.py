@@ -8,27 +8,49 @@ from pyspark.sql import functions as F
 from bindledger.operators import counters
 from bindledger.operators.events import names_quote, read_events
 from bindledger.operators.intake import ITEM_KEY
-from bindledger.sources.store import Store
+from bindledger.operators.ledger import AGENCY_MONTH
+from bindledger.session import run_together
+from bindledger.sources.store import Steps, Store
 from bindledger.sources.tables import read_table
+from bindledger.sources.trail import DailyTable
+from bindledger.streaming.tables import MergedTable, PublishedTable, net_change
+
+COUNTED_EVENTS = DailyTable("counted_events", ("sequence_number",), "arrived_at", ("usable",))
 
 
 def counter_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each quote's last published event to the stored counters.
 
+    The first run copies the stored counters to ``merged_counters``; later runs go on from there.
     ``counted_events`` remembers every event that was taken in, so none is ever added twice. Those
     that name no quote lie aside, with their text, under ``usable=false``.
     """
     store = Store(spark, output_dir)
-    arrived = read_events(read_table(spark, data_dir, "producer_events")).select(
-        *ITEM_KEY,
-        *counters.COUNTED_STATE,
-        F.when(~names_quote(), F.col("event_json")).alias("event_json"),
-        names_quote().alias("usable"),
+    quotes = MergedTable(store, "state/counted_quotes", counters.last_states, ITEM_KEY)
+    merged = PublishedTable(
+        store, "merged_counters", counters.gather_additions, "order_month", counters.add_to_counters
     )
-    events = store.append_new("counted_events", arrived, ["sequence_number"], ["usable"])
-    additions = counters.count_states(counters.last_states(events.where("usable")))
-    stored = read_table(spark, data_dir, "producer_counters")
-    return store.replace("merged_counters", counters.add_to_counters(stored, additions))
+
+    def count(events: DataFrame, step: int) -> None:
+        opening = counters.opening_counters(read_table(spark, data_dir, "producer_counters"))
+        with quotes.revising(step, events.where("usable"), ITEM_KEY) as states:
+            change = net_change(*map(counters.as_counts, states), AGENCY_MONTH, counters.COUNTS)
+            rows = counters.as_stored_counters(change).unionByName(
+                opening.limit(0) if step else opening, True
+            )
+            merged.append(step, counters.gather_additions(rows))
+
+    def apply(events: DataFrame, step: int) -> None:
+        run_together(spark, lambda: count(events, step), lambda: COUNTED_EVENTS.append_new(store, events))
+
+    steps = Steps(store, "counter_upsert", apply)
+    steps.resume()
+    arrived = read_events(COUNTED_EVENTS.lacking(store, read_table(spark, data_dir, "producer_events")))
+    unusable_text = F.when(~names_quote(), F.col("event_json")).alias("event_json")
+    steps.take(
+        arrived.select(*ITEM_KEY, *counters.COUNTED_STATE, unusable_text, names_quote().alias("usable"))
+    )
+    return merged.read().drop("order_month")
 
 
 def rebuild_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +19,32 @@ from bindledger.operators.intake import (
     judge_calls,
     judge_saves,
 )
-from bindledger.operators.items import answer_gets, answer_gets_as_of, upsert_items
-from bindledger.operators.ledger import (
-    LEDGER_INPUT,
-    SAVED_VALUES,
-    changes_from_saves,
-    opening_totals,
-    post_to_ledger,
-)
+from bindledger.operators.items import answer_gets, answer_gets_as_of
+from bindledger.operators.ledger import LEDGER_INPUT, SAVED_VALUES, opening_totals, post_to_ledger, price
 from bindledger.operators.routing import route_calls
 from bindledger.plans.inputs import read_priced_saves, read_saves
-from bindledger.sources.store import Store
+from bindledger.session import run_together
+from bindledger.sources.store import Steps, Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT_IDENTITY, append_audit
+from bindledger.sources.trail import AUDIT, DailyTable
 from bindledger.sources.workspace import stage
+from bindledger.streaming.items import ITEM_CHANGES, ItemTable
+
+CALLS = DailyTable("calls", ("request_id",), "received_at", ("destination",))
+UNKEYED_SAVES = DailyTable("unkeyed_saves", ("request_id",), "received_at")
 
 
 def request_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correlate, route and validate every call, and return the verdict on each.
 
-    The calls are stored under ``calls/destination=saves``, ``gets``, ``audit`` (rejected saves) and
-    ``rejects``. Rejected saves are also appended to the audit trail.
+    The calls are stored by day under ``calls/destination=saves``, ``gets``, ``audit`` (rejected saves)
+    and ``rejects``. Rejected saves are also appended to the audit trail.
     """
     store = Store(spark, output_dir)
-    routed = route_calls(read_table(spark, data_dir, "api_requests"))
-    calls = store.append_new("calls", routed, ["request_id"], ["destination"])
-    append_audit(store, audit_rows(calls.where("destination = 'audit'")))
+    calls = stage(route_calls(read_table(spark, data_dir, "api_requests")), "calls")
+    run_together(
+        spark, lambda: CALLS.append_new(store, calls), lambda: AUDIT.append_new(store, audit_rows(calls))
+    )
     return calls.select("request_id", "route", "outcome", "correlation_id", "source", *ITEM_KEY)
 
 
@@ -66,7 +68,7 @@ def request_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the audit entry of every rejected save."""
     saves = judge_saves(read_table(spark, data_dir, "api_requests"))
     entries = audit_rows(saves.withColumn("audit", rejected_save_entry()), "request_id")
-    return entries.drop(*AUDIT_IDENTITY)
+    return entries.drop(*AUDIT.identity)
 
 
 def price_saves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,19 +104,27 @@ def running_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the accepted saves and merge them into the stored quote items.
 
-    ``saves`` remembers every call that was taken in, so none is ever charged twice; those with a
-    null key lie aside under ``applied=false``. The input items are the opening balance, and
-    ``item_changes`` gets an INSERT or MODIFY for each applied save.
+    The first run copies the stored items to ``quote_items``; later runs go on from there.
+    ``item_changes`` gets an INSERT or MODIFY for each save, and so remembers it, so that none is ever
+    charged twice. Saves with a null key lie aside in ``unkeyed_saves``.
     """
     store = Store(spark, output_dir)
-    items = read_table(spark, data_dir, "quote_store")
-    arrived = read_priced_saves(spark, data_dir).select(
-        *LEDGER_INPUT, *SAVED_VALUES, has_item_key().alias("applied")
-    )
-    saves = store.append_new("saves", arrived, ["request_id"], ["applied"])
-    changes = changes_from_saves(saves.where("applied").drop("applied"), opening_totals(items))
-    merged = upsert_items(items, store.replace("item_changes", changes))
-    return store.replace("quote_items", merged)
+    items, opening_items = ItemTable(store), read_table(spark, data_dir, "quote_store")
+
+    def apply(saves: DataFrame, step: int) -> None:
+        keyed, emit = saves.where(has_item_key()), partial(ITEM_CHANGES.append_new, store)
+        run_together(
+            spark,
+            lambda: items.apply(step, keyed, opening_items, emit),
+            lambda: UNKEYED_SAVES.append_new(store, saves.where(~has_item_key())),
+        )
+
+    steps = Steps(store, "save_quotes", apply)
+    steps.resume()
+    new_calls = ITEM_CHANGES.lacking(store, read_table(spark, data_dir, "api_requests"))
+    priced = price(accepted_saves(new_calls), read_table(spark, data_dir, "report_costs"))
+    steps.take(priced.select(*LEDGER_INPUT, *SAVED_VALUES))
+    return items.read().drop("last_saved_at")
 
 
 def get_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,74 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bindledger.operators import order_log
 from bindledger.operators.archives import typed_records
 from bindledger.operators.cycles import CYCLE, cycle_rows
+from bindledger.operators.items import merge_action
+from bindledger.sources.folders import filed, type_folder, unfiled
 from bindledger.sources.schemas import LOG_COLUMNS, LOG_PARTITIONS
-from bindledger.sources.store import Store, in_partitions, packed
+from bindledger.sources.store import Steps, Store, in_partitions, packed
 from bindledger.sources.tables import read_table
-from bindledger.sources.workspace import completed_numbers
+from bindledger.sources.workspace import completed_numbers, stage, write_file
 
 QUOTE_TABLE = "quotes"
-PENDING_MERGE = "pending_merge"
 MERGED_DAYS = "merged_days/through"
+_VALUES_DDL = (
+    "currenttimestamp timestamp_ntz, producercode string, policynumber string,"
+    " costperreport double, drivers int"
+)
 _QUOTE_TABLE_DDL = (
-    "log_type string, order_month int, quoteid string, currenttimestamp timestamp_ntz,"
-    " producercode string, policynumber string, costperreport double, drivers int,"
-    " merge_action string, totalordereddrivers int, merged_through int"
+    f"log_type string, order_month int, quoteid string, {_VALUES_DDL}, totalordereddrivers int,"
+    f" first_load struct<{_VALUES_DDL}>, other_type string"
 )
 
 
+def _folders_of(rows: DataFrame) -> list[Row]:
+    """At most three per calendar month."""
+    return rows.select(type_folder(), "order_month").distinct().collect()
+
+
 class QuoteTable:
     """The per-quote billing table, stored by cycle and kept current from new days of the log.
 
-    A merge is first written in full beside the table, then swapped in, then recorded. One that was
-    stopped part way is completed before the next begins.
+    A merge that was stopped part way is completed before the next begins.
     """
 
     def __init__(self, store: Store) -> None:
         self._store = store
+        self._merges = Steps(store, "quote_merges", self._swap_in)
+
+    def _swap_in(self, merged: DataFrame, step: int) -> None:
+        self._store.replace_partitions(QUOTE_TABLE, packed(merged, CYCLE), CYCLE)
 
     def read(self) -> DataFrame:
-        """All quotes. ``merge_action`` is that of the merge through the day ``merged_through``."""
-        return self._store.read(QUOTE_TABLE, _QUOTE_TABLE_DDL).fillna({"log_type": ""})
+        """All quotes. ``first_load`` holds the values that a quote had then, if it was there."""
+        return unfiled(self._store.read(QUOTE_TABLE, _QUOTE_TABLE_DDL))
 
     def last_merged_day(self) -> int:
-        """The last ingestion day that the table includes, as yyyymmdd; 0 before the first merge."""
+        """The last ingestion day that has been seen, as yyyymmdd; 0 before the first merge."""
         return max(completed_numbers(self._store.spark, self._store.path(MERGED_DAYS)), default=0)
 
-    def merge(self, log: DataFrame, through: int | None = None) -> None:
-        """Merge the days after the last merged one, by default up to the end of the log.
+    def merge(self, log: DataFrame, through: int | None = None, first_load: bool = False) -> None:
+        """Merge the days from the last merged one, by default up to the end of the log.
 
-        Only those days are read, and only the cycles that they touch are rewritten.
+        That day is read again, as it may still have been landing. Only cycles that change are rewritten.
         """
-        self._complete_stopped_merge()
+        self._merges.resume()
         day = F.col("ingestion_yyyymmdd")
-        new_rows = cycle_rows(log.where(day > self.last_merged_day()))
-        if through is not None:
-            new_rows = new_rows.where(day <= through)
-        # One row per report type and calendar month.
-        touched = new_rows.groupBy(*CYCLE).agg(F.max(day).alias("last_day")).collect()
-        if not touched:
+        days = log.where(day >= self.last_merged_day())
+        days = days if through is None else days.where(day <= through)
+        last_day = days.agg(F.max(day)).first()[0]
+        if last_day is None:
             return
-        last_day = through or max(cycle.last_day for cycle in touched)
-        stored = self.read().where(in_partitions(CYCLE, (cycle[:2] for cycle in touched)))
-        merged = order_log.merge_quotes(stored, new_rows).withColumn("merged_through", F.lit(last_day))
-        self._swap_in(self._store.replace(PENDING_MERGE, merged), last_day)
-
-    def _complete_stopped_merge(self) -> None:
-        if self._store.has(f"{PENDING_MERGE}/_SUCCESS"):
-            pending = self._store.read(PENDING_MERGE, _QUOTE_TABLE_DDL)
-            last_day = pending.agg(F.max("merged_through")).first()[0] or 0
-            if last_day > self.last_merged_day():
-                self._swap_in(pending, last_day)
-
-    def _swap_in(self, merged: DataFrame, last_day: int) -> None:
-        self._store.replace_partitions(QUOTE_TABLE, packed(merged, CYCLE), CYCLE)
-        self._store.replace(f"{MERGED_DAYS}={last_day}", merged.groupBy(*CYCLE, "merge_action").count())
+        new_rows = cycle_rows(days)
+        stored = self._store.read(QUOTE_TABLE, _QUOTE_TABLE_DDL).where(
+            in_partitions(CYCLE, _folders_of(new_rows))
+        )
+        merged = order_log.merge_quotes(unfiled(stored), new_rows)
+        if first_load:
+            merged = merged.withColumn("first_load", F.struct(*order_log.QUOTE_TABLE_VALUES))
+        merged = stage(filed(merged), "quotes")
+        if changed := _folders_of(merged.where("changed")):
+            self._merges.take(merged.where(in_partitions(CYCLE, changed)).drop("changed"))
+        write_file(self._store.spark, self._store.path(f"{MERGED_DAYS}={last_day}/_SUCCESS"), b"")
 
 
 def incremental_quote_merge(
@@ -84,11 +90,11 @@ def incremental_quote_merge(
     """
     table = QuoteTable(Store(spark, output_dir))
     log = read_table(spark, data_dir, "order_log")
-    table.merge(log, first_load_through)
+    table.merge(log, first_load_through, first_load=True)
     table.merge(log)
-    since_first_load = F.col("merged_through") > first_load_through
-    action = F.when(since_first_load, F.col("merge_action")).otherwise("kept").alias("merge_action")
-    return table.read().select(*CYCLE, "quoteid", *order_log.QUOTE_TABLE_VALUES, action)
+    values, first_load = order_log.QUOTE_TABLE_VALUES, F.col("first_load")
+    action = merge_action(first_load.isNotNull(), first_load != F.struct(*values))
+    return table.read().select(*CYCLE, "quoteid", *values, action.alias("merge_action"))
 
 
 def read_extracts_typed(
@@ -130,9 +136,10 @@ def cycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_order_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the log without redelivered rows as ``compacted_log``, by type and ingestion day."""
-    rows = packed(order_log.without_copies(read_table(spark, data_dir, "order_log")), LOG_PARTITIONS)
-    compacted = Store(spark, output_dir).replace("compacted_log", rows, LOG_PARTITIONS)
-    return compacted.fillna({"log_type": ""})
+    rows = filed(order_log.without_copies(read_table(spark, data_dir, "order_log")))
+    return unfiled(
+        Store(spark, output_dir).replace("compacted_log", packed(rows, LOG_PARTITIONS), LOG_PARTITIONS)
+    )
 
 
 def log_quality_profile(

@@ -17,7 +17,8 @@ from bindledger.operators.intake import judge_saves
 from bindledger.plans.inputs import read_priced_saves
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import append_audit
+from bindledger.sources.trail import AUDIT
+from bindledger.sources.workspace import stage
 
 
 def audit_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,14 +26,17 @@ def audit_append(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Entries that share a key all stay, and running again appends nothing twice.
     """
-    saves = judge_saves(read_table(spark, data_dir, "api_requests"))
-    records = changes.triage(read_table(spark, data_dir, "change_feed"))
-    entries = (
-        stored_audit_rows(read_table(spark, data_dir, "audit_log"))
-        .unionByName(audit_rows(saves.withColumn("audit", rejected_save_entry())))
-        .unionByName(audit_rows(records.withColumn("audit", changes.audit_entry())).distinct())
+    saves = judge_saves(read_table(spark, data_dir, "api_requests")).withColumn(
+        "audit", rejected_save_entry()
     )
-    return append_audit(Store(spark, output_dir), entries).select("origin", *AUDIT_SUMMARY)
+    records = changes.triage(read_table(spark, data_dir, "change_feed")).withColumn(
+        "audit", changes.audit_entry()
+    )
+    parsed = stage(audit_rows(saves).unionByName(audit_rows(records).dropDuplicates(["entry_id"])), "entries")
+    entries = stored_audit_rows(read_table(spark, data_dir, "audit_log")).unionByName(parsed)
+    store = Store(spark, output_dir)
+    AUDIT.append_new(store, entries)
+    return store.read(AUDIT.name, entries.select("origin", *AUDIT_SUMMARY).schema)
 
 
 def retried_saves(spark: SparkSession, data_dir: str, within_seconds: int = 900) -> DataFrame:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.text import or_empty
+from bindledger.sources.folders import OTHER_FOLDER, OTHER_TYPE, filed, type_folder, unfiled
 from bindledger.sources.schemas import EXTRACT_COLUMNS, ddl
-from bindledger.sources.store import Store, in_partitions, replacing_writer
+from bindledger.sources.store import Store, in_partitions, packed, replacing_writer
+from bindledger.sources.workspace import data_files, first_line
 
 EXTRACTS = "extracts"
 TRANSACTION_REPORTS = "transaction_reports"
 PRODUCER_REPORTS = "producer_reports"
 EXPENSE_REPORTS = "expense_reports"
+UNBILLABLE_QUOTES = "unbillable_quotes"
 
 LABEL_COLUMNS = {"log_type": "string", "ingestion_yyyymm": "int"}
 LABEL = tuple(LABEL_COLUMNS)
@@ -56,7 +61,7 @@ MAX_ROWS_PER_CSV = 500_000
 
 
 class CycleLabel(NamedTuple):
-    """The folder of one cycle's reports."""
+    """The folder of one cycle's reports. All unknown report types of a month share one."""
 
     log_type: str
     ingestion_yyyymm: int
@@ -68,62 +73,82 @@ class CycleLabel(NamedTuple):
 
 
 def labels_in(rows: DataFrame) -> list[CycleLabel]:
-    """The cycles that occur in ``rows``: at most one per report type and calendar month."""
-    return sorted(CycleLabel(*row) for row in rows.select(*LABEL).distinct().collect())
+    """The folders that ``rows`` belong in: at most three per calendar month."""
+    folders = rows.select(type_folder(), "ingestion_yyyymm").distinct()
+    return sorted(CycleLabel(*row) for row in folders.collect())
 
 
-def _only(rows: DataFrame, labels: Collection[CycleLabel] | None) -> DataFrame:
-    # A folder name cannot hold '', which is therefore read back as null.
-    rows = rows.withColumn("log_type", or_empty("log_type"))
-    return rows if labels is None else rows.where(in_partitions(LABEL, labels))
+def belongs_in(labels: Collection[CycleLabel]) -> Column:
+    """Whether a labelled row belongs in one of these folders."""
+    return in_partitions([type_folder(), "ingestion_yyyymm"], labels)
 
 
 class ReportStore(Store):
-    """The billing outputs. A write replaces the cycles in its rows and no others."""
+    """The billing outputs. A write replaces the folders of its rows and no others."""
+
+    def has_cycle(self, table: str, label: CycleLabel) -> bool:
+        """Whether a table has the cycle's folder."""
+        return self.has(f"{table}/{label.folder}")
+
+    def _read_cycles(
+        self, table: str, columns: Mapping[str, str], labels: Collection[CycleLabel] | None
+    ) -> DataFrame:
+        columns = {**LABEL_COLUMNS, **columns, **OTHER_TYPE}
+        if labels is None:
+            return unfiled(self.read(table, ddl(columns)))
+        folders = [self.path(f"{table}/{label.folder}") for label in labels if self.has_cycle(table, label)]
+        reader = self.spark.read.schema(ddl(columns)).options(
+            **{"basePath": self.path(table)} if folders else {}
+        )
+        return unfiled(reader.parquet(*folders).selectExpr(*columns))
 
     def _write_csv(self, table: str, rows: DataFrame) -> None:
         writer = replacing_writer(rows, LABEL).options(**CSV_DIALECT)
         writer.option("maxRecordsPerFile", MAX_ROWS_PER_CSV).csv(self.path(table), quoteAll=True)
 
     def write_extract(self, rows: DataFrame) -> None:
-        """Store labelled log rows as CSV. Empty text and NaN are stored as missing values."""
+        """Store labelled log rows of known types as CSV. Empty text and NaN become missing values."""
         values = [
             F.nanvl(name, F.lit(None)).alias(name) if data_type == "double" else name
             for name, data_type in EXTRACT_COLUMNS.items()
         ]
         self._write_csv(EXTRACTS, rows.select(*values, *LABEL))
 
-    def has_extract(self, label: CycleLabel) -> bool:
-        """Whether an extract is stored for the cycle."""
-        return self.has(f"{EXTRACTS}/{label.folder}")
-
-    def _read_extract(self, label: CycleLabel, schema: str | None, dialect: dict) -> DataFrame:
-        reader = self.spark.read.options(**dialect, multiLine=True, enforceSchema=False)
-        return reader.csv(self.path(f"{EXTRACTS}/{label.folder}"), schema)
-
     def read_extract(self, label: CycleLabel) -> DataFrame:
         """One cycle's extract with the log's types."""
-        return self._read_extract(label, ddl(EXTRACT_COLUMNS), CSV_DIALECT)
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+        return reader.csv(self.path(f"{EXTRACTS}/{label.folder}"), ddl(EXTRACT_COLUMNS))
 
     def read_extract_text(self, label: CycleLabel, names: Iterable[str]) -> DataFrame:
         """The named fields of an extract that may have been edited, as labelled text.
 
-        Empty fields and absent columns are ''. Files with differing headers are refused.
+        Each file is read by its own header. Empty fields and absent columns are ''.
         """
+        by_header = defaultdict(list)
+        for file in data_files(self.spark, self.path(f"{EXTRACTS}/{label.folder}")):
+            by_header[first_line(self.spark, file)].append(file)
         any_line_ending = {key: value for key, value in CSV_DIALECT.items() if key != "lineSep"}
-        records = self._read_extract(label, None, any_line_ending)
-        fields = {name: or_empty(name) if name in records.columns else F.lit("") for name in names}
-        labels = {name: F.lit(value) for name, value in label._asdict().items()}
-        return records.withColumns(fields | labels).select(*LABEL, *fields)
+        layouts = [
+            self.spark.read.options(**any_line_ending, multiLine=True).csv(files)
+            for files in by_header.values()
+        ]
+        blank = self.spark.range(0).select(*(F.lit("").alias(name) for name in names))
+        records = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), layouts, blank)
+        labels = (F.lit(value).alias(name) for name, value in label._asdict().items())
+        return records.select(*labels, *(or_empty(name).alias(name) for name in blank.columns))
 
-    def write_transactions(self, rows: DataFrame) -> None:
-        """Store labelled transaction reports."""
-        rows = rows.select(*TRANSACTION_COLUMNS, *LABEL)
-        replacing_writer(rows, LABEL).parquet(self.path(TRANSACTION_REPORTS))
+    def write_transactions(self, rows: DataFrame, many_cycles: bool = False) -> None:
+        """Store labelled transaction reports. For ``many_cycles``, a shuffle avoids small files."""
+        rows = filed(rows.select(*TRANSACTION_COLUMNS, *LABEL))
+        self.replace_partitions(TRANSACTION_REPORTS, packed(rows, LABEL) if many_cycles else rows, LABEL)
 
     def read_transactions(self, labels: Collection[CycleLabel] | None = None) -> DataFrame:
         """All stored transaction report files of the given cycles, or of every cycle."""
-        return _only(self.read(TRANSACTION_REPORTS, ddl(LABEL_COLUMNS | TRANSACTION_COLUMNS)), labels)
+        return self._read_cycles(TRANSACTION_REPORTS, TRANSACTION_COLUMNS, labels)
+
+    def write_unbillable(self, rows: DataFrame) -> None:
+        """Store labelled transactions that no bill can include, each with its ``reason``."""
+        self.replace_partitions(UNBILLABLE_QUOTES, filed(rows), LABEL)
 
     def write_producers(self, rows: DataFrame) -> None:
         """Store labelled producer reports in order of producer code.
@@ -132,13 +157,20 @@ class ReportStore(Store):
         """
         if "run_id" not in rows.columns:
             rows = rows.withColumn("run_id", F.lit(None).cast("bigint"))
-        ordered = rows.select(*PRODUCER_COLUMNS, *LABEL).orderBy(*LABEL, "producercode")
-        replacing_writer(ordered, LABEL).parquet(self.path(PRODUCER_REPORTS))
+        # Sorting reads its input twice. The small shuffle keeps that from repeating the aggregate.
+        bills = filed(rows.select(*PRODUCER_COLUMNS, *LABEL).hint("rebalance"))
+        self.replace_partitions(PRODUCER_REPORTS, bills.orderBy(*LABEL, *OTHER_TYPE, "producercode"), LABEL)
 
     def read_producers(self, labels: Collection[CycleLabel] | None = None) -> DataFrame:
         """The stored producer reports of the given cycles, or of every cycle."""
-        return _only(self.read(PRODUCER_REPORTS, ddl(LABEL_COLUMNS | PRODUCER_COLUMNS)), labels)
-
-    def write_expenses(self, rows: DataFrame) -> None:
-        """Store labelled expense reports as CSV, each with its total line last."""
-        self._write_csv(EXPENSE_REPORTS, rows.orderBy(*LABEL, "line", "producercode"))
+        return self._read_cycles(PRODUCER_REPORTS, PRODUCER_COLUMNS, labels)
+
+    def write_expenses(self, rows: DataFrame, labels: Collection[CycleLabel]) -> None:
+        """Store the expense reports of these cycles as CSV, each with its total line last."""
+        rows, is_other = filed(rows), F.col("log_type") == OTHER_FOLDER
+        known = rows.where(~is_other).drop(*OTHER_TYPE)
+        self._write_csv(EXPENSE_REPORTS, known.orderBy(*LABEL, "line", "producercode"))
+        if any(label.log_type == OTHER_FOLDER for label in labels):
+            self._write_csv(
+                EXPENSE_REPORTS, rows.where(is_other).orderBy(*LABEL, *OTHER_TYPE, "line", "producercode")
+            )

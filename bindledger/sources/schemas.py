@@ -92,6 +92,16 @@ TABLES = {
     },
 }
 
+# Where jobs publish events, and the columns that every message there has. The last is its folder.
+EVENT_TABLE = "events"
+MESSAGE_COLUMNS = {
+    "key": "string",
+    "value": "string",
+    "sequence_number": "bigint",
+    "arrived_at": "timestamp_ntz",
+    "day": "int",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping of column names to types as a DDL string."""

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bindledger.sources.workspace import new_folder, path_exists
+from bindledger.sources.workspace import (
+    completed_numbers,
+    new_folder,
+    path_exists,
+    temporary_folder,
+    write_file,
+)
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
-
-def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[object]]) -> Column:
+def in_partitions(columns: Sequence[Column | str], partitions: Iterable[Sequence[object]]) -> Column:
     """A filter on the partition ``columns`` that prunes a scan to the listed value tuples."""
     return F.concat_ws("/", *columns).isin(["/".join(map(str, values)) for values in partitions])
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Whether a column is one of ``numbers``. As text, a long list reaches the JVM in one call."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})")
+
+
 def packed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, many for a large."""
     return rows.hint("rebalance", *partition_by)
@@ -41,11 +50,13 @@ def replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameW
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-class Store:
-    """Named tables under one root. Without a root, a new folder in shared scratch space is used.
+def as_schema(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    Each write returns the table as it is stored afterwards.
-    """
+
+class Store:
+    """Named tables under one root. Without a root, a new folder in shared scratch space is used."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -61,43 +72,70 @@ class Store:
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The columns in ``schema`` of a stored table, which is empty until it is first written."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = as_schema(schema)
         paths = [self.path(table)] if self.has(table) else []
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return it as stored."""
+        writer = partitioned_writer(rows, partition_by).options(partitionOverwriteMode="static", **options)
         writer.parquet(self.path(table), mode="overwrite")
         return self.read(table, rows.schema)
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others as they are."""
         replacing_writer(rows, partition_by).parquet(self.path(table))
-        return self.read(table, rows.schema)
 
-    def append_new(
-        self,
-        table: str,
-        rows: DataFrame,
-        identity: Sequence[str],
-        partition_by: Sequence[str] = (),
-        pack: bool = False,
-    ) -> DataFrame:
-        """Append the rows whose ``identity`` is not stored yet.
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table. Jobs may append different rows to it at the same time.
 
-        A repeated run adds nothing, and a run after a stop adds exactly what is missing. ``pack``
-        spends a shuffle to avoid small files, which pays when there are many partitions.
+        Each append prepares its files in a folder of its own. In the shared one, it would publish what
+        a killed job left behind, and clear away what a running job has not yet published.
         """
-        new = rows
-        if self.has(table):
-            stored = self.read(table, rows.schema).select(*identity)
-            new = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
-        if pack:
-            new = packed(new, partition_by)
-        # Under a shared attempt number, this commit would also publish what a killed job left behind.
-        writer = partitioned_writer(new, partition_by).option(_ATTEMPT_SETTING, secrets.randbits(31))
-        writer.parquet(self.path(table), mode="append")
-        return self.read(table, rows.schema)
+        attempt = secrets.randbits(31)
+        options = {
+            "mapreduce.job.application.attempt.id": attempt,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        }
+        with temporary_folder(self.spark, self.path(f"{table}/_temporary/{attempt}")):
+            partitioned_writer(rows, partition_by).options(**options).parquet(self.path(table), mode="append")
+
+
+class Steps:
+    """The numbered steps by which the runs of a batch job change its tables, each exactly once.
+
+    A step's rows are stored in full, then applied, and then the step is recorded. ``apply`` takes the
+    rows and the number, and must be repeatable, like the handler of a stream's micro-batches.
+    """
+
+    def __init__(self, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> None:
+        self._store = store
+        self._pending = f"state/{name}/pending"
+        self._done = store.path(f"state/{name}/step")
+        self._apply = apply
+
+    def _next(self) -> int:
+        return len(completed_numbers(self._store.spark, self._done))
+
+    def _finish(self, rows: DataFrame, step: int) -> None:
+        self._apply(rows.drop("step"), step)
+        write_file(self._store.spark, f"{self._done}={step}/_SUCCESS", b"")
+
+    def resume(self) -> None:
+        """Complete a step that was stopped part way. Do this before reading the job's tables."""
+        if self._store.has(f"{self._pending}/_SUCCESS"):
+            step = self._next()
+            rows = self._store.spark.read.parquet(self._store.path(self._pending)).where(
+                F.col("step") == step
+            )
+            if not rows.isEmpty():
+                self._finish(rows, step)
+
+    def take(self, rows: DataFrame) -> None:
+        """Apply ``rows`` as the next step. Only the first step is taken even without any."""
+        step = self._next()
+        rows = self._store.replace(self._pending, rows.withColumn("step", F.lit(step)))
+        if step == 0 or not rows.isEmpty():
+            self._finish(rows, step)

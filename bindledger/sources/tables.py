@@ -1,15 +1,21 @@
 """Input tables, as batches or streams.
 
 A table ``name`` lies in the data folder as ``name.parquet`` or, for raw feeds such as calls and
-change batches, as JSON lines in ``name.json``. Either may be one file or a partitioned folder.
+change batches, as JSON lines in ``name.json``. Either may be one file or a partitioned folder. The
+output folder of one job can be the data folder of the next: a landed log is read as ``order_log``,
+and published events as ``producer_events``.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bindledger.session import apply_defaults
-from bindledger.sources.schemas import TABLES, ddl
+from bindledger.sources.folders import OTHER_FOLDER, OTHER_TYPE, unfiled
+from bindledger.sources.schemas import EVENT_TABLE, MESSAGE_COLUMNS, TABLES, ddl
 from bindledger.sources.workspace import is_folder, path_exists
 
 FORMATS = ("parquet", "json")
@@ -19,42 +25,67 @@ PARSE_BOUND_TABLES = frozenset({"api_requests", "change_feed", "producer_events"
 NO_FILE_TOO_OLD = "36500d"
 
 
-def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
+class _Source(NamedTuple):
+    """Where a table lies, the columns that are stored, and how they give those that are declared."""
+
+    folder: str
+    entry: str
+    file_format: str
+    stored: dict[str, str]
+    declared: list[str]
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.entry}"
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.path, self.file_format, ddl(self.stored)).selectExpr(*self.declared)
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> _Source:
     for file_format in FORMATS:
         if path_exists(spark, f"{data_dir}/{name}.{file_format}"):
-            return file_format
+            stored = (OTHER_TYPE if name == "order_log" else {}) | TABLES[name]
+            return _Source(data_dir, f"{name}.{file_format}", file_format, stored, list(stored))
+    if name == "producer_events" and path_exists(spark, f"{data_dir}/{EVENT_TABLE}"):
+        # No broker lies between, so an event can be read as soon as it has arrived.
+        as_consumed = ["sequence_number", "nvl(key, '') AS partition_key", "value AS event_json"]
+        as_consumed += ["arrived_at", "arrived_at AS read_at"]
+        return _Source(data_dir, EVENT_TABLE, "parquet", MESSAGE_COLUMNS, as_consumed)
     raise FileNotFoundError(f"{data_dir} has no table {name} in any of the formats {FORMATS}")
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    file_format = _format_of(spark, data_dir, name)
-    rows = spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, ddl(TABLES[name]))
-    return rows.selectExpr(*TABLES[name])
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan, or a micro-batch of one, that has fewer splits than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def _use_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread ``rows`` if the table has fewer splits than there are cores; large tables never do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows
+def has_rows(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether anything has arrived in an input table yet."""
+    return not _locate(spark, data_dir, name).scan(spark).isEmpty()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole input table with its declared schema."""
     apply_defaults(spark)
-    rows = _scan(spark, data_dir, name)
-    return _use_all_cores(rows, rows) if name in PARSE_BOUND_TABLES else rows
+    source = _locate(spark, data_dir, name)
+    rows = source.scan(spark)
+    if name in PARSE_BOUND_TABLES:
+        return use_all_cores(rows)
+    if name == "order_log" and path_exists(spark, f"{source.path}/log_type={OTHER_FOLDER}"):
+        # Read apart, so that a filter on a known type still prunes the folders of the rest.
+        is_other = F.col("log_type").eqNullSafe(OTHER_FOLDER)
+        return rows.where(~is_other).drop(*OTHER_TYPE).union(unfiled(rows.where(is_other)))
+    return rows.drop(*OTHER_TYPE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int) -> DataFrame:
     """Follow an input table, taking new files up to ``max_bytes`` in each micro-batch."""
     apply_defaults(spark)
-    file_format = _format_of(spark, data_dir, name)
-    path = f"{data_dir}/{name}.{file_format}"
-    if not is_folder(spark, path):
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        path = f"{data_dir}/{{{name}.{file_format}}}"
+    source = _locate(spark, data_dir, name)
+    # A file stream refuses the path of a single file, but takes a pattern that matches one.
+    path = source.path if is_folder(spark, source.path) else f"{data_dir}/{{{source.entry}}}"
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=NO_FILE_TOO_OLD)
-    rows = reader.load(path, file_format, ddl(TABLES[name])).selectExpr(*TABLES[name])
-    if name in PARSE_BOUND_TABLES:
-        return _use_all_cores(rows, _scan(spark, data_dir, name))
-    return rows
+    rows = reader.load(path, source.file_format, ddl(source.stored)).selectExpr(*source.declared)
+    return unfiled(rows) if name == "order_log" else rows

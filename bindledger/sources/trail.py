@@ -1,27 +1,90 @@
-"""The tables that several jobs write: the published events, the audit trail and the order log."""
+"""Tables that only grow, stored by day. Batch jobs and streams write them alike, and can share them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from bindledger.sources.schemas import LOG_PARTITIONS, TABLES
-from bindledger.sources.store import Store
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-EVENT_TABLE = "events"
-AUDIT_TABLE = "audit"
-AUDIT_IDENTITY = ("origin", "entry_id")
+from bindledger.functions.money import or_zero
+from bindledger.sources.folders import OTHER_TYPE, filed, unfiled
+from bindledger.sources.schemas import EVENT_TABLE, TABLES, ddl
+from bindledger.sources.store import Store, is_among, packed
+from bindledger.sources.workspace import matches_any
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A table that takes each ``identity`` once, at a cost that does not grow with its history.
+
+    A row that comes again has the same ``time``, so only the days and the span of time of the new rows
+    are read to recognise it. Rows lie under their ``folders`` and then their ``day``, and each append
+    is sorted by ``sort_by`` within a day.
+    """
+
+    name: str
+    identity: Sequence[str]
+    time: str
+    folders: Sequence[str] = ()
+    day: str = "day"
+    sort_by: Sequence[str] = ()
+
+    def _day(self) -> Column:
+        """The yyyymmdd that a time, or the text of one, starts with; 0 if there is none."""
+        return or_zero(F.expr(f"try_cast(replace(left(string({self.time}), 10), '-') AS int)"))
+
+    def stored_around(self, store: Store, rows: DataFrame, columns: DataFrame) -> DataFrame:
+        """The stored rows from the days and the span of time of ``rows``, shaped like ``columns``."""
+        days, *span = rows.agg(
+            F.collect_set(self._day()), *(end(self.time).cast("string") for end in (F.min, F.max))
+        ).first()
+        folders = [*(f"{name}=*" for name in self.folders), f"{self.day}={{{','.join(map(str, days))}}}"]
+        pattern = store.path("/".join([self.name, *folders]))
+        if not days or not matches_any(store.spark, pattern):
+            return columns.limit(0)
+        first, last = (F.lit(end).cast(rows.schema[self.time].dataType) for end in span)
+        schema = columns.withColumns({self.time: first, self.day: F.lit(0)}).schema
+        stored = store.spark.read.schema(schema).option("basePath", store.path(self.name)).parquet(pattern)
+        near = is_among(self.day, days) & F.col(self.time).between(first, last)
+        return stored.where(near).select(columns.columns)
+
+    def lacking(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose identity is not stored yet."""
+        if not store.has(self.name):
+            return rows
+        stored = self.stored_around(store, rows, rows.select(*self.identity))
+        return rows.join(stored, list(self.identity), "left_anti").select(rows.columns)
+
+    def append(self, store: Store, rows: DataFrame) -> None:
+        """Append rows that are known to be new."""
+        rows, partitions = rows.withColumn(self.day, self._day()), [*self.folders, self.day]
+        # A sort is by range, so one dominant key fills consecutive files instead of one task.
+        arranged = rows.orderBy(*partitions, *self.sort_by) if self.sort_by else packed(rows, partitions)
+        store.append(self.name, arranged, partitions)
+
+    def append_new(self, store: Store, rows: DataFrame) -> None:
+        """Append the rows that the table lacks: none on a rerun, and just the missing after a stop."""
+        self.append(store, self.lacking(store, rows))
+
+
+AUDIT = DailyTable("audit", ("origin", "entry_id"), "sk")
+EVENTS = DailyTable(EVENT_TABLE, ("sequence_number",), "arrived_at", sort_by=("key", "sequence_number"))
 # Named like the input table, so that an output folder can be the data folder of a billing job.
-LOG_TABLE = "order_log.parquet"
+LOG = DailyTable(
+    "order_log.parquet", ("origin", "source_id"), "currenttimestamp", ("log_type",), "ingestion_yyyymmdd"
+)
 
 
-def append_audit(store: Store, entries: DataFrame) -> DataFrame:
-    """Add the audit entries that are not stored yet, and return the whole trail."""
-    return store.append_new(AUDIT_TABLE, entries, AUDIT_IDENTITY, ["origin"])
+def append_log(store: Store, rows: DataFrame, origin: str) -> None:
+    """Add the log rows, made from a 'call' or from the 'feed', whose ``source_id`` is not stored yet."""
+    LOG.append_new(
+        store, filed(rows.select(*TABLES["order_log"], F.lit(origin).alias("origin"), "source_id"))
+    )
 
 
-def append_log(store: Store, rows: DataFrame) -> DataFrame:
-    """Add the log rows whose ``source_id`` is not stored yet, and return the whole log."""
-    rows = rows.select(*TABLES["order_log"], "source_id")
-    log = store.append_new(LOG_TABLE, rows, ["source_id"], LOG_PARTITIONS, pack=True)
-    # A folder name cannot hold '', which is therefore read back as null.
-    return log.fillna({"log_type": ""}).drop("source_id")
+def read_log(store: Store, origin: str) -> DataFrame:
+    """The stored log rows of one origin, with their ``source_id``."""
+    rows = store.read(LOG.name, ddl(TABLES["order_log"] | OTHER_TYPE | dict.fromkeys(LOG.identity, "string")))
+    return unfiled(rows.where(F.col("origin") == origin)).drop("origin")

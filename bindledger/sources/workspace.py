@@ -69,13 +69,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly in a folder, without those that Spark takes as hidden."""
+    file_system, pattern = _resolve(spark, f"{folder}/[^._]*")
+    return [entry.getPath().toString() for entry in file_system.globStatus(pattern) or [] if entry.isFile()]
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    java_io = spark._jvm.java.io
+    with closing(
+        java_io.BufferedReader(java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8"))
+    ) as lines:
+        return lines.readLine() or ""
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+    """Write a small file."""
     file_system, hadoop_path = _resolve(spark, path)
-    with closing(file_system.create(hadoop_path, False)) as stream:
+    with closing(file_system.create(hadoop_path)) as stream:
         stream.write(content)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a new folder, and remove it when the block ends. A path that exists is refused."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(path)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, hadoop_path = _resolve(spark, path)

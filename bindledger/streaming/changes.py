@@ -1,83 +1,64 @@
-"""Streams over the change feed."""
+"""Streams over the change feed. They write the same tables, in the same way, as the batch jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bindledger.functions.money import MONEY
-from bindledger.functions.text import or_empty
 from bindledger.operators import changes
-from bindledger.operators.audit import audit_rows
-from bindledger.operators.changes import EVENT_COLUMNS, RECORD_ID
-from bindledger.operators.events import keyed_messages
-from bindledger.session import run_together
-from bindledger.sources.schemas import LOG_PARTITIONS
-from bindledger.sources.store import Store, packed
+from bindledger.operators.changes import RECORD_ID
+from bindledger.operators.counters import COUNTS, as_stored_counters, look_up_counters
+from bindledger.operators.ledger import AGENCY_MONTH
+from bindledger.plans.changes import land_records, publish_records
+from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT_TABLE, EVENT_TABLE, LOG_TABLE
-from bindledger.sources.workspace import stage
-from bindledger.streaming.runner import Pace, StreamJob, run_to_end, write_batch
-from bindledger.streaming.tables import MergedTable
+from bindledger.sources.trail import AUDIT, EVENTS, read_log
+from bindledger.streaming.events import MAX_AGE_SECONDS, read_consumed, start_counting, start_fresh_consumer
+from bindledger.streaming.runner import FIRST, LATEST, Pace, StreamJob, run_to_end
+from bindledger.streaming.tables import PublishedTotals
 
+_WRITERS = {"events": publish_records, "log": land_records}
+_SAVE = ("quoteid", "reporttype", "correlationid")
 
-class _Deliveries:
-    """The feed batches that one consumer has taken, so that a redelivery is caught however late.
-
-    A streaming ``dropDuplicates`` would send all copies of a batch to one task. Here each task first
-    drops its own. Ids are stored sorted, and only the range of the new ones is read back.
-    """
-
-    def __init__(self, store: Store, consumer: str) -> None:
-        self._taken = MergedTable(store, f"state/{consumer}_batches", lambda ids: ids, ["batch_id"])
-
-    def keep_new(self, records: DataFrame, micro_batch: int) -> DataFrame:
-        """The distinct ``records`` of feed batches that no earlier micro-batch has had."""
-        records = stage(records.distinct(), "records")
-        if micro_batch:
-            span = records.agg(F.min("batch_id"), F.max("batch_id")).first()
-            earlier = self._taken.read(micro_batch - 1, F.col("batch_id").between(*span))
-            records = records.join(earlier, "batch_id", "anti")
-        self._taken.append(micro_batch, records.select("batch_id").distinct())
-        return records
-
-
-def _start_publisher(job: StreamJob, feed: DataFrame) -> StreamingQuery:
-    store, deliveries = job.store, _Deliveries(job.store, "events")
-
-    def publish(records: DataFrame, batch_id: int) -> None:
-        handled = deliveries.keep_new(records, batch_id)
-        events = handled.where("outcome = 'publish'").select(*EVENT_COLUMNS)
-        run_together(
-            store.spark,
-            lambda: write_batch(store, EVENT_TABLE, batch_id, keyed_messages(events, RECORD_ID)),
-            lambda: write_batch(store, AUDIT_TABLE, batch_id, audit_rows(handled)),
-        )
-
-    return job.for_each_batch("events", changes.publications(changes.triage(feed)), publish)
 
+def _start_consumer(job: StreamJob, consumer: str, start: str = FIRST) -> StreamingQuery:
+    write, feed = _WRITERS[consumer], job.subscribe(consumer, "change_feed", start)
+    return job.for_each_batch(consumer, feed, lambda records, _: write(job.store, records), changes.triage)
 
-def _start_log_writer(job: StreamJob, feed: DataFrame) -> StreamingQuery:
-    deliveries = _Deliveries(job.store, "log")
 
-    def land(records: DataFrame, batch_id: int) -> None:
-        rows = packed(deliveries.keep_new(records, batch_id), LOG_PARTITIONS)
-        write_batch(job.store, LOG_TABLE, batch_id, rows, LOG_PARTITIONS)
-
-    valid = changes.landings(changes.triage(feed)).where("outcome = 'publish'")
-    return job.for_each_batch("log", valid.drop("outcome", "raw_input"), land)
+def _published(store: Store) -> DataFrame:
+    """The stored events that came from the feed."""
+    columns = (
+        "batch_id bigint, record_index int, arrived_at timestamp_ntz, key string, value string,"
+        f" quoteid string, reporttype string, correlationid string, currentrequestcharge {MONEY}"
+    )
+    return store.read(EVENTS.name, columns).where("batch_id IS NOT NULL")
 
 
-def _arrived_after_subscription(store: Store, feed: DataFrame) -> Column:
-    """Note, at the first start only, how far the feed had come, and test for later arrivals."""
-    latest = feed.agg(F.max("arrived_at").alias("arrived_at"))
-    if not store.has("state/subscription/_SUCCESS"):
-        store.replace("state/subscription", latest)
-    since = store.read("state/subscription", latest.schema).selectExpr("string(arrived_at)").first()[0]
-    return F.col("arrived_at") > F.lit(since).cast("timestamp_ntz") if since else F.lit(True)
+def _written(store: Store) -> DataFrame:
+    """What the publisher and the log writer have stored, in one shape."""
+    events = _published(store).selectExpr(
+        "'events' AS consumer",
+        *RECORD_ID,
+        "arrived_at",
+        *_SAVE,
+        "key AS producercode",
+        "currentrequestcharge",
+    )
+    log = read_log(store, "feed").selectExpr(
+        "'log'",
+        "bigint(substring_index(source_id, '/', 1))",
+        "int(substring_index(source_id, '/', -1))",
+        "currenttimestamp",
+        *_SAVE,
+        "producercode",
+        f"CAST(billingamount AS {MONEY})",
+    )
+    return events.union(log)
 
 
 def stream_change_publish(
@@ -92,21 +73,15 @@ def stream_change_publish(
     With ``from_latest``, changes that had arrived before the job was first started are skipped.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    feed = job.follow("change_feed")
-    if from_latest:
-        so_far = read_table(spark, data_dir, "change_feed")
-        feed = feed.where(_arrived_after_subscription(job.store, so_far))
-    run_to_end(_start_publisher(job, feed))
-
-    events = spark.read.parquet(job.store.path(EVENT_TABLE))
-    audit = spark.read.parquet(job.store.path(AUDIT_TABLE))
-    successes = audit.where("status = 'Success'").select("entry_id")
-    return events.join(successes, changes.record_name() == F.col("entry_id"), "left").selectExpr(
+    run_to_end(_start_consumer(job, "events", LATEST if from_latest else FIRST))
+
+    audit = job.store.read(AUDIT.name, "origin string, entry_id string, status string")
+    successes = audit.where("origin = 'publish' AND status = 'Success'")
+    events = _published(job.store).join(successes, changes.record_name() == F.col("entry_id"), "left")
+    return events.selectExpr(
         *RECORD_ID,
         "key AS partition_key",
-        "quoteid",
-        "reporttype",
-        "correlationid",
+        *_SAVE,
         "currentrequestcharge",
         "value AS event_json",
         "entry_id IS NOT NULL AS audited",
@@ -119,33 +94,78 @@ def stream_fan_out(
     consumers: Sequence[str] = ("events", "log"),
     output_dir: str | None = None,
     pace: Pace = Pace(),
+    start: str = FIRST,
 ) -> DataFrame:
     """Feed the event publisher and the log writer from the feed, and total what each has written.
 
     Each consumer has its own checkpoint, so one can be left out of ``consumers`` and catch up later.
+    ``start`` is 'first', 'latest' or a UTC time.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    feed = job.follow("change_feed")
-    starters = [{"events": _start_publisher, "log": _start_log_writer}[name] for name in consumers]
-    run_to_end(*(start(job, feed) for start in starters))
-
-    def written(consumer: str, table: str, producer: str, charge: str, charge_type: str) -> DataFrame:
-        columns = f"reporttype string, {producer} string, quoteid string, {charge} {charge_type}"
-        return job.store.read(table, columns).select(
-            F.lit(consumer).alias("consumer"),
-            "reporttype",
-            or_empty(producer).alias("producercode"),
-            "quoteid",
-            F.col(charge).cast(MONEY).alias("charge"),
-        )
-
+    run_to_end(*(_start_consumer(job, consumer, start) for consumer in consumers))
     return (
-        written("events", EVENT_TABLE, "key", "currentrequestcharge", MONEY)
-        .union(written("log", LOG_TABLE, "producercode", "billingamount", "double"))
+        _written(job.store)
+        .fillna({"producercode": ""})
         .groupBy("consumer", "reporttype", "producercode")
         .agg(
             F.count("*").alias("written_rows"),
             F.count_distinct("quoteid").alias("quotes"),
-            F.sum("charge").cast(MONEY).alias("charges"),
+            F.sum("currentrequestcharge").cast(MONEY).alias("charges"),
         )
     )
+
+
+def stream_from_latest(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-01 00:00:00",
+    consumers: Sequence[str] = ("events", "log", "fresh"),
+    max_age_seconds: int = MAX_AGE_SECONDS,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Attach consumers to running streams, skipping the backlog, and return each record they wrote.
+
+    The publisher, the log writer and the event consumer take what arrived at ``start`` or after: a UTC
+    time, 'latest' or 'first'. Each can be started alone, and keeps the start that it first had.
+    """
+    job = StreamJob(spark, data_dir, output_dir, pace)
+
+    def attach(consumer: str) -> StreamingQuery:
+        if consumer == "fresh":
+            return start_fresh_consumer(job, start, max_age_seconds)
+        return _start_consumer(job, consumer, start)
+
+    run_to_end(*map(attach, consumers))
+    fresh = read_consumed(job.store).where("fresh")
+    return (
+        _written(job.store)
+        .selectExpr("consumer", "batch_id AS source_id", "record_index", "arrived_at", *_SAVE)
+        .union(fresh.selectExpr("'fresh'", "sequence_number", "0", "arrived_at", *_SAVE))
+    )
+
+
+def stream_feed_to_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Publish the feed, count the published events, and return the counters with the calls that find them.
+
+    The counting consumer reads only the published events, and has a checkpoint of its own. Lookups can
+    take the output folder as their ``counters_dir`` at any time. When both streams have ended, the
+    answer to every call is stored in ``lookup_answers``.
+    """
+    publisher = StreamJob(spark, data_dir, output_dir, Pace(pace.max_bytes))
+    store = publisher.store
+    run_to_end(_start_consumer(publisher, "events"))
+    going_on = [_start_consumer(StreamJob(spark, data_dir, store.root, pace), "events")] if pace.every else []
+    counters = PublishedTotals(
+        store, "producer_counters.parquet", AGENCY_MONTH, COUNTS, "order_month", as_stored_counters
+    )
+    run_to_end(*going_on, start_counting(StreamJob(spark, store.root, store.root, pace), counters))
+
+    final = counters.read().drop("order_month")
+    answers = store.replace(
+        "lookup_answers", look_up_counters(read_table(spark, data_dir, "ratio_lookups"), final)
+    )
+    hits = answers.where("found").groupBy("pk", "sk").agg(F.count("*").alias("lookups"))
+    return final.join(hits, ["pk", "sk"], "left").fillna({"lookups": 0})

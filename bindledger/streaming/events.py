@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bindledger.functions.dates import month_number, seconds_between
 from bindledger.functions.money import MONEY, or_zero
@@ -23,74 +24,116 @@ from bindledger.operators.intake import BILLING, ITEM_KEY
 from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.operators.relational import keep_least
 from bindledger.operators.sessions import number_runs, time_slot
-from bindledger.streaming.runner import Pace, StreamJob, run_to_end
+from bindledger.sources.schemas import ddl
+from bindledger.sources.store import Store
+from bindledger.streaming.runner import FIRST, Pace, StreamJob, run_to_end
 from bindledger.streaming.tables import MergedTable, PublishedTotals
 
+MAX_AGE_SECONDS = 86_400
+
+_CONSUMED = "consumed_events"
+_CONSUMED_COLUMNS = {
+    "sequence_number": "bigint",
+    "partition_key": "string",
+    "age_seconds": "double",
+    "quoteid": "string",
+    "reporttype": "string",
+    "correlationid": "string",
+    "arrived_at": "timestamp_ntz",
+    "event_json": "string",
+    "fresh": "boolean",
+}
+
 logger = logging.getLogger(__name__)
 
 
+def start_fresh_consumer(job: StreamJob, start: str, max_age_seconds: int) -> StreamingQuery:
+    """Store each event with whether it was ``fresh`` when read; the others lose their payload."""
+    age = seconds_between("arrived_at", "read_at")
+    fresh = age <= max_age_seconds
+    consumed = read_events(job.subscribe(_CONSUMED, "producer_events", start)).withColumns(
+        {"age_seconds": age.cast("double"), "event_json": F.when(fresh, F.col("event_json")), "fresh": fresh}
+    )
+    observed = consumed.select(*_CONSUMED_COLUMNS).observe(
+        "freshness", F.expr("count_if(NOT fresh) AS too_old")
+    )
+    return job.to_table(_CONSUMED, observed, ["fresh"])
+
+
+def read_consumed(store: Store) -> DataFrame:
+    """What :func:`start_fresh_consumer` has stored."""
+    return store.read(_CONSUMED, ddl(_CONSUMED_COLUMNS))
+
+
 def stream_fresh_events(
     spark: SparkSession,
     data_dir: str,
-    max_age_seconds: int = 86_400,
+    max_age_seconds: int = MAX_AGE_SECONDS,
     output_dir: str | None = None,
     pace: Pace = Pace(),
+    start: str = FIRST,
 ) -> DataFrame:
     """Consume the events, and return those that were not too old when they were read.
 
     The others are counted in each batch's progress report as ``too_old``, and leave a trace without
-    their payload under ``consumed_events/fresh=false``.
+    their payload under ``consumed_events/fresh=false``. ``start`` is 'first', 'latest' or a UTC time.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    age = seconds_between("arrived_at", "read_at")
-    fresh = age <= max_age_seconds
-    consumed = read_events(job.follow("producer_events")).select(
-        "sequence_number",
-        "partition_key",
-        age.cast("double").alias("age_seconds"),
-        "quoteid",
-        "reporttype",
-        "correlationid",
-        F.when(fresh, F.col("event_json")).alias("event_json"),
-        fresh.alias("fresh"),
-    )
-    observed = consumed.observe("freshness", F.expr("count_if(NOT fresh) AS too_old"))
-    run_to_end(job.to_table("consumed_events", observed, ["fresh"]))
-    stored = job.store.read("consumed_events", consumed.schema)
+    run_to_end(start_fresh_consumer(job, start, max_age_seconds))
+    stored = read_consumed(job.store)
     logger.info("%d events were too old when read.", stored.where("NOT fresh").count())
-    return stored.where("fresh").drop("event_json", "fresh")
+    return stored.where("fresh").drop("arrived_at", "event_json", "fresh")
 
 
-def _follow_states(job: StreamJob) -> DataFrame:
-    events = read_events(job.follow("producer_events"))
-    return events.where(names_quote()).select(*ITEM_KEY, *COUNTED_STATE)
+def _quote_states(events: DataFrame) -> DataFrame:
+    return read_events(events).where(names_quote()).select(*ITEM_KEY, *COUNTED_STATE)
 
 
-def stream_producer_counters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep each agency's order count, bind count and ratio current in the table ``counters``.
+def start_counting(job: StreamJob, counters: PublishedTotals, start: str = FIRST) -> StreamingQuery:
+    """Count each quote by its last event.
 
     An event can unbind a quote or move it to another agency or month, so the quote's earlier state
     is taken off its counter before the new one is put on.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    quotes = MergedTable(job.store, "state/quotes", last_states)
-    counters = PublishedTotals(
-        job.store, "counters", AGENCY_MONTH, COUNTS, "order_month", with_bind_ratio
-    )
+    quotes = MergedTable(job.store, "state/quotes", last_states, ITEM_KEY)
 
-    def count(events: DataFrame, batch_id: int) -> None:
-        with quotes.revising(batch_id, events, ITEM_KEY) as (before, after):
+    def count(states: DataFrame, batch_id: int) -> None:
+        with quotes.revising(batch_id, states, ITEM_KEY) as (before, after):
             counters.update(batch_id, as_counts(before), as_counts(after))
 
-    run_to_end(job.for_each_batch("counters", _follow_states(job), count))
+    return job.for_each_batch(
+        "counters", job.subscribe("counters", "producer_events", start), count, _quote_states
+    )
+
+
+def stream_producer_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), start: str = FIRST
+) -> DataFrame:
+    """Keep each agency's order count, bind count and ratio current in the table ``counters``.
+
+    ``start`` is 'first', 'latest' or a UTC time.
+    """
+    job = StreamJob(spark, data_dir, output_dir, pace)
+    counters = PublishedTotals(job.store, "counters", AGENCY_MONTH, COUNTS, "order_month", with_bind_ratio)
+    run_to_end(start_counting(job, counters, start))
     return counters.read()
 
 
 _SAVE_IDENTITY = ("correlationid", "uncorrelated_event")
 
 
+def _charges(events: DataFrame) -> DataFrame:
+    readable = read_events(events).where(BILLING.exists())
+    return readable.select(
+        "correlationid",
+        F.when(~is_filled("correlationid"), F.col("sequence_number")).alias("uncorrelated_event"),
+        *EVENT_ORDER,
+        "producercode",
+        or_empty("reporttype").alias("reporttype"),
+        or_zero(parse_number(BILLING.text("currentRequestCharge"), MONEY)).alias("spend"),
+    )
+
+
 def _first_events(events: DataFrame) -> DataFrame:
     return keep_least(events, _SAVE_IDENTITY, [*EVENT_ORDER, "producercode", "reporttype", "spend"])
 
@@ -109,24 +152,15 @@ def stream_daily_spend(
     Events that share a correlation id are one save, which counts on the day of the first of them.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    saves = MergedTable(job.store, "state/saves", _first_events)
+    saves = MergedTable(job.store, "state/saves", _first_events, _SAVE_IDENTITY)
     per_day = ["spend_month", "spend_day", "producercode", "reporttype"]
     totals = PublishedTotals(job.store, "daily_spend", per_day, ["saves", "spend"], "spend_month")
-    events = read_events(job.follow("producer_events")).where(BILLING.exists())
-    charges = events.select(
-        "correlationid",
-        F.when(~is_filled("correlationid"), F.col("sequence_number")).alias("uncorrelated_event"),
-        *EVENT_ORDER,
-        "producercode",
-        or_empty("reporttype").alias("reporttype"),
-        or_zero(parse_number(BILLING.text("currentRequestCharge"), MONEY)).alias("spend"),
-    )
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
         with saves.revising(batch_id, batch, _SAVE_IDENTITY) as (before, after):
             totals.update(batch_id, _as_spending(before), _as_spending(after))
 
-    run_to_end(job.for_each_batch("daily_spend", charges, add_up))
+    run_to_end(job.for_each_batch("daily_spend", job.follow("producer_events"), add_up, _charges))
     return totals.read().drop("spend_month")
 
 
@@ -171,7 +205,7 @@ def stream_threshold_alerts(
     An event that is read late corrects the alerts from its own day on.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    quotes = MergedTable(job.store, "state/quote_days", _states_at_day_end)
+    quotes = MergedTable(job.store, "state/quote_days", _states_at_day_end, ITEM_KEY)
     alerts = PublishedTotals(
         job.store,
         "alerts",
@@ -181,12 +215,12 @@ def stream_threshold_alerts(
         lambda daily_changes: _crossings(daily_changes, threshold),
     )
 
-    def watch(events: DataFrame, batch_id: int) -> None:
-        with quotes.revising(batch_id, events, ITEM_KEY) as (before, after):
+    def watch(states: DataFrame, batch_id: int) -> None:
+        dated = states.withColumn("alert_day", F.col("arrived_at").cast("date"))
+        with quotes.revising(batch_id, dated, ITEM_KEY) as (before, after):
             alerts.update(batch_id, _daily_count_changes(before), _daily_count_changes(after))
 
-    dated = _follow_states(job).withColumn("alert_day", F.col("arrived_at").cast("date"))
-    run_to_end(job.for_each_batch("alerts", dated, watch))
+    run_to_end(job.for_each_batch("alerts", job.follow("producer_events"), watch, _quote_states))
     return alerts.read()
 
 

@@ -9,6 +9,7 @@ from bindledger.operators.intake import accepted_saves, has_item_key, judge_call
 from bindledger.operators.ledger import LEDGER_INPUT, SAVED_VALUES, price
 from bindledger.operators.routing import route_calls
 from bindledger.sources.tables import read_table
+from bindledger.sources.workspace import stage
 from bindledger.streaming.items import ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
 from bindledger.streaming.tables import MergedTable
@@ -41,7 +42,7 @@ def stream_request_intake(
 def stream_save_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the quote items current from the stream of saves.
+    """Keep the plain table ``quote_items`` current from the stream of saves.
 
     An older save that arrives late adds its charge, but never replaces newer state.
     """
@@ -49,12 +50,14 @@ def stream_save_quotes(
     items = ItemTable(job.store)
     opening_items = read_table(spark, data_dir, "quote_store")
     costs = read_table(spark, data_dir, "report_costs")
-    saves = price(accepted_saves(job.follow("api_requests")), costs).where(has_item_key())
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        items.apply(batch_id, batch, opening_items)
+    def parse(calls: DataFrame) -> DataFrame:
+        return price(accepted_saves(calls), costs).where(has_item_key()).select(*LEDGER_INPUT, *SAVED_VALUES)
 
-    run_to_end(job.for_each_batch("items", saves.select(*LEDGER_INPUT, *SAVED_VALUES), apply))
+    def apply(saves: DataFrame, batch_id: int) -> None:
+        items.apply(batch_id, stage(saves, "saves"), opening_items)
+
+    run_to_end(job.for_each_batch("items", job.follow("api_requests"), apply, parse))
     return items.read().select("pk", "sk", "saves", "correlationid", "last_saved_at", "totalcharge")
 
 

@@ -1,51 +1,126 @@
-"""The quote items as a stream of saves keeps them."""
+"""The quote items and the agencies' charges, kept current batch by batch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import MONEY
-from bindledger.operators.relational import keep_greatest
+from bindledger.functions.dates import day_number
+from bindledger.functions.money import MONEY, or_zero
+from bindledger.operators.intake import ITEM_KEY
+from bindledger.operators.items import ITEM_VALUES, merge_action
+from bindledger.operators.ledger import AGENCY_MONTH, changes_from_saves, opening_totals
+from bindledger.operators.relational import attach, keep_greatest
+from bindledger.session import run_together
 from bindledger.sources.store import Store
-from bindledger.streaming.tables import MergedTable
+from bindledger.sources.trail import DailyTable
+from bindledger.sources.workspace import stage
+from bindledger.streaming.tables import MergedTable, PublishedTable, summing
+
+ITEM_CHANGES = DailyTable("item_changes", ("request_id",), "received_at")
+ITEMS_PER_SHELF = 250_000
+
+_KEY = ["pk", "sk"]
+_SHELVES_PER_DAY = 10**7
+_add_up_charges = summing(AGENCY_MONTH, ["charged"])
+
 
-_LAST_SAVE = ("correlationid", "payload", "costperreport", "currentrequestcharge", "chargeupdatedflag")
-_ITEM_NAMES = {
-    "quoteid": "pk",
-    "reporttype": "sk",
-    "received_at": "last_saved_at",
-    "correlation_id": "correlationid",
-    "body": "payload",
-}
+def _shelf(day: int, items: int) -> Column:
+    """Where an item goes that is new among so many on a day. Opening items have day 0."""
+    return day * _SHELVES_PER_DAY + F.pmod(F.xxhash64(*_KEY), F.lit(1 + items // ITEMS_PER_SHELF))
 
 
 def _merge_items(parts: DataFrame) -> DataFrame:
     """An opening item has no time, and so ranks below every save."""
     return keep_greatest(
         parts,
-        ["pk", "sk"],
-        ["last_saved_at", "request_id", *_LAST_SAVE],
+        ["shelf", *_KEY],
+        ["last_saved_at", "request_id", *(name for name in ITEM_VALUES if name != "totalcharge")],
         saves=F.sum("saves"),
         totalcharge=F.sum("totalcharge").cast(MONEY),
+        was_stored=F.max("was_stored"),
     )
 
 
+def _as_items(merged: DataFrame) -> DataFrame:
+    action = merge_action(F.col("was_stored"), F.col("saves") > 0).alias("merge_action")
+    return merged.select(*_KEY, action, "saves", *ITEM_VALUES, "last_saved_at", "shelf")
+
+
+def _merge_totals(parts: DataFrame) -> DataFrame:
+    first = F.min_by("shelf", "batch").alias("shelf"), F.min("batch").alias("batch")
+    return parts.groupBy(_KEY).agg(*first, F.sum("totalcharge").cast(MONEY).alias("totalcharge"))
+
+
 class ItemTable:
-    """The table ``quote_items``: each item's last save, with its number of saves and total charge."""
+    """The plain table ``quote_items``, with one row per key, and the change that each save makes.
+
+    An item stays on the ``shelf``, a partition, of the day on which it was first stored, and a batch
+    rewrites only the shelves of its items. A save that comes late adds to ``totalcharge`` but never
+    replaces newer state. Running charges are those known when a save is applied.
+    """
 
     def __init__(self, store: Store) -> None:
-        self._table = MergedTable(store, "quote_items", _merge_items, ["pk", "sk"])
+        self._items = PublishedTable(store, "quote_items", _merge_items, "shelf", _as_items)
+        self._totals = MergedTable(store, "state/item_totals", _merge_totals, _KEY)
+        self._agencies = MergedTable(store, "state/agency_charges", _add_up_charges, ["producercode"])
+
+    def _changes(self, batch_id: int, saves: DataFrame, earlier: DataFrame) -> DataFrame:
+        changes = changes_from_saves(saves, opening_totals(earlier))
+        if batch_id:
+            changes = (
+                attach(changes, self._agencies.look_up(batch_id - 1, saves, AGENCY_MONTH), AGENCY_MONTH)
+                .withColumn("charge", (F.col("charge") + or_zero("charged")).cast(MONEY))
+                .drop("charged")
+            )
+        return stage(changes, "changes")
+
+    def apply(
+        self,
+        batch_id: int,
+        saves: DataFrame,
+        opening_items: DataFrame,
+        pass_on: Callable[[DataFrame], None] = lambda changes: None,
+    ) -> None:
+        """Add a stored batch of priced saves, and ``pass_on`` the INSERT or MODIFY that each makes.
 
-    def apply(self, batch_id: int, saves: DataFrame, opening_items: DataFrame) -> None:
-        """Add a micro-batch of priced saves. The first batch also brings in the opening items."""
-        parts = saves.withColumnsRenamed(_ITEM_NAMES).selectExpr(
-            "*", "1 AS saves", "currentrequestcharge AS totalcharge"
+        The first batch also brings in the opening items, which are not read again.
+        """
+        opened = opening_items.limit(0) if batch_id else opening_items
+        opened = opened.withColumn("shelf", _shelf(0, opened.count()))
+        opened = opened.selectExpr("*", "-1 AS batch", "0L AS saves", "true AS was_stored")
+        shelf = _shelf(*saves.agg(or_zero(day_number(F.max("received_at"))), F.count("*")).first())
+        own_part = {
+            "totalcharge": F.col("currentrequestcharge"), "saves": F.lit(1), "was_stored": F.lit(False)
+        }
+        charged = saves.withColumnsRenamed(dict(zip(ITEM_KEY, _KEY))).withColumns(own_part)
+        totals = charged.withColumns({"shelf": shelf, "batch": F.lit(batch_id)}).unionByName(opened, True)
+        charges = saves.withColumnRenamed("currentrequestcharge", "charged")
+
+        earlier = stage(self._totals.look_up(batch_id - 1, charged, _KEY), "totals") if batch_id else opened
+        changes, *_ = run_together(
+            saves.sparkSession,
+            lambda: self._changes(batch_id, saves, earlier),
+            lambda: self._totals.append(batch_id, _merge_totals(totals)),
+            lambda: self._agencies.append(batch_id, _add_up_charges(charges)),
+        )
+        parts = (
+            attach(
+                changes.withColumnRenamed("received_at", "last_saved_at"),
+                earlier.select(*_KEY, "shelf"),
+                _KEY,
+            )
+            .withColumns(own_part | {"shelf": F.coalesce("shelf", shelf)})
+            .unionByName(opened, allowMissingColumns=True)
+        )
+        run_together(
+            saves.sparkSession,
+            lambda: self._items.append(batch_id, _merge_items(parts)),
+            lambda: pass_on(changes),
         )
-        if batch_id == 0:
-            parts = parts.unionByName(opening_items.withColumn("saves", F.lit(0)), True)
-        self._table.append(batch_id, _merge_items(parts))
 
     def read(self) -> DataFrame:
-        """The items as of the last finished micro-batch."""
-        return self._table.read().drop("request_id")
+        """The items. ``merge_action`` and ``saves`` tell what has happened to each since the opening."""
+        return self._items.read().drop("shelf")

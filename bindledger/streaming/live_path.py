@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import MONEY, or_zero
+from bindledger.functions.money import MONEY
 from bindledger.operators import payloads
 from bindledger.operators.audit import audit_rows, call_step, raw_call, rejected_save_entry
 from bindledger.operators.counters import COUNTS, as_counts, with_bind_ratio
 from bindledger.operators.events import event_json, keyed_messages, log_row, names_quote
 from bindledger.operators.intake import BILLING, BODY, CALL_ORDER, ITEM_KEY, judge_saves
-from bindledger.operators.ledger import (
-    AGENCY_MONTH,
-    LEDGER_INPUT,
-    SAVED_VALUES,
-    changes_from_saves,
-    opening_totals,
-    price,
-)
+from bindledger.operators.ledger import AGENCY_MONTH, LEDGER_INPUT, SAVED_VALUES, opening_totals, price
 from bindledger.operators.relational import attach, keep_greatest, with_document
 from bindledger.session import run_together
-from bindledger.sources.schemas import LOG_PARTITIONS
-from bindledger.sources.store import Store, packed
+from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT_TABLE, EVENT_TABLE, LOG_TABLE
+from bindledger.sources.trail import AUDIT, EVENTS, append_log
 from bindledger.sources.workspace import stage
-from bindledger.streaming.items import ItemTable
-from bindledger.streaming.runner import Pace, StreamJob, run_to_end, write_batch
-from bindledger.streaming.tables import MergedTable, PublishedTotals, sharing_keys, summing
+from bindledger.streaming.items import ITEM_CHANGES, ItemTable
+from bindledger.streaming.runner import Pace, StreamJob, run_to_end
+from bindledger.streaming.tables import MergedTable, PublishedTotals
 
 _ENTRY_VALUES = (*CALL_ORDER, "published", "producercode", "order_month", "bound")
-_add_up_charges = summing(AGENCY_MONTH, ["charged"])
+# Calls have no place in a feed, so their events are ordered by time and numbered by a hash of their id.
+_CALL_EVENTS = replace(EVENTS, sort_by=("key", "arrived_at", "request_id"))
 
 
 def _assess(saves: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def _settle(entries: DataFrame) -> DataFrame:
 
 
 class LivePath:
-    """Takes each micro-batch of assessed saves through every stage. A replay rewrites the same rows.
+    """Takes each micro-batch of assessed saves through every stage. A replay adds nothing twice.
 
     Events and log rows carry the running charges as known when they were written. The items and
     counters also take in older saves that are read later.
@@ -84,9 +80,8 @@ class LivePath:
     def __init__(self, store: Store, opening_items: DataFrame) -> None:
         self._store = store
         self._opening_items = opening_items
-        self._agency_charges = MergedTable(store, "state/agency_charges", _add_up_charges)
-        self._item_charges = MergedTable(store, "state/item_charges", _settle)
-        self.items = ItemTable(store)
+        self._item_charges = MergedTable(store, "state/item_charges", _settle, ITEM_KEY)
+        self._items = ItemTable(store)
         self.counters = PublishedTotals(
             store, "counters", AGENCY_MONTH, [*COUNTS, "totalcharge"], "order_month", with_bind_ratio
         )
@@ -94,44 +89,32 @@ class LivePath:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         calls = stage(batch, "calls")
         saves = calls.where("stored").drop("stored", "audit")
-        charges = saves.withColumnRenamed("currentrequestcharge", "charged")
+        publish = partial(self._publish, audit_rows(calls))
+        run_together(
+            self._store.spark,
+            lambda: self._items.apply(batch_id, saves, self._opening_items, publish),
+            lambda: self._count(batch_id, saves),
+        )
+
+    def _count(self, batch_id: int, saves: DataFrame) -> None:
         entries = saves.selectExpr(*ITEM_KEY, *_ENTRY_VALUES, "currentrequestcharge AS totalcharge")
         if batch_id == 0:
             opened = opening_totals(self._opening_items).toDF(*ITEM_KEY, "totalcharge")
             entries = entries.unionByName(opened, allowMissingColumns=True)
+        with self._item_charges.revising(batch_id, entries, ITEM_KEY) as before_and_after:
+            self.counters.update(batch_id, *(as_counts(rows.where("published")) for rows in before_and_after))
 
-        with self._item_charges.revising(batch_id, entries, ITEM_KEY) as (before, after):
-            counted = [as_counts(settled.where("published")) for settled in (before, after)]
-            changes, *_ = run_together(
-                self._store.spark,
-                lambda: self._write_changes(batch_id, saves, before),
-                lambda: self.counters.update(batch_id, *counted),
-                lambda: self.items.apply(batch_id, saves, self._opening_items),
-                lambda: self._agency_charges.append(batch_id, _add_up_charges(charges)),
-            )
-        self._publish(batch_id, changes.where("published"), audit_rows(calls))
-
-    def _write_changes(self, batch_id: int, saves: DataFrame, earlier: DataFrame) -> DataFrame:
-        if batch_id == 0:
-            changes = changes_from_saves(saves, opening_totals(self._opening_items))
-        else:
-            openings = earlier.groupBy(*ITEM_KEY).agg(F.sum("totalcharge").alias("opening_total"))
-            agencies = sharing_keys(self._agency_charges.parts(batch_id - 1), saves, AGENCY_MONTH)
-            changes = (
-                attach(changes_from_saves(saves, openings), _add_up_charges(agencies), AGENCY_MONTH)
-                .withColumn("charge", (F.col("charge") + or_zero("charged")).cast(MONEY))
-                .drop("charged")
-            )
-        return write_batch(self._store, "item_changes", batch_id, changes.drop("save_no", "saves"))
-
-    def _publish(self, batch_id: int, changes: DataFrame, failures: DataFrame) -> None:
+    def _publish(self, failures: DataFrame, all_changes: DataFrame) -> None:
+        changes = all_changes.where("published")
         events = with_document(changes, "payload", verbatim_numbers=False).select(
             F.col("producercode").alias("partition_key"),
             event_json(BODY).alias("event_json"),
-            *CALL_ORDER,
+            F.col("received_at").alias("arrived_at"),
+            "request_id",
+        )
+        log_rows = with_document(changes, "payload").select(
+            *log_row(BILLING, "received_at"), F.col("request_id").alias("source_id")
         )
-        log_rows = with_document(changes, "payload").select(*log_row(BILLING, "received_at"))
-        log_rows = packed(log_rows, LOG_PARTITIONS)
         successes = audit_rows(
             changes.where("event_name = 'INSERT'")
             .withColumnRenamed("correlationid", "correlation_id")
@@ -140,10 +123,11 @@ class LivePath:
         store = self._store
         run_together(
             store.spark,
-            lambda: write_batch(store, LOG_TABLE, batch_id, log_rows, LOG_PARTITIONS),
-            lambda: write_batch(store, AUDIT_TABLE, batch_id, failures.union(successes)),
-            lambda: write_batch(
-                store, EVENT_TABLE, batch_id, keyed_messages(stage(events, "events"), CALL_ORDER)
+            lambda: ITEM_CHANGES.append_new(store, all_changes),
+            lambda: append_log(store, log_rows, "call"),
+            lambda: AUDIT.append_new(store, failures.union(successes)),
+            lambda: _CALL_EVENTS.append_new(
+                store, keyed_messages(stage(events, "events"), F.xxhash64("request_id"))
             ),
         )
 
@@ -158,6 +142,10 @@ def stream_requests_to_counters(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     path = LivePath(job.store, read_table(spark, data_dir, "quote_store"))
-    saves = price(judge_saves(job.follow("api_requests")), read_table(spark, data_dir, "report_costs"))
-    run_to_end(job.for_each_batch("live_path", _assess(saves), path))
+    costs = read_table(spark, data_dir, "report_costs")
+
+    def parse(calls: DataFrame) -> DataFrame:
+        return _assess(price(judge_saves(calls), costs))
+
+    run_to_end(job.for_each_batch("live_path", job.follow("api_requests"), path, parse))
     return path.counters.read().select(*AGENCY_MONTH, *COUNTS, "bindratio", "totalcharge")

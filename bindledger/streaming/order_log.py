@@ -13,8 +13,9 @@ from bindledger.operators.cycles import landed_by, landed_early, with_close_mont
 from bindledger.operators.quotes import QUOTE_STATE, fill_billing_values, reduce_to_quotes
 from bindledger.operators.reports import producers_from_quotes
 from bindledger.operators.sessions import time_slot
-from bindledger.sources.reports import LABEL, ReportStore
-from bindledger.sources.store import in_partitions
+from bindledger.sources.folders import type_folder
+from bindledger.sources.reports import LABEL, CycleLabel, ReportStore, belongs_in
+from bindledger.sources.store import is_among
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
 from bindledger.streaming.tables import MergedTable, sharing_keys
 
@@ -32,8 +33,7 @@ def _most_complete(matches: DataFrame) -> DataFrame:
 def _in_periods_around(rows: DataFrame) -> Column:
     """A filter for the periods of ``rows`` and their neighbours, at most one per calendar hour."""
     periods = {row.period + step for row in rows.select("period").distinct().collect() for step in (-1, 0, 1)}
-    # As text, a long list reaches the JVM in one call.
-    return F.expr(f"period IN ({', '.join(map(str, periods)) or 'NULL'})")
+    return is_among("period", periods)
 
 
 def stream_audit_match(
@@ -81,10 +81,11 @@ def _merge_quotes(rows: DataFrame) -> DataFrame:
 
 
 def _last_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LABEL).agg(F.max("last_day").alias("last_day"))
+    """One row per report folder, of which a calendar month has three at most."""
+    return rows.withColumn("log_type", type_folder()).groupBy(*LABEL).agg(F.max("last_day").alias("last_day"))
 
 
-def _cycles_due(earlier: DataFrame, arrived: DataFrame) -> list[tuple[str, int]]:
+def _cycles_due(earlier: DataFrame, arrived: DataFrame) -> list[CycleLabel]:
     """The closed cycles that this batch has closed or added to. Both inputs have a row per cycle."""
     close_day = day_number(F.last_day(month_start("ingestion_yyyymm"))).alias("close_day")
     marked = earlier.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
@@ -92,7 +93,7 @@ def _cycles_due(earlier: DataFrame, arrived: DataFrame) -> list[tuple[str, int]]
     today = max((cycle.last_day for cycle in cycles), default=0)
     yesterday = max((cycle.last_day for cycle in cycles if not cycle.is_new), default=0)
     closed = [cycle for cycle in cycles if cycle.close_day is not None and cycle.close_day < today]
-    return [cycle[:2] for cycle in closed if cycle.is_new or cycle.close_day >= yesterday]
+    return [CycleLabel(*cycle[:2]) for cycle in closed if cycle.is_new or cycle.close_day >= yesterday]
 
 
 def stream_cycle_close(
@@ -124,7 +125,7 @@ def stream_cycle_close(
         if due:
             # The test on the month alone is the one that Parquet can skip data by.
             months = F.col("ingestion_yyyymm").isin({month for _, month in due})
-            parts = quotes.parts(batch_id).where(months & in_partitions(LABEL, due))
+            parts = quotes.parts(batch_id).where(months & belongs_in(due))
             reports.write_producers(producers_from_quotes(reduce_to_quotes(parts, LABEL), threshold))
 
     run_to_end(job.for_each_batch("cycle_close", rows.select(*_QUOTE_COLUMNS), close_cycles))

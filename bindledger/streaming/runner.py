@@ -1,17 +1,23 @@
-"""Starting streaming queries, and writing their batches exactly once."""
+"""Starting streaming queries, each with its own progress and subscription."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bindledger.sources.store import Store
-from bindledger.sources.tables import stream_table
+from bindledger.sources.tables import has_rows, read_table, stream_table, use_all_cores
 from bindledger.sources.workspace import staging_scope
 
+# Where a consumer can subscribe, besides a moment in time.
+FIRST = "first"
+LATEST = "latest"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,11 +40,41 @@ class StreamJob:
         self.store = Store(spark, output_dir)
         self._data_dir = data_dir
         self._pace = pace
+        self._followed: set[str] = set()
 
     def follow(self, table: str) -> DataFrame:
         """An input table as a stream."""
+        self._followed.add(table)
         return stream_table(self.store.spark, self._data_dir, table, self._pace.max_bytes)
 
+    def _has_started(self, consumer: str) -> bool:
+        return self.store.has(f"checkpoints/{consumer}")
+
+    def _moment(self, table: str, start: str) -> DataFrame:
+        if start == LATEST:
+            so_far = read_table(self.store.spark, self._data_dir, table)
+            return so_far.selectExpr("max(arrived_at) + INTERVAL 1 MICROSECOND AS since")
+        moment = datetime.fromisoformat(start)
+        moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+        return self.store.spark.sql("SELECT CAST(:moment AS timestamp_ntz) AS since", {"moment": str(moment)})
+
+    def subscribe(self, consumer: str, table: str, start: str = FIRST) -> DataFrame:
+        """Follow a table from its ``FIRST`` record, after its ``LATEST``, or from an ISO time in UTC.
+
+        Records are judged by ``arrived_at``, whenever they are read. Only the first start of a
+        consumer decides where it begins; a restart keeps that.
+        """
+        subscription = f"state/subscriptions/{consumer}"
+        if start != FIRST and not self._has_started(consumer) and not self.store.has(
+            f"{subscription}/_SUCCESS"
+        ):
+            self.store.replace(subscription, self._moment(table, start))
+        records = self.follow(table)
+        if not self.store.has(f"{subscription}/_SUCCESS"):
+            return records
+        since = self.store.read(subscription, "since timestamp_ntz").selectExpr("string(since)").first()[0]
+        return records.where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")) if since else records
+
     def _start(self, consumer: str, writer: DataStreamWriter) -> StreamingQuery:
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -51,24 +87,30 @@ class StreamJob:
         return self._start(table, writer.option("path", self.store.path(table)))
 
     def for_each_batch(
-        self, consumer: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self,
+        consumer: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        parse: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Pass each micro-batch's new or updated rows to ``handle``, which must be repeatable."""
+        """Pass each micro-batch's new or updated rows to ``handle``, which must be repeatable.
+
+        A costly ``parse`` is applied first, on all cores even if the batch is one small file. A stream
+        that starts without any input handles an empty batch, so that its tables exist.
+        """
+        spark = self.store.spark
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            with staging_scope(self.store.spark):
-                handle(batch, batch_id)
+            with staging_scope(spark):
+                handle(parse(use_all_cores(batch)) if parse else batch, batch_id)
 
+        if not self._has_started(consumer) and not any(
+            has_rows(spark, self._data_dir, name) for name in self._followed
+        ):
+            run_batch(spark.read.schema(rows.schema).parquet(), 0)
         return self._start(consumer, rows.writeStream.outputMode("update").foreachBatch(run_batch))
 
 
-def write_batch(
-    store: Store, table: str, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Store one micro-batch's part of a table in its own folder, which a replay replaces."""
-    return store.replace(f"{table}/batch={batch_id}", rows, partition_by)
-
-
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait until every query has ended. One that fails does not stop the others."""
     if queries:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bindledger.plans.changes_sql import LAND_ORDER_LOG_SQL
+from bindledger.plans.changes_sql import LAND_ORDER_LOG_SQL, TRIAGED, tagged_text
 from bindledger.plans.intake_sql import LAST_SAVES, REQUEST_FAILURE_AUDIT_SQL
 from bindledger.plans.shared_sql import (
     BILLS,
@@ -13,9 +13,12 @@ from bindledger.plans.shared_sql import (
     LEDGER,
     MONEY,
     TIMED_AUDIT,
+    counter_key,
     field,
     integer,
     ratio,
+    us_date,
+    yyyymm,
     yyyymmdd,
 )
 
@@ -67,6 +70,40 @@ STREAM_FRESH_EVENTS_SQL = f"""
         quoteid, reporttype, correlationid
     FROM ({EVENTS}) WHERE age_seconds <= 86400"""
 
+_PUBLISHED = f"""
+    SELECT batch_id, record_index, arrived_at, {tagged_text("quoteID")} AS quoteid,
+        image ->> '$.ReportType.S' AS reporttype, image ->> '$.CorrelationID.S' AS correlationid, billing
+    FROM ({TRIAGED}) WHERE outcome = 'publish'"""
+
+STREAM_FROM_LATEST_SQL = f"""
+    FROM (
+        SELECT unnest(['events', 'log']) AS consumer, batch_id AS source_id, record_index, arrived_at,
+            quoteid, reporttype, correlationid
+        FROM ({_PUBLISHED})
+        UNION ALL
+        SELECT 'fresh', sequence_number, 0, arrived_at, quoteid, reporttype, correlationid
+        FROM ({EVENTS}) WHERE read_at <= arrived_at + INTERVAL 1 DAY)
+    WHERE arrived_at >= TIMESTAMP '2024-01-01'"""
+
+STREAM_FEED_TO_LOOKUPS_SQL = f"""
+    WITH states AS (
+        SELECT reporttype, coalesce({tagged_text("producerCode")}, '') AS producercode,
+            {yyyymm(us_date(tagged_text("firstOrderDate")))} AS order_month,
+            {tagged_text("policyNumber")} != '' AS bound
+        FROM ({_PUBLISHED}) WHERE quoteid != '' AND reporttype != ''
+        QUALIFY row_number() OVER (PARTITION BY quoteid, reporttype
+            ORDER BY arrived_at DESC, batch_id DESC, record_index DESC) = 1),
+    calls AS (
+        SELECT concat('v0ProducerCode#', params['reporttype']) AS pk, count(*) AS lookups,
+            concat('OrderMonth#', params['ordermonth'], '#OrderYear#', params['orderyear'],
+                '#ProducerCode#', params['producercode']) AS sk
+        FROM ratio_lookups GROUP BY ALL)
+    SELECT pk, sk, count(*) AS ordercounter, count(*) FILTER (bound) AS bindcounter,
+        {ratio("bindcounter", "ordercounter")} AS bindratio, coalesce(max(lookups), 0) AS lookups
+    FROM (SELECT {counter_key("reporttype")}, bound FROM states WHERE order_month IS NOT NULL)
+    LEFT JOIN calls USING (pk, sk)
+    GROUP BY pk, sk"""
+
 STREAM_PRODUCER_COUNTERS_SQL = EVENT_COUNTERS
 
 STREAM_DAILY_SPEND_SQL = f"""

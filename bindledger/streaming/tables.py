@@ -1,4 +1,4 @@
-"""Tables that a stream keeps current while writing only what each micro-batch changes."""
+"""Tables that a stream, or the runs of a batch job, keep current at the cost of what changes."""
 
 from __future__ import annotations
 
@@ -9,99 +9,124 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bindledger.sources.store import Store, packed
-from bindledger.sources.workspace import completed_numbers
-from bindledger.streaming.runner import write_batch
+from bindledger.sources.store import Store, is_among, packed
+from bindledger.sources.workspace import first_line, write_file
 
-SNAPSHOT_EVERY = 64
-# The most key hashes, or 64-bit words of a bitmap of them, that are ever broadcast.
+PARTS_PER_MERGE = 8
+# The most key hashes that are ever broadcast.
 MAX_BROADCAST_ROWS = 1 << 22
+# About the most key ranges that are pushed down to a scan.
+MAX_KEY_RANGES = 64
+
+_LONGEST_PREFIX = 40
+# Small row groups and pages, and no dictionary to load first, make a lookup read little else.
+_FOR_LOOKUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.enable.dictionary": False,
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def sharing_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in the stored ``batch``, and rarely a few whole keys more.
+def _any_of(tests: Sequence[Column]) -> Column:
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
 
-    A small batch's keys are broadcast. For a large one, a bitmap of fixed size first drops most
-    other rows, so that the history is not shuffled as a whole.
+def _in_ranges_of(batch: DataFrame, key: str) -> Column:
+    """A filter that Parquet can skip pages by, and that all of the batch's values of a text pass.
+
+    The values are grouped by their longest prefix that gives few enough groups. A small batch thus
+    asks for its very keys, and a large one for the stretches in which its keys cluster.
     """
+    prefixes = batch.select(key, F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length"))
+    groups = prefixes.groupBy("length").agg(F.approx_count_distinct(F.left(key, "length"))).collect()
+    length = max((length for length, count in groups if count <= MAX_KEY_RANGES), default=0)
+    ranges = batch.groupBy(F.left(key, F.lit(length))).agg(F.min(key), F.max(key)).collect()
+    tests = [F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges]
+    return _any_of(tests or [F.lit(False)])
+
+
+def sharing_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in the stored ``batch``, and rarely a few whole keys more."""
     key_hash = F.xxhash64(*keys)
     hashes = batch.select(key_hash.alias("key_hash")).distinct()
     if batch.count() <= MAX_BROADCAST_ROWS:
         hashes = F.broadcast(hashes)
-    else:
-        word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(MAX_BROADCAST_ROWS)), F.pmod(key_hash, F.lit(64))
-        mask = F.call_function("shiftleft", F.expr("1L"), bit.cast("int"))
-        bitmap = batch.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        is_marked = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
-        rows = rows.join(F.broadcast(bitmap), is_marked, "semi")
     return rows.join(hashes, key_hash == F.col("key_hash"), "semi")
 
 
 class MergedTable:
-    """A table that is the ``merge`` of the parts that all micro-batches appended.
+    """A table that is the ``merge`` of the parts that all batches appended.
 
-    ``merge`` must accept its own output, as sums and latest rows do. Every ``SNAPSHOT_EVERY``
-    batches the merged rows are written down, so a read never opens more parts than that. Files are
-    sorted by ``sort_by``, so that a filter on those columns skips most of the data.
+    ``merge`` must accept its own output, as sums and latest rows do. Every ``PARTS_PER_MERGE`` parts
+    of one level are merged into one of the next, like the digits of the number of batches. A row is
+    thus copied, and a read opens parts, only logarithmically often, and new parts overwrite those
+    that were merged. Parts are sorted by ``sort_by``, so a filter on that skips most of the data.
     """
 
-    def __init__(
-        self, store: Store, name: str, merge: Transform, sort_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, store: Store, name: str, merge: Transform, sort_by: Sequence[str] = ()) -> None:
         self._store = store
         self._name = name
         self._merge = merge
         self._sort_by = sort_by
         self._schema: StructType | None = None
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+    def _folder(self, level: int, slot: int) -> str:
+        return f"{self._name}/level-{level}-{slot % PARTS_PER_MERGE}"
+
+    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
+        rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        return self._store.replace(folder, rows, **_FOR_LOOKUPS)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return self._store.spark.read.load(list(map(self._store.path, folders)), "parquet", self._schema)
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's part, replacing that of an earlier attempt, and return it."""
-        self._schema = rows.schema
-        part = write_batch(self._store, self._name, batch_id, self._sorted(rows))
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            merged = self._merge(self.parts(batch_id - 1).unionByName(part))
-            snapshot = self._sorted(packed(merged.to(part.schema), self._sort_by))
-            self._store.replace(f"{self._name}/snapshot={batch_id}", snapshot)
+        part = self._write(self._folder(0, batch_id), rows)
+        self._schema = part.schema
+        level, parts = 0, batch_id + 1
+        while parts % PARTS_PER_MERGE == 0:
+            merged = self._merge(self._load([self._folder(level, slot) for slot in range(PARTS_PER_MERGE)]))
+            merged = merged.repartitionByRange(*self._sort_by) if self._sort_by else packed(merged, ())
+            level, parts = level + 1, parts // PARTS_PER_MERGE
+            self._write(self._folder(level, parts - 1), merged.to(part.schema))
+        write_file(self._store.spark, self._store.path(f"{self._name}/_last_batch"), str(batch_id).encode())
         return part
 
     def parts(self, through: int | None = None) -> DataFrame:
-        """The unmerged rows up to a batch; by default, up to the last finished one."""
-        spark, root = self._store.spark, self._store.path(self._name)
-        snapshots = completed_numbers(spark, f"{root}/snapshot")
-        base = max((n for n in snapshots if through is None or n <= through), default=-1)
+        """The unmerged rows up to the last batch that was appended, or up to the one before it."""
         if through is None:
-            through = base
-            while self._store.has(f"{self._name}/batch={through + 1}/_SUCCESS"):
-                through += 1
-        folders = [f"{root}/snapshot={base}"] if base >= 0 else []
-        folders += [f"{root}/batch={n}" for n in range(base + 1, through + 1)]
-        if not folders and self._schema is None:
-            raise FileNotFoundError(f"{root} is empty: its stream has not had any input yet")
-        return spark.read.load(folders, "parquet", self._schema)
+            through = int(first_line(self._store.spark, self._store.path(f"{self._name}/_last_batch")))
+        folders, level, parts = [], 0, through + 1
+        while parts:
+            parts, unmerged = divmod(parts, PARTS_PER_MERGE)
+            folders += [self._folder(level, slot) for slot in range(unmerged)]
+            level += 1
+        return self._load(folders)
 
     def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
-        """The merged table up to a batch. ``where`` may only test columns of the merge key."""
+        """The merged :meth:`parts`. ``where`` may only test columns of the merge key."""
         parts = self.parts(through)
         return self._merge(parts if where is None else parts.where(where))
 
+    def look_up(self, through: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The merged rows with the ``keys`` of a stored batch. The table must be sorted by a text key."""
+        nearby = self.parts(through).where(_in_ranges_of(batch, self._sort_by[0]))
+        return self._merge(sharing_keys(nearby, batch, keys))
+
     @contextmanager
     def revising(
         self, batch_id: int, rows: DataFrame, keys: Sequence[str]
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Merge ``rows`` in, and give the merged rows of their keys from before and after that.
-
-        Earlier parts are scanned once; only the rows of the batch's keys are shuffled.
-        """
+        """Merge ``rows`` in, and give the merged rows of their keys from before and after that."""
         part = self.append(batch_id, self._merge(rows))
         if batch_id == 0:
             yield part.limit(0), part
             return
-        before = self._merge(sharing_keys(self.parts(batch_id - 1), part, keys)).persist()
+        before = self.look_up(batch_id - 1, part, keys).persist()
         try:
             yield before, self._merge(before.unionByName(part))
         finally:
@@ -119,13 +144,50 @@ def summing(keys: Sequence[str], measures: Sequence[str]) -> Transform:
     return merge
 
 
-class PublishedTotals:
-    """Totals that can rise and fall, published as a plain Parquet table.
+def net_change(
+    withdrawn: DataFrame, added: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Per key, the measures of the ``added`` rows less those of the ``withdrawn``, unless all are 0."""
+    negated = withdrawn.selectExpr(*keys, *(f"-{name}" for name in measures))
+    return summing(keys, measures)(added.select(*keys, *measures).union(negated))
+
+
+class PublishedTable:
+    """A :class:`MergedTable` that anyone can read as plain Parquet, as ``present`` shows it.
 
-    Each batch records its net change, and the ``period`` partitions that it touched are rewritten
-    as ``present`` shows their totals. Periods are calendar months, so there are few of them.
+    A batch rewrites only the partitions that it touches. ``folder`` is a whole number that a key never
+    changes, and that has few values, such as a calendar month.
     """
 
+    def __init__(
+        self, store: Store, name: str, merge: Transform, folder: str, present: Transform = lambda rows: rows
+    ) -> None:
+        self._store = store
+        self._name = name
+        self._folder = folder
+        self._present = present
+        self._changes = MergedTable(store, f"state/{name.removesuffix('.parquet')}_changes", merge, [folder])
+
+    def _folders_in(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.select(self._folder).distinct().collect()}
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge a batch's rows in, and publish the result."""
+        touched = self._folders_in(self._changes.append(batch_id, rows))
+        current = self._present(self._changes.read(batch_id, is_among(self._folder, touched)))
+        self._store.replace_partitions(self._name, packed(current, [self._folder]), [self._folder])
+        emptied = touched - self._folders_in(current) if batch_id else ()
+        for folder in emptied:
+            self._store.replace(f"{self._name}/{self._folder}={folder}", current.drop(self._folder).limit(0))
+
+    def read(self) -> DataFrame:
+        """The published table."""
+        return self._store.read(self._name, self._present(self._changes.read()).schema)
+
+
+class PublishedTotals(PublishedTable):
+    """Totals that can rise and fall, published by ``period``."""
+
     def __init__(
         self,
         store: Store,
@@ -135,31 +197,10 @@ class PublishedTotals:
         period: str,
         present: Transform = lambda totals: totals,
     ) -> None:
-        self._store = store
-        self._name = name
+        super().__init__(store, name, summing(keys, measures), period, present)
         self._keys = keys
         self._measures = measures
-        self._period = period
-        self._present = present
-        self._add_up = summing(keys, measures)
-        self._changes = MergedTable(store, f"state/{name}_changes", self._add_up, [period])
-
-    def _periods_in(self, rows: DataFrame) -> set:
-        return {row[0] for row in rows.select(self._period).distinct().collect()}
 
     def update(self, batch_id: int, withdrawn: DataFrame, added: DataFrame) -> None:
         """Take the measures of ``withdrawn`` rows off the totals and put those of ``added`` on."""
-        negated = withdrawn.selectExpr(*self._keys, *(f"-{name}" for name in self._measures))
-        net_change = self._add_up(added.select(*self._keys, *self._measures).union(negated))
-        touched = self._periods_in(self._changes.append(batch_id, net_change))
-
-        current = self._present(self._changes.read(batch_id, F.col(self._period).isin(touched)))
-        self._store.replace_partitions(self._name, packed(current, [self._period]), [self._period])
-        emptied = touched - self._periods_in(current) if batch_id else ()
-        for period in emptied:
-            nothing = current.drop(self._period).limit(0)
-            self._store.replace(f"{self._name}/{self._period}={period}", nothing)
-
-    def read(self) -> DataFrame:
-        """The published table."""
-        return self._store.read(self._name, self._present(self._changes.read()).schema)
+        self.append(batch_id, net_change(withdrawn, added, self._keys, self._measures))

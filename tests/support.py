@@ -210,10 +210,9 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
 def run_sql(data_dir: Path | str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(statement)
 
 
@@ -260,3 +259,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]

@@ -6,12 +6,14 @@ import csv
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from bindledger.functions.money import bind_ratio
 from bindledger.operators.cycles import BillingRun, InvalidRun
 from bindledger.plans import billing
+from bindledger.plans.changes import land_order_log
 from bindledger.sources.reports import CycleLabel, ReportStore
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
@@ -21,9 +23,12 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     bag,
+    batch,
     call,
     data_files,
+    image,
     log_row,
+    record,
     save,
     write_tables,
 )
@@ -57,7 +62,7 @@ def test_worked_example(spark, tmp_path, out):
     log = read_table(spark, write_tables(tmp_path, order_log=WORKED_EXAMPLE), "order_log")
     store = ReportStore(spark, out)
     summary = billing.run_billing(log, BillingRun.parse("Mvr", "20230101", "20230331"), store, 50)
-    assert summary == billing.RunSummary(MARCH, rows=13, quotes=9, producers=5)
+    assert summary == billing.RunSummary(MARCH, rows=13, quotes=9, producers=5, billed_amount=34.5)
 
     def stored(table):
         return sorted(data_files(f"{out}/{table}/log_type=mvr/ingestion_yyyymm=202303"))
@@ -127,10 +132,11 @@ def test_rerun_replaces_its_own_cycle_only(spark, tmp_path, out):
 @pytest.mark.parametrize(
     "job", [billing.monthly_billing, billing.monthly_extract, billing.transaction_report]
 )
-def test_empty_extract_writes_nothing_and_says_so(spark, tmp_path, out, caplog, job):
+def test_empty_extract_writes_no_report_and_says_so(spark, tmp_path, out, caplog, job):
     data_dir = write_tables(tmp_path / "in", order_log=[FEBRUARY_ROW])
     assert job(spark, data_dir, output_dir=out).collect() == []
-    assert not Path(out).exists() and "No data" in caplog.text
+    status_tables = {"run_status", "state"} if job is billing.monthly_billing else set()
+    assert {table.name for table in Path(out).glob("*")} == status_tables and "No data" in caplog.text
 
 
 def test_extract_round_trip_keeps_every_value(spark, tmp_path):
@@ -150,19 +156,64 @@ def test_extract_round_trip_keeps_every_value(spark, tmp_path):
 
 def test_untouched_extract_gives_the_same_bills(spark, tmp_path):
     dear = log_row("010", producercode="F", costperreport=1e7, lob='a,\n"b"')
-    data_dir = write_tables(tmp_path, order_log=[*WORKED_EXAMPLE, dear])
+    tied = [log_row("011", producercode="G", costperreport=price) for price in (9.5, 14.0)]
+    data_dir = write_tables(tmp_path, order_log=[*WORKED_EXAMPLE, dear, *tied])
     assert_matches_sql(billing.rebill_from_extract(spark, data_dir), data_dir, SQL["monthly_billing"])
 
 
-def test_waiver_added_to_the_extract_lowers_the_bill(spark, tmp_path, out):
+def test_waiver_added_to_one_file_of_the_extract_lowers_the_bill_and_the_expense_report(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), log_row("002")])
+    add_file(data_dir, "order_log", [log_row("003"), log_row("004"), FEBRUARY_ROW])
     billing.monthly_extract(spark, data_dir, "MVR", "20230101", "20230331", out)
-    (extract,) = data_files(out)
+    extract, _ = data_files(out)
     records = list(csv.reader(extract.read_text().splitlines()))
     with extract.open("w", newline="") as edited:
-        csv.writer(edited).writerows([*row, mark] for row, mark in zip(records, ["waived", "Y", ""]))
+        csv.writer(edited).writerows([mark, *row] for row, mark in zip(records, ["waived", "Y", ""]))
     bills = billing.rebill_from_extract(spark, data_dir, output_dir=out)
-    assert bag(bills) == bag([("A", "0%", 5.0)])
+    assert bag(bills) == bag([("A", "0%", 15.0)])
+
+    totals = billing.expense_report(spark, data_dir, output_dir=out).where("line = 'total'")
+    assert bag(totals.select("ingestion_yyyymm", "expense", "billed_back")) == bag(
+        [(202303, 20.0, 15.0), (202304, 5.0, 5.0)]
+    )
+
+
+def test_expense_report_of_one_run_follows_the_issued_bills_and_replaces_no_other(spark, tmp_path, out):
+    data_dir = write_tables(
+        tmp_path / "in", order_log=[log_row("001"), log_row("002", policynumber="P"), FEBRUARY_ROW]
+    )
+    billing.expense_report(spark, data_dir, output_dir=out)
+    february = data_files(f"{out}/expense_reports/log_type=mvr/ingestion_yyyymm=202304")
+    billing.monthly_billing(spark, data_dir, threshold=60, output_dir=out)
+    lines = billing.expense_report(spark, data_dir, 50, out, "MVR", "20230101", "20230331")
+    assert bag(lines.select("producercode", "billed_back", "net_expense")) == bag(
+        [("A", 5.0, 5.0), ("*", 5.0, 5.0)]
+    )
+    assert february and february <= data_files(out)
+
+
+def test_a_corrected_transaction_report_is_billed_as_it_stands(spark, tmp_path, out, caplog):
+    billing.transaction_report(
+        spark, write_tables(tmp_path / "in", order_log=[log_row("001")]), output_dir=out
+    )
+    (report,) = data_files(out)
+    (row,) = (stored := pq.ParquetFile(report).read()).to_pylist()
+    added = [row, row | {"waived": "Y"}, row | {"policynumber": " ", "costperreport": None}]
+    pq.write_table(pa.Table.from_pylist(added, stored.schema), report.with_name("part-by-hand.parquet"))
+    transactions = data_files(out)
+
+    assert billing.bill_stored_report(spark, out, "MVR", 202304).collect() == []
+    assert data_files(out) == transactions and "No data for mvr 202304" in caplog.text
+    assert bag(billing.bill_stored_report(spark, out, "Mvr", 202303)) == bag([("A", 4, 1, "25%", 10.0)])
+    assert transactions < data_files(out)
+
+
+def test_a_price_too_large_to_bill_is_set_aside(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), log_row("002", costperreport=1e20)])
+    assert billing.billing_backfill(spark, data_dir, output_dir=out).first().totalamount == 5
+    assert bag(spark.read.parquet(f"{out}/unbillable_quotes").select("quoteid", "reason")) == bag(
+        [("002", "price_too_large")]
+    )
 
 
 def test_cycle_without_transactions_is_reported(spark, odd_dir, out, caplog):
@@ -190,7 +241,7 @@ def test_run_queue_resumes_after_a_stop(spark, tmp_path, out, monkeypatch):
     more = [_run(3, "20230101", "20230601"), _run(4, "20230120", "20230131"), _run(5, "x", "y")]
     add_file(data_dir, "report_runs", more)
     with monkeypatch.context() as stopped, pytest.raises(AttributeError):
-        stopped.delattr(Store, "append_new")
+        stopped.delattr(Store, "append")
         billing.billing_reruns(spark, data_dir, output_dir=out)
 
     assert bag(billing.billing_reruns(spark, data_dir, output_dir=out)) == bag(
@@ -201,6 +252,55 @@ def test_run_queue_resumes_after_a_stop(spark, tmp_path, out, monkeypatch):
     assert [run.outcome for run in journal] == ["billed", "billed", "billed", "no_data", "bad_date"]
 
 
+def test_a_run_that_breaks_is_recorded_alone_and_tried_again(spark, tmp_path, out, monkeypatch):
+    runs = [_run(1, "20230101", "20230331"), _run(2, "20230201", "20230430"), _run(3, "20230501", "20230601")]
+    data_dir = write_tables(
+        tmp_path / "in", order_log=[log_row("001"), FEBRUARY_ROW], report_runs=[*runs, _run(4, "x", "y")]
+    )
+    write_producers = ReportStore.write_producers
+
+    def refuse_march(store, bills):
+        if not bills.where("ingestion_yyyymm = 202303").isEmpty():
+            raise OSError("a full disk, made up for the test")
+        write_producers(store, bills)
+
+    others = [
+        (2, "done", 200, "mvr", 202304, 1, 1, 1, 5.0, True),
+        (3, "no_data", 404, "mvr", 202307, 0, 0, 0, 0.0, False),
+        (4, "bad_date", 500, *[None] * 7),
+    ]
+    with monkeypatch.context() as broken:
+        broken.setattr(ReportStore, "write_producers", refuse_march)
+        status = billing.billing_run_status(spark, data_dir, output_dir=out)
+    assert bag(status) == bag([(1, "failed", 500, *MARCH, *[None] * 4, False), *others])
+    status = billing.billing_run_status(spark, data_dir, output_dir=out)
+    assert bag(status) == bag([(1, "done", 200, *MARCH, 1, 1, 1, 5.0, True), *others])
+
+    billing.monthly_billing(spark, data_dir, threshold=0, output_dir=out, run_id=5)
+    with pytest.raises(InvalidRun):
+        billing.monthly_billing(spark, data_dir, "other", output_dir=out, run_id=6)
+    single = [(5, "done", 200, *MARCH, 1, 1, 1, 0.0, True), (6, "bad_type", 500, *[None] * 7)]
+    replaced = (1, "done", 200, *MARCH, 1, 1, 1, 5.0, False)
+    assert bag(spark.read.parquet(f"{out}/run_status")) == bag([replaced, *others, *single])
+
+
+def test_bills_from_calls_leave_out_rows_from_the_feed_and_untouched_cycles(spark, tmp_path, out):
+    feed = [batch(1, record("INSERT", image({"quoteID": "009", "producerCode": "fed"}, costPerReport=7)))]
+    data_dir = write_tables(tmp_path / "in", change_feed=feed, api_requests=[save("r1")])
+    land_order_log(spark, data_dir, out)
+    assert bag(billing.requests_to_bills(spark, data_dir, output_dir=out)) == bag(
+        [("mvr", 202301, "A", 1, 0, 0, 0.0)]
+    )
+    january = data_files(out)
+    later = write_tables(
+        tmp_path / "later", api_requests=[save("r2", datetime(2023, 2, 1), firstOrderDate="2/1/2023")]
+    )
+    assert (
+        bag(billing.requests_to_bills(spark, later, output_dir=out).select("order_month")) == bag([(202302,)])
+    )
+    assert january < data_files(out)
+
+
 def test_log_built_from_calls_can_be_billed_again(spark, tmp_path, out):
     data_dir = write_tables(
         tmp_path / "in",

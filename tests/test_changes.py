@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -35,6 +36,23 @@ _VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.decimals(-999, 999, places=3) | _TRICKY_TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_TRICKY_TEXT, inner, max_size=3),
 )
+# Pairs of a value whose tags are damaged on purpose, and what it should unwrap to.
+_DAMAGED = st.recursive(
+    _VALUES.map(lambda value: (tagged(value), value))
+    | st.sampled_from([1, "x", None, [], {}, [[1], {}], {"plain": [1]}, {"a": {"b": "}"}}]).map(
+        lambda bare: (bare, bare)
+    ),
+    lambda inner: (
+        st.lists(inner, max_size=3).map(
+            lambda pairs: ({"L": [a for a, _ in pairs], "surplus": [{}]}, [b for _, b in pairs])
+        )
+        | st.dictionaries(_TRICKY_TEXT, inner, max_size=3).map(
+            lambda pairs: (
+                {"M": {key: a for key, (a, _) in pairs.items()}}, {key: b for key, (_, b) in pairs.items()}
+            )
+        )
+    ),
+)
 
 
 def loads(text):
@@ -69,9 +87,20 @@ def test_untagging_reverses_tagging(spark, value):
 
 
 def test_untagged_numbers_are_valid_json(spark):
-    sent = ["5.0", "5.50", "100", "0", "007", "+2", "-0.5", ".5", "1E3", "abc", ""]
-    numbers = compact({"L": [{"N": text} for text in sent]})
-    assert spark.range(1).select(untag(numbers)).first()[0] == "[5,5.50,100,0,7,2,-0.5,0.5,1E3,null,null]"
+    sent = ["5.0", "5.50", "100", "0", "007", "+2", "-0.5", ".5", "abc", ""]
+    sent += ["1E3", "1E+2", "-1.5e1", "1200E-2", "0.012E3", "1.25E1", "0E5", "1E9999"]
+    numbers = spark.range(1).select(F.explode(F.array(*(compact({"N": text}) for text in sent))))
+    plain = ",".join(row[0] for row in numbers.select(untag(F.col("col"))).collect())
+    assert plain == "5,5.50,100,0,7,2,-0.5,0.5,null,null,1000,100,-15,12,12,1.25E1,0,null"
+
+
+@settings(max_examples=25, deadline=None, database=None, derandomize=True)
+@given(st.lists(_DAMAGED, min_size=8, max_size=12))
+def test_a_damaged_tag_spoils_nothing_else(spark, pairs):
+    sent = spark.range(1, numPartitions=1).select(F.explode(F.array(*(compact(value) for value, _ in pairs))))
+    assert [loads(row[0]) for row in sent.select(untag(F.col("col"))).collect()] == [
+        plain for _, plain in pairs
+    ]
 
 
 def test_events_are_the_enriched_payloads(spark, data_dir, out):
@@ -98,8 +127,14 @@ def test_events_are_the_enriched_payloads(spark, data_dir, out):
 
     files = sorted(data_files(f"{out}/events"))
     messages = [row for file in files for row in pq.read_table(file).to_pylist()]
-    places = [(row["key"], row["batch_id"], row["record_index"]) for row in messages if row["key"]]
+    places = [
+        (row["arrived_at"].date(), row["key"], row["batch_id"], row["record_index"])
+        for row in messages
+        if row["key"]
+    ]
     assert places == sorted(places)
+    numbered = sorted((row["sequence_number"], row["batch_id"], row["record_index"]) for row in messages)
+    assert [number[1:] for number in numbered] == sorted(row[:2] for row in events)
     assert sorted(row["value"] for row in messages) == sorted(row.event_json for row in events)
 
 
@@ -177,19 +212,52 @@ def test_a_bad_record_does_not_stop_the_rest_of_its_batch(spark, tmp_path, out):
     ]
     data_dir = write_tables(tmp_path / "in", change_feed=[batch(1, *records)] * 2)
     events = changes.change_publish(spark, data_dir, out).collect()
-    assert {row.record_index: loads(row.event_json)["PK"] for row in events} == {3: "001", 4: "001"}
+    published = {row.record_index: loads(row.event_json) for row in events}
+    assert published == {3: published[4] | {"extra": {"plain": [1]}}, 4: published[4]}
+    assert published[4]["PK"] == published[4]["billing"]["quoteID"] == "001"
     (failure,) = spark.read.parquet(f"{out}/audit").where("status = 'Failure'").collect()
     assert loads(failure.raw_input) == records[2]
     assert loads(failure.payload) == untagged(records[2]["dynamodb"]["NewImage"]["payload"])
 
 
-def test_no_report_type_stops_the_landing(spark, tmp_path):
-    types = ["M/V:R=%20", "../..", "007", "_x", "[a]*", "/" * 60, "X" * 500]
-    feed = [batch(1, *(record("INSERT", image(ReportType=name)) for name in types))]
-    landed = changes.land_order_log(spark, write_tables(tmp_path, change_feed=feed))
-    log_types = dict(landed.select("reporttype", "log_type").collect())
-    assert len(log_types.pop(types.pop())) == 64
-    assert log_types == {name: name.lower() for name in types}
+def test_a_later_slice_of_the_feed_adds_to_the_events(spark, tmp_path, out):
+    for batch_id, tracker in enumerate(["1E3", "1E+2"]):
+        feed = [batch(batch_id, record("INSERT", image({"tracker": Decimal(tracker)})))]
+        changes.change_publish(spark, write_tables(tmp_path / tracker, change_feed=feed), out)
+    events = spark.read.parquet(f"{out}/events").orderBy("sequence_number").collect()
+    assert [repr(json.loads(event.value)["billing"]["tracker"]) for event in events] == ["1000", "100"]
+    assert spark.read.parquet(f"{out}/audit").count() == 2
+
+
+def test_gaps_include_a_lost_retry_and_a_lost_first_insert(spark, tmp_path, out):
+    five, ten = image(totalCharge=5), image(totalCharge=10)
+    records = [
+        *(record("INSERT", five, pk=pk) for pk in ("sound", "retried", "stored twice")),
+        record("MODIFY", ten, dict(reversed(five.items())), pk="sound"),
+        *(record("MODIFY", ten, ten, pk=pk) for pk in ("retried", "never stored", "stale")),
+        record("REMOVE", old=five, pk="stored"),
+    ]
+    stored = [
+        {"pk": pk, "sk": "MVR", "correlationid": "c1", "totalcharge": 5}
+        for pk in ("stored", "stale", "stored twice")
+    ]
+    changes.change_feed_gaps(
+        spark, write_tables(tmp_path / "in", change_feed=[batch(1, *records)], quote_store=stored), out
+    )
+    assert dict(spark.read.parquet(f"{out}/feed_gaps").select("pk", "gap").collect()) == {
+        "retried": "lost_update",
+        "stale": "lost_update",
+        "never stored": "lost_insert",
+        "stored twice": "lost_remove",
+    }
+
+
+def test_landing_can_be_limited_to_a_span_of_arrivals(spark, tmp_path):
+    feed = [batch(day, record("INSERT", image()), at=datetime(2023, 1, day)) for day in (9, 10, 11)]
+    landed = changes.land_order_log(
+        spark, write_tables(tmp_path, change_feed=feed), None, "2023-01-10", "2023-01-11"
+    )
+    assert bag(landed.select("ingestion_yyyymmdd")) == bag([(20230110,)])
 
 
 def test_landing_resumes_without_losing_or_repeating_rows(spark, tmp_path, out):

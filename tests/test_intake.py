@@ -99,7 +99,16 @@ def test_saves_accumulate_and_none_is_charged_twice(spark, tmp_path, out):
     )
     changes = spark.read.parquet(f"{out}/item_changes").select("request_id", "event_name")
     assert bag(changes) == bag([("r1", "INSERT"), ("r2", "MODIFY"), ("r4", "MODIFY")])
-    assert spark.read.parquet(f"{out}/saves/applied=false").first().request_id == "r3"
+    assert spark.read.parquet(f"{out}/unkeyed_saves").first().request_id == "r3"
+
+    merged = items.collect()
+    fed_back = write_tables(
+        tmp_path / "again",
+        api_requests=first,
+        quote_store=[item.asDict() for item in merged],
+        report_costs=PRICES,
+    )
+    assert bag(intake.save_quotes(spark, fed_back, out)) == bag(merged)
 
 
 def test_events_are_counted_once(spark, tmp_path, out):
@@ -111,6 +120,10 @@ def test_events_are_counted_once(spark, tmp_path, out):
     (unusable,) = spark.read.parquet(f"{out}/counted_events/usable=false").collect()
     assert unusable.event_json == event(2, quoteID="")["event_json"]
 
+    merged = [counter.asDict() for counter in spark.read.parquet(f"{out}/merged_counters").collect()]
+    fed_back = write_tables(tmp_path / "again", producer_events=[event(1)], producer_counters=merged)
+    assert bag(counters.counter_upsert(spark, fed_back, out)) == bag([(*key, "inserted", 1, 1, 100)])
+
 
 def test_lookups_can_use_rebuilt_counters(spark, tmp_path, out):
     params = {"reporttype": "MVR", "ordermonth": "1", "orderyear": "2023", "producercode": "A"}

@@ -55,6 +55,22 @@ def test_merge_that_stopped_while_swapping_is_completed(spark, tmp_path, out, mo
     assert bag(table.read().select("quoteid", "policynumber", "drivers")) == bag(MERGED)
 
 
+def test_rows_that_land_later_on_a_merged_day_are_merged(spark, tmp_path, out):
+    def merged_after(*rows):
+        add_file(tmp_path, "order_log", rows)
+        merged = order_log.incremental_quote_merge(spark, str(tmp_path), 20230131, out)
+        return dict(merged.select("quoteid", "merge_action").collect())
+
+    assert merged_after(log_row("1")) == {"1": "kept"}
+    assert merged_after(log_row("2"), log_row("3", ingestion_yyyymmdd=20230205)) == {
+        "1": "kept", "2": "kept", "3": "inserted"
+    }
+    later = log_row("4", ingestion_yyyymmdd=20230205), log_row(
+        "1", policynumber="P", ingestion_yyyymmdd=20230206
+    )
+    assert merged_after(*later) == {"1": "updated", "2": "kept", "3": "inserted", "4": "inserted"}
+
+
 def test_compaction_writes_one_file_a_day_and_replaces_earlier_output(spark, tmp_path, out):
     order_log.compact_order_log(spark, write_tables(tmp_path / "old", order_log=DAYS), out)
     rows = [log_row(str(n % 200), ingestion_yyyymmdd=20230110 + n // 200) for n in range(400)]

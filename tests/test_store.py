@@ -1,12 +1,61 @@
-"""Writes that follow a killed job."""
+"""Writes that follow a killed job, run beside another, or come after a long history."""
 
 from __future__ import annotations
 
-from bindledger.sources.store import Store
-from tests.support import bag
+import re
+
+import pytest
+
+from bindledger.session import run_together
+from bindledger.sources.store import Steps, Store
+from bindledger.sources.trail import DailyTable
+from tests.support import bag, final_plan
+
+VISITS = DailyTable("visits", ["id"], "at")
+
+
+def visits(spark, start, end):
+    """Four rows a day from the first of January."""
+    return spark.range(start, end).selectExpr(
+        "id", "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 6 HOURS AS at"
+    )
 
 
 def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, out):
-    rows = spark.range(5)
+    rows, store = spark.range(5), Store(spark, out)
     rows.write.parquet(f"{out}/ids/_temporary/0/task_202401010000_0001_m_000000")
-    assert bag(Store(spark, out).append_new("ids", rows, ["id"])) == bag(rows)
+    store.append("ids", rows)
+    assert bag(store.read("ids", rows.schema)) == bag(rows)
+
+
+def test_appends_at_the_same_time_all_arrive(spark, out):
+    store = Store(spark, out)
+    run_together(spark, *(lambda n=n: store.append("ids", spark.range(n, 400, 4)) for n in range(4)))
+    assert bag(store.read("ids", "id bigint")) == bag(spark.range(400))
+
+
+def test_a_later_append_reads_only_the_days_of_its_own_rows(spark, out):
+    store = Store(spark, out)
+    VISITS.append_new(store, visits(spark, 0, 38))
+    lacking = VISITS.lacking(store, visits(spark, 37, 42))
+    assert {file.split("/")[-2] for file in lacking.inputFiles()} == {"day=20230110"}
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ IN", final_plan(lacking))
+    VISITS.append_new(store, visits(spark, 37, 42))
+    assert bag(store.read("visits", "id bigint")) == bag(spark.range(42))
+
+
+def test_a_stopped_step_is_completed_with_its_own_rows_and_only_once(spark, out):
+    applied = []
+
+    def apply(rows, step):
+        applied.append((step, rows.count()))
+        if len(applied) == 1:
+            raise InterruptedError
+
+    steps = Steps(Store(spark, out), "job", apply)
+    with pytest.raises(InterruptedError):
+        steps.take(spark.range(3))
+    for rows in (5, 0):
+        steps.resume()
+        steps.take(spark.range(rows))
+    assert applied == [(0, 3), (0, 3), (1, 5)]

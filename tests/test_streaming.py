@@ -16,10 +16,9 @@ import pytest
 
 from bindledger.catalog import JOBS
 from bindledger.plans.changes import change_publish
-from bindledger.sources.store import Store
+from bindledger.sources.schemas import TABLES
 from bindledger.sources.tables import read_table
 from bindledger.streaming import tables
-from bindledger.streaming.items import ItemTable
 from bindledger.streaming.runner import Pace
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -87,7 +86,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
             assert_equals_batch_publishing(result, data_dir)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "SNAPSHOT_EVERY", 2)
+        patch.setattr(tables, "PARTS_PER_MERGE", 2)
         yield from run_side_by_side(request, run)
 
 
@@ -96,6 +95,86 @@ def test_shuffled_batches_restarts_and_replays_change_nothing(request, interrupt
     interrupted_runs[request.node.name].result()
 
 
+@pytest.fixture(scope="module")
+def runs_without_files(request, spark, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("no_files")
+    for table in TABLES:
+        (data_dir / f"{table}.parquet").mkdir()
+
+    def run(name):
+        assert JOBS[name](spark, str(data_dir)).collect() == []
+
+    yield from run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_without_files_gives_no_rows(request, runs_without_files, name):
+    runs_without_files[request.node.name].result()
+
+
+def test_item_table_is_plain_and_only_touched_shelves_are_rewritten(spark, tmp_path, out):
+    add_file(tmp_path, "quote_store", [{"pk": "old", "sk": "MVR", "totalcharge": 1, "charge": 9}])
+    add_file(tmp_path, "report_costs", [{"basestate": "OH", "reporttype": "MVR", "costperreport": 5}])
+    (tmp_path / "api_requests.parquet").mkdir()
+    assert JOBS["stream_save_quotes"](spark, str(tmp_path), out).count() == 1
+    for day, quote in enumerate(["001", "002", "002"]):
+        earlier = data_files(f"{out}/quote_items")
+        add_file(tmp_path, "api_requests", [save(f"r{day}", NOON + timedelta(days=day), quoteID=quote)])
+        JOBS["stream_save_quotes"](spark, str(tmp_path), out)
+    items = spark.read.parquet(f"{out}/quote_items").select("pk", "totalcharge", "charge")
+    assert bag(items) == bag([("old", 1, 9), ("001", 5, 5), ("002", 10, 15)])
+    assert len(earlier - data_files(out)) == 1
+
+
+def test_streams_and_batch_jobs_share_the_audit_the_events_and_the_log(spark, tmp_path, out):
+    change = record("INSERT", image())
+    data_dir = write_tables(tmp_path / "in", change_feed=[batch(1, change)], api_requests=[call("r1", "")])
+    JOBS["stream_fan_out"](spark, data_dir, output_dir=out)
+    add_file(data_dir, "change_feed", [batch(2, change)])
+    assert JOBS["audit_append"](spark, data_dir, out).count() == 3
+    assert JOBS["land_order_log"](spark, data_dir, out).count() == 2
+    written = JOBS["stream_fan_out"](spark, data_dir, output_dir=out)
+    assert bag(written.select("consumer", "written_rows")) == bag([("events", 2), ("log", 2)])
+    assert spark.read.parquet(f"{out}/audit").count() == 3
+
+
+def test_published_events_feed_the_counters_and_a_lookup(spark, tmp_path, out):
+    params = {"reporttype": "MVR", "ordermonth": "1", "orderyear": "2023", "producercode": ""}
+    moved = image({"producerCode": None, "policyNumber": "P"})
+    data_dir = write_tables(
+        tmp_path / "in",
+        change_feed=[
+            batch(9, record("INSERT", image())), batch(10, record("MODIFY", moved), record("REMOVE"))
+        ],
+        ratio_lookups=[
+            {"lookup_id": 1, "params": params}, {"lookup_id": 2, "params": params | {"producercode": "A"}}
+        ],
+    )
+    key = ("v0ProducerCode#MVR", "OrderMonth#1#OrderYear#2023#ProducerCode#")
+    assert bag(JOBS["stream_feed_to_lookups"](spark, data_dir, out)) == bag([(*key, 1, 1, 100, 1)])
+    answers = JOBS["bind_ratio_lookup"](spark, data_dir, out)
+    assert bag(answers) == bag(spark.read.parquet(f"{out}/lookup_answers"))
+    assert dict(answers.select("lookup_id", "bindratio").collect()) == {1: 100, 2: None}
+    assert JOBS["stream_fresh_events"](spark, out).count() == 2
+
+
+def test_each_consumer_keeps_the_start_that_it_first_had(spark, tmp_path, out):
+    def arrive(number, at):
+        add_file(tmp_path, "change_feed", [batch(number, record("INSERT", image()), at=at)])
+        add_file(tmp_path, "producer_events", [event(number, at)])
+
+    arrive(1, NOON)
+    JOBS["stream_from_latest"](spark, str(tmp_path), "latest", ["events", "fresh"], output_dir=out)
+    JOBS["stream_from_latest"](spark, str(tmp_path), "2023-01-10T13:00+01:00", ["log"], output_dir=out)
+    arrive(2, NOON - timedelta(microseconds=1))
+    arrive(3, NOON + timedelta(microseconds=1))
+    written = JOBS["stream_from_latest"](spark, str(tmp_path), "first", output_dir=out)
+    assert bag(written.select("consumer", "source_id")) == bag(
+        [("events", 3), ("fresh", 3), ("log", 1), ("log", 3)]
+    )
+    assert bag(spark.read.parquet(f"{out}/audit").select("entry_id")) == bag([("3/0",)])
+
+
 def test_counter_table_drops_a_month_that_has_emptied(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "in", producer_events=[event(1)])
     JOBS["stream_producer_counters"](spark, data_dir, out)
@@ -199,8 +278,8 @@ def test_live_path_writes_every_stage(spark, tmp_path, out):
     counters = JOBS["stream_requests_to_counters"](spark, data_dir, out)
     assert bag(counters) == bag([("MVR", 202301, "A", 1, 1, 100, Decimal("7.5"))])
 
-    items = ItemTable(Store(spark, out)).read().select("saves", "totalcharge", "payload")
-    assert bag(items) == bag([(3, Decimal("7.5"), last["body"])])
+    items = spark.read.parquet(f"{out}/quote_items").select("saves", "totalcharge", "charge", "payload")
+    assert bag(items) == bag([(3, Decimal("7.5"), 5, last["body"])])
     changes = spark.read.parquet(f"{out}/item_changes").select("request_id", "event_name")
     assert bag(changes) == bag([("r1", "INSERT"), ("r2", "MODIFY"), ("r4", "MODIFY")])
     events = spark.read.parquet(f"{out}/events").orderBy("received_at").collect()
