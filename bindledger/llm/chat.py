@@ -117,7 +117,9 @@ class ChatTemplate:
 
 def _place() -> Column:
     """What the turns of a conversation are sorted by."""
-    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", F.xxhash64("text").alias("text_hash"))
+    return F.struct(
+        F.isnull("turn").alias("unnumbered"), "turn", "role", F.xxhash64("text").alias("text_hash")
+    )
 
 
 def _with_states(turns: DataFrame) -> DataFrame:
@@ -172,7 +174,9 @@ def format_conversations(
             F.bool_and("legal").alias("valid"),
             (F.bool_and("legal") & F.max("place")["role"].isin(*order.closing)).alias("complete"),
             F.min(illegal)["turn"].alias("first_illegal_turn"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("place", "segments")))["segments"]).alias("segments"),
+            F.flatten(
+                F.sort_array(F.collect_list(F.struct("place", "segments")))["segments"]
+            ).alias("segments"),
         )
     )
     return joined.withColumn("formatted", F.array_join("segments.text", ""))

@@ -34,6 +34,8 @@ from bindledger.sources.workspace import stage
 _SIGNATURE_BITS = 63
 # Centring balances the bits but widens the angle between near copies, so it goes only this far.
 _MAX_CENTRE = 0.7
+# Codes are made from this many principal components at most.
+_MAX_AXES = 128
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,9 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 def _directions(vectors: Sequence[np.ndarray], dimension: int) -> np.ndarray:
     """Unit rows of one length. A vector of another length is wrapped round, which is only for coding."""
     wrapped = [
-        vector if len(vector) == dimension else np.bincount(np.arange(len(vector)) % dimension, vector, dimension)
+        vector
+        if len(vector) == dimension
+        else np.bincount(np.arange(len(vector)) % dimension, vector, dimension)
         for vector in vectors
     ]
     rows = _scaled(np.array(wrapped, np.float64).reshape(-1, dimension))
@@ -100,7 +104,7 @@ class Coder:
         centre = points.sum(axis=0) / (len(points) + dimension)
         centre *= _MAX_CENTRE / max(np.linalg.norm(centre), _MAX_CENTRE)
         points = points - centre
-        axes = np.linalg.eigh(points.T @ points).eigenvectors[:, -256:]
+        axes = np.linalg.eigh(points.T @ points).eigenvectors[:, -_MAX_AXES:]
 
         # A bit differs between two vectors with the probability of their angle over pi.
         flip = math.acos(max(0.0, 1 - (1 - settings.threshold) / (1 - centre @ centre))) / math.pi
@@ -141,15 +145,21 @@ def _candidate_blocks(coded: DataFrame, radius: int, tile_size: int) -> DataFram
     Each pair of a bucket is in one block. ``rights`` is empty where ``lefts`` meet each other.
     """
     entries = coded.select("node", "signature", "dimension", F.posexplode("keys").alias("table", "key"))
-    entries = entries.selectExpr("struct(table, key, dimension) AS bucket", "struct(node, signature) AS member")
+    entries = entries.selectExpr(
+        "struct(table, key, dimension) AS bucket", "struct(node, signature) AS member"
+    )
     tiles = stage(cut_into_tiles(entries, tile_size).where("tiles > 1 OR size(members) > 1"), "code-tiles")
 
     def with_neighbour(these: str, those: str) -> str:
         close = f"one.node != other.node AND bit_count(one.signature ^ other.signature) <= {radius}"
         return f"filter({these}, one -> exists({those}, other -> {close})).node"
 
-    within = tiles.selectExpr("bucket.table", f"{with_neighbour('members', 'members')} AS lefts", "array() AS rights")
-    earlier = tiles.where("tile > 0").selectExpr("bucket", "members AS others", "explode(sequence(0, tile - 1)) AS tile")
+    within = tiles.selectExpr(
+        "bucket.table", f"{with_neighbour('members', 'members')} AS lefts", "array() AS rights"
+    )
+    earlier = tiles.where("tile > 0").selectExpr(
+        "bucket", "members AS others", "explode(sequence(0, tile - 1)) AS tile"
+    )
     between = (
         tiles.where("tiles > 1")
         .join(earlier, ["bucket", "tile"])
@@ -165,7 +175,8 @@ def _with_vectors(blocks: DataFrame, coded: DataFrame) -> DataFrame:
     """Each block as (table, members), a member having its ``side``, code, copies and vector."""
     # A node is in one tile per table, so the first node of each side identifies a block.
     seats = blocks.selectExpr(
-        "struct(table, lefts[0], get(rights, 0)) AS block", "posexplode(array(lefts, rights)) AS (side, nodes)"
+        "struct(table, lefts[0], get(rights, 0)) AS block",
+        "posexplode(array(lefts, rights)) AS (side, nodes)",
     ).selectExpr("block", "side", "explode(nodes) AS node")
     member = F.struct("side", "node", "copies", "signature", "keys", "vector")
     filled = seats.join(coded, "node").groupBy("block").agg(F.collect_list(member).alias("members"))
@@ -189,7 +200,10 @@ def _rerank(blocks: DataFrame, threshold: float, radius: int) -> DataFrame:
                 squares = np.sum(rows * rows, axis=1)
                 linked = rows @ rows.T / np.sqrt(np.outer(squares, squares)) >= threshold
                 sides = side[start:end]
-                a, b = np.add(np.nonzero(linked & (sides[:, None] < sides) if sides.any() else np.triu(linked, 1)), start)
+                a, b = np.add(
+                    np.nonzero(linked & (sides[:, None] < sides) if sides.any() else np.triu(linked, 1)),
+                    start,
+                )
                 new = np.bitwise_count(signature[a] ^ signature[b]) <= radius
                 for earlier in keys.T[:table]:
                     a, b = a[new], b[new]
@@ -201,7 +215,9 @@ def _rerank(blocks: DataFrame, threshold: float, radius: int) -> DataFrame:
                 root[leaves] = centres
 
             found = links > 0
-            yield pa.record_batch([node[found], links[found], node[root[found]]], names=["node", "links", "root"])
+            yield pa.record_batch(
+                [node[found], links[found], node[root[found]]], names=["node", "links", "root"]
+            )
 
     return blocks.mapInArrow(rerank, "node long, links long, root long")
 
@@ -227,7 +243,9 @@ def find_embedding_copies(
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     # Two 64-bit hashes stand for the vector, so that copies are told apart without shuffling it again.
-    rows = rows.withColumn("digest", F.expr(f"if({usable}, array(xxhash64(vector), xxhash64(1, vector)), NULL)"))
+    rows = rows.withColumn(
+        "digest", F.expr(f"if({usable}, array(xxhash64(vector), xxhash64(1, vector)), NULL)")
+    )
     distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
@@ -237,7 +255,9 @@ def find_embedding_copies(
     sample = bounded_sample(nodes.select("digest", "vector"), "digest", settings.sample_size, settings.seed)
     coder = Coder.fit([np.array(row.vector) for row in sample], nodes.count(), settings)
     coded = nodes.withColumn("code", coder.code(F.col("vector")))
-    coded = stage(coded.selectExpr("node", "copies", "vector", "size(vector) AS dimension", "code.*"), "codes")
+    coded = stage(
+        coded.selectExpr("node", "copies", "vector", "size(vector) AS dimension", "code.*"), "codes"
+    )
 
     blocks = _with_vectors(_candidate_blocks(coded, coder.radius, settings.tile_size), coded)
     found = stage(_rerank(blocks, settings.threshold, coder.radius), "links")
@@ -247,6 +267,10 @@ def find_embedding_copies(
     )
     return (
         attach(rows.drop("vector"), groups, ["digest"])
-        .selectExpr("vec_id", "nvl(copies - 1, 0) + nvl(links, 0) AS n_links", "nvl(component_id, vec_id) AS component_id")
+        .selectExpr(
+            "vec_id",
+            "nvl(copies - 1, 0) + nvl(links, 0) AS n_links",
+            "nvl(component_id, vec_id) AS component_id",
+        )
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

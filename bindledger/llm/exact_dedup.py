@@ -101,7 +101,9 @@ def find_exact_copies(
     digests = docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("digest"))
     digests = stage(digests, "digests")
     unique, suspects = split_by_repeats(digests, digests.count(), max_filter_words)
-    groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = suspects.groupBy("digest").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
     alone = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     return alone.unionByName(attach(suspects, groups, ["digest"])).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256"

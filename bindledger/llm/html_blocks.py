@@ -55,12 +55,16 @@ _WORD_BUCKETS = 32
 # Every alternative also ends at the end of the page, so cut markup is scanned once.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?P<unseen>script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)
-           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
+           | (?P<unseen>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+             .*?(?:</(?P=unseen)\s*>|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
            | [!?/][^>]*+(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A decimal reference with more digits than any code point has, which Python may refuse to convert.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -110,7 +114,8 @@ class _Page:
         self.last_depth = self.least_depth = 1
 
     def add_text(self, raw: str) -> None:
-        self.parts.append(text := unescape(raw))
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        self.parts.append(text)
         if self.link_depth:
             self.link_chars += len(text.strip())
 

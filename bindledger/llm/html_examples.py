@@ -21,7 +21,7 @@ _CLUTTER = marks(
 # The tag that marks each part of a page, where there is one.
 _PART_TAGS = {"menu": "nav", "masthead": "header", "colophon": "footer", "sidebar": "aside", "signup": "form"}
 # A private-use character, which flags the article's blocks until a layout has been cut up.
-_FLAG = ""
+_FLAG = "\ue000"
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[bool] | None:
@@ -83,10 +83,14 @@ class _Layout:
             title = self.element("h1 h2 div span", self.maybe(0.5, self.link(3)) or self.words(1, 4))
             inner = title + self.maybe(0.3, blurb) + self.maybe(0.4, self.links(2))
         elif name == "colophon":
-            inner = self.maybe(0.3, self.links(2)) + self.maybe(0.4, "© ") + blurb + self.maybe(0.3, self.links(2))
+            inner = self.maybe(0.3, self.links(2)) + self.maybe(0.4, "© ") + blurb + self.maybe(
+                0.3, self.links(2)
+            )
         elif name == "sidebar":
             teaser = self.element("div article", self.element("h3 div", self.link(8)) + blurb)
-            inner = self.maybe(0.7, heading) + self.maybe(0.3, blurb) + (self.maybe(0.7, self.links(8)) or teaser * 2)
+            inner = self.maybe(0.7, heading) + self.maybe(0.3, blurb) + (
+                self.maybe(0.7, self.links(8)) or teaser * 2
+            )
         elif name == "comments":
             inner = self.maybe(0.8, heading) + self.comments()
         elif name == "advert":
@@ -97,11 +101,15 @@ class _Layout:
         return self.part(name, inner, always_marked)
 
     def comments(self) -> str:
-        item, author = self.random.choice(["div", "div", "li", "article"]), self.random.choice(["b", "div", "p", "h4"])
+        item, author = self.random.choice(["div", "div", "li", "article"]), self.random.choice(
+            ["b", "div", "p", "h4"]
+        )
         body = self.random.choice(["<p>{}</p>", "<p>{}</p>", " {}", '<div class="text"><p>{}</p></div>'])
         signed, answerable = self.random.random() < 0.8, self.random.random() < 0.4
         comments = (
-            self.element(author, self.words(1, 4)) * signed + body.format(self.prose(4, 70)) + self.link(1) * answerable
+            self.element(author, self.words(1, 4)) * signed
+            + body.format(self.prose(4, 70))
+            + self.link(1) * answerable
             for _ in range(self.random.randint(1, 6))
         )
         return "".join(self.element(item, comment) for comment in comments)
@@ -111,7 +119,9 @@ class _Layout:
         if kind < 0.07:
             return self.element("h2 h3 h4", _FLAG + self.words(1, 8))
         if kind < 0.14:
-            outer, inner = self.random.choice([("ul", "li"), ("table", "td th"), ("dl", "dt dd"), ("blockquote", "p")])
+            outer, inner = self.random.choice(
+                [("ul", "li"), ("table", "td th"), ("dl", "dt dd"), ("blockquote", "p")]
+            )
             items = (self.element(inner, _FLAG + self.prose(1, 15)) for _ in range(self.random.randint(1, 4)))
             return self.element(outer, "".join(items))
         text = _FLAG + " ".join(self.random.choice(self.paragraphs)) + self.maybe(0.15, f" {self.link(4)}.")
@@ -128,17 +138,26 @@ class _Layout:
         title = self.element("h1 h1 h1 h2", _FLAG + self.words(1, 12) + self.maybe(0.3, "."))
         inner = self.maybe(0.85, self.maybe(0.2, self.part("masthead", title)) or title) + text
         inner += self.maybe(0.15, self.clutter("comments", True))
-        return self.maybe(self.marked * self.by_tag, self.element("article article main", inner)) or self.part("content", inner)
+        return (
+            self.maybe(self.marked * self.by_tag, self.element("article article main", inner))
+            or self.part("content", inner)
+        )
 
     def surroundings(self, **chances: float) -> str:
-        return "".join(self.clutter(name) for name, chance in chances.items() if self.random.random() < chance)
+        return "".join(
+            self.clutter(name) for name, chance in chances.items() if self.random.random() < chance
+        )
 
     def page(self) -> str:
         if self.random.random() < 0.05:
-            return "".join(self.passage(self.random.choice(["p", "span"])) for _ in range(self.random.randint(1, 4)))
+            return "".join(
+                self.passage(self.random.choice(["p", "span"])) for _ in range(self.random.randint(1, 4))
+            )
         before = self.surroundings(notice=0.3, masthead=0.6, menu=0.8, advert=0.3)
         middle = self.surroundings(menu=0.15, sidebar=0.2) + self.article()
-        middle += self.surroundings(advert=0.15, sidebar=0.25) + self.surroundings(comments=0.5, signup=0.25, sidebar=0.3)
+        middle += self.surroundings(advert=0.15, sidebar=0.25) + self.surroundings(
+            comments=0.5, signup=0.25, sidebar=0.3
+        )
         middle = self.random.choice([middle, self.element("div main", middle), self.part("content", middle)])
         page = before + middle + self.surroundings(advert=0.1, colophon=0.85, notice=0.15)
         return self.maybe(0.25, self.element("div div table table form", page)) or page
@@ -149,7 +168,9 @@ def training_examples(sample: Sequence[str], layouts: int, seed: int) -> list[Ex
     pages = list(map(split_blocks, sample))
     examples = [(blocks, labels) for blocks in pages if (labels := labels_from_markup(blocks))]
     plain = str.maketrans("", "", f"<&{_FLAG}")
-    prose = (block.text.translate(plain).split() for blocks in pages for block in blocks if block.link_share < 0.5)
+    prose = (
+        block.text.translate(plain).split() for blocks in pages for block in blocks if block.link_share < 0.5
+    )
     paragraphs, random = list(filter(None, prose)) or [["text."]], Random(seed)
     for _ in range(layouts):
         blocks = split_blocks(_Layout(paragraphs, random).page())

@@ -54,7 +54,9 @@ def _read_gradients(d_states: np.ndarray, recurrent: np.ndarray, tape: list) ->
         keep, write, show, value = gates.reshape(-1, 4, size).swapaxes(0, 1)
         d_out = d_states[rows] + d_hidden[: len(rows)]
         d_in = d_cell[: len(rows)] + d_out * show * (1 - squashed * squashed)
-        d_gates = np.concatenate([d_in * last_cell, d_in * (2 * value - 1), d_out * squashed, 2 * d_in * write], 1)
+        d_gates = np.concatenate(
+            [d_in * last_cell, d_in * (2 * value - 1), d_out * squashed, 2 * d_in * write], 1
+        )
         d_drive[rows] = d_gates = d_gates * gates * (1 - gates)
         last_states[rows] = last_hidden
         d_hidden[: len(rows)], d_cell[: len(rows)] = d_gates @ recurrent.T, d_in * keep
@@ -107,7 +109,11 @@ def gradients(weights: Weights, items: np.ndarray, lengths: np.ndarray, labels:
 
 
 def train(
-    sequences: Sequence[tuple[np.ndarray, np.ndarray]], hidden: int, steps: int, seed: int, batch_size: int = 32
+    sequences: Sequence[tuple[np.ndarray, np.ndarray]],
+    hidden: int,
+    steps: int,
+    seed: int,
+    batch_size: int = 32,
 ) -> Weights:
     """Fit weights to (items, labels) sequences with AdamW, at a rate that falls to zero."""
     random = np.random.default_rng(seed)

@@ -63,7 +63,9 @@ def _integrate(schedule: DataFrame) -> DataFrame:
     trapezoid = "(weights[i - 1] + weights[i]) / 2"
     return (
         schedule.withColumn("weights", F.expr(usable))
-        .withColumn("weights", F.expr("if(size(weights) > 1, weights, array_repeat(nvl(get(weights, 0), 0D), 2))"))
+        .withColumn(
+            "weights", F.expr("if(size(weights) > 1, weights, array_repeat(nvl(get(weights, 0), 0D), 2))")
+        )
         .withColumn(
             "areas",
             F.expr(
@@ -144,7 +146,9 @@ def plan_mix(
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
     taken = F.filter(middles, lambda words: (F.col("size") > 0) & (words < F.col("target")))
     positions = F.transform(taken, lambda words: _position(words / F.col("target"))).alias("positions")
-    return attach(queued, sources, ["source"]).select(*DOCUMENT_KEY, "size", "source_size", "target", positions)
+    return attach(queued, sources, ["source"]).select(
+        *DOCUMENT_KEY, "size", "source_size", "target", positions
+    )
 
 
 def _each_time_taken(plan: DataFrame, *columns: str) -> DataFrame:

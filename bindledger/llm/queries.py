@@ -99,7 +99,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Replace ``text`` by its multilingual BPE ``ids``, ``n_tokens`` and the digest of what they decode to."""
+    """Replace ``text`` by its BPE ``ids``, ``n_tokens`` and the digest of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
     decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
     figures = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}

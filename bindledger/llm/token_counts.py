@@ -121,6 +121,8 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([trie.value.count(text.decode(errors="replace")) for text in texts.to_pylist()], pa.int64())
+        return pa.array(
+            [trie.value.count(text.decode(errors="replace")) for text in texts.to_pylist()], pa.int64()
+        )
 
     return docs.withColumn(count_col, count(utf8(text_col)))

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import io
 import os
-import threading
-import zipfile
 from collections.abc import Callable, Hashable, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.sources.workspace import new_folder, write_file
+from bindledger.sources.library import ship_library
 
 # Documents differ in size by orders of magnitude, so batches are bounded in bytes and not in rows.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,32 +19,12 @@ BATCH_BYTES = 4 << 20
 # Token ids are packed as little-endian 32-bit integers.
 ID_TYPE = np.dtype("<i4")
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = threading.Lock()
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and bound Arrow batches unless the caller already has."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    with _supplying:
-        if spark.sparkContext in _supplied:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_sources(archive, resources.files("bindledger"), "bindledger")
-        path = new_folder(spark, "library") + ".zip"
-        write_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -69,8 +42,9 @@ def utf8(column: str) -> Column:
 
 def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
     """One list of token ids for each run of packed ids."""
-    ends = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), ID_TYPE))
+    _, offsets, content = pa.array(packed, pa.binary()).buffers()
+    ends = np.frombuffer(offsets, np.int32, len(packed) + 1) // ID_TYPE.itemsize
+    return pa.ListArray.from_arrays(ends, np.frombuffer(content, ID_TYPE, ends[-1]))
 
 
 def numpy_lists(lists: pa.ListArray) -> list[np.ndarray]:
