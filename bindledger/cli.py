@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from bindledger.catalog import JOBS, Job
 from bindledger.operators.cycles import InvalidRun
@@ -44,20 +44,20 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
         _add_option(parser, parameter.name, parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="bindledger", description="Run a billing job on Spark.")
+    parser = argparse.ArgumentParser(prog="bindledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and store or preview its result."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    job, result_dir = jobs[options.pop("job")], options.pop("result")
     if "every" in options:
         options["pace"] = Pace(options.pop("max_bytes"), options.pop("every"))
 

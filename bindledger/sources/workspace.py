@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +25,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bindledger-"))
+    scratch = tempfile.TemporaryDirectory(prefix="bindledger-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 

@@ -120,9 +120,10 @@ def test_single_runs_and_the_queue_judge_parameters_alike(spark, odd_dir):
 def test_rerun_replaces_its_own_cycle_only(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), FEBRUARY_ROW])
     billing.monthly_billing(spark, data_dir, "MVR", "20230201", "20230430", output_dir=out)
-    february = data_files(out)
+    february = set(Path(out).rglob("ingestion_yyyymm=202304/part-*"))
     billing.monthly_billing(spark, data_dir, output_dir=out)
-    first_attempt = data_files(out) - february
+    first_attempt = set(Path(out).rglob("ingestion_yyyymm=202303/part-*"))
+    assert len(february) == len(first_attempt) == 4
 
     add_file(data_dir, "order_log", [log_row("001", producercode="B", currenttimestamp=LATER)])
     assert bag(billing.monthly_billing(spark, data_dir, output_dir=out)) == bag([("B", "0%", 5.0)])

@@ -282,7 +282,7 @@ def test_live_path_writes_every_stage(spark, tmp_path, out):
     assert bag(items) == bag([(3, Decimal("7.5"), 5, last["body"])])
     changes = spark.read.parquet(f"{out}/item_changes").select("request_id", "event_name")
     assert bag(changes) == bag([("r1", "INSERT"), ("r2", "MODIFY"), ("r4", "MODIFY")])
-    events = spark.read.parquet(f"{out}/events").orderBy("received_at").collect()
+    events = spark.read.parquet(f"{out}/events").orderBy("arrived_at").collect()
     assert [row.key for row in events] == ["A", "A"]
     fields = json.loads(events[1].value)["billing"]
     assert (fields["totalCharge"], fields["charge"], fields["score"]) == (7.5, 5, 0.5)
