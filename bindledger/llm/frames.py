@@ -23,12 +23,12 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def bounded_sample(rows: DataFrame, id_col: str, limit: int, seed: int) -> list[Row]:
+def bounded_sample(rows: DataFrame, id_col: str, limit: int, seed: int, where: str = "true") -> list[Row]:
     """Collect at most ``limit`` rows, chosen by a hash of their id and so the same on every run."""
     draw = F.xxhash64(id_col, F.lit(seed))
     # Thinning first keeps every task from sending ``limit`` rows of its own.
-    stride = max(1, rows.count() // (2 * limit))
-    return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, F.xxhash64(*rows.columns)).take(limit)
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // (2 * limit)))) == 0)
+    return thinned.where(where).orderBy(draw, F.xxhash64(*rows.columns)).take(limit)
 
 
 def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:

@@ -55,7 +55,7 @@ _WORD_BUCKETS = 32
 # Every alternative also ends at the end of the page, so cut markup is scanned once.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?P<unseen>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+           | (?P<unseen>script|style|title|textarea|noscript|template|iframe|svg(?![^>]*/>))(?=[\s/>])
              .*?(?:</(?P=unseen)\s*>|\Z)
            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
              (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)

@@ -76,8 +76,8 @@ def train_labeller(
 ) -> BlockLabeller:
     """Fit a labeller to a repeatable sample of ``pages``, which need no labels and may be none."""
     rows = pages.select(F.col(id_col).alias("page_id"), utf8(html_col).alias("html"))
-    eligible = rows.where(F.length("html").between(1, training.sample_page_bytes))
-    sample = bounded_sample(eligible, "page_id", training.sample_pages, training.seed)
+    eligible = f"length(html) BETWEEN 1 AND {training.sample_page_bytes}"
+    sample = bounded_sample(rows, "page_id", training.sample_pages, training.seed, eligible)
     htmls = [row.html.decode(errors="replace") for row in sample]
     return BlockLabeller.fit(training_examples(htmls, training.layouts, training.seed), training)
 

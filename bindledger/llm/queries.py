@@ -44,9 +44,8 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
     """The quality labels that are not held out, as (doc_id, label)."""
-    labels = read_corpus_table(spark, data_dir, "labels")
     return labels.where(~is_held_out()).selectExpr("doc_id", "quality AS label")
 
 
@@ -117,7 +116,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
-    scores = quality.score_quality(docs, training_labels(spark, data_dir))
+    scores = quality.score_quality(docs, training_labels(read_corpus_table(spark, data_dir, "labels")))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 

@@ -7,8 +7,8 @@ counts, tile pairs that are too far apart are never formed, and every other tile
 full with exclusive-or and bit counts. No link is missed.
 
 At radius 3 this compares about 46% of all pairs with one segment, 4% with four and 0.1% with
-eight. That share is still quadratic in the number of distinct fingerprints, so use eight segments
-from some tens of millions of them on.
+eight. More segments also mean more and smaller tiles, so their number follows the size of the corpus.
+The work stays quadratic in the number of distinct fingerprints.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from bindledger.sources.workspace import stage
 
 # A bucket holds the segments' population counts as the digits of a number in this base.
 _BASE = 128
+# From this many distinct fingerprints on, eight segments cost less than four.
+_MANY_FINGERPRINTS = 30_000_000
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
@@ -41,11 +43,11 @@ class SimHash:
     shingle_words: int = 3
     radius: int = 3
     seed: int = 42
-    segments: int = 4
+    segments: int | None = None
     tile_size: int = 1024
 
     def __post_init__(self) -> None:
-        if self.segments not in (1, 2, 4, 8):
+        if self.segments not in (None, 1, 2, 4, 8):
             raise ValueError("segments must be 1, 2, 4 or 8")
         if not 0 <= self.radius < 64 or self.shingle_words < 1 or self.tile_size < 1:
             raise ValueError("radius must be 0 to 63, and shingle_words and tile_size positive")
@@ -82,9 +84,9 @@ def _bucket_steps(segments: int, radius: int) -> list[int]:
     ]
 
 
-def _tile_pairs(tiles: DataFrame, settings: SimHash) -> DataFrame:
+def _tile_pairs(tiles: DataFrame, segments: int, radius: int) -> DataFrame:
     """Each unordered pair of tiles that the population counts cannot rule out, as (members, others)."""
-    steps = sorted({step for step in _bucket_steps(settings.segments, settings.radius) if step >= 0})
+    steps = sorted({step for step in _bucket_steps(segments, radius) if step >= 0})
     partners = tiles.selectExpr("bucket AS other_bucket", "tile AS other_tile", "members AS others")
     pairs = (
         tiles.select("bucket", "tile", F.explode(F.lit(steps)).alias("step"))
@@ -112,10 +114,11 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
             if stars:
                 yield pa.record_batch(list(spanning_links(*np.hstack(stars))), names=["a", "b"])
 
+    segments = settings.segments or (4 if fingerprints.count() < _MANY_FINGERPRINTS else 8)
     node = F.col("node")
-    entries = fingerprints.select(_bucket(node, settings.segments).alias("bucket"), node.alias("member"))
+    entries = fingerprints.select(_bucket(node, segments).alias("bucket"), node.alias("member"))
     tiles = stage(cut_into_tiles(entries, settings.tile_size), "fingerprint-tiles")
-    return _tile_pairs(tiles, settings).mapInArrow(compare, "a long, b long")
+    return _tile_pairs(tiles, segments, settings.radius).mapInArrow(compare, "a long, b long")
 
 
 def find_near_copies(
