@@ -22,7 +22,7 @@ from bindledger.sources.workspace import stage
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Equal texts share a verdict, and without labels all stay."""
-    return drop_low_quality(docs, training_labels(spark, sf_dir))
+    return drop_low_quality(docs, training_labels(read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
