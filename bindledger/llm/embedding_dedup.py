@@ -65,13 +65,12 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 def _directions(vectors: Sequence[np.ndarray], dimension: int) -> np.ndarray:
     """Unit rows of one length. A vector of another length is wrapped round, which is only for coding."""
-    wrapped = [
-        vector
-        if len(vector) == dimension
-        else np.bincount(np.arange(len(vector)) % dimension, vector, dimension)
-        for vector in vectors
-    ]
-    rows = _scaled(np.array(wrapped, np.float64).reshape(-1, dimension))
+
+    def wrapped(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(np.arange(len(vector)) % dimension, vector, dimension)
+
+    fitted = [vector if len(vector) == dimension else wrapped(vector) for vector in vectors]
+    rows = _scaled(np.array(fitted, np.float64).reshape(-1, dimension))
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-300)
 
 
@@ -183,6 +182,14 @@ def _with_vectors(blocks: DataFrame, coded: DataFrame) -> DataFrame:
     return filled.select("block.table", "members")
 
 
+def _close_pairs(vectors: Sequence[np.ndarray], sides: np.ndarray, threshold: float) -> np.ndarray:
+    """The places, as two rows, of a block's pairs whose cosine reaches the threshold."""
+    rows = _scaled(np.array(vectors, np.float64))
+    squares = np.sum(rows * rows, axis=1)
+    close = rows @ rows.T / np.sqrt(np.outer(squares, squares)) >= threshold
+    return np.argwhere(close & (sides[:, None] < sides) if sides.any() else np.triu(close, 1)).T
+
+
 def _rerank(blocks: DataFrame, threshold: float, radius: int) -> DataFrame:
     """Rows (node, links, root): how many vectors a block links to a node, and one that it reaches."""
 
@@ -196,19 +203,13 @@ def _rerank(blocks: DataFrame, threshold: float, radius: int) -> DataFrame:
             ends = np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()
 
             for table, start, end in zip(batch["table"].to_pylist(), [0, *ends], ends):
-                rows = _scaled(np.array(vectors[start:end], np.float64))
-                squares = np.sum(rows * rows, axis=1)
-                linked = rows @ rows.T / np.sqrt(np.outer(squares, squares)) >= threshold
-                sides = side[start:end]
-                a, b = np.add(
-                    np.nonzero(linked & (sides[:, None] < sides) if sides.any() else np.triu(linked, 1)),
-                    start,
-                )
-                new = np.bitwise_count(signature[a] ^ signature[b]) <= radius
+                a, b = start + _close_pairs(vectors[start:end], side[start:end], threshold)
+                # Keep the candidates, and of those the pairs that no earlier table has had.
+                is_new = np.bitwise_count(signature[a] ^ signature[b]) <= radius
                 for earlier in keys.T[:table]:
-                    a, b = a[new], b[new]
-                    new = earlier[a] != earlier[b]
-                a, b = a[new], b[new]
+                    a, b = a[is_new], b[is_new]
+                    is_new = earlier[a] != earlier[b]
+                a, b = a[is_new], b[is_new]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
                 centres, leaves = spanning_links(a, b)

@@ -65,6 +65,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A decimal reference with more digits than any code point has, which Python may refuse to convert.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Class names such as has-sidebar and tag-social, which do not say what their element is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -96,7 +98,8 @@ def _element_marks(tag: str, attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names += (_PART_OF_WORD.get(word.lower(), "") for word in _NAME_WORD.findall(value))
+            words = _NAME_WORD.findall(_MODIFIER.sub("", value))
+            names += (_PART_OF_WORD.get(word.lower(), "") for word in words)
         elif name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", "")):
             names.append("hidden")
     return marks(*names)

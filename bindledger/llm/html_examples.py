@@ -83,14 +83,12 @@ class _Layout:
             title = self.element("h1 h2 div span", self.maybe(0.5, self.link(3)) or self.words(1, 4))
             inner = title + self.maybe(0.3, blurb) + self.maybe(0.4, self.links(2))
         elif name == "colophon":
-            inner = self.maybe(0.3, self.links(2)) + self.maybe(0.4, "© ") + blurb + self.maybe(
-                0.3, self.links(2)
-            )
+            before, after = (self.maybe(0.3, self.links(2)) for _ in range(2))
+            inner = before + self.maybe(0.4, "© ") + blurb + after
         elif name == "sidebar":
             teaser = self.element("div article", self.element("h3 div", self.link(8)) + blurb)
-            inner = self.maybe(0.7, heading) + self.maybe(0.3, blurb) + (
-                self.maybe(0.7, self.links(8)) or teaser * 2
-            )
+            entries = self.maybe(0.7, self.links(8)) or teaser * 2
+            inner = self.maybe(0.7, heading) + self.maybe(0.3, blurb) + entries
         elif name == "comments":
             inner = self.maybe(0.8, heading) + self.comments()
         elif name == "advert":
@@ -101,9 +99,8 @@ class _Layout:
         return self.part(name, inner, always_marked)
 
     def comments(self) -> str:
-        item, author = self.random.choice(["div", "div", "li", "article"]), self.random.choice(
-            ["b", "div", "p", "h4"]
-        )
+        item = self.random.choice(["div", "div", "li", "article"])
+        author = self.random.choice(["b", "div", "p", "h4"])
         body = self.random.choice(["<p>{}</p>", "<p>{}</p>", " {}", '<div class="text"><p>{}</p></div>'])
         signed, answerable = self.random.random() < 0.8, self.random.random() < 0.4
         comments = (
@@ -155,9 +152,8 @@ class _Layout:
             )
         before = self.surroundings(notice=0.3, masthead=0.6, menu=0.8, advert=0.3)
         middle = self.surroundings(menu=0.15, sidebar=0.2) + self.article()
-        middle += self.surroundings(advert=0.15, sidebar=0.25) + self.surroundings(
-            comments=0.5, signup=0.25, sidebar=0.3
-        )
+        middle += self.surroundings(advert=0.15, sidebar=0.25)
+        middle += self.surroundings(comments=0.5, signup=0.25, sidebar=0.3)
         middle = self.random.choice([middle, self.element("div main", middle), self.part("content", middle)])
         page = before + middle + self.surroundings(advert=0.1, colophon=0.85, notice=0.15)
         return self.maybe(0.25, self.element("div div table table form", page)) or page

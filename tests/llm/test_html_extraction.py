@@ -37,7 +37,7 @@ LAYOUTS = {
     f"<aside><p>{REMARK}</p></aside><form><label>Email</label><input><button>Join</button></form>"
     "<footer>© Bugle</footer>",
     "names": f'<div class="cookie-bar">{NOTICE}</div><div id="topMenu"><ul>{LINKS}</ul></div>'
-    f'<div class="wrap"><div class="post-body">{BODY}</div><div class="comment"><p>{REMARK}</p></div>'
+    f'<div class="wrap has-sidebar"><div class="post-body">{BODY}</div><div class="comment"><p>{REMARK}</p></div>'
     f'<div class="sidebar"><h3>Popular</h3><ul>{LINKS}</ul></div></div>'
     f'<div id="footer"><p>{NOTICE}</p></div>',
     "insets": "<article>"
@@ -80,7 +80,7 @@ def test_layouts_and_a_language_that_the_sample_lacks(labeller, layout):
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a <b>b</b>c<br>d\n\te</p><P>f", ["a bc d e", "f"]),
+        ("<p>a <b>b</b><svg><path/></svg>c<br>d\n\te</p><P>f", ["a bc d e", "f"]),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x41;&nbsp;&copy 1 < 2", ["<p> &amp; éA © 1 < 2"]),
         ('<title>t</title><script>"</p><!--"</SCRIPT >a<!-- <p>b -->c<style>p{}</style>', ["ac"]),
         ("<div title='a>b' class=\"c>\">x</div></span></div>y", ["x", "y"]),

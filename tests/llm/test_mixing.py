@@ -53,7 +53,9 @@ def test_sample_documents_reach_their_targets_however_they_are_partitioned(spark
 
 
 def test_odd_texts_and_sources(spark, tmp_path):
-    rows = list(zip(range(99), [*ODD_TEXTS * 3, "w " * 200_000], cycle([None, "", "Z", "a", "\uffff", "🙂", "é"])))
+    rows = list(
+        zip(range(99), [*ODD_TEXTS * 3, "w " * 200_000], cycle([None, "", "Z", "a", "\uffff", "🙂", "é"]))
+    )
     with_clashes(frame(spark, [*rows, (99, None, "wordless")])).write.parquet(f"{tmp_path}/documents.parquet")
     assert_follows_the_rules(spark, str(tmp_path))
 
