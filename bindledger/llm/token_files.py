@@ -7,22 +7,37 @@ a reader that needs only counts or offsets never touches the ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import struct
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Token, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from bindledger.llm.frames import with_totals_before
-from bindledger.llm.workers import ID_TYPE, id_lists, prepare_workers, utf8
-
-_WORDS_AT_ONCE = 64
+from bindledger.llm.patterns import for_basic_plane
+from bindledger.llm.workers import Memo, id_lists, prepare_workers, utf8
+from bindledger.sources.workspace import stage
+
+# How a word-end BPE tokenizer prepares a text for its model, in the terms of its definition file.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _PRE_TOKEN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# The printable Latin-1 characters, which NFC leaves alone and on which all Unicode versions agree.
+_LATIN = frozenset(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)]))
 
 
 @dataclass(frozen=True)
@@ -57,8 +72,12 @@ class FileLayout:
         }
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class TextEncoder:
-    """Encodes whole texts with any file of the ``tokenizers`` library, without special tokens."""
+    """Encodes whole texts with any file of the ``tokenizers`` library, adding no special tokens."""
 
     def __init__(self, tokenizer_path: str | Path) -> None:
         self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -70,54 +89,61 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids(self, text: bytes) -> list[int]:
-        texts = [text.decode(errors="replace")]
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+    def _encode_whole(self, text: bytes) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [text.decode(errors="replace")], add_special_tokens=False
+        )
+        return _packed(encoding.ids)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each text."""
+        return id_lists(list(map(self._encode_whole, texts.to_pylist())))
 
 
 class WordEncoder(TextEncoder):
-    """Many times faster, for a tokenizer that drops white space and so encodes each word on its own.
+    """The same ids many times faster, for a word-end BPE tokenizer, which encodes each word on its own.
 
-    The library sees a word once. Its ids are remembered until ``cache_words`` others are.
+    The ids of up to ``cache_words`` words are remembered. Preparing a text costs the library more than
+    encoding it, so the pre-tokens of a Latin-1 word go straight to its model.
     """
 
-    def __init__(self, tokenizer_path: str | Path, cache_words: int = 1_300_000) -> None:
+    def __init__(self, tokenizer_path: str | Path, cache_words: int = 1_390_000) -> None:
         super().__init__(tokenizer_path)
-        self.cache_words = cache_words
-        self._words: dict[bytes, bytes] = {}
-        spaced, *words = TextEncoder(tokenizer_path).encode([b" one \t\r\n\v\f two ", b"one", b"two"])
-        if spaced != b"".join(words):
-            raise ValueError(f"{tokenizer_path} keeps white space; use a TextEncoder")
+        parts = json.loads(self.definition)
+        normalizer, pre_tokenizer = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+        if normalizer.get("normalizers", []) + pre_tokenizer.get("pretokenizers", []) != _WORD_STEPS:
+            raise ValueError(f"{tokenizer_path} does not part words at white space; use a TextEncoder")
+        # A word that could hold an added token, such as an end marker, is left to the library.
+        self._plain = _LATIN - {token["content"][0] for token in parts["added_tokens"]}
+        self._words = Memo(self._encode_word, cache_words)
+
+    @cached_property
+    def _tokenize(self) -> Callable[[str], list[Token]]:
+        return self._tokenizer.model.tokenize
 
     @cached_property
-    def _line_end_id(self) -> int:
-        """The id of a token added to part the words of one call; no word can hold it."""
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return self._tokenizer.token_to_id("\n")
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        line_end_id = self._line_end_id
-        lines = (b"\n".join((*some, b"")) for some in batched(words, _WORDS_AT_ONCE))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, (np.flatnonzero(ids == line_end_id) * ids.itemsize).tolist(), strict=True):
-            self._words[word] = packed[start:end]
-            start = end + ids.itemsize
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        known, encoded = self._words, []
-        for words in map(bytes.split, texts):
-            if len(known) > self.cache_words:
-                known.clear()
-            if new := set(filterfalse(known.__contains__, words)):
-                self._learn(list(new))
-            encoded.append(b"".join(map(known.__getitem__, words)))
-        return encoded
+    def _byte_symbols(self) -> dict[int, str]:
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        return {ord(character): spell(character)[0][0] for character in _LATIN}
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not self._plain.issuperset(text):
+            return self._encode_whole(word)
+        if not (word.isalpha() and word.islower()):
+            pre_tokens = for_basic_plane(_PRE_TOKEN).findall(text.lower())
+            if pre_tokens != [text]:
+                return b"".join([self._words[pre_token.encode()] for pre_token in pre_tokens])
+            text = text.translate(self._byte_symbols)
+        return _packed([token.id for token in self._tokenize(text)])
+
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each text. Only the distinct words of the batch become Python objects."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = id_lists(list(map(self._words.__getitem__, distinct))).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
 def write_token_files(
@@ -139,11 +165,13 @@ def write_token_files(
     prepare_workers(docs.sparkSession)
     # The vocabulary bounds this broadcast.
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    end = np.array([end_id], ID_TYPE).tobytes()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists([ids + end for ids in shared.value.encode(texts.to_pylist())])
+        lists = shared.value.encode(texts)
+        offsets = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=offsets.dtype), ids)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -164,5 +192,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_index(rows: DataFrame) -> DataFrame:
     """For all rows of :func:`read_token_files`, replace the ids by ``start``: how many precede them."""
     # Range partitioning reads its input twice, and that may be costly to derive from the ids.
-    narrow = rows.drop("ids").repartition("file")
+    narrow = stage(rows.drop("ids"), "token-index")
     return with_totals_before(narrow, ["doc_id", "file", "row"], start=F.col("n_tokens"))
