@@ -117,9 +117,7 @@ class ChatTemplate:
 
 def _place() -> Column:
     """What the turns of a conversation are sorted by."""
-    return F.struct(
-        F.isnull("turn").alias("unnumbered"), "turn", "role", F.xxhash64("text").alias("text_hash")
-    )
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role")
 
 
 def _with_states(turns: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def _with_states(turns: DataFrame) -> DataFrame:
     slices = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("slice"))
     # A row without a text stands in, at the head of each slice, for the last turn before it.
     entries = exits.select("conv_id", "slice", F.lag("exit").over(slices).alias("role")).dropna(subset="role")
-    within = Window.partitionBy("conv_id", "slice").orderBy(F.isnotnull("text"), _place())
+    within = Window.partitionBy("conv_id", "slice").orderBy(F.isnotnull("text"), _place(), "text")
     both = turns.unionByName(entries, allowMissingColumns=True)
     return both.withColumn("state", F.lag("role").over(within)).where("text IS NOT NULL")
 
@@ -143,7 +141,7 @@ def format_turns(
     their ``turn`` and ``role``. Turns that are not ``legal`` are formatted all the same.
 
     A null role or text is empty, and texts of any length are kept whole. Null turn numbers come last,
-    and ties go by role and then a hash of the text. A repeated row is one more turn. Rows with a null
+    and ties go by role and then by segments. A repeated row is one more turn. Rows with a null
     id are one conversation. Other columns are ignored, and no rows give no rows.
     """
     role, text = F.col("role"), F.col("text")
@@ -166,6 +164,7 @@ def format_conversations(
     is one row; for a conversation too long for that, store the turns instead.
     """
     illegal = F.when(~F.col("legal"), F.col("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "segments")))
     joined = (
         format_turns(turns, template, order)
         .groupBy("conv_id")
@@ -174,9 +173,7 @@ def format_conversations(
             F.bool_and("legal").alias("valid"),
             (F.bool_and("legal") & F.max("place")["role"].isin(*order.closing)).alias("complete"),
             F.min(illegal)["turn"].alias("first_illegal_turn"),
-            F.flatten(
-                F.sort_array(F.collect_list(F.struct("place", "segments")))["segments"]
-            ).alias("segments"),
+            F.flatten(in_order["segments"]).alias("segments"),
         )
     )
     return joined.withColumn("formatted", F.array_join("segments.text", ""))

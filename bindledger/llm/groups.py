@@ -34,6 +34,5 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     linked = nodes.select("node", "least_id").join(labels, "node")
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = attach(labels, least, ["component"]).drop("component")
-    return nodes.join(found, "node", "left").withColumn(
-        "component_id", F.coalesce("component_id", "least_id")
-    )
+    labelled = nodes.join(found, "node", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "least_id"))

@@ -37,7 +37,8 @@ LAYOUTS = {
     f"<aside><p>{REMARK}</p></aside><form><label>Email</label><input><button>Join</button></form>"
     "<footer>© Bugle</footer>",
     "names": f'<div class="cookie-bar">{NOTICE}</div><div id="topMenu"><ul>{LINKS}</ul></div>'
-    f'<div class="wrap has-sidebar"><div class="post-body">{BODY}</div><div class="comment"><p>{REMARK}</p></div>'
+    f'<div class="wrap has-sidebar"><div class="post-body">{BODY}</div>'
+    f'<div class="comment"><p>{REMARK}</p></div>'
     f'<div class="sidebar"><h3>Popular</h3><ul>{LINKS}</ul></div></div>'
     f'<div id="footer"><p>{NOTICE}</p></div>',
     "insets": "<article>"
