@@ -65,12 +65,11 @@ class StreamJob:
         consumer decides where it begins; a restart keeps that.
         """
         subscription = f"state/subscriptions/{consumer}"
-        if start != FIRST and not self._has_started(consumer) and not self.store.has(
-            f"{subscription}/_SUCCESS"
-        ):
+        marker = f"{subscription}/_SUCCESS"
+        if start != FIRST and not self._has_started(consumer) and not self.store.has(marker):
             self.store.replace(subscription, self._moment(table, start))
         records = self.follow(table)
-        if not self.store.has(f"{subscription}/_SUCCESS"):
+        if not self.store.has(marker):
             return records
         since = self.store.read(subscription, "since timestamp_ntz").selectExpr("string(since)").first()[0]
         return records.where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")) if since else records
@@ -104,9 +103,8 @@ class StreamJob:
             with staging_scope(spark):
                 handle(parse(use_all_cores(batch)) if parse else batch, batch_id)
 
-        if not self._has_started(consumer) and not any(
-            has_rows(spark, self._data_dir, name) for name in self._followed
-        ):
+        inputs = (has_rows(spark, self._data_dir, name) for name in self._followed)
+        if not self._has_started(consumer) and not any(inputs):
             run_batch(spark.read.schema(rows.schema).parquet(), 0)
         return self._start(consumer, rows.writeStream.outputMode("update").foreachBatch(run_batch))
 
