@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bindledger.llm.patterns import for_basic_plane, in_basic_plane
 from bindledger.llm.workers import Memo, id_lists, numpy_lists, prepare_workers, utf8
 
 # The split pattern that goes with the public 50k rank files.
@@ -113,7 +114,9 @@ class Transducer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, each match of the split pattern being encoded on its own."""
-        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(text)))
+        is_usual = self.pattern.pattern == SPLIT_PATTERN and in_basic_plane(text)
+        pieces = (for_basic_plane(SPLIT_PATTERN) if is_usual else self.pattern).findall(text)
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
 
 class StreamDecoder(dict):
@@ -154,9 +157,12 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists([transducer.value.encode(text.decode(errors="replace")) for text in texts.to_pylist()])
+        return id_lists(
+            [transducer.value.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        )
 
-    return docs.withColumn(ids_col, encode(utf8(text_col)))
+    # The mark keeps Spark from encoding again for each later use of the ids.
+    return docs.withColumn(ids_col, encode.asNondeterministic()(utf8(text_col)))
 
 
 def decode_ids(
