@@ -118,6 +118,10 @@ class Transducer:
         pieces = (for_basic_plane(SPLIT_PATTERN) if is_usual else self.pattern).findall(text)
         return b"".join(map(self._pieces.__getitem__, pieces))
 
+    def encode_batch(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each text."""
+        return id_lists([self.encode(text.decode(errors="replace")) for text in texts.to_pylist()])
+
 
 class StreamDecoder(dict):
     """The bytes of each id, and decoding as the ids arrive."""
@@ -136,6 +140,14 @@ class StreamDecoder(dict):
             yield machine.decode(b"".join(map(self.__getitem__, ids)))
         yield machine.decode(b"", final=True)
 
+    def decode_batch(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        texts = []
+        for ids in numpy_lists(lists):
+            chunks = (ids[at : at + _IDS_AT_ONCE].tolist() for at in range(0, len(ids), _IDS_AT_ONCE))
+            texts.append("".join(self.decode(chunks)))
+        return pa.array(texts, pa.string())
+
 
 def encode_texts(
     docs: DataFrame,
@@ -157,9 +169,7 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(
-            [transducer.value.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        )
+        return transducer.value.encode_batch(texts)
 
     # The mark keeps Spark from encoding again for each later use of the ids.
     return docs.withColumn(ids_col, encode.asNondeterministic()(utf8(text_col)))
@@ -178,10 +188,30 @@ def decode_ids(
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = []
-        for ids in numpy_lists(lists):
-            chunks = (ids[at : at + _IDS_AT_ONCE].tolist() for at in range(0, len(ids), _IDS_AT_ONCE))
-            texts.append("".join(decoder.value.decode(chunks)))
-        return pa.array(texts, pa.string())
+        return decoder.value.decode_batch(lists)
 
     return rows.withColumn(text_col, decode(ids_col))
+
+
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    decoded_col: str = "decoded",
+) -> DataFrame:
+    """Do :func:`encode_texts` and then :func:`decode_ids` in one pass, with one worker for each task."""
+    prepare_workers(docs.sparkSession)
+    machines = Transducer(ranks, pattern), StreamDecoder(zip(ranks.values(), ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(machines)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        transducer, decoder = shared.value
+        ids = transducer.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode_batch(ids)], ["ids", "decoded"])
+
+    both = F.col(ids_col)
+    coded = docs.withColumn(ids_col, there_and_back.asNondeterministic()(utf8(text_col)))
+    return coded.withColumns({ids_col: both["ids"], decoded_col: both["decoded"]})

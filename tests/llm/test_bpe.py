@@ -7,7 +7,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bindledger.llm.bpe import SPLIT_PATTERN, StreamDecoder, Transducer, decode_ids, encode_texts, read_ranks
+from bindledger.llm.bpe import (
+    SPLIT_PATTERN,
+    StreamDecoder,
+    Transducer,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+    read_ranks,
+)
 from bindledger.llm.queries import BYTE_BPE_RANKS, bpe_round_trip
 from bindledger.llm.workers import ID_TYPE, tokenizer_file
 from tests.llm.support import ODD_TEXTS, frame, plan_of, prose, with_clashes
@@ -85,6 +93,7 @@ def test_odd_repeated_and_very_long_texts_round_trip(spark, ranks, expected_ids)
     expected = [(doc_id, text or "", expected_ids(text or ""), "mine") for doc_id, text in rows]
     assert bag(decoded.select("doc_id", "text", "ids", "n_tokens")) == bag(expected)
     assert decoded.columns == docs.columns and "Exchange" not in plan_of(decoded)
+    assert bag(encode_and_decode(docs, ranks, decoded_col="text")) == bag(decoded)
 
 
 def test_null_and_unknown_ids_decode(spark):
@@ -94,3 +103,4 @@ def test_null_and_unknown_ids_decode(spark):
 
 def test_no_rows(spark, ranks):
     assert decode_ids(encode_texts(frame(spark, []), ranks), ranks).collect() == []
+    assert encode_and_decode(frame(spark, []), ranks).collect() == []
