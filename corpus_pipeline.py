@@ -9,14 +9,15 @@ give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bindledger.llm.bpe import encode_and_decode, read_ranks
 from bindledger.llm.exact_dedup import drop_exact_copies
-from bindledger.llm.frames import read_corpus_table, text_or_empty
+from bindledger.llm.frames import read_corpus_table
 from bindledger.llm.mixing import mix_sources, rotating_schedule
 from bindledger.llm.quality import drop_low_quality
-from bindledger.llm.queries import training_labels, with_round_trip
+from bindledger.llm.queries import BYTE_BPE_RANKS, training_labels
 from bindledger.llm.simhash import SimHash, drop_near_copies
+from bindledger.llm.workers import tokenizer_file
 from bindledger.sources.workspace import stage
 
 
@@ -48,9 +49,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` tells whether the ids decode to the text. An empty text has no ids.
     """
-    texts = docs.select("doc_id", "source", "text", F.sha2(text_or_empty("text"), 256).alias("text_sha256"))
-    return with_round_trip(texts).selectExpr(
-        "doc_id", "source", "ids", "n_tokens", "decoded_sha256 = text_sha256 AS round_trip"
+    return encode_and_decode(docs, read_ranks(tokenizer_file(BYTE_BPE_RANKS))).selectExpr(
+        "doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip"
     )
 
 
