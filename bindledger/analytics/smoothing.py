@@ -90,7 +90,7 @@ def smooth_rates(bills: DataFrame) -> DataFrame:
     )
     ship_library(bills.sparkSession)
 
-    @F.udf("prior_alpha double, prior_beta double")
+    @F.udf("prior_alpha double, prior_beta double", useArrow=False)
     def prior(entries: list[Row]) -> tuple[float, float]:
         histograms = defaultdict(list)
         for kind, n, holders in sorted(entries):

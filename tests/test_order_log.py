@@ -9,7 +9,7 @@ import pytest
 from bindledger.plans import order_log
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
-from tests.support import NOON, bag, data_files, log_row, write_tables
+from tests.support import NOON, add_file, bag, data_files, log_row, write_tables
 
 DAYS = [
     log_row("001", policynumber="P1"),
