@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,24 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **values:
     )
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet folder from 0 as they were written, which a scan does not keep.
+
+    The number is null for rows that come from anywhere else. Only one row per file is shuffled.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    placed = rows.select(F.struct("*").alias("row"), stored["file_name"], stored["row_index"])
+    placed = placed.toDF("row", "file", "place")
+    earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy("file").agg((F.max("place") + 1).alias("rows"))
+    starts = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    numbered = F.col("row").withField(name, F.col("start") + F.col("place")).alias("row")
+    return placed.join(F.broadcast(starts), "file").select(numbered).select("row.*")
+
+
 def cut_into_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     """Gather (bucket, member) rows into (bucket, tile, tiles, members), sorted by member.
 

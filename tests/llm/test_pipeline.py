@@ -1,7 +1,9 @@
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bindledger.llm.simhash import find_near_copies
 from bindledger.sources.workspace import stage
@@ -31,6 +33,8 @@ def unlabelled(spark, tmp_path):
 def test_every_stage_takes_effect_on_the_sample_documents(spark, sample_data):
     data_dir = f"{sample_data}/sf0.01"
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    near_copy = {"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" The end."))}
+    docs = docs.union(docs.where("n_chars > 15000").withColumns(near_copy))
     clean, distinct, unlike, mixed, encoded = outputs(spark, docs, data_dir)
     assert all(result.schema == docs.schema for result in (clean, distinct, unlike, mixed))
 
@@ -44,6 +48,10 @@ def test_every_stage_takes_effect_on_the_sample_documents(spark, sample_data):
     assert taken == pytest.approx(1.5 * words, rel=0.03) and max(ids(mixed).values()) == 2
     assert set(bag(mixed)) <= set(bag(unlike))
     assert ids(encoded.where("round_trip AND n_tokens = size(ids)")) == ids(mixed)
+    stored = [
+        doc_id for file in sorted(mixed.inputFiles()) for doc_id in pq.read_table(file)["doc_id"].to_pylist()
+    ]
+    assert encoded.orderBy("step").select("step", "doc_id").collect() == list(enumerate(stored))
 
 
 def test_odd_rows_pass_through_the_whole_pipeline(spark, unlabelled):
