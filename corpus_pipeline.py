@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindledger.llm.bpe import encode_and_decode, read_ranks
 from bindledger.llm.exact_dedup import drop_exact_copies
-from bindledger.llm.frames import read_corpus_table
+from bindledger.llm.frames import read_corpus_table, with_stored_order
 from bindledger.llm.mixing import mix_sources, rotating_schedule
 from bindledger.llm.quality import drop_low_quality
 from bindledger.llm.queries import BYTE_BPE_RANKS, training_labels
@@ -45,12 +45,19 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return (doc_id, source, ids, n_tokens, round_trip) for every row, repeated or not.
+    """Return (step, doc_id, source, ids, n_tokens, round_trip) for every row, repeated or not.
 
-    ``round_trip`` tells whether the ids decode to the text. An empty text has no ids.
+    ``step`` is the row's place in the stored mix, and so in training. ``round_trip`` tells whether the
+    ids decode to the text. An empty text has no ids.
     """
-    return encode_and_decode(docs, read_ranks(tokenizer_file(BYTE_BPE_RANKS))).selectExpr(
-        "doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip"
+    ordered = with_stored_order(docs, "step").select("step", "doc_id", "source", "text")
+    return encode_and_decode(ordered, read_ranks(tokenizer_file(BYTE_BPE_RANKS))).selectExpr(
+        "step",
+        "doc_id",
+        "source",
+        "ids",
+        "bigint(size(ids)) AS n_tokens",
+        "decoded = nvl(text, '') AS round_trip",
     )
 
 
