@@ -8,6 +8,7 @@ a reader that needs only counts or offsets never touches the ids.
 from __future__ import annotations
 
 import json
+import string
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -38,6 +39,16 @@ _WORD_STEPS = [
 ]
 # The printable Latin-1 characters, which NFC leaves alone and on which all Unicode versions agree.
 _LATIN = frozenset(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)]))
+# The kinds of bytes. A pre-token always ends where ASCII punctuation follows a letter or digit.
+_PUNCTUATION, _SMALL_OR_DIGIT, _CAPITAL = 1, 2, 3
+_KINDS = bytes(
+    _PUNCTUATION * (character in string.punctuation)
+    + _SMALL_OR_DIGIT * (character in string.ascii_lowercase + string.digits)
+    + _CAPITAL * (character in string.ascii_uppercase)
+    for character in map(chr, range(256))
+)
+# No combining mark starts with a lower byte.
+_FIRST_MARK_BYTE = 0xCC
 
 
 @dataclass(frozen=True)
@@ -115,6 +126,7 @@ class WordEncoder(TextEncoder):
             raise ValueError(f"{tokenizer_path} does not part words at white space; use a TextEncoder")
         # A word that could hold an added token, such as an end marker, is left to the library.
         self._plain = _LATIN - {token["content"][0] for token in parts["added_tokens"]}
+        self._added_tokens = [token["content"].encode().lower() for token in parts["added_tokens"]]
         self._words = Memo(self._encode_word, cache_words)
 
     @cached_property
@@ -130,20 +142,40 @@ class WordEncoder(TextEncoder):
         text = word.decode(errors="replace")
         if not self._plain.issuperset(text):
             return self._encode_whole(word)
-        if not (word.isalpha() and word.islower()):
+        if not (text.isalpha() and text.islower()):
             pre_tokens = for_basic_plane(_PRE_TOKEN).findall(text.lower())
             if pre_tokens != [text]:
                 return b"".join([self._words[pre_token.encode()] for pre_token in pre_tokens])
-            text = text.translate(self._byte_symbols)
-        return _packed([token.id for token in self._tokenize(text)])
+        symbols = text if text.isascii() else text.translate(self._byte_symbols)
+        return _packed([token.id for token in self._tokenize(symbols)])
+
+    def _parts(self, content: bytes, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of consecutive words, and where to cut them so that few distinct parts remain.
+
+        Capitals are lowered and punctuation is cut off, wherever the tokenizer would do the same.
+        """
+        data = np.frombuffer(content, np.uint8).copy()
+        is_cut = np.zeros(len(data) + 1, bool)
+        lowered = content.lower()
+        if not any(token in lowered for token in self._added_tokens):
+            kinds = np.frombuffer(content.translate(_KINDS), np.uint8)
+            is_cut[1:-1] = (kinds[:-1] >= _SMALL_OR_DIGIT) & (kinds[1:] == _PUNCTUATION)
+            data[:-1][(kinds[:-1] == _CAPITAL) & (data[1:] < _FIRST_MARK_BYTE)] += ord("a") - ord("A")
+        is_cut[word_starts] = True
+        return data, np.flatnonzero(is_cut).astype(np.int32)
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each text. Only the distinct words of the batch become Python objects."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = id_lists(list(map(self._words.__getitem__, distinct))).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        """The ids of each text. Only the distinct parts of the batch become Python objects."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        _, offsets, content = words.values.buffers()
+        word_starts = np.frombuffer(offsets, np.int32, len(words.values) + 1)
+        data, cuts = self._parts(content[: word_starts[-1]].to_pybytes(), word_starts)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        ids = id_lists(list(map(self._words.__getitem__, distinct))).take(parts.indices)
+        first_parts = np.searchsorted(cuts, word_starts[words.offsets.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
 
 def write_token_files(

@@ -65,7 +65,11 @@ def test_sample_documents_read_back_from_many_files(spark, sample_data, expected
 @hypothesis_settings(deadline=None, max_examples=500)
 @given(
     st.text()
-    | st.lists(st.sampled_from([*" \n\v'sStre09.,!<|Éß\u0301\u0338\u00a0\x1c", "<|endoftext|>"])).map("".join)
+    | st.lists(
+        st.sampled_from(
+            [*" \n\v'sStre09.,!<|Éß\u0301\u0338\u00a0\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c"]
+        )
+    ).map("".join)
 )
 def test_encoding_by_word_equals_encoding_whole(forgetful_encoder, expected_ids, text):
     assert ids_of(forgetful_encoder, text) == expected_ids(text)
