@@ -97,19 +97,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
-def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Replace ``text`` by its BPE ``ids``, ``n_tokens`` and the digest of what they decode to."""
-    ranks = bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
-    figures = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}
-    return decoded.withColumns(figures).drop("text")
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
-    encoded = with_round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    ids_sha256 = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
-    return encoded.select("doc_id", "n_tokens", ids_sha256.alias("ids_sha256"), "decoded_sha256")
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
+    return bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
