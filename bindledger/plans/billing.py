@@ -8,7 +8,7 @@ from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import MONTHS_TO_CLOSE, order_month_of, shift_month
@@ -106,19 +106,21 @@ def _write_bills(store: ReportStore, label: CycleLabel, threshold: int) -> None:
 
 def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold: int) -> RunSummary:
     """Write one run's extract and its transaction, producer and expense reports."""
-    extract, exported = run.extract(log), Observation()
-    if extract.isEmpty():
+    extract = run.extract(log)
+    # Not an Observation: after one, Spark 4.1 cannot serialise the session's fitted models.
+    rows = extract.count()
+    if not rows:
         _report_no_data(run.label)
         return RunSummary(run.label)
     run_together(
         store.spark,
-        lambda: store.write_extract(extract.observe(exported, F.count("*").alias("rows"))),
+        lambda: store.write_extract(extract),
         lambda: store.write_transactions(reports.transactions_from_log(extract)),
     )
     _write_bills(store, run.label, threshold)
 
     totals = F.sum("quotes"), F.count("*"), F.sum(cents("totalamount")).cast("double")
-    figures = exported.get["rows"], *store.read_producers([run.label]).agg(*totals).first()
+    figures = rows, *store.read_producers([run.label]).agg(*totals).first()
     logger.info("Billed %s %d: %d rows, %d quotes, %d producers, %.2f in all.", *run.label, *figures)
     return RunSummary(run.label, *figures)
 
