@@ -57,22 +57,30 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **values:
     )
 
 
-def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, max_rows: int, label: str) -> DataFrame:
+    """Store the narrow side of a join, and mark it for broadcast if it has at most ``max_rows``."""
+    rows = stage(rows, label)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def with_stored_order(rows: DataFrame, name: str, max_broadcast_files: int = 500_000) -> DataFrame:
     """Number the rows of a Parquet folder from 0 as they were written, which a scan does not keep.
 
-    The number is null for rows that come from anywhere else. Only one row per file is shuffled.
+    The number is null for rows that come from anywhere else. Up to ``max_broadcast_files`` files, only
+    one row per file is shuffled; beyond that the rows are too, and get the same numbers.
     """
     try:
         stored = rows.metadataColumn("_metadata")
     except AnalysisException:
         return rows.withColumn(name, F.lit(None).cast("long"))
-    placed = rows.select(F.struct("*").alias("row"), stored["file_name"], stored["row_index"])
+    placed = rows.select(F.struct("*").alias("row"), stored["file_path"], stored["row_index"])
     placed = placed.toDF("row", "file", "place")
-    earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = placed.groupBy("file").agg((F.max("place") + 1).alias("rows"))
-    starts = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    # Part numbers outgrow their padding, so a longer path comes later.
+    starts = with_totals_before(files, [F.length("file"), "file"], start=F.col("rows")).drop("rows")
+    placed = placed.join(broadcast_if_few(starts, max_broadcast_files, "file-starts"), "file")
     numbered = F.col("row").withField(name, F.col("start") + F.col("place")).alias("row")
-    return placed.join(F.broadcast(starts), "file").select(numbered).select("row.*")
+    return placed.select(numbered).select("row.*")
 
 
 def cut_into_tiles(entries: DataFrame, tile_size: int) -> DataFrame:

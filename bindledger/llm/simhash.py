@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bindledger.llm.frames import cut_into_tiles
+from bindledger.llm.frames import broadcast_if_few, cut_into_tiles
 from bindledger.llm.groups import spanning_links, with_component_ids
 from bindledger.llm.workers import numpy_lists, prepare_workers, utf8
 from bindledger.operators.relational import attach
@@ -165,7 +165,5 @@ def drop_near_copies(
         .groupBy(F.col("doc_id").alias("dropped_id"))
         .agg(F.expr("bool_or(doc_id <=> component_id) AS leads"))
     )
-    dropped = stage(verdicts.where("NOT leads").select("dropped_id"), "near-copies")
-    if dropped.count() <= max_broadcast_ids:
-        dropped = F.broadcast(dropped)
+    dropped = broadcast_if_few(verdicts.where("NOT leads").drop("leads"), max_broadcast_ids, "near-copies")
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")

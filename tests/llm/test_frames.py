@@ -1,11 +1,12 @@
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bindledger.llm.frames import bounded_sample, cut_into_tiles, with_totals_before
+from bindledger.llm.frames import bounded_sample, cut_into_tiles, with_stored_order, with_totals_before
 from bindledger.llm.groups import spanning_links
 from tests.llm.support import least_reachable
 from tests.support import settings
@@ -37,3 +38,10 @@ def test_spanning_links_are_stars_on_the_least_node(links):
     centres, leaves = spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
     least = least_reachable({node for link in links for node in link}, links)
     assert dict(zip(leaves, centres)) == {node: centre for node, centre in least.items() if node != centre}
+
+
+@pytest.mark.parametrize("max_broadcast_files", [0, 100])
+def test_files_of_one_name_in_several_folders_are_numbered_apart(spark, out, max_broadcast_files):
+    spark.range(0, 30, 1, 1).selectExpr("id", "id div 10 AS shard").write.partitionBy("shard").parquet(out)
+    numbered = with_stored_order(spark.read.parquet(out), "step", max_broadcast_files)
+    assert sorted(numbered.select("id", "step").collect()) == [(i, i) for i in range(30)]
