@@ -1,8 +1,9 @@
 """Conversations as training text with a loss mask. Only built-in functions are used.
 
 A finite-state machine checks the order of the turns. Its state is the role that spoke last, so a
-conversation of any length is checked in slices, each entered in the state that the one before left.
-Every turn emits the segments of a declarative template, each with its own loss flag.
+conversation of any length can be checked in slices, each entered in the state that the one before left.
+Every turn emits the segments of a declarative template, each with its own loss flag. Whether the
+result has a row per turn or per conversation, the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -43,6 +44,20 @@ class TurnOrder:
             legal = legal.when(state == last, role.isin(*roles))
         return legal.otherwise(False)
 
+    def run(self, roles: Column) -> Column:
+        """Feed the machine an array of roles. Returns its last ``state`` and the first ``fault``.
+
+        The fault is the place, from 1, of the first role that may not speak; null if there is none.
+        """
+
+        def step(run: Column, role: Column) -> Column:
+            steps = run["steps"] + 1
+            fault = F.coalesce(run["fault"], F.when(~self.allows(run["state"], role), steps))
+            return F.struct(role.alias("state"), steps.alias("steps"), fault.alias("fault"))
+
+        start = F.expr("struct(string(NULL) AS state, 0 AS steps, int(NULL) AS fault)")
+        return F.aggregate(roles, start, step)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -120,6 +135,10 @@ def _place() -> Column:
     return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role")
 
 
+def _without_nulls(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
+
+
 def _with_states(turns: DataFrame) -> DataFrame:
     """Add the ``state`` in which each turn finds the machine."""
     turns = turns.withColumn("slice", F.floor(F.col("turn") / SLICE_TURNS))
@@ -141,12 +160,11 @@ def format_turns(
     their ``turn`` and ``role``. Turns that are not ``legal`` are formatted all the same.
 
     A null role or text is empty, and texts of any length are kept whole. Null turn numbers come last,
-    and ties go by role and then by segments. A repeated row is one more turn. Rows with a null
+    and ties go by role and then by text. A repeated row is one more turn. Rows with a null
     id are one conversation. Other columns are ignored, and no rows give no rows.
     """
     role, text = F.col("role"), F.col("text")
-    turns = turns.select("conv_id", "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
-    return _with_states(turns).select(
+    return _with_states(_without_nulls(turns)).select(
         "conv_id",
         _place().alias("place"),
         order.allows(F.col("state"), role).alias("legal"),
@@ -157,23 +175,28 @@ def format_turns(
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), order: TurnOrder = TurnOrder()
 ) -> DataFrame:
-    """Join the rows of :func:`format_turns`, whose odd cases apply, into one example per conversation.
+    """Check and format turns as :func:`format_turns` does, odd cases included, into whole examples.
 
     Returns (conv_id, n_turns, valid, complete, first_illegal_turn, segments, formatted). It is
     ``valid`` if every turn is legal, and ``complete`` if it also ends with a closing role. An example
     is one row; for a conversation too long for that, store the turns instead.
     """
-    illegal = F.when(~F.col("legal"), F.col("place"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "segments")))
-    joined = (
-        format_turns(turns, template, order)
+    in_order = F.sort_array(F.collect_list(_place().withField("text", F.col("text"))))
+    run = F.col("run")
+    valid = run["fault"].isNull()
+    segments = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
+    return (
+        _without_nulls(turns)
         .groupBy("conv_id")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.bool_and("legal").alias("valid"),
-            (F.bool_and("legal") & F.max("place")["role"].isin(*order.closing)).alias("complete"),
-            F.min(illegal)["turn"].alias("first_illegal_turn"),
-            F.flatten(in_order["segments"]).alias("segments"),
+        .agg(in_order.alias("turns"))
+        .withColumn("run", order.run(F.col("turns.role")))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            valid.alias("valid"),
+            (valid & run["state"].isin(*order.closing)).alias("complete"),
+            F.element_at("turns.turn", run["fault"]).alias("first_illegal_turn"),
+            F.flatten(segments).alias("segments"),
         )
+        .withColumn("formatted", F.array_join("segments.text", ""))
     )
-    return joined.withColumn("formatted", F.array_join("segments.text", ""))
