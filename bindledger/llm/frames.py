@@ -12,6 +12,9 @@ from bindledger.operators.relational import attach
 from bindledger.session import apply_defaults
 from bindledger.sources.workspace import stage
 
+# A full tile has about this many members in the sample by which buckets are sized.
+_SAMPLED_PER_TILE = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the whole Parquet table ``name`` of a data folder."""
@@ -83,16 +86,28 @@ def with_stored_order(rows: DataFrame, name: str, max_broadcast_files: int = 500
     return placed.select(numbered).select("row.*")
 
 
-def cut_into_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Gather (bucket, member) rows into (bucket, tile, tiles, members), sorted by member.
+def deal_into_tiles(entries: DataFrame, tile_size: int, max_broadcast_buckets: int = 500_000) -> DataFrame:
+    """Add to (bucket, member) rows their ``tile`` among the ``tiles`` of their bucket.
 
-    A bucket of any size is dealt by hash into as many ``tiles`` as keep each near ``tile_size``
-    members or below. The members of a bucket must differ from each other.
+    A bucket of any size is dealt by hash into as many tiles as keep each near ``tile_size`` members or
+    below. The members of a bucket must differ from each other. Sizes are estimated from a sample, which
+    only decides how the work is divided. The rows themselves are not shuffled unless more than
+    ``max_broadcast_buckets`` buckets need several tiles.
     """
-    counts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    return (
-        attach(entries, counts.where("tiles > 1"), ["bucket"])
-        .fillna({"tiles": 1})
-        .groupBy("bucket", F.pmod(F.xxhash64("member"), "tiles").alias("tile"), "tiles")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-    )
+    stride = max(1, tile_size // _SAMPLED_PER_TILE)
+    sampled = entries.where(F.pmod(F.xxhash64(F.lit(stride), "member"), F.lit(stride)) == 0)
+    counts = sampled.groupBy("bucket").agg(F.ceil(F.count("*") * stride / tile_size).alias("tiles"))
+    large = broadcast_if_few(counts.where("tiles > 1"), max_broadcast_buckets, "large-buckets")
+    dealt = attach(entries, large, ["bucket"]).fillna({"tiles": 1})
+    return dealt.withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
+
+
+def gather_tiles(dealt: DataFrame) -> DataFrame:
+    """Gather the rows of :func:`deal_into_tiles` into (bucket, tile, tiles, members), sorted by member."""
+    members = F.sort_array(F.collect_list("member")).alias("members")
+    return dealt.groupBy("bucket", "tile", "tiles").agg(members)
+
+
+def cut_into_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Deal (bucket, member) rows into tiles of about ``tile_size`` at most, and gather all of these."""
+    return gather_tiles(deal_into_tiles(entries, tile_size))

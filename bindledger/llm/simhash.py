@@ -2,20 +2,24 @@
 
 Flipping one bit changes a population count by one, so two fingerprints whose counts differ by more
 than the radius cannot be linked. The same holds, and prunes far more, for the counts of a
-fingerprint's segments with their differences added up. Distinct fingerprints are tiled by these
-counts, tile pairs that are too far apart are never formed, and every other tile pair is compared in
-full with exclusive-or and bit counts. No link is missed.
+fingerprint's segments with their differences added up. This is used twice:
 
-At radius 3 this compares about 46% of all pairs with one segment, 4% with four and 0.1% with
-eight. More segments also mean more and smaller tiles, so their number follows the size of the corpus.
-The work stays quadratic in the number of distinct fingerprints.
+1. Spark bundles the distinct fingerprints by the counts of a few segments, and brings together only
+   the bundles that are close enough.
+2. A task halves further segments until two bundles have fallen into small tiles, skips the tile pairs
+   that are too far apart, and compares every other in full with exclusive-or and bit counts.
+
+No link is missed. Tiles keep their size as the corpus grows, and segments are added with its
+logarithm, so the work for each fingerprint grows like that logarithm to the power of the radius.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from functools import cache, cached_property
+from itertools import islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +31,36 @@ from bindledger.llm.frames import broadcast_if_few, cut_into_tiles
 from bindledger.llm.groups import spanning_links, with_component_ids
 from bindledger.llm.workers import numpy_lists, prepare_workers, utf8
 from bindledger.operators.relational import attach
+from bindledger.session import shuffle_partitions
 from bindledger.sources.workspace import stage
 
 # A bucket holds the segments' population counts as the digits of a number in this base.
 _BASE = 128
-# From this many distinct fingerprints on, eight segments cost less than four.
-_MANY_FINGERPRINTS = 30_000_000
+# As many such digits as fit into a long.
+_MAX_BUCKET_SEGMENTS = 9
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """How texts are fingerprinted and linked. ``segments`` and ``tile_size`` only change the cost."""
+    """How texts are fingerprinted and linked.
+
+    The last three settings only change the cost. Fingerprints travel in bundles of about ``bundle_size``
+    at most, by the counts of ``segments``, and are compared in tiles of about ``tile_size``.
+    """
 
     shingle_words: int = 3
     radius: int = 3
     seed: int = 42
     segments: int | None = None
-    tile_size: int = 1024
+    tile_size: int = 256
+    bundle_size: int = 65_536
 
     def __post_init__(self) -> None:
-        if self.segments not in (None, 1, 2, 4, 8):
-            raise ValueError("segments must be 1, 2, 4 or 8")
-        if not 0 <= self.radius < 64 or self.shingle_words < 1 or self.tile_size < 1:
-            raise ValueError("radius must be 0 to 63, and shingle_words and tile_size positive")
+        if self.segments is not None and not 1 <= self.segments <= _MAX_BUCKET_SEGMENTS:
+            raise ValueError(f"segments must be 1 to {_MAX_BUCKET_SEGMENTS}")
+        if not 0 <= self.radius < 64 or min(self.shingle_words, self.tile_size, self.bundle_size) < 1:
+            raise ValueError("radius must be 0 to 63, and shingle_words and the sizes positive")
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the hashes of the text's shingles, as a signed long."""
@@ -65,12 +75,71 @@ class SimHash:
         return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def _bucket(fingerprint: Column, segments: int) -> Column:
+@cache
+def _masks(segments: int) -> tuple[int, ...]:
+    """The bits of each of so many segments. With one more, the first is halved and comes last."""
     if segments == 1:
-        return F.bit_count(fingerprint).cast("long")
-    width = 64 // segments
-    parts = (F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(2**width - 1) for i in range(segments))
-    return sum(F.bit_count(part).cast("long") * _BASE**i for i, part in enumerate(parts))
+        return (2**64 - 1,)
+    widest, *others = _masks(segments - 1)
+    low = widest & widest >> widest.bit_count() // 2
+    return *others, low, widest ^ low
+
+
+@dataclass
+class _Tile:
+    """Distinct unsigned fingerprints that agree in the population counts of all ``segments``."""
+
+    members: np.ndarray
+    segments: int
+
+    @cached_property
+    def parts(self) -> list[tuple[int, int, _Tile]]:
+        """The tiles of one more segment, each after its counts in the two new halves."""
+        *_, low, high = _masks(self.segments + 1)
+        total = (int(self.members[0]) & (low | high)).bit_count()
+        counts = np.bitwise_count(self.members & np.uint64(low))
+        return [
+            (count, total - count, _Tile(self.members[counts == count], self.segments + 1))
+            for count in np.flatnonzero(np.bincount(counts)).tolist()
+        ]
+
+
+def close_tiles(
+    members: np.ndarray, others: np.ndarray, segments: int, settings: SimHash
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut two bundles into tiles, and yield the tile pairs that the population counts cannot rule out."""
+
+    def descend(one: _Tile, other: _Tile, apart: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if len(one.members) * len(other.members) <= settings.tile_size**2:
+            yield one.members, other.members
+            return
+        for (low, high, part), (other_low, other_high, other_part) in product(one.parts, other.parts):
+            # Differences of opposite sign hid each other while the two halves were counted as one.
+            low, high = low - other_low, high - other_high
+            further = apart + abs(low) + abs(high) - abs(low + high)
+            if further <= settings.radius:
+                yield from descend(part, other_part, further)
+
+    one, other = (_Tile(bundle.view(np.uint64), segments) for bundle in (members, others))
+    a, b = int(one.members[0]), int(other.members[0])
+    apart = sum(abs((a & mask).bit_count() - (b & mask).bit_count()) for mask in _masks(segments))
+    return descend(one, other, apart)
+
+
+def _segments_for(fingerprints: int, bundle_size: int) -> int:
+    """The fewest segments at which a random fingerprint's bucket is expected to fit into one bundle."""
+    for segments in range(1, _MAX_BUCKET_SEGMENTS):
+        widths = map(int.bit_count, _masks(segments))
+        share = math.prod(math.comb(2 * width, width) / 4**width for width in widths)
+        if fingerprints * share <= bundle_size:
+            return segments
+    return _MAX_BUCKET_SEGMENTS
+
+
+def _bucket(fingerprint: Column, segments: int) -> Column:
+    signed = np.array(_masks(segments), np.uint64).view(np.int64).tolist()
+    counts = (F.bit_count(fingerprint.bitwiseAND(mask)).cast("long") for mask in signed)
+    return sum(count * _BASE**i for i, count in enumerate(counts))
 
 
 def _bucket_steps(segments: int, radius: int) -> list[int]:
@@ -84,41 +153,46 @@ def _bucket_steps(segments: int, radius: int) -> list[int]:
     ]
 
 
-def _tile_pairs(tiles: DataFrame, segments: int, radius: int) -> DataFrame:
-    """Each unordered pair of tiles that the population counts cannot rule out, as (members, others)."""
+def _bundle_pairs(bundles: DataFrame, segments: int, radius: int) -> DataFrame:
+    """Each unordered pair of bundles that the population counts cannot rule out, as (members, others)."""
     steps = sorted({step for step in _bucket_steps(segments, radius) if step >= 0})
-    partners = tiles.selectExpr("bucket AS other_bucket", "tile AS other_tile", "members AS others")
+    partners = bundles.selectExpr("bucket AS other_bucket", "tile AS other_tile", "members AS others")
     pairs = (
-        tiles.select("bucket", "tile", F.explode(F.lit(steps)).alias("step"))
+        bundles.select("bucket", "tile", F.explode(F.lit(steps)).alias("step"))
         .selectExpr("bucket", "tile", "bucket + step AS other_bucket")
         .join(partners.drop("others"), "other_bucket")
         .where("bucket < other_bucket OR tile <= other_tile")
     )
-    filled = pairs.join(tiles, ["bucket", "tile"]).join(partners, ["other_bucket", "other_tile"])
+    filled = pairs.join(bundles, ["bucket", "tile"]).join(partners, ["other_bucket", "other_tile"])
     return filled.select("members", "others")
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links (a, b) that connect the distinct longs in column ``node`` just as all close pairs would."""
-    prepare_workers(fingerprints.sparkSession)
+    spark, count = fingerprints.sparkSession, fingerprints.count()
+    prepare_workers(spark)
+    bundle_size = min(settings.bundle_size, max(settings.tile_size, count // shuffle_partitions(spark)))
+    segments = settings.segments or _segments_for(count, bundle_size)
+
+    def stars_between(members: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for one, other in close_tiles(members, others, segments, settings):
+            distance = np.bitwise_count(one[:, None] ^ other)
+            # A fingerprint's distance of 0 from itself wraps round to 255.
+            close = np.flatnonzero(distance - np.uint8(1) < settings.radius)
+            if len(close):
+                yield spanning_links(one[close // len(other)], other[close % len(other)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stars = []
-            for members, others in zip(numpy_lists(batch["members"]), numpy_lists(batch["others"])):
-                distance = np.bitwise_count(members.view(np.uint64)[:, None] ^ others.view(np.uint64))
-                # A fingerprint's distance of 0 from itself wraps round to 255.
-                rows, columns = np.nonzero(distance - np.uint8(1) < settings.radius)
-                if len(rows):
-                    stars.append(spanning_links(members[rows], others[columns]))
-            if stars:
-                yield pa.record_batch(list(spanning_links(*np.hstack(stars))), names=["a", "b"])
-
-    segments = settings.segments or (4 if fingerprints.count() < _MANY_FINGERPRINTS else 8)
+            pairs = zip(numpy_lists(batch["members"]), numpy_lists(batch["others"]))
+            if stars := [star for pair in pairs for star in stars_between(*pair)]:
+                links = spanning_links(*np.hstack(stars).view(np.int64))
+                yield pa.record_batch(list(links), names=["a", "b"])
+
     node = F.col("node")
     entries = fingerprints.select(_bucket(node, segments).alias("bucket"), node.alias("member"))
-    tiles = stage(cut_into_tiles(entries, settings.tile_size), "fingerprint-tiles")
-    return _tile_pairs(tiles, segments, settings.radius).mapInArrow(compare, "a long, b long")
+    bundles = stage(cut_into_tiles(entries, bundle_size), "fingerprint-bundles")
+    return _bundle_pairs(bundles, segments, settings.radius).mapInArrow(compare, "a long, b long")
 
 
 def find_near_copies(

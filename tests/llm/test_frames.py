@@ -6,7 +6,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bindledger.llm.frames import bounded_sample, cut_into_tiles, with_stored_order, with_totals_before
+from bindledger.llm.frames import (
+    bounded_sample,
+    cut_into_tiles,
+    deal_into_tiles,
+    with_stored_order,
+    with_totals_before,
+)
 from bindledger.llm.groups import spanning_links
 from tests.llm.support import least_reachable
 from tests.support import settings
@@ -28,6 +34,12 @@ def test_a_hot_bucket_is_cut_into_bounded_tiles(spark):
     assert max(len(tile.members) for tile in tiles) < 150
 
 
+def test_members_get_the_same_tiles_with_and_without_a_broadcast(spark):
+    entries = spark.range(3000).selectExpr("if(id < 2000, id % 2, id) AS bucket", "id AS member")
+    shuffled, broadcast = (sorted(deal_into_tiles(entries, 100, most).collect()) for most in (0, 2))
+    assert len(shuffled) == 3000 and shuffled == broadcast
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     samples = [bounded_sample(spark.range(5000).repartition(parts), "id", 50, 1) for parts in (1, 7)]
     assert len(samples[0]) == 50 and samples[0] == samples[1]

@@ -2,11 +2,12 @@ import re
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 import xxhash
 
 from bindledger.llm.queries import simhash_groups
-from bindledger.llm.simhash import SimHash, drop_near_copies, find_near_copies, link_fingerprints
+from bindledger.llm.simhash import SimHash, close_tiles, drop_near_copies, find_near_copies, link_fingerprints
 from tests.llm.support import ODD_TEXTS, frame, least_reachable, plan_of, prose, with_clashes
 from tests.support import bag
 
@@ -42,8 +43,11 @@ def test_odd_and_very_long_texts_match_brute_force(spark):
     assert {row.doc_id: row.component_id for row in found} == plain_groups(prints)
 
 
-@pytest.mark.parametrize(("segments", "radius"), [(1, 3), (2, 5), (4, 3), (8, 2), (4, 0)])
-def test_skipping_tiles_loses_no_link(spark, segments, radius):
+@pytest.mark.parametrize(
+    ("segments", "radius", "bundle_size"),
+    [(1, 3, 4), (2, 5, 4), (4, 3, 4), (8, 2, 4), (4, 0, 4), (1, 3, 500), (3, 3, 500), (9, 3, 500)],
+)
+def test_skipping_tiles_loses_no_link(spark, segments, radius, bundle_size):
     random, prints = Random(segments), [0, 2**64 - 1, 2**63, 2**16 - 1]
     prints += [random.getrandbits(64) for _ in range(10)]
     for _ in range(400):
@@ -51,13 +55,32 @@ def test_skipping_tiles_loses_no_link(spark, segments, radius):
             random.choice(prints) ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 6)))
         )
     nodes = {(value + 2**63) % 2**64 - 2**63 for value in prints}
-    links = link_fingerprints(
-        frame(spark, zip(nodes), "node long"), SimHash(radius=radius, segments=segments, tile_size=4)
-    )
+    settings = SimHash(radius=radius, segments=segments, tile_size=4, bundle_size=bundle_size)
+    links = link_fingerprints(frame(spark, zip(nodes), "node long"), settings)
     assert least_reachable(nodes, links.collect()) == plain_groups({node: node for node in nodes}, radius)
     assert not re.search("Cartesian|NestedLoop", plan_of(links))
 
 
+@pytest.mark.parametrize("other_count", [2, 3, 4, 5])
+def test_tiles_of_one_fingerprint_keep_every_close_pair(other_count):
+    bits = [1 << bit for bit in (0, 1, 2, 7, 15, 16, 31, 32, 62, 63)]
+    members, others = ([sum(chosen) for chosen in combinations(bits, count)] for count in (2, other_count))
+    tiles = close_tiles(np.array(members, np.uint64), np.array(others, np.uint64), 1, SimHash(tile_size=1))
+    compared = {(one.item(), other.item()) for one, other in tiles}
+    assert compared >= {(a, b) for a in members for b in others if (a ^ b).bit_count() <= 3}
+
+
+def test_the_share_of_pairs_that_is_compared_falls_as_the_corpus_grows():
+    prints = np.random.default_rng(0).integers(0, 2**64, 640_000, np.uint64)
+
+    def share(corpus):
+        members, others = (corpus[np.bitwise_count(corpus) == count] for count in (31, 33))
+        compared = sum(len(one) * len(other) for one, other in close_tiles(members, others, 1, SimHash()))
+        return compared / (len(members) * len(others))
+
+    assert share(prints) < share(prints[:40_000]) / 4
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     nodes = [(1 << a | 1 << b,) for a, b in combinations(range(16), 2)]
     assert link_fingerprints(frame(spark, nodes, "node long")).count() == len(nodes) - 1
