@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.llm.frames import bounded_sample, cut_into_tiles
+from bindledger.llm.frames import bounded_sample, broadcast_if_few, deal_into_tiles, gather_tiles
 from bindledger.llm.groups import spanning_links, with_component_ids
 from bindledger.llm.workers import numpy_lists, prepare_workers
 from bindledger.operators.relational import attach
@@ -36,6 +36,8 @@ _SIGNATURE_BITS = 63
 _MAX_CENTRE = 0.7
 # Codes are made from this many principal components at most.
 _MAX_AXES = 128
+# The most node numbers that are ever broadcast.
+_MAX_BROADCAST_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -138,6 +140,42 @@ class Coder:
         return code(vector)
 
 
+def may_have_neighbour(buckets: np.ndarray, signatures: np.ndarray, radius: int) -> np.ndarray:
+    """Which entries, given ascending bucket numbers, have a signature within ``radius`` in their bucket.
+
+    The first and the last bucket may go on beyond these entries, so all of their members count.
+    """
+    found = (buckets == buckets[:1]) | (buckets == buckets[-1:])
+    a = b = np.flatnonzero(~found)
+    while len(a):
+        together = buckets[a] == buckets[b + 1]
+        a, b = a[together], b[together] + 1
+        close = np.bitwise_count(signatures[a] ^ signatures[b]) <= radius
+        found[a[close]] = found[b[close]] = True
+    return found
+
+
+def _without_chance_collisions(dealt: DataFrame, radius: int) -> DataFrame:
+    """Drop the members that have no close signature in their bucket, unless that has several tiles.
+
+    That is nearly all of them, so the tables are shuffled once as flat rows and never gathered whole.
+    """
+    bucket = ["key", "table", "dimension"]
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            borders = [np.diff(batch[name].to_numpy(), prepend=0) != 0 for name in (*bucket, "tile")]
+            numbers = np.any(borders, axis=0).cumsum()
+            found = may_have_neighbour(numbers, batch["signature"].to_numpy(), radius)
+            yield batch.filter(found | (batch["tiles"].to_numpy() > 1))
+
+    flat = dealt.select("bucket.*", "member.*", "tile", "tiles")
+    ordered = flat.repartition(*bucket, "tile").sortWithinPartitions(*bucket, "tile")
+    sifted = ordered.mapInArrow(sift, flat.schema)
+    member = F.struct("node", "signature").alias("member")
+    return sifted.select(F.struct(bucket).alias("bucket"), member, "tile", "tiles")
+
+
 def _candidate_blocks(coded: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Blocks (table, lefts, rights) of nodes that share a bucket and have a close signature in it.
 
@@ -147,7 +185,8 @@ def _candidate_blocks(coded: DataFrame, radius: int, tile_size: int) -> DataFram
     entries = entries.selectExpr(
         "struct(table, key, dimension) AS bucket", "struct(node, signature) AS member"
     )
-    tiles = stage(cut_into_tiles(entries, tile_size).where("tiles > 1 OR size(members) > 1"), "code-tiles")
+    tiles = gather_tiles(_without_chance_collisions(deal_into_tiles(entries, tile_size), radius))
+    tiles = stage(tiles.where("tiles > 1 OR size(members) > 1"), "code-tiles")
 
     def with_neighbour(these: str, those: str) -> str:
         close = f"one.node != other.node AND bit_count(one.signature ^ other.signature) <= {radius}"
@@ -170,15 +209,18 @@ def _candidate_blocks(coded: DataFrame, radius: int, tile_size: int) -> DataFram
     return blocks.groupBy("lefts", "rights").agg(F.min("table").alias("table"))
 
 
-def _with_vectors(blocks: DataFrame, coded: DataFrame) -> DataFrame:
-    """Each block as (table, members), a member having its ``side``, code, copies and vector."""
+def _with_vectors(blocks: DataFrame, coded: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each stored block as (table, members), a member having its ``side``, code, copies and vector."""
     # A node is in one tile per table, so the first node of each side identifies a block.
     seats = blocks.selectExpr(
         "struct(table, lefts[0], get(rights, 0)) AS block",
         "posexplode(array(lefts, rights)) AS (side, nodes)",
     ).selectExpr("block", "side", "explode(nodes) AS node")
     member = F.struct("side", "node", "copies", "signature", "keys", "vector")
-    filled = seats.join(coded, "node").groupBy("block").agg(F.collect_list(member).alias("members"))
+    seated = broadcast_if_few(seats.select("node").distinct(), _MAX_BROADCAST_NODES, "candidates")
+    codes, vectors = (rows.join(seated, "node", "semi") for rows in (coded, nodes))
+    filled = seats.join(codes.join(vectors, "node"), "node")
+    filled = filled.groupBy("block").agg(F.collect_list(member).alias("members"))
     return filled.select("block.table", "members")
 
 
@@ -256,11 +298,10 @@ def find_embedding_copies(
     sample = bounded_sample(nodes.select("digest", "vector"), "digest", settings.sample_size, settings.seed)
     coder = Coder.fit([np.array(row.vector) for row in sample], nodes.count(), settings)
     coded = nodes.withColumn("code", coder.code(F.col("vector")))
-    coded = stage(
-        coded.selectExpr("node", "copies", "vector", "size(vector) AS dimension", "code.*"), "codes"
-    )
+    coded = stage(coded.selectExpr("node", "size(vector) AS dimension", "code.*"), "codes")
 
-    blocks = _with_vectors(_candidate_blocks(coded, coder.radius, settings.tile_size), coded)
+    blocks = stage(_candidate_blocks(coded, coder.radius, settings.tile_size), "blocks")
+    blocks = _with_vectors(blocks, coded, nodes)
     found = stage(_rerank(blocks, settings.threshold, coder.radius), "links")
     links = found.where("node != root").selectExpr("root AS a", "node AS b")
     groups = with_component_ids(nodes.drop("vector"), links).join(

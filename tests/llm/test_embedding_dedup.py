@@ -1,7 +1,15 @@
 import numpy as np
 import pytest
-
-from bindledger.llm.embedding_dedup import Coder, Quantisation, find_embedding_copies, learn_rotation
+from hypothesis import given
+from hypothesis import strategies as st
+
+from bindledger.llm.embedding_dedup import (
+    Coder,
+    Quantisation,
+    find_embedding_copies,
+    learn_rotation,
+    may_have_neighbour,
+)
 from bindledger.llm.queries import embedding_groups
 from tests.llm.support import frame, least_reachable, with_clashes
 from tests.support import bag
@@ -64,6 +72,17 @@ def test_a_hot_group_is_counted_exactly_across_tiles(spark):
     assert bag(found) == bag(brute_force(vectors))
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 255)), max_size=30).map(sorted))
+def test_only_entries_that_certainly_have_no_neighbour_are_sifted_out(entries):
+    buckets, signatures = np.array(entries, np.int64).reshape(-1, 2).T
+    expected = [
+        bucket in (entries[0][0], entries[-1][0])
+        or sum(bucket == other and (signature ^ bits).bit_count() <= 2 for other, bits in entries) > 1
+        for bucket, signature in entries
+    ]
+    assert may_have_neighbour(buckets, signatures, 2).tolist() == expected
+
+
 def test_the_rotation_lowers_the_rounding_error_and_the_bits_are_balanced():
     random = np.random.default_rng(3)
     points = random.normal(size=(2000, 16)) * np.linspace(0.2, 2, 16)
