@@ -47,8 +47,8 @@ class DailyTable:
         first, last = (F.lit(end).cast(rows.schema[self.time].dataType) for end in span)
         schema = columns.withColumns({self.time: first, self.day: F.lit(0)}).schema
         stored = store.spark.read.schema(schema).option("basePath", store.path(self.name)).parquet(pattern)
-        near = is_among(self.day, days) & F.col(self.time).between(first, last)
-        return stored.where(near).select(columns.columns)
+        in_span = F.col(self.time).between(first, last) | F.isnull(self.time)
+        return stored.where(is_among(self.day, days) & in_span).select(columns.columns)
 
     def lacking(self, store: Store, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose identity is not stored yet."""

@@ -44,6 +44,13 @@ def test_a_later_append_reads_only_the_days_of_its_own_rows(spark, out):
     assert bag(store.read("visits", "id bigint")) == bag(spark.range(42))
 
 
+def test_a_row_without_a_time_is_appended_only_once(spark, out):
+    store, rows = Store(spark, out), visits(spark, 0, 3).union(spark.sql("SELECT 3, NULL"))
+    for _ in range(2):
+        VISITS.append_new(store, rows)
+    assert bag(store.read("visits", "id bigint")) == bag(spark.range(4))
+
+
 def test_a_stopped_step_is_completed_with_its_own_rows_and_only_once(spark, out):
     applied = []
 
