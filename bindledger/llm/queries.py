@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +14,16 @@ from pyspark.sql import functions as F
 
 from bindledger.llm import bpe, mixing, quality, token_files
 from bindledger.llm.chat import ChatTemplate, format_conversations
+from bindledger.llm.decontamination import Benchmark, find_contamination
 from bindledger.llm.embedding_dedup import find_embedding_copies
 from bindledger.llm.exact_dedup import find_exact_copies
-from bindledger.llm.frames import read_corpus_table
+from bindledger.llm.filter_audit import LaterCopy, audit_orders, store_failing_ids
+from bindledger.llm.frames import read_corpus_table, text_or_empty
 from bindledger.llm.html_extraction import extract_main_text, train_labeller
+from bindledger.llm.prefix_trie import build_prefix_trie
 from bindledger.llm.simhash import find_near_copies
 from bindledger.llm.token_counts import count_tokens, read_piece_scores
-from bindledger.llm.workers import numpy_lists, tokenizer_file
+from bindledger.llm.workers import numpy_lists, prepare_workers, tokenizer_file
 from bindledger.operators.relational import attach
 from bindledger.sources.workspace import new_folder, stage
 
@@ -38,6 +45,74 @@ FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           list_filter([
+               if(len(words) < 200, 'A', NULL),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', NULL),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)
+           ], lambda letter: letter IS NOT NULL) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM worded
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), steps AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS places(step)
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+), fates AS (
+    SELECT *, list_contains(fails, filter_order[step]) AS here,
+           list_has_any(fails, string_split(left(filter_order, step - 1), '')) AS earlier
+    FROM judged, steps
+), counts AS (
+    SELECT part, filter_order, step,
+           count(*) FILTER (NOT here AND NOT earlier) AS kept,
+           count(*) FILTER (here AND NOT earlier) AS removed,
+           count(*) FILTER (here AND earlier) AS redundant,
+           count(*) FILTER (here AND len(fails) = 1) AS unique_fails,
+           count(*) FILTER (here AND NOT earlier AND good) AS good_lost,
+           count(*) FILTER (here AND NOT earlier AND toxic) AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH worded AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT coalesce(item_id::VARCHAR, '') AS item, text FROM benchmark)
+), item_windows AS (
+    SELECT DISTINCT item, width, array_to_string(words[start:start + width - 1], ' ') AS gram
+    FROM (SELECT item, words, least(len(words), 10) AS width, unnest(range(1, len(words) - width + 2)) AS start
+          FROM worded WHERE item IS NOT NULL AND len(words) > 0)
+), document_windows AS (
+    SELECT doc_id, start, array_to_string(words[start:start + width - 1], ' ') AS gram
+    FROM (SELECT doc_id, words, width, unnest(range(1, len(words) - width + 2)) AS start
+          FROM worded, (SELECT DISTINCT width FROM item_windows) WHERE item IS NULL)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS place
+          FROM document_windows JOIN item_windows USING (gram))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id)
+WHERE item IS NULL
+"""
+
 
 def is_held_out() -> Column:
     """Whether a row's ``doc_id`` is in the fifth whose labels are never learnt from."""
@@ -144,3 +219,83 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         "valid",
         "complete",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What five filters keep, remove, repeat and lose of each source, in every order.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with certain symbols,
+    and E later copies.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "source", text_or_empty("text").alias("text")
+    )
+    worded = docs.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    words = F.size("words").cast("long")
+    filters = {
+        "A": words < 200,
+        "B": 2 * F.size(F.array_distinct("words")).cast("long") < words,
+        "C": 50 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": LaterCopy("text"),
+    }
+    labels = read_corpus_table(spark, data_dir, "labels")
+    labelled = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_orders(store_failing_ids(worded, filters, output_dir), labelled)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark, and of which items."""
+    benchmark = Benchmark.of(read_corpus_table(spark, data_dir, "benchmark"))
+    return find_contamination(read_corpus_table(spark, data_dir, "documents"), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash each node's consecutive runs of ids as one comma-joined text, holding a batch at a time."""
+
+    def digests() -> Iterator[tuple[str, str]]:
+        runs = (run for batch in batches for run in zip(*batch.to_pydict().values()))
+        for node, of_node in groupby(runs, itemgetter(0)):
+            digest = hashlib.sha256()
+            for number, (_, ids) in enumerate(of_node):
+                digest.update(b"," * bool(number) + ids.encode())
+            yield node, digest.hexdigest()
+
+    for rows in batched(digests(), 10_000):
+        yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["node", "ends_sha256"])
+
+
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """The SHA-256 of the ascending ids that end at each node; a null id is spelt as the empty text.
+
+    A digest cannot be computed in parts, but its input can. All tasks spell runs of at most 4,096 ids, and
+    those are streamed through the hash, so no row or task ever holds a node's whole list.
+    """
+    spelt = "array_join(transform(sort_array(collect_list(struct(conv_id))), one -> string(one.conv_id)), ',')"
+    runs = ends.groupBy("node", F.shiftright("conv_id", 12).alias("run")).agg(F.expr(spelt).alias("ids"))
+    in_order = runs.repartition("node").sortWithinPartitions("node", "run").selectExpr("string(node)", "ids")
+    prepare_workers(ends.sparkSession)
+    digests = in_order.mapInArrow(_digest_runs, "node string, ends_sha256 string")
+    return digests.withColumn("node", F.col("node").cast(ends.schema["node"].dataType))
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of every node in the trie of conversations, and a digest of those that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes.join(_end_digests(trie.ends), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        "nvl(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )

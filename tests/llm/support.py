@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from hashlib import sha256
 from random import Random
 
 from pyarrow import Table
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string, source string"
+TURNS = "conv_id long, turn long, role string, text string"
 
 ODD_TEXTS = [
     None,
@@ -65,6 +67,30 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def plain_trie(conversations: Mapping[int | None, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """The figures and the digest of each node, by inserting (role, text) paths one at a time."""
+    numbers, members, ends = {(None, ("", "")): 0}, {}, {}
+    for conv_id in sorted(conversations, key=lambda one: (one is not None, one)):
+        path = [0]
+        for turn in conversations[conv_id]:
+            path.append(numbers.setdefault((path[-1], turn), len(numbers)))
+        for node in path:
+            members.setdefault(node, []).append(conv_id)
+        ends.setdefault(path[-1], []).append("" if conv_id is None else str(conv_id))
+    depths, below, rows = {None: -1}, {}, []
+    for (parent, _), node in numbers.items():
+        depths[node] = depths[parent] + 1
+    for (parent, (_, text)), node in reversed(numbers.items()):
+        children, own = below.get(node, []), members[node]
+        leaves = sum(leaves for leaves, _ in children) or 1
+        saved = (len(own) - 1) * len(text) + sum(saved for _, saved in children)
+        below.setdefault(parent, []).append((leaves, saved))
+        digest = sha256(",".join(ends.get(node, [])).encode()).hexdigest()
+        above = members[parent][0] if node else None
+        rows.append((own[0], depths[node], above, len(own), len(children), leaves, saved, digest))
+    return rows
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
