@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import as_double, only_if, shown, summed
 from bindledger.functions.dates import (
     cycle_close,
     day_number,
@@ -16,7 +17,7 @@ from bindledger.functions.dates import (
     month_number,
     month_start,
 )
-from bindledger.functions.money import as_double, bind_ratio, or_zero
+from bindledger.functions.money import bind_ratio, or_zero
 from bindledger.functions.text import is_filled
 from bindledger.operators.bills import BILL
 from bindledger.operators.cycles import CYCLE, LOG_TYPES
@@ -32,30 +33,23 @@ def _close_date() -> Column:
 
 def statements(bills: DataFrame) -> DataFrame:
     """One line per agency and month with both report types, which are judged separately."""
-
-    def of_type(log_type: str, name: str) -> Column:
-        return F.max(F.when(F.col("log_type") == log_type, F.col(name)))
-
+    of_type = {kind: F.col("log_type") == kind for kind in LOG_TYPES}
     months = (
         bills.where(F.col("log_type").isin(*LOG_TYPES))
         .groupBy("producercode", "order_month")
         .agg(
             _close_date().alias("close_date"),
-            *(of_type(kind, "ratio").alias(f"{kind}_ratio") for kind in LOG_TYPES),
+            *(F.max(F.when(of_type[kind], F.col("ratio"))).alias(f"{kind}_ratio") for kind in LOG_TYPES),
             *(
-                or_zero(of_type(kind, "totalamount")).cast("double").alias(f"{kind}_amount")
+                shown(summed(only_if(of_type[kind], "totalamount"))).alias(f"{kind}_amount")
                 for kind in LOG_TYPES
             ),
-            F.sum("totalamount").alias("total_due"),
+            summed("totalamount").alias("total_due"),
         )
     )
     year = Window.partitionBy("producercode", F.expr("order_month div 100")).orderBy("order_month")
-    return months.withColumns(
-        {
-            "total_due": F.col("total_due").cast("double"),
-            "year_to_date": F.sum("total_due").over(year).cast("double"),
-        }
-    )
+    due = {"total_due": shown("total_due"), "year_to_date": shown(summed("total_due", year))}
+    return months.withColumns(due)
 
 
 def shortfalls(bills: DataFrame, log: DataFrame, threshold: int) -> DataFrame:
@@ -80,20 +74,22 @@ def shortfalls(bills: DataFrame, log: DataFrame, threshold: int) -> DataFrame:
 
 def largest_bills(bills: DataFrame, places: int) -> DataFrame:
     """The ``places`` largest bills of each cycle, with their share of all that it bills."""
-    owing = shared(bills.where("totalamount > 0").select(*BILL, "ratio", "totalamount"))
-    by_amount = Window.partitionBy(*CYCLE).orderBy(F.desc("totalamount"), "producercode")
+    owing = shared(bills.where(shown("totalamount") > 0).select(*BILL, "ratio", "totalamount"))
+    by_amount = Window.partitionBy(*CYCLE).orderBy(
+        shown("totalamount").desc(), F.desc("totalamount"), "producercode"
+    )
     ranked = owing.withColumn("place", F.row_number().over(by_amount))
-    totals = owing.groupBy(*CYCLE).agg(F.sum("totalamount").alias("cycle_total"))
+    totals = owing.groupBy(*CYCLE).agg(summed("totalamount").alias("cycle_total"))
     return (
         ranked.where(F.col("place") <= places)
         .join(totals, list(CYCLE))
-        .selectExpr(
+        .select(
             *CYCLE,
             "place",
             "producercode",
             "ratio",
-            "double(totalamount) AS totalamount",
-            "double(totalamount) / double(cycle_total) AS cycle_share",
+            as_double("totalamount"),
+            (shown("totalamount") / shown("cycle_total")).alias("cycle_share"),
         )
     )
 
@@ -112,7 +108,7 @@ def streaks(bills: DataFrame, min_months: int) -> DataFrame:
             F.count("*").cast("int").alias("streak_months"),
             F.sum("quotes").alias("quotes"),
             F.sum("binds").alias("binds"),
-            F.sum("totalamount").cast("double").alias("totalamount"),
+            shown(summed("totalamount")).alias("totalamount"),
             F.min("ratio").alias("lowest_ratio"),
         )
         .where(F.col("streak_months") >= min_months)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import as_double, cents, exact, less, only_if, shown, summed
 from bindledger.functions.dates import SHORTEST_MONTH, cycle_close, day_number, month_start
 from bindledger.functions.keys import standard_producer_code
-from bindledger.functions.money import bind_ratio, cents, exact, or_zero, total
+from bindledger.functions.money import bind_ratio, finite
 from bindledger.functions.text import is_filled
 from bindledger.operators.bills import BILL, bill_quotes, charge_quotes
 from bindledger.operators.counters import counter_key
@@ -50,34 +51,34 @@ def charge_gaps(log: DataFrame) -> DataFrame:
     saves = (
         log.where(is_filled("quoteid"))
         .groupBy(*QUOTE, "correlationid", "currenttimestamp", "billingamount")
-        .agg(F.max(exact("totalcharge")).alias("totalcharge"))
+        .agg(F.max(finite("totalcharge")).alias("totalcharge"))
     )
     quotes = saves.groupBy(*QUOTE).agg(
         F.count("*").alias("saves"),
-        total(exact("billingamount")).alias("summed"),
-        or_zero(F.max("totalcharge")).alias("logged"),
+        summed(exact("billingamount")).alias("summed"),
+        exact(F.max("totalcharge")).alias("logged"),
     )
-    return quotes.where("logged != summed").selectExpr(
+    return quotes.select(
         *QUOTE,
         "saves",
-        "double(summed) AS summed_charges",
-        "double(logged) AS logged_total",
-        "double(logged - summed) AS gap",
-    )
+        shown("summed").alias("summed_charges"),
+        shown("logged").alias("logged_total"),
+        shown(less("logged", "summed")).alias("gap"),
+    ).where("gap != 0")
 
 
 def repeated_charges(charges: DataFrame) -> DataFrame:
     """The quotes that were charged in more than one order month."""
     return (
-        charges.where("amount > 0")
+        charges.where(shown("amount") > 0)
         .groupBy(*QUOTE)
         .agg(
             F.count("*").alias("times_billed"),
             F.min("order_month").alias("first_month"),
             F.max("order_month").alias("last_month"),
             F.count_distinct("producercode").alias("producers"),
-            F.sum("amount").cast("double").alias("billed_amount"),
-            F.expr("double(sum(amount) - min_by(amount, order_month)) AS repeat_amount"),
+            shown(summed("amount")).alias("billed_amount"),
+            shown(less(summed("amount"), F.min_by("amount", "order_month"))).alias("repeat_amount"),
         )
         .where("times_billed > 1")
     )
@@ -100,15 +101,15 @@ def policies_of_other_type(charges: DataFrame, log: DataFrame) -> DataFrame:
     charge = [*CYCLE, "quoteid", "producercode", "amount"]
     close = day_number(cycle_close(month_start("order_month")))
     candidates = (
-        charges.where("amount > 0")
-        .select(*charge)
+        charges.select(*charge[:-1], as_double("amount"))
+        .where("amount > 0")
         .join(monthly, "quoteid")
         .where((F.col("other_type") != F.col("log_type")) & (F.col("landed") <= close))
     )
     return (
         keep_greatest(candidates, charge, ranking)
         .where(is_filled("policynumber"))
-        .selectExpr(*charge[:-1], "policynumber AS other_policynumber", "double(amount) AS amount")
+        .selectExpr(*charge[:-1], "policynumber AS other_policynumber", "amount")
     )
 
 
@@ -123,26 +124,26 @@ def transfers(log: DataFrame, threshold: int) -> DataFrame:
         .agg(
             F.count("*").alias("quotes"),
             F.count_if("bound").alias("binds"),
-            F.sum("amount").cast("double").alias("charged_amount"),
+            shown(summed("amount")).alias("charged_amount"),
         )
     )
 
 
 def split_agencies(log: DataFrame, threshold: int) -> DataFrame:
     """The agencies billed under several spellings of their code, and their bill if joined up."""
-    bills = bill_quotes(cycle_quotes(log), threshold, chargeable=total("chargeable"))
+    bills = bill_quotes(cycle_quotes(log), threshold, chargeable=summed("chargeable"))
     joined = bills.groupBy(*CYCLE, standard_producer_code("producercode").alias("producercode")).agg(
         F.count("*").alias("spellings"),
         bind_ratio(F.sum("binds"), F.sum("quotes")).alias("joint_ratio"),
-        F.sum("totalamount").alias("billed"),
-        cents(F.sum("chargeable")).alias("exposure"),
+        summed("totalamount").alias("billed"),
+        cents(summed("chargeable")).alias("exposure"),
     )
-    due = F.when(F.col("joint_ratio") < threshold, F.col("exposure")).otherwise(0)
+    due = only_if(F.col("joint_ratio") < threshold, "exposure")
     return joined.where("spellings > 1").select(
         *BILL,
         "spellings",
         "joint_ratio",
-        F.col("billed").cast("double").alias("billed_amount"),
-        due.cast("double").alias("joint_amount"),
-        (due - F.col("billed")).cast("double").alias("adjustment"),
+        shown("billed").alias("billed_amount"),
+        shown(due).alias("joint_amount"),
+        shown(less(due, "billed")).alias("adjustment"),
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import as_double, cents, exact, less, only_if, shown, summed, times
 from bindledger.functions.dates import MONTHS_TO_CLOSE, month_start
-from bindledger.functions.money import as_double, bind_ratio, cents, exact, or_zero, total
+from bindledger.functions.money import bind_ratio, total
 from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by, landed_early, with_order_month
 from bindledger.operators.quotes import cycle_quotes, in_view, quote_views
@@ -22,18 +23,16 @@ def restatements(log: DataFrame, threshold: int) -> DataFrame:
     bills = bill_quotes(quote_views(rows, views), threshold, [*CYCLE, "view"])
     compared = bills.groupBy(*BILL).agg(
         *(in_view(view, "ratio").alias(f"{view}_ratio") for view in views),
-        *(or_zero(in_view(view, "totalamount")).alias(f"{view}_amount") for view in views),
+        *(summed(only_if(F.col("view") == view, "totalamount")).alias(f"{view}_amount") for view in views),
     )
-    return compared.where(
-        "NOT closed_ratio <=> restated_ratio OR closed_amount != restated_amount"
-    ).selectExpr(
+    return compared.select(
         *BILL,
         "closed_ratio",
         "restated_ratio",
-        "double(closed_amount) AS closed_amount",
-        "double(restated_amount) AS restated_amount",
-        "double(restated_amount - closed_amount) AS adjustment",
-    )
+        as_double("closed_amount"),
+        as_double("restated_amount"),
+        shown(less("restated_amount", "closed_amount")).alias("adjustment"),
+    ).where("NOT closed_ratio <=> restated_ratio OR adjustment != 0")
 
 
 def accruals(log: DataFrame, threshold: int) -> DataFrame:
@@ -42,16 +41,13 @@ def accruals(log: DataFrame, threshold: int) -> DataFrame:
     bills = bill_quotes(quote_views(cycle_rows(log), views), threshold, [*CYCLE, "view"])
 
     def figures(view: int) -> Column:
-        def summed(value: Column) -> Column:
-            return total(F.when(F.col("view") == view, value))
-
+        then = F.col("view") == view
         return F.struct(
             F.lit(view).alias("months_after"),
             F.last_day(F.add_months(month_start("order_month"), view)).alias("as_of"),
-            summed(F.col("quotes")).alias("quotes"),
-            summed(F.col("binds")).alias("binds"),
-            summed(F.col("billed").cast("int")).alias("billed_producers"),
-            summed(F.col("totalamount")).cast("double").alias("accrued_amount"),
+            *(total(F.when(then, F.col(name))).alias(name) for name in ("quotes", "binds")),
+            F.count_if(then & F.col("billed")).alias("billed_producers"),
+            shown(summed(only_if(then, "totalamount"))).alias("accrued_amount"),
         )
 
     month_ends = bills.groupBy(*CYCLE).agg(F.array(*map(figures, views)).alias("month_ends"))
@@ -63,19 +59,16 @@ def sweep_thresholds(bills: DataFrame) -> DataFrame:
     by_ratio = bills.groupBy(*CYCLE, "ratio").agg(
         F.count("*").alias("producers"),
         F.sum(F.col("quotes") - F.col("binds")).alias("unbound"),
-        F.sum("exposure").alias("exposure"),
+        summed("exposure").alias("exposure"),
     )
-
-    def below_threshold(name: str) -> Column:
-        return total(F.when(F.col("ratio") < F.col("threshold"), F.col(name)))
-
+    below = F.col("ratio") < F.col("threshold")
     return (
         by_ratio.withColumn("threshold", F.expr("explode(sequence(0, 100))"))
         .groupBy(*CYCLE, "threshold")
         .agg(
-            below_threshold("producers").alias("billed_producers"),
-            below_threshold("unbound").alias("charged_quotes"),
-            below_threshold("exposure").cast("double").alias("totalamount"),
+            total(F.when(below, F.col("producers"))).alias("billed_producers"),
+            total(F.when(below, F.col("unbound"))).alias("charged_quotes"),
+            shown(summed(only_if(below, "exposure"))).alias("totalamount"),
         )
     )
 
@@ -89,20 +82,21 @@ def roll_up_expenses(log: DataFrame, threshold: int) -> DataFrame:
             F.count("*").alias("quotes"),
             F.count_if("bound").alias("binds"),
             F.sum("drivers").alias("drivers"),
-            total("spend").alias("spend"),
-            total(F.when(F.col("bound"), F.col("spend"))).alias("bound_spend"),
-            total("chargeable").alias("chargeable"),
+            summed("spend").alias("spend"),
+            summed(only_if(F.col("bound"), "spend")).alias("bound_spend"),
+            summed("chargeable").alias("chargeable"),
         )
     )
     is_billed = bind_ratio(F.sum("binds"), F.sum("quotes")) < threshold
     verdicts = by_state.groupBy(*BILL).agg(is_billed.alias("billed"))
-    split = attach(by_state, verdicts, BILL).selectExpr(
+    split = attach(by_state, verdicts, BILL).select(
         "*",
-        "if(billed, chargeable, 0) AS recovered_spend",
-        "if(billed, 0, chargeable) AS absorbed_spend",
+        only_if(F.col("billed"), "chargeable").alias("recovered_spend"),
+        only_if(~F.col("billed"), "chargeable").alias("absorbed_spend"),
     )
     spends = ("spend", "bound_spend", "recovered_spend", "absorbed_spend")
-    sums = [total(name).alias(name) for name in ("quotes", "drivers", *spends)]
+    sums = [total(name).alias(name) for name in ("quotes", "drivers")]
+    sums += [summed(name).alias(name) for name in spends]
     levels = {"log_type": "*", "order_month": 0, "basestate": "*"}
     rolled = with_subtotals(split.groupBy(*levels).agg(*sums), levels, sums)
     return rolled.select("depth", *levels, "quotes", "drivers", *map(as_double, spends))
@@ -113,13 +107,14 @@ def reprice(log: DataFrame, costs: DataFrame, threshold: int) -> DataFrame:
     prices = costs.withColumnRenamed("costperreport", "list_price")
     quotes = cycle_quotes(log, ["basestate"]).withColumn("reporttype", F.upper("log_type"))
     unbound, list_price, logged = ~F.col("bound"), F.col("list_price"), exact("costperreport")
-    at_list_price = F.when(unbound, F.col("drivers") * F.coalesce(list_price, logged))
+    listed = F.when(list_price.isNotNull(), exact(list_price))
+    at_list_price = only_if(unbound, times(F.col("drivers"), F.coalesce(listed, logged)))
     bills = bill_quotes(
         quotes.join(prices, ["basestate", "reporttype"], "left"),
         threshold,
         unlisted_quotes=F.count_if(unbound & list_price.isNull()),
-        repriced_quotes=F.count_if(unbound & (list_price != logged)),
-        repriced_amount=cents(total(at_list_price)),
+        repriced_quotes=F.count_if(unbound & (listed != logged)),
+        repriced_amount=cents(summed(at_list_price)),
     )
     return bills.where("billed").select(
         *BILL,
@@ -127,7 +122,7 @@ def reprice(log: DataFrame, costs: DataFrame, threshold: int) -> DataFrame:
         "repriced_quotes",
         as_double("totalamount"),
         as_double("repriced_amount"),
-        F.expr("double(repriced_amount - totalamount) AS difference"),
+        shown(less("repriced_amount", "totalamount")).alias("difference"),
     )
 
 
@@ -137,7 +132,7 @@ def sample_charges(charges: DataFrame, size: int, seed: int) -> DataFrame:
     Quotes are ranked by a seeded hash of their key, so the draw ignores row order. Spark keeps only
     the best ``size`` of a bill in each task before it shuffles.
     """
-    charged = shared(charges.where("amount > 0").select(*BILL, "quoteid", as_double("amount")))
+    charged = shared(charges.select(*BILL, "quoteid", as_double("amount")).where("amount > 0"))
     by_lot = Window.partitionBy(*BILL).orderBy(F.xxhash64(F.lit(seed), *CYCLE, "quoteid"), "quoteid")
     drawn = charged.withColumn("draw_no", F.row_number().over(by_lot)).where(F.col("draw_no") <= size)
     populations = charged.groupBy(*BILL).agg(F.count("*").alias("population"))
@@ -157,7 +152,7 @@ def forgone_by_waivers(transactions: DataFrame, threshold: int) -> DataFrame:
         LABEL,
         hand_waived=F.count_if(let_off),
         unclear_waivers=F.count_if(let_off & (F.col("waived") != "Y")),
-        in_full=cents(total(F.when(~F.col("bound"), F.col("spend")))),
+        in_full=cents(summed(only_if(~F.col("bound"), "spend"))),
     )
     return bills.where("hand_waived > 0").select(
         *LABEL,
@@ -166,5 +161,5 @@ def forgone_by_waivers(transactions: DataFrame, threshold: int) -> DataFrame:
         "hand_waived",
         "unclear_waivers",
         as_double("totalamount"),
-        F.expr("double(if(billed, in_full - totalamount, 0)) AS forgone_amount"),
+        shown(only_if(F.col("billed"), less("in_full", "totalamount"))).alias("forgone_amount"),
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import shown
 from bindledger.functions.money import or_zero
 from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by
@@ -80,14 +81,15 @@ def _provisional_bills(log: DataFrame, threshold: int) -> DataFrame:
     views = {"provisional": landed_by(0), "final": F.lit(True)}
     bills = bill_quotes(quote_views(cycle_rows(log), views), threshold, [*CYCLE, "view"])
     return (
-        bills.groupBy(*BILL)
+        bills.withColumns({name: shown(name) for name in ("exposure", "totalamount")})
+        .groupBy(*BILL)
         .agg(
             in_view("provisional", "quotes").alias("quotes"),
             in_view("provisional", "binds").alias("binds"),
             (or_zero(in_view("final", "binds")) - in_view("provisional", "binds")).alias("late_binds"),
             F.greatest(in_view("provisional", "exposure"), F.lit(0.0)).alias("exposure"),
-            in_view("provisional", "totalamount").cast("double").alias("provisional_amount"),
-            or_zero(in_view("final", "totalamount")).cast("double").alias("final_amount"),
+            in_view("provisional", "totalamount").alias("provisional_amount"),
+            or_zero(in_view("final", "totalamount")).alias("final_amount"),
         )
         .where("quotes IS NOT NULL")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import exact, finite
+from bindledger.functions.amounts import exact, shown
+from bindledger.functions.money import finite
 from bindledger.functions.text import is_filled
 from bindledger.operators.timeline import Timeline, next_row, overall, previous_row, so_far
 from bindledger.sources.workspace import stage
@@ -18,7 +19,7 @@ _ORDER = SIGHTING[len(MARKET) :]
 
 def priced_rows(log: DataFrame) -> DataFrame:
     """The log rows that show a price in a state at a time, with that ``seen_price`` at four decimals."""
-    price = F.coalesce(exact("costperreport").cast("double"), finite("costperreport"))
+    price = F.when(finite("costperreport").isNotNull(), shown(exact("costperreport")))
     return log.withColumn("seen_price", price).where(is_filled("basestate")).dropna(subset=_ORDER)
 
 

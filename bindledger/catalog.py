@@ -13,6 +13,7 @@ from bindledger.plans import (
     billing,
     changes,
     counters,
+    deliveries,
     disputes,
     estimates,
     finance,
@@ -20,17 +21,19 @@ from bindledger.plans import (
     intake,
     order_log,
     reliability,
+    retention,
 )
+from bindledger.streaming import catch_up, live_path
 from bindledger.streaming import changes as change_streams
 from bindledger.streaming import events as event_streams
 from bindledger.streaming import intake as intake_streams
-from bindledger.streaming import live_path
 from bindledger.streaming import order_log as log_streams
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     billing,
+    deliveries,
     intake,
     changes,
     counters,
@@ -39,12 +42,14 @@ JOB_MODULES = (
     agencies,
     disputes,
     reliability,
+    retention,
     households,
     estimates,
     live_path,
     intake_streams,
     change_streams,
     event_streams,
+    catch_up,
     log_streams,
 )
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from bindledger.catalog import JOBS, Job
 from bindledger.operators.cycles import InvalidRun
 from bindledger.session import build_session, local_settings
+from bindledger.sources.store import TableInUse
 from bindledger.sources.workspace import staging_scope
 from bindledger.streaming.runner import Pace
 
@@ -26,8 +27,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
-    elif isinstance(default, tuple):
+    elif name == "consumers":
         parser.add_argument(flag, nargs="+", choices=default, default=default)
+    elif isinstance(default, tuple) and isinstance(default[0], tuple):
+        parser.add_argument(
+            flag, nargs=len(default[0]), action="append", default=argparse.SUPPRESS, help="may be repeated"
+        )
+    elif isinstance(default, tuple):
+        parser.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
     elif default is None:
         parser.add_argument(flag)
     else:
@@ -67,7 +74,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     with staging_scope(spark):
         try:
             result = job(spark, **options)
-        except (InvalidRun, FileNotFoundError) as error:
+        except (InvalidRun, FileNotFoundError, TableInUse) as error:
             parser.error(str(error))
         if result_dir:
             result.write.parquet(result_dir)

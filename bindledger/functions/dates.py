@@ -5,6 +5,8 @@ Timestamps are ``timestamp_ntz`` values holding UTC. Nothing here depends on the
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,6 +93,18 @@ def at_clock_time(day: Column, clock: Column) -> Column:
     return F.concat(day.cast("string"), F.lit(" "), matching(clock, _CLOCK)).cast("timestamp_ntz")
 
 
+def utc_time(moment: str | None = None) -> Column:
+    """An ISO time, which is UTC unless it has an offset, or else the present.
+
+    In a stream, the present is the start of the micro-batch, and a replay of that batch sees the same.
+    """
+    if moment is None:
+        return F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')")
+    time = datetime.fromisoformat(moment)
+    time = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
 def format_seconds(time: Column | str) -> Column:
     """A time as 'yyyy-MM-dd HH:mm:ss'."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)

@@ -1,7 +1,4 @@
-"""Exact money and the bind ratio.
-
-Money is summed as decimals, so a bill never depends on how the rows were partitioned.
-"""
+"""Plain sums, the type of stored charges, and the bind ratio."""
 
 from __future__ import annotations
 
@@ -11,8 +8,6 @@ from pyspark.sql import functions as F
 from bindledger.functions.text import as_column
 
 MONEY = "decimal(18,4)"
-# A logged amount this large cannot be multiplied and summed exactly.
-TOO_LARGE = 1e20
 
 
 def or_zero(number: Column | str) -> Column:
@@ -31,24 +26,6 @@ def finite(number: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def exact(amount: Column | str) -> Column:
-    """A logged double at four decimals, with room to multiply by any count.
-
-    Null if it is not finite or ``TOO_LARGE``.
-    """
-    return as_column(amount).try_cast("decimal(24,4)")
-
-
-def cents(amount: Column | str) -> Column:
-    """Round an exact amount to cents, half to even."""
-    return F.bround(amount, 2).cast("decimal(34,2)")
-
-
-def as_double(name: str) -> Column:
-    """An exact column as the double that reports show, under the same name."""
-    return F.col(name).cast("double").alias(name)
-
-
 def bind_ratio(binds: Column | str, quotes: Column | str) -> Column:
     """The whole percentage of bound quotes; null unless there are quotes.
 

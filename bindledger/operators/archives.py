@@ -9,16 +9,15 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.dates import parse_iso_date, parse_iso_time
-from bindledger.functions.text import parse_boolean, parse_decimal, parse_whole
+from bindledger.functions.text import parse_boolean, parse_decimal, parse_whole, split_fields
 from bindledger.operators.relational import with_once
 from bindledger.sources.schemas import LOG_COLUMNS
 from bindledger.sources.workspace import stage
 
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
 _PARSERS = {
     "double": parse_decimal,
     "int": parse_whole,
@@ -28,17 +27,6 @@ _PARSERS = {
 }
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, however many there are."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",((?:{_QUOTED})?[^,]*)"), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
-
-
 def text_records(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """One row per non-empty line below a header, with a text column for each of ``names``.
 

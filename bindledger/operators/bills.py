@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import bind_ratio, cents, or_zero, total
+from bindledger.functions.amounts import cents, only_if, summed
+from bindledger.functions.money import bind_ratio
 from bindledger.operators.cycles import CYCLE
 from bindledger.operators.quotes import cycle_quotes
 from bindledger.operators.relational import attach, shared
@@ -22,17 +23,18 @@ def bill_quotes(
     """One bill per ``keys`` and agency.
 
     ``exposure`` is what the agency would pay, in exact cents. It is ``billed``, and owes that as
-    ``totalamount``, if its rounded ``ratio`` is below the threshold; reaching it is enough.
+    ``totalamount``, if its rounded ``ratio`` is below the threshold; reaching it is enough. Both are
+    amounts, which :func:`bindledger.functions.amounts.shown` turns into numbers.
     """
     counted = quotes.groupBy(*keys, "producercode").agg(
         F.count("*").alias("quotes"),
         F.count_if("bound").alias("binds"),
-        cents(total("chargeable")).alias("exposure"),
+        cents(summed("chargeable")).alias("exposure"),
         *(column.alias(name) for name, column in aggregates.items()),
     )
     ratio = bind_ratio("binds", "quotes")
     billed = ratio < threshold
-    owed = F.when(billed, F.col("exposure")).otherwise(0)
+    owed = only_if(billed, "exposure")
     return counted.withColumns({"ratio": ratio, "billed": billed, "totalamount": owed})
 
 
@@ -47,5 +49,5 @@ def charge_quotes(quotes: DataFrame, threshold: int) -> DataFrame:
     ratios = bill_quotes(quotes, threshold).select(*BILL, "ratio", "billed")
     billed = F.col("billed")
     reason = F.when(F.col("bound"), "bound").when(billed, "charged").otherwise("ratio_met")
-    amount = or_zero(F.when(billed, F.col("chargeable")))
+    amount = only_if(billed, "chargeable")
     return attach(quotes, ratios, BILL).withColumns({"reason": reason, "amount": amount})

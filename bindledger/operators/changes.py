@@ -99,11 +99,6 @@ def record_name() -> Column:
     return F.concat_ws("/", *RECORD_ID)
 
 
-def record_number() -> Column:
-    """A record's place in the feed as one number: the low 43 bits of its batch, then 21 for its index."""
-    return F.shiftleft("batch_id", 21).bitwiseXOR(F.col("record_index"))
-
-
 def once_each(records: DataFrame) -> DataFrame:
     """Drop the repeats of records whose batch was delivered again."""
     return records.dropDuplicates(list(RECORD_ID))

@@ -20,6 +20,8 @@ from bindledger.operators.relational import keep_greatest
 
 LOOKUP_PARAMETERS = ("reporttype", "ordermonth", "orderyear", "producercode")
 COUNTS = ("ordercounter", "bindcounter")
+# What events have added to a stored counter.
+ADDITIONS = {name: f"added_{name}" for name in COUNTS}
 # What the counters need to know about an event, beside its item key.
 COUNTED_STATE = (*EVENT_ORDER, "producercode", "order_month", "bound")
 
@@ -63,13 +65,13 @@ def counters_from_log(log: DataFrame) -> DataFrame:
     )
 
 
-def as_stored_counters(counts: DataFrame) -> DataFrame:
-    """Counts by agency and month in the shape that lookups read, with their ``order_month``."""
-    return with_bind_ratio(counts.select(*counter_key("reporttype"), *COUNTS, "order_month"))
+def as_keyed_counts(states: DataFrame) -> DataFrame:
+    """What each quote adds to its counter, under the key that lookups ask for."""
+    return as_counts(states).select(*counter_key("reporttype"), "order_month", *COUNTS)
 
 
 def opening_counters(stored: DataFrame) -> DataFrame:
-    """Stored counters as rows for :func:`gather_additions`. A key without a month has month 0."""
+    """Stored counters as rows for :func:`add_to_counters`. A key without a month has month 0."""
     month, year = (
         F.regexp_extract("sk", r"\AOrderMonth#(\d\d?)#OrderYear#(\d{1,4})#", part).try_cast("int")
         for part in (1, 2)
@@ -78,23 +80,20 @@ def opening_counters(stored: DataFrame) -> DataFrame:
     return stored.select("pk", "sk", or_zero(year * 100 + month).alias("order_month"), opening)
 
 
-def gather_additions(rows: DataFrame) -> DataFrame:
-    """Per counter, its ``opening`` values and the sum of the counts added to it."""
-    sums = (total(name).alias(name) for name in COUNTS)
-    counters = rows.groupBy("order_month", "pk", "sk").agg(F.max("opening").alias("opening"), *sums)
-    return counters.where("opening IS NOT NULL OR ordercounter != 0 OR bindcounter != 0")
-
-
-def add_to_counters(gathered: DataFrame) -> DataFrame:
-    """Add the gathered counts to the opening ones. Counters without an addition stay as stored."""
-    changed, opening = F.col("ordercounter") != 0, F.col("opening")
-    fresh = {name: or_zero(opening[name]) + F.col(name) for name in COUNTS}
+def add_to_counters(rows: DataFrame) -> DataFrame:
+    """Sum each counter's ``ADDITIONS`` onto its ``opening`` counts. Without any, it stays as stored."""
+    sums = (total(name).alias(name) for name in ADDITIONS.values())
+    gathered = rows.groupBy("order_month", "pk", "sk").agg(F.max("opening").alias("opening"), *sums)
+    changed, opening = F.col(ADDITIONS["ordercounter"]) != 0, F.col("opening")
+    fresh = {name: or_zero(opening[name]) + F.col(added) for name, added in ADDITIONS.items()}
     fresh["bindratio"] = bind_ratio(fresh["bindcounter"], fresh["ordercounter"])
-    return gathered.select(
+    return gathered.where(opening.isNotNull() | changed).select(
         "pk",
         "sk",
         merge_action(opening.isNotNull(), changed).alias("merge_action"),
         *(F.when(changed, new).otherwise(opening[name]).alias(name) for name, new in fresh.items()),
+        "opening",
+        *ADDITIONS.values(),
         "order_month",
     )
 
@@ -113,10 +112,14 @@ def one_counter(counters: DataFrame, report_type: str, month: int, year: int, pr
     return counters.where((F.col("pk") == pk) & (F.col("sk") == sk))
 
 
+def asked_keys(lookups: DataFrame) -> DataFrame:
+    """The (lookup_id, pk, sk) of each call."""
+    return lookups.select("lookup_id", *_key_named_by(*_lookup_parameters()))
+
+
 def look_up_counters(lookups: DataFrame, counters: DataFrame) -> DataFrame:
     """Answer each call with the stored values of exactly the counter it names."""
-    asked = lookups.select("lookup_id", *_key_named_by(*_lookup_parameters()))
-    answered = asked.join(counters.withColumn("found", F.lit(True)), ["pk", "sk"], "left")
+    answered = asked_keys(lookups).join(counters.withColumn("found", F.lit(True)), ["pk", "sk"], "left")
     response = F.struct(
         F.col("ordercounter").alias("orderCounter"),
         F.col("bindcounter").alias("bindCounter"),

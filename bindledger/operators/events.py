@@ -13,9 +13,9 @@ from bindledger.functions.text import is_filled
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING
 from bindledger.operators.relational import with_document
-from bindledger.sources.schemas import TABLES
+from bindledger.sources.schemas import EVENT_OFFSET, TABLES
 
-EVENT_ORDER = ("arrived_at", "sequence_number")
+EVENT_ORDER = ("arrived_at", *EVENT_OFFSET)
 
 # The keys that publishing adds to a payload and to its billing object. Each takes the item column
 # named by its lower case.
@@ -64,10 +64,18 @@ def log_row(billing: Fields, saved_at: str) -> list[Column]:
     return [values[name].alias(name) for name in TABLES["order_log"]]
 
 
-def keyed_messages(events: DataFrame, sequence_number: Column) -> DataFrame:
-    """Lay events out as ``key`` and ``value``. The ``sequence_number`` names and orders each."""
-    renamed = events.withColumnsRenamed({"partition_key": "key", "event_json": "value"})
-    return renamed.withColumn("sequence_number", sequence_number)
+def _as_messages(events: DataFrame, **offset: Column) -> DataFrame:
+    return events.withColumnsRenamed({"partition_key": "key", "event_json": "value"}).withColumns(offset)
+
+
+def change_messages(events: DataFrame) -> DataFrame:
+    """Lay out the events of changes as ``key`` and ``value``, with their place in the feed as offset."""
+    return _as_messages(events, sequence_number=F.col("batch_id"), request_id=F.lit(""))
+
+
+def call_messages(events: DataFrame) -> DataFrame:
+    """Lay out the events of calls as ``key`` and ``value``, with their request id as offset."""
+    return _as_messages(events, sequence_number=F.lit(0).cast("long"), record_index=F.lit(-1))
 
 
 def read_events(events: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from bindledger.functions.text import or_empty
 from bindledger.operators import payloads
 from bindledger.operators.intake import BILLING, CALL_ORDER, ITEM_KEY
 from bindledger.operators.relational import attach
-from bindledger.operators.timeline import Timeline, so_far
+from bindledger.operators.timeline import Timeline, hot_keys, so_far
+from bindledger.session import run_together
 
 AGENCY_MONTH = ("reporttype", "order_month", "producercode")
 # What the ledger needs to know about a priced save.
@@ -60,8 +61,11 @@ def post_to_ledger(saves: DataFrame, openings: DataFrame) -> DataFrame:
     MODIFY.
     """
     running_charge = so_far(F.sum, "currentrequestcharge")
-    by_agency = Timeline.of(saves, AGENCY_MONTH, CALL_ORDER).measure(charge=running_charge)
-    by_item = Timeline.of(by_agency.rows, ITEM_KEY, CALL_ORDER).measure(
+    hot_agencies, hot_items = run_together(
+        saves.sparkSession, lambda: hot_keys(saves, AGENCY_MONTH), lambda: hot_keys(saves, ITEM_KEY)
+    )
+    by_agency = Timeline.of(saves, AGENCY_MONTH, CALL_ORDER, hot_agencies).measure(charge=running_charge)
+    by_item = Timeline.of(by_agency.rows, ITEM_KEY, CALL_ORDER, hot_items).measure(
         totalcharge=running_charge, save_no=so_far(F.sum, F.lit(1))
     )
     is_new = (F.col("save_no") == 1) & F.isnull("opening_total")

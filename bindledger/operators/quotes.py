@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import exact, finite, or_zero
+from bindledger.functions.amounts import exact, only_if, times
+from bindledger.functions.money import finite, or_zero
 from bindledger.functions.text import or_empty
 from bindledger.operators.cycles import CYCLE, cycle_rows
 from bindledger.operators.relational import keep_greatest
@@ -40,9 +41,9 @@ def billed_drivers(peak: Column | str) -> Column:
 def _with_spend(quotes: DataFrame) -> DataFrame:
     drivers = billed_drivers("totalordereddrivers")
     bound = F.col("policynumber") != ""
-    spend = drivers * exact("costperreport")
+    spend = times(drivers, exact("costperreport"))
     return quotes.withColumns(
-        {"drivers": drivers, "bound": bound, "spend": spend, "chargeable": F.when(~bound, spend)}
+        {"drivers": drivers, "bound": bound, "spend": spend, "chargeable": only_if(~bound, spend)}
     ).drop("undated")
 
 

@@ -7,17 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import as_double, cents, exact, less, only_if, summed, times
 from bindledger.functions.dates import elapsed, format_seconds
-from bindledger.functions.money import (
-    TOO_LARGE,
-    as_double,
-    bind_ratio,
-    cents,
-    exact,
-    or_zero,
-    percent_text,
-    total,
-)
+from bindledger.functions.money import bind_ratio, or_zero, percent_text, total
 from bindledger.functions.text import or_empty, parse_decimal, parse_number, parse_whole
 from bindledger.operators.bills import bill_quotes
 from bindledger.operators.quotes import (
@@ -89,26 +81,19 @@ def transactions_from_text(records: DataFrame, as_logged: bool = False) -> DataF
     ).select(*LABEL, *TRANSACTION_COLUMNS)
 
 
-def unbillable(transactions: DataFrame) -> DataFrame:
-    """The transactions whose price is a number, but one that no bill can include."""
-    price = F.col("costperreport")
-    too_large = (price >= TOO_LARGE) | (price <= -TOO_LARGE)
-    return transactions.where(too_large).withColumn("reason", F.lit("price_too_large"))
-
-
 def as_quotes(transactions: DataFrame) -> DataFrame:
     """Transactions as quotes to bill.
 
     Only a ``waived`` of exactly 'N' is chargeable. A quote waived by hand is free, but is not a bind.
     """
     drivers = F.col("ordereddriversforcurrreq")
-    spend = drivers * exact("costperreport")
+    spend = times(drivers, exact("costperreport"))
     return transactions.withColumns(
         {
             "drivers": drivers,
             "bound": F.col("policynumber") != "",
             "spend": spend,
-            "chargeable": F.when(F.col("waived") == "N", spend),
+            "chargeable": only_if(F.col("waived") == "N", spend),
         }
     )
 
@@ -133,19 +118,20 @@ def expenses_from_quotes(quotes: DataFrame, threshold: int, issued: DataFrame |
     cycles of the ``issued`` producer reports, those decide what is billed back.
     """
     per_agency = [*LABEL, "producercode"]
-    agencies = bill_quotes(quotes, threshold, LABEL, reports=F.sum("drivers"), expense=cents(total("spend")))
+    agencies = bill_quotes(quotes, threshold, LABEL, reports=F.sum("drivers"), expense=cents(summed("spend")))
     if issued is not None:
         cycles = issued.select(*LABEL, F.lit(True).alias("issued")).distinct()
         agencies = (
             attach(agencies, cycles, LABEL)
             .withColumn("totalamount", F.when(F.isnull("issued"), F.col("totalamount")))
-            .unionByName(issued.select(*per_agency, cents("totalamount").alias("totalamount")), True)
+            .unionByName(issued.select(*per_agency, cents(exact("totalamount")).alias("totalamount")), True)
         )
     lines = agencies.groupingSets([per_agency, list(LABEL)], *per_agency).agg(
         F.when(F.grouping("producercode") == 1, "total").otherwise("agency").alias("line"),
-        *(total(name).alias(name) for name in ("quotes", "binds", "reports", "expense")),
-        total("totalamount").alias("billed_back"),
-        F.sum(or_zero("expense") - or_zero("totalamount")).alias("net_expense"),
+        *(total(name).alias(name) for name in ("quotes", "binds", "reports")),
+        summed("expense").alias("expense"),
+        summed("totalamount").alias("billed_back"),
+        summed(less("expense", "totalamount")).alias("net_expense"),
     )
     return lines.select(
         *LABEL,

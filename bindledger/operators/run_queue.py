@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import shown, summed
 from bindledger.functions.dates import month_number
 from bindledger.functions.money import or_zero
 from bindledger.operators.bills import bill_quotes
@@ -62,7 +63,7 @@ def run_totals(runs: DataFrame, log: DataFrame, threshold: int) -> DataFrame:
     totals = bills.groupBy(asked).agg(
         F.sum("quotes").alias("quotes"),
         F.count("*").alias("producers"),
-        F.sum("totalamount").cast("double").alias("billed_amount"),
+        shown(summed("totalamount")).alias("billed_amount"),
     )
     return billed.join(totals, asked).drop(*asked)
 

@@ -97,6 +97,11 @@ def _hot_key_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[
     return [row.key_hash for row in hot.collect()]
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that a :class:`Timeline` of these rows would slice."""
+    return _hot_key_hashes(rows, F.xxhash64(*keys), shuffle_partitions(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and ascending in ``order``, which must be unique within a key."""
@@ -107,11 +112,16 @@ class Timeline:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Timeline:
-        """Prepare ``rows``. They are read more than once, so pass a scan or a staged table."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: list[int] | None = None
+    ) -> Timeline:
+        """Prepare ``rows``. They are read more than once, so pass a scan or a staged table.
+
+        ``hot`` is their :func:`hot_keys`, if those are known already.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
         key_hash = F.xxhash64(*keys)
-        hot_hashes = _hot_key_hashes(rows, key_hash, partitions)
+        hot_hashes = hot_keys(rows, keys) if hot is None else hot
         if not hot_hashes:
             return cls(rows, keys, order, sliced=False)
         is_hot = key_hash.isin(hot_hashes)

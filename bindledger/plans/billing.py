@@ -11,8 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindledger.functions.amounts import as_double, cents, exact, shown, summed
 from bindledger.functions.dates import MONTHS_TO_CLOSE, order_month_of, shift_month
-from bindledger.functions.money import as_double, cents
 from bindledger.operators import reports
 from bindledger.operators.archives import text_records
 from bindledger.operators.audit import audit_rows, rejected_save_entry
@@ -48,7 +48,7 @@ from bindledger.sources.reports import (
     labels_in,
 )
 from bindledger.sources.status import TOTALS, RunStatus
-from bindledger.sources.tables import read_table
+from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.trail import AUDIT, append_log, read_log
 from bindledger.sources.workspace import stage
 
@@ -77,21 +77,8 @@ def _report_no_data(label: CycleLabel) -> None:
     logger.warning("No data for %s %d; no report was written.", *label)
 
 
-def _set_aside_unbillable(store: ReportStore, transactions: DataFrame) -> None:
-    unbillable = reports.unbillable(transactions)
-    if quotes := unbillable.count():
-        logger.warning("%d quotes have a price too large to bill; they were set aside.", quotes)
-        store.write_unbillable(unbillable)
-
-
 def _write_producers(store: ReportStore, transactions: DataFrame, threshold: int) -> None:
-    run_together(
-        store.spark,
-        lambda: store.write_producers(
-            reports.producers_from_quotes(reports.as_quotes(transactions), threshold)
-        ),
-        lambda: _set_aside_unbillable(store, transactions),
-    )
+    store.write_producers(reports.producers_from_quotes(reports.as_quotes(transactions), threshold))
 
 
 def _write_bills(store: ReportStore, label: CycleLabel, threshold: int) -> None:
@@ -119,7 +106,7 @@ def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold:
     )
     _write_bills(store, run.label, threshold)
 
-    totals = F.sum("quotes"), F.count("*"), F.sum(cents("totalamount")).cast("double")
+    totals = F.sum("quotes"), F.count("*"), shown(summed(cents(exact("totalamount"))))
     figures = rows, *store.read_producers([run.label]).agg(*totals).first()
     logger.info("Billed %s %d: %d rows, %d quotes, %d producers, %.2f in all.", *run.label, *figures)
     return RunSummary(run.label, *figures)
@@ -377,7 +364,6 @@ def _carry_out(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: i
             store.spark,
             lambda: store.write_producers(bills),
             lambda: store.write_expenses(reports.expenses_from_quotes(quotes, threshold), labels),
-            lambda: _set_aside_unbillable(store, transactions),
         )
 
     totals, _ = run_together(
@@ -388,6 +374,16 @@ def _carry_out(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: i
     return runs.join(totals, "run_id", "left").withColumns(figures | {"status": status})
 
 
+def _is_outage(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: int) -> bool:
+    """Whether billing breaks even without any of the runs, so that none of them is to blame."""
+    try:
+        _carry_out(runs.limit(0), log, store, threshold)
+    except Exception:
+        logger.exception("Billing breaks without any run; all are left for the next time.")
+        return True
+    return False
+
+
 def _work_off(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: int) -> None:
     """Carry runs out together. If that breaks, try each half, until the runs that break stand alone."""
     if not (count := runs.count()):
@@ -396,7 +392,7 @@ def _work_off(runs: DataFrame, log: DataFrame, store: ReportStore, threshold: in
         outcomes = _carry_out(runs, log, store, threshold)
     except Exception:
         logger.exception("%d billing runs broke.", count)
-        if count > 1:
+        if count > 1 and not _is_outage(runs, log, store, threshold):
             middle = runs.orderBy("run_id").offset(count // 2 - 1).first().run_id
             for half in (F.col("run_id") <= middle, F.col("run_id") > middle):
                 _work_off(runs.where(half), log, store, threshold)
@@ -438,7 +434,7 @@ def requests_to_bills(
     """
     store = ReportStore(spark, output_dir)
     saves = price(
-        judge_saves(read_table(spark, data_dir, "api_requests")),
+        judge_saves(take_in(store, data_dir, "api_requests")),
         read_table(spark, data_dir, "report_costs"),
     ).withColumns({"correlationid": F.col("correlation_id"), "totalcharge": F.lit(None)})
     parsed = saves.select(

@@ -9,19 +9,19 @@ from bindledger.analytics.reliability import check_continuity, count_gaps
 from bindledger.operators import changes
 from bindledger.operators.audit import AUDIT_SUMMARY, audit_rows
 from bindledger.operators.changes import EVENT_COLUMNS, KEYS, RECORD_ID
-from bindledger.operators.events import keyed_messages
+from bindledger.operators.events import change_messages
 from bindledger.operators.images import image_differences, image_leaves
 from bindledger.session import run_together
 from bindledger.sources.store import Store
-from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT, EVENTS, DailyTable, append_log, read_log
+from bindledger.sources.tables import read_table, take_in
+from bindledger.sources.trail import AUDIT, EVENTS, MonthlyTable, append_log, read_log
 from bindledger.sources.workspace import stage
 
-REJECTED_CHANGES = DailyTable("rejected_changes", RECORD_ID, "arrived_at")
+REJECTED_CHANGES = MonthlyTable("rejected_changes", RECORD_ID, "arrived_at")
 
 
-def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.triage(read_table(spark, data_dir, "change_feed"))
+def _read_records(store: Store, data_dir: str) -> DataFrame:
+    return changes.triage(take_in(store, data_dir, "change_feed"))
 
 
 def _set_aside(store: Store, records: DataFrame) -> None:
@@ -32,15 +32,19 @@ def _set_aside(store: Store, records: DataFrame) -> None:
 
 
 def publish_records(store: Store, records: DataFrame) -> DataFrame:
-    """Add the events and audit entries of triaged records, unless they are there; return the events."""
-    handled = stage(changes.once_each(changes.publications(records)), "changes")
-    events = handled.where("outcome = 'publish'").drop("outcome", "audit")
+    """Add the events and audit entries of triaged records, unless they are there.
+
+    The events are shuffled once, by the sort that also drops those of a repeated batch. Returns their
+    messages from before that.
+    """
+    handled = stage(change_messages(changes.publications(records)), "changes")
+    messages = handled.where("outcome = 'publish'").drop("outcome", "audit")
     run_together(
         store.spark,
-        lambda: EVENTS.append_new(store, keyed_messages(events, changes.record_number())),
-        lambda: AUDIT.append_new(store, audit_rows(handled)),
+        lambda: EVENTS.append_new(store, messages),
+        lambda: AUDIT.append_new(store, audit_rows(handled).dropDuplicates(["entry_id"])),
     )
-    return events.select(*EVENT_COLUMNS)
+    return messages
 
 
 def land_records(store: Store, records: DataFrame) -> None:
@@ -55,7 +59,8 @@ def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Rejects are stored in ``rejected_changes`` with their text and the reason.
     """
-    verdicts = _read_records(spark, data_dir).select(
+    store = Store(spark, output_dir)
+    verdicts = _read_records(store, data_dir).select(
         *RECORD_ID,
         "event_name",
         KEYS.text("PK").alias("pk"),
@@ -65,7 +70,7 @@ def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "arrived_at",
     )
     verdicts = stage(changes.once_each(verdicts), "verdicts")
-    _set_aside(Store(spark, output_dir), verdicts)
+    _set_aside(store, verdicts)
     return verdicts.drop("raw_input", "arrived_at")
 
 
@@ -76,14 +81,22 @@ def change_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     any consumer of ``producer_events`` can take the output folder as its data folder. New quotes and
     rejected changes are appended to the audit trail.
     """
-    return publish_records(Store(spark, output_dir), _read_records(spark, data_dir))
+    store = Store(spark, output_dir)
+    has_earlier = store.has(EVENTS.name)
+    messages = publish_records(store, _read_records(store, data_dir))
+    if has_earlier:
+        stored = EVENTS.stored_around(store, messages, messages).join(messages, list(RECORD_ID), "left_semi")
+    else:
+        stored = store.read(EVENTS.name, messages.schema)
+    return stored.withColumnsRenamed({"key": "partition_key", "value": "event_json"}).select(*EVENT_COLUMNS)
 
 
 def publish_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit publishing: a success for each new quote and a failure for each rejected change."""
-    records = _read_records(spark, data_dir).withColumn("audit", changes.audit_entry())
+    store = Store(spark, output_dir)
+    records = _read_records(store, data_dir).withColumn("audit", changes.audit_entry())
     entries = stage(changes.once_each(audit_rows(records, *RECORD_ID)), "entries")
-    AUDIT.append_new(Store(spark, output_dir), entries.drop(*RECORD_ID))
+    AUDIT.append_new(store, entries.drop(*RECORD_ID))
     return entries.select(*RECORD_ID, *AUDIT_SUMMARY)
 
 
@@ -99,7 +112,8 @@ def land_order_log(
     Rows remember their batch and place in it, so a repeated batch or a rerun adds nothing. The two UTC
     times, if given, keep a daily run from parsing the whole feed.
     """
-    store, feed = Store(spark, output_dir), read_table(spark, data_dir, "change_feed")
+    store = Store(spark, output_dir)
+    feed = take_in(store, data_dir, "change_feed")
     if arrived_from:
         feed = feed.where(F.col("arrived_at") >= F.lit(arrived_from).cast("timestamp_ntz"))
     if arrived_before:
@@ -111,12 +125,12 @@ def land_order_log(
 def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a copy of the quote items up to date with the feed's inserts, updates and removals."""
     store = Store(spark, output_dir)
-    records = stage(changes.item_changes(read_table(spark, data_dir, "change_feed")), "changes")
+    records = stage(changes.item_changes(take_in(store, data_dir, "change_feed")), "changes")
     unreadable = records.where("bad_batch IS NOT NULL").selectExpr(
         *RECORD_ID, "'bad_batch' AS outcome", "bad_batch AS raw_input", "arrived_at"
     )
     _set_aside(store, changes.once_each(unreadable))
-    merged = changes.apply_changes(read_table(spark, data_dir, "quote_store"), records)
+    merged = changes.apply_changes(take_in(store, data_dir, "quote_store"), records)
     return store.replace("item_copy", merged)
 
 

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindledger.operators import counters
+from bindledger.operators.counters import COUNTS
 from bindledger.operators.events import names_quote, read_events
 from bindledger.operators.intake import ITEM_KEY
-from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.session import run_together
+from bindledger.sources.counter_store import MAX_PUSHED_KEYS, CounterStore, for_point_reads, may_have_key
+from bindledger.sources.current import CurrentTable, signed
+from bindledger.sources.schemas import EVENT_OFFSET
+from bindledger.sources.state import BucketedState
 from bindledger.sources.store import Steps, Store
-from bindledger.sources.tables import read_table
-from bindledger.sources.trail import DailyTable
-from bindledger.streaming.tables import MergedTable, PublishedTable, net_change
+from bindledger.sources.tables import read_table, take_in
+from bindledger.sources.trail import MonthlyTable
 
-COUNTED_EVENTS = DailyTable("counted_events", ("sequence_number",), "arrived_at", ("usable",))
+COUNTED_EVENTS = MonthlyTable("counted_events", tuple(EVENT_OFFSET), "arrived_at", ("usable",))
+# One agency's counters, asked for in right and wrong spellings.
+DEFAULT_CALLS = tuple(product(("MVR", "CLUE"), ("9", "09", "11"), ("2023",), ("00000417", "417")))
 
 
 def counter_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,31 +34,30 @@ def counter_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     that name no quote lie aside, with their text, under ``usable=false``.
     """
     store = Store(spark, output_dir)
-    quotes = MergedTable(store, "state/counted_quotes", counters.last_states, ITEM_KEY)
-    merged = PublishedTable(
-        store, "merged_counters", counters.gather_additions, "order_month", counters.add_to_counters
-    )
+    merged = CurrentTable(store, "merged_counters", counters.add_to_counters, "order_month")
+    store.claim("counter_upsert", merged.name)
+    quotes = BucketedState(store, "counted_quotes", ITEM_KEY, counters.last_states)
 
     def count(events: DataFrame, step: int) -> None:
-        opening = counters.opening_counters(read_table(spark, data_dir, "producer_counters"))
-        with quotes.revising(step, events.where("usable"), ITEM_KEY) as states:
-            change = net_change(*map(counters.as_counts, states), AGENCY_MONTH, counters.COUNTS)
-            rows = counters.as_stored_counters(change).unionByName(
-                opening.limit(0) if step else opening, True
-            )
-            merged.append(step, counters.gather_additions(rows))
+        *states, save = quotes.revise(step, events.where("usable"))
+        change = signed(*map(counters.as_keyed_counts, states), ["order_month", "pk", "sk"], COUNTS)
+        rows = change.withColumnsRenamed(counters.ADDITIONS)
+        if step == 0:
+            opening = counters.opening_counters(take_in(store, data_dir, "producer_counters"))
+            rows = rows.unionByName(opening, allowMissingColumns=True)
+        run_together(spark, save, lambda: merged.add(step, rows))
 
     def apply(events: DataFrame, step: int) -> None:
         run_together(spark, lambda: count(events, step), lambda: COUNTED_EVENTS.append_new(store, events))
 
     steps = Steps(store, "counter_upsert", apply)
     steps.resume()
-    arrived = read_events(COUNTED_EVENTS.lacking(store, read_table(spark, data_dir, "producer_events")))
+    arrived = read_events(COUNTED_EVENTS.lacking(store, take_in(store, data_dir, "producer_events")))
     unusable_text = F.when(~names_quote(), F.col("event_json")).alias("event_json")
     steps.take(
         arrived.select(*ITEM_KEY, *counters.COUNTED_STATE, unusable_text, names_quote().alias("usable"))
     )
-    return merged.read().drop("order_month")
+    return merged.read().select("pk", "sk", "merge_action", *COUNTS, "bindratio")
 
 
 def rebuild_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,13 +66,36 @@ def rebuild_counters(spark: SparkSession, data_dir: str, output_dir: str | None
     The table is stored in the folder ``rebuilt``, which lookups can take as ``counters_dir``.
     """
     rebuilt = counters.counters_from_log(read_table(spark, data_dir, "order_log"))
-    return Store(spark, output_dir).replace("rebuilt/producer_counters.parquet", rebuilt)
+    return Store(spark, output_dir).replace("rebuilt/producer_counters.parquet", rebuilt, **for_point_reads())
 
 
 def bind_ratio_lookup(spark: SparkSession, data_dir: str, counters_dir: str | None = None) -> DataFrame:
-    """Answer all bind-ratio calls in bulk with the stored values, which are never recomputed."""
+    """Answer all bind-ratio calls in bulk with the stored values, which are never recomputed.
+
+    If there are only a few calls, their keys are pushed down to the scan of the counters.
+    """
+    lookups = read_table(spark, data_dir, "ratio_lookups")
+    keys = counters.asked_keys(lookups).select("pk", "sk").take(MAX_PUSHED_KEYS + 1)
     stored = read_table(spark, counters_dir or data_dir, "producer_counters")
-    return counters.look_up_counters(read_table(spark, data_dir, "ratio_lookups"), stored)
+    return counters.look_up_counters(lookups, stored.where(may_have_key(keys)))
+
+
+def counter_point_read(
+    spark: SparkSession,
+    data_dir: str,
+    calls: Sequence[Sequence[str | None]] = DEFAULT_CALLS,
+    output_dir: str | None = None,
+    refresh: bool = False,
+) -> DataFrame:
+    """Answer a few bind-ratio calls, each at the cost of its own key.
+
+    A call is four texts: report type, order month, order year and producer code. The answers come from
+    ``counter_store`` alone. That is filled from the counters only if it is absent, or on ``refresh``.
+    """
+    store = CounterStore(spark, output_dir)
+    if refresh or not store.is_filled():
+        store.refresh(take_in(store, data_dir, "producer_counters"))
+    return store.answer(calls)
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,15 @@ BIND_RATIO_LOOKUP_SQL = """
         FROM ratio_lookups) asked
     LEFT JOIN producer_counters c USING (pk, sk)"""
 
+COUNTER_POINT_READ_SQL = """
+    SELECT reporttype, ordermonth, '2023' AS orderyear, producercode, pk IS NOT NULL AS found,
+        ordercounter, bindcounter, bindratio
+    FROM unnest(['MVR', 'CLUE']) types(reporttype)
+    CROSS JOIN unnest(['9', '09', '11']) months(ordermonth)
+    CROSS JOIN unnest(['00000417', '417']) codes(producercode)
+    LEFT JOIN producer_counters ON pk = 'v0ProducerCode#' || reporttype
+        AND sk = 'OrderMonth#' || ordermonth || '#OrderYear#2023#ProducerCode#' || producercode"""
+
 LOOKUP_MISSES_SQL = f"""
     SELECT lookup_id, miss.pk, miss.sk,
         CASE WHEN c.pk IS NOT NULL THEN 'misspelt'

@@ -21,31 +21,41 @@ from bindledger.operators.intake import (
 )
 from bindledger.operators.items import answer_gets, answer_gets_as_of
 from bindledger.operators.ledger import LEDGER_INPUT, SAVED_VALUES, opening_totals, post_to_ledger, price
+from bindledger.operators.relational import attach
 from bindledger.operators.routing import route_calls
 from bindledger.plans.inputs import read_priced_saves, read_saves
 from bindledger.session import run_together
+from bindledger.sources.state import BucketedState
 from bindledger.sources.store import Steps, Store
-from bindledger.sources.tables import read_table
-from bindledger.sources.trail import AUDIT, DailyTable
+from bindledger.sources.tables import read_table, take_in
+from bindledger.sources.trail import AUDIT, MonthlyTable
 from bindledger.sources.workspace import stage
-from bindledger.streaming.items import ITEM_CHANGES, ItemTable
+from bindledger.streaming.items import ITEM_CHANGES, QUOTE_ITEMS, ItemTable
 
-CALLS = DailyTable("calls", ("request_id",), "received_at", ("destination",))
-UNKEYED_SAVES = DailyTable("unkeyed_saves", ("request_id",), "received_at")
+CALLS = MonthlyTable("calls", ("request_id",), "received_at", ("destination",), in_place=True)
+UNKEYED_SAVES = MonthlyTable("unkeyed_saves", ("request_id",), "received_at")
 
 
 def request_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correlate, route and validate every call, and return the verdict on each.
 
-    The calls are stored by day under ``calls/destination=saves``, ``gets``, ``audit`` (rejected saves)
-    and ``rejects``. Rejected saves are also appended to the audit trail.
+    The calls are written once, from the scan, under ``calls/destination=saves``, ``gets``, ``audit``
+    (rejected saves) and ``rejects``. Rejected saves are also appended to the audit trail.
     """
     store = Store(spark, output_dir)
-    calls = stage(route_calls(read_table(spark, data_dir, "api_requests")), "calls")
-    run_together(
-        spark, lambda: CALLS.append_new(store, calls), lambda: AUDIT.append_new(store, audit_rows(calls))
-    )
-    return calls.select("request_id", "route", "outcome", "correlation_id", "source", *ITEM_KEY)
+    has_earlier = store.has(CALLS.name)
+    requests = take_in(store, data_dir, "api_requests", in_ranges_of="received_at")
+    routed = route_calls(CALLS.lacking(store, requests))
+    CALLS.append(store, routed)
+    shown = routed.select("request_id", "route", "outcome", "correlation_id", "source", *ITEM_KEY)
+    columns = routed.select(*shown.columns, "audit", "destination")
+    if has_earlier:
+        around = CALLS.stored_around(store, requests, columns)
+        calls = attach(around, requests.select("request_id"), ["request_id"], "left_semi")
+    else:
+        calls = store.read(CALLS.name, columns.schema)
+    AUDIT.append_new(store, audit_rows(calls.where("destination = 'audit'")))
+    return calls.select(shown.columns)
 
 
 def flatten_saves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +119,9 @@ def save_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     charged twice. Saves with a null key lie aside in ``unkeyed_saves``.
     """
     store = Store(spark, output_dir)
-    items, opening_items = ItemTable(store), read_table(spark, data_dir, "quote_store")
+    store.claim("save_quotes", QUOTE_ITEMS)
+    items = ItemTable(store, partial(BucketedState, store))
+    opening_items = take_in(store, data_dir, "quote_store")
 
     def apply(saves: DataFrame, step: int) -> None:
         keyed, emit = saves.where(has_item_key()), partial(ITEM_CHANGES.append_new, store)
@@ -121,7 +133,7 @@ def save_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     steps = Steps(store, "save_quotes", apply)
     steps.resume()
-    new_calls = ITEM_CHANGES.lacking(store, read_table(spark, data_dir, "api_requests"))
+    new_calls = ITEM_CHANGES.lacking(store, take_in(store, data_dir, "api_requests"))
     priced = price(accepted_saves(new_calls), read_table(spark, data_dir, "report_costs"))
     steps.take(priced.select(*LEDGER_INPUT, *SAVED_VALUES))
     return items.read().drop("last_saved_at")

@@ -16,7 +16,7 @@ from bindledger.operators.audit import (
 from bindledger.operators.intake import judge_saves
 from bindledger.plans.inputs import read_priced_saves
 from bindledger.sources.store import Store
-from bindledger.sources.tables import read_table
+from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.trail import AUDIT
 from bindledger.sources.workspace import stage
 
@@ -26,15 +26,13 @@ def audit_append(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Entries that share a key all stay, and running again appends nothing twice.
     """
-    saves = judge_saves(read_table(spark, data_dir, "api_requests")).withColumn(
-        "audit", rejected_save_entry()
-    )
-    records = changes.triage(read_table(spark, data_dir, "change_feed")).withColumn(
+    store = Store(spark, output_dir)
+    saves = judge_saves(take_in(store, data_dir, "api_requests")).withColumn("audit", rejected_save_entry())
+    records = changes.triage(take_in(store, data_dir, "change_feed")).withColumn(
         "audit", changes.audit_entry()
     )
     parsed = stage(audit_rows(saves).unionByName(audit_rows(records).dropDuplicates(["entry_id"])), "entries")
-    entries = stored_audit_rows(read_table(spark, data_dir, "audit_log")).unionByName(parsed)
-    store = Store(spark, output_dir)
+    entries = stored_audit_rows(take_in(store, data_dir, "audit_log")).unionByName(parsed)
     AUDIT.append_new(store, entries)
     return store.read(AUDIT.name, entries.select("origin", *AUDIT_SUMMARY).schema)
 

@@ -20,6 +20,15 @@ JOB_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Payloads compress so well that a small shuffle block can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Spark 4.1 can plan a join on the partitioning of a union that adaptive execution then changes.
+    "spark.sql.unionOutputPartitioning": "false",
+    # State lies on the executors' disks, and a micro-batch checkpoints only the keys that it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # How often a query without a trigger lists its folder while it is idle.
+    "spark.sql.streaming.pollingDelay": "40ms",
 }
 
 # Without its native library, Hadoop starts a chmod process for every local file that it creates.
@@ -43,6 +52,16 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further ``settings``, which jobs that run meanwhile do not see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            session.conf.set(key, value)
+    return session
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and its resources come from ``settings`` or ``spark-submit``."""
     return (

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.text import or_empty
+from bindledger.functions.text import or_empty, split_fields
 from bindledger.sources.folders import OTHER_FOLDER, OTHER_TYPE, filed, type_folder, unfiled
 from bindledger.sources.schemas import EXTRACT_COLUMNS, ddl
 from bindledger.sources.store import Store, in_partitions, packed, replacing_writer
-from bindledger.sources.workspace import data_files, first_line
+from bindledger.sources.workspace import stage
 
 EXTRACTS = "extracts"
 TRANSACTION_REPORTS = "transaction_reports"
 PRODUCER_REPORTS = "producer_reports"
 EXPENSE_REPORTS = "expense_reports"
-UNBILLABLE_QUOTES = "unbillable_quotes"
 
 LABEL_COLUMNS = {"log_type": "string", "ingestion_yyyymm": "int"}
 LABEL = tuple(LABEL_COLUMNS)
@@ -59,6 +56,9 @@ CSV_DIALECT = {
 # spreadsheet open it.
 MAX_ROWS_PER_CSV = 500_000
 
+# The first record of a CSV file, in which only quoted fields can hold line breaks.
+_FIRST_RECORD = r'\A\uFEFF?[\r\n]*+((?:"[^"]*+"|[^\r\n])*+)'
+
 
 class CycleLabel(NamedTuple):
     """The folder of one cycle's reports. All unknown report types of a month share one."""
@@ -119,23 +119,41 @@ class ReportStore(Store):
         reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
         return reader.csv(self.path(f"{EXTRACTS}/{label.folder}"), ddl(EXTRACT_COLUMNS))
 
+    def _headers(self, folder: str, whole_files: bool = False) -> tuple[DataFrame, int]:
+        """Each CSV file's (file_path, header), with its names in lower case, and the widest one's size."""
+        text = self.spark.read.text(folder, wholetext=whole_files).selectExpr("value", "_metadata.*")
+        lines = text.where("file_block_start = 0 AND trim(value) != ''").select(
+            "file_path",
+            F.monotonically_increasing_id().alias("place"),
+            (F.regexp_extract("value", _FIRST_RECORD, 1) if whole_files else F.col("value")).alias("line"),
+        )
+        firsts = lines.groupBy("file_path").agg(F.lower(F.min_by("line", "place")).alias("line"))
+        headers = stage(firsts.withColumn("header", split_fields(F.col("line"))), "headers")
+        width, is_cut = headers.selectExpr("max(size(header))", "any(regexp_count(line, '\"') % 2 = 1)").first()
+        # Only a line break within a quoted name makes it necessary to take each file as one text.
+        return self._headers(folder, True) if is_cut and not whole_files else (headers, width or 1)
+
     def read_extract_text(self, label: CycleLabel, names: Iterable[str]) -> DataFrame:
         """The named fields of an extract that may have been edited, as labelled text.
 
-        Each file is read by its own header. Empty fields and absent columns are ''.
+        Each file is read by its own header, which tasks find and the records meet by their file's path.
+        Empty fields and absent columns are ''.
         """
-        by_header = defaultdict(list)
-        for file in data_files(self.spark, self.path(f"{EXTRACTS}/{label.folder}")):
-            by_header[first_line(self.spark, file)].append(file)
+        folder, names = self.path(f"{EXTRACTS}/{label.folder}"), list(names)
+        headers, width = self._headers(folder)
+        places = headers.select(
+            "file_path",
+            # A header's own line break makes Spark take that for the line ending, and keep any CR before it.
+            F.when(F.col("line").contains("\n"), "\r").otherwise("").alias("stray"),
+            *((F.array_position("header", name) - 1).cast("int").alias(name) for name in names),
+        )
         any_line_ending = {key: value for key, value in CSV_DIALECT.items() if key != "lineSep"}
-        layouts = [
-            self.spark.read.options(**any_line_ending, multiLine=True).csv(files)
-            for files in by_header.values()
-        ]
-        blank = self.spark.range(0).select(*(F.lit("").alias(name) for name in names))
-        records = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), layouts, blank)
+        by_position = ddl({f"field_{place}": "string" for place in range(width)})
+        records = self.spark.read.options(**any_line_ending, multiLine=True).csv(folder, by_position)
         labels = (F.lit(value).alias(name) for name, value in label._asdict().items())
-        return records.select(*labels, *(or_empty(name).alias(name) for name in blank.columns))
+        values = (or_empty(F.rtrim(F.get("fields", name), "stray")).alias(name) for name in names)
+        fields = records.selectExpr("array(*) AS fields", "_metadata.file_path")
+        return fields.join(places, "file_path").select(*labels, *values)
 
     def write_transactions(self, rows: DataFrame, many_cycles: bool = False) -> None:
         """Store labelled transaction reports. For ``many_cycles``, a shuffle avoids small files."""
@@ -146,10 +164,6 @@ class ReportStore(Store):
         """All stored transaction report files of the given cycles, or of every cycle."""
         return self._read_cycles(TRANSACTION_REPORTS, TRANSACTION_COLUMNS, labels)
 
-    def write_unbillable(self, rows: DataFrame) -> None:
-        """Store labelled transactions that no bill can include, each with its ``reason``."""
-        self.replace_partitions(UNBILLABLE_QUOTES, filed(rows), LABEL)
-
     def write_producers(self, rows: DataFrame) -> None:
         """Store labelled producer reports in order of producer code.
 

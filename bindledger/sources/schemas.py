@@ -92,14 +92,17 @@ TABLES = {
     },
 }
 
+# What names an event, and orders those of one time. A change has its batch id and its place in the batch,
+# a call has its request id and the index -1, and an event from a broker has its sequence number alone.
+EVENT_OFFSET = {"sequence_number": "bigint", "record_index": "int", "request_id": "string"}
 # Where jobs publish events, and the columns that every message there has. The last is its folder.
 EVENT_TABLE = "events"
 MESSAGE_COLUMNS = {
     "key": "string",
     "value": "string",
-    "sequence_number": "bigint",
+    **EVENT_OFFSET,
     "arrived_at": "timestamp_ntz",
-    "day": "int",
+    "month": "int",
 }
 
 

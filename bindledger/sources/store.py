@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from bindledger.sources.workspace import (
     completed_numbers,
+    first_line,
+    matches_any,
     new_folder,
     path_exists,
+    qualified,
     temporary_folder,
     write_file,
 )
@@ -55,6 +58,10 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+class TableInUse(RuntimeError):
+    """A job was about to write a table that another one keeps."""
+
+
 class Store:
     """Named tables under one root. Without a root, a new folder in shared scratch space is used."""
 
@@ -66,6 +73,10 @@ class Store:
         """Where a table lies."""
         return f"{self.root}/{table}"
 
+    def qualified_path(self, table: str) -> str:
+        """Where a table lies, spelt in full."""
+        return qualified(self.spark, self.path(table))
+
     def has(self, table: str) -> bool:
         """Whether a table has ever been written to."""
         return path_exists(self.spark, self.path(table))
@@ -76,6 +87,42 @@ class Store:
         paths = [self.path(table)] if self.has(table) else []
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
+    def read_folders(
+        self, table: str, schema: StructType | str, column: str, numbers: Collection[int], above: Sequence[str] = ()
+    ) -> DataFrame:
+        """The partitions whose ``column`` is one of ``numbers``, below any of those ``above``.
+
+        No other folder is listed, so the cost does not grow with the table.
+        """
+        schema = as_schema(schema)
+        folders = [*(f"{name}=*" for name in above), f"{column}={{{','.join(map(str, numbers))}}}"]
+        pattern, reader = self.path("/".join([table, *folders])), self.spark.read.schema(schema)
+        if not numbers or not matches_any(self.spark, pattern):
+            return reader.parquet()
+        return reader.option("basePath", self.path(table)).parquet(pattern).selectExpr(*schema.names)
+
+    def _note(self, name: str) -> str:
+        return first_line(self.spark, self.path(name)) if self.has(name) else ""
+
+    def settle(self, name: str, value: object) -> str:
+        """The text of a small file, which is ``value`` unless an earlier run has chosen another."""
+        if not (settled := self._note(name)):
+            settled = str(value)
+            write_file(self.spark, self.path(name), settled.encode(), overwrite=self.has(name))
+        return settled
+
+    def claim(self, job: str, *tables: str) -> None:
+        """Record that a job keeps these tables. Raises :class:`TableInUse` before any write if it may not.
+
+        A table that is kept current goes with its job's state and progress, so a second job would erase it.
+        """
+        for table in tables:
+            owner = self._note(f"state/owners/{table}") or ("another job" if self.has(table) else job)
+            if owner != job:
+                raise TableInUse(f"{self.path(table)} is kept by {owner}; give {job} another output folder.")
+        for table in tables:
+            self.settle(f"state/owners/{table}", job)
+
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
     ) -> DataFrame:

@@ -8,14 +8,20 @@ and published events as ``producer_events``.
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.session import apply_defaults
+from bindledger.session import apply_defaults, side_session
 from bindledger.sources.folders import OTHER_FOLDER, OTHER_TYPE, unfiled
-from bindledger.sources.schemas import EVENT_TABLE, MESSAGE_COLUMNS, TABLES, ddl
+from bindledger.sources.json_lines import is_whole, parse_lines, set_aside_corrupt
+from bindledger.sources.schemas import EVENT_OFFSET, EVENT_TABLE, MESSAGE_COLUMNS, TABLES, ddl
+from bindledger.sources.store import Store
 from bindledger.sources.workspace import is_folder, path_exists
 
 FORMATS = ("parquet", "json")
@@ -24,8 +30,15 @@ PARSE_BOUND_TABLES = frozenset({"api_requests", "change_feed", "producer_events"
 # By default a file stream ignores a new file that is dated a week before one it has seen.
 NO_FILE_TOO_OLD = "36500d"
 
+# Only Spark's second Parquet source answers aggregates from the footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+# The years 1973 to 5138 in microseconds, which no time of our day is in milliseconds or nanoseconds.
+_MICROSECOND_TIMES = range(10**14, 10**17)
 
-class _Source(NamedTuple):
+logger = logging.getLogger(__name__)
+
+
+class Source(NamedTuple):
     """Where a table lies, the columns that are stored, and how they give those that are declared."""
 
     folder: str
@@ -36,43 +49,62 @@ class _Source(NamedTuple):
 
     @property
     def path(self) -> str:
+        """The table's file or folder."""
         return f"{self.folder}/{self.entry}"
 
-    def scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.file_format, ddl(self.stored)).selectExpr(*self.declared)
-
-
-def _locate(spark: SparkSession, data_dir: str, name: str) -> _Source:
+    def _load(self, spark: SparkSession, file_format: str, schema: str, max_bytes: int | None) -> DataFrame:
+        apply_defaults(spark)
+        if max_bytes is None:
+            return spark.read.load(self.path, file_format, schema)
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = self.path if is_folder(spark, self.path) else f"{self.folder}/{{{self.entry}}}"
+        reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=NO_FILE_TOO_OLD)
+        return reader.load(path, file_format, schema)
+
+    def lines(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """All parsed lines of a JSON table; with ``max_bytes``, as a stream in batches of that size."""
+        text = self._load(spark, "text", spark.read.text(self.path).schema.toDDL(), max_bytes)
+        return parse_lines(text, self.folder, self.stored)
+
+    def rows(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """The table without corrupt lines; with ``max_bytes``, as a stream in batches of that size."""
+        if self.file_format == "json":
+            return self.lines(spark, max_bytes).where(is_whole()).selectExpr(*self.declared)
+        return self._load(spark, self.file_format, ddl(self.stored), max_bytes).selectExpr(*self.declared)
+
+
+def locate(spark: SparkSession, data_dir: str, name: str) -> Source:
+    """Find an input table. Consumed events also have the further columns of their ``EVENT_OFFSET``."""
     for file_format in FORMATS:
         if path_exists(spark, f"{data_dir}/{name}.{file_format}"):
             stored = (OTHER_TYPE if name == "order_log" else {}) | TABLES[name]
-            return _Source(data_dir, f"{name}.{file_format}", file_format, stored, list(stored))
+            offset = ["0 AS record_index", "'' AS request_id"] if name == "producer_events" else []
+            return Source(data_dir, f"{name}.{file_format}", file_format, stored, [*stored, *offset])
     if name == "producer_events" and path_exists(spark, f"{data_dir}/{EVENT_TABLE}"):
-        # No broker lies between, so an event can be read as soon as it has arrived.
-        as_consumed = ["sequence_number", "nvl(key, '') AS partition_key", "value AS event_json"]
-        as_consumed += ["arrived_at", "arrived_at AS read_at"]
-        return _Source(data_dir, EVENT_TABLE, "parquet", MESSAGE_COLUMNS, as_consumed)
+        # These events have not been read yet, so each consumer enters its own time.
+        as_consumed = [*EVENT_OFFSET, "nvl(key, '') AS partition_key", "value AS event_json"]
+        as_consumed += ["arrived_at", "CAST(NULL AS timestamp_ntz) AS read_at"]
+        return Source(data_dir, EVENT_TABLE, "parquet", MESSAGE_COLUMNS, as_consumed)
     raise FileNotFoundError(f"{data_dir} has no table {name} in any of the formats {FORMATS}")
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, in_ranges_of: str | None = None) -> DataFrame:
     """Spread a scan, or a micro-batch of one, that has fewer splits than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartitionByRange(cores, in_ranges_of) if in_ranges_of else rows.repartition(cores)
 
-def has_rows(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether anything has arrived in an input table yet."""
-    return not _locate(spark, data_dir, name).scan(spark).isEmpty()
 
+def read_table(spark: SparkSession, data_dir: str, name: str, in_ranges_of: str | None = None) -> DataFrame:
+    """Read a whole input table with its declared schema. A corrupt JSON line gives no row.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a whole input table with its declared schema."""
-    apply_defaults(spark)
-    source = _locate(spark, data_dir, name)
-    rows = source.scan(spark)
+    If a small table of JSON texts is spread over the cores, each takes a range of ``in_ranges_of``.
+    """
+    source = locate(spark, data_dir, name)
+    rows = source.rows(spark)
     if name in PARSE_BOUND_TABLES:
-        return use_all_cores(rows)
+        return use_all_cores(rows, in_ranges_of)
     if name == "order_log" and path_exists(spark, f"{source.path}/log_type={OTHER_FOLDER}"):
         # Read apart, so that a filter on a known type still prunes the folders of the rest.
         is_other = F.col("log_type").eqNullSafe(OTHER_FOLDER)
@@ -80,12 +112,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.drop(*OTHER_TYPE)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int) -> DataFrame:
-    """Follow an input table, taking new files up to ``max_bytes`` in each micro-batch."""
-    apply_defaults(spark)
-    source = _locate(spark, data_dir, name)
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    path = source.path if is_folder(spark, source.path) else f"{data_dir}/{{{source.entry}}}"
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=NO_FILE_TOO_OLD)
-    rows = reader.load(path, source.file_format, ddl(source.stored)).selectExpr(*source.declared)
-    return unfiled(rows) if name == "order_log" else rows
+def take_in(store: Store, data_dir: str, name: str, in_ranges_of: str | None = None) -> DataFrame:
+    """:func:`read_table` for a job that stores what it reads, and so sets corrupt lines aside."""
+    source = locate(store.spark, data_dir, name)
+    if source.file_format == "json":
+        set_aside_corrupt(store, name, source.lines(store.spark))
+    return read_table(store.spark, data_dir, name, in_ranges_of)
+
+
+def _latest_in_footers(spark: SparkSession, path: str) -> int | None:
+    """The greatest ``arrived_at`` in microseconds, if the statistics can tell it.
+
+    Spark takes the extremes of whole numbers from the footers, but not those of times, and it finds a
+    column there by its place instead of by its name.
+    """
+    session = side_session(spark, _FROM_FOOTERS)
+    columns = dict(session.read.parquet(path).dtypes)
+    numbers = [name for name, kind in columns.items() if kind == "bigint" or kind.startswith("timestamp")]
+    rows = session.read.schema(ddl(columns | dict.fromkeys(numbers, "bigint"))).parquet(path)
+    found = rows.agg(F.min("arrived_at"), *(F.max(name).alias(name) for name in numbers)).first()
+    times = [number for number in found if number and number in _MICROSECOND_TIMES]
+    if found[0] not in times or found.arrived_at not in times:
+        return None
+    if len(times) == 2:
+        return found.arrived_at
+    # Some file may have another time in that place. The row groups that reach this far settle it.
+    return rows.where(F.col("arrived_at") >= found.arrived_at).agg(F.max("arrived_at")).first()[0]
+
+
+def latest_arrival(spark: SparkSession, data_dir: str, name: str) -> datetime | None:
+    """The greatest ``arrived_at`` in an input table, unless it is empty.
+
+    Parquet files with statistics in microseconds answer from their footers. Any others are scanned.
+    """
+    source = locate(spark, data_dir, name)
+    try:
+        if source.file_format == "parquet" and (microseconds := _latest_in_footers(spark, source.path)):
+            return datetime(1970, 1, 1) + timedelta(microseconds=microseconds)
+    except (PySparkException, Py4JJavaError):
+        logger.warning("The footers in %s do not tell the latest arrival, so all rows are scanned.", source.path)
+    latest = source.rows(spark).selectExpr("string(max(arrived_at))").first()[0]
+    return datetime.fromisoformat(latest) if latest else None

@@ -1,4 +1,4 @@
-"""Tables that only grow, stored by day. Batch jobs and streams write them alike, and can share them."""
+"""Tables that only grow, stored by time. Batch jobs and streams write them alike, and can share them."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindledger.functions.money import or_zero
+from bindledger.operators.relational import attach
 from bindledger.sources.folders import OTHER_TYPE, filed, unfiled
-from bindledger.sources.schemas import EVENT_TABLE, TABLES, ddl
+from bindledger.sources.schemas import EVENT_OFFSET, EVENT_TABLE, TABLES, ddl
 from bindledger.sources.store import Store, is_among, packed
-from bindledger.sources.workspace import matches_any
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,10 @@ class DailyTable:
     """A table that takes each ``identity`` once, at a cost that does not grow with its history.
 
     A row that comes again has the same ``time``, so only the days and the span of time of the new rows
-    are read to recognise it. Rows lie under their ``folders`` and then their ``day``, and each append
-    is sorted by ``sort_by`` within a day.
+    are read to recognise it. Rows lie under their ``folders`` and then their ``day``.
+
+    With ``sort_by``, which must include the identity, each append is sorted within a day and drops its
+    own repeats. With ``in_place``, each task writes its own rows, which suits input in order of time.
     """
 
     name: str
@@ -30,47 +32,62 @@ class DailyTable:
     folders: Sequence[str] = ()
     day: str = "day"
     sort_by: Sequence[str] = ()
+    in_place: bool = False
 
-    def _day(self) -> Column:
-        """The yyyymmdd that a time, or the text of one, starts with; 0 if there is none."""
-        return or_zero(F.expr(f"try_cast(replace(left(string({self.time}), 10), '-') AS int)"))
+    def _calendar(self) -> dict[str, Column]:
+        """The columns that place a row in time, starting with its folder. Without a time, they are 0."""
+        return {self.day: or_zero(F.expr(f"try_cast(replace(left(string({self.time}), 10), '-') AS int)"))}
 
     def stored_around(self, store: Store, rows: DataFrame, columns: DataFrame) -> DataFrame:
         """The stored rows from the days and the span of time of ``rows``, shaped like ``columns``."""
-        days, *span = rows.agg(
-            F.collect_set(self._day()), *(end(self.time).cast("string") for end in (F.min, F.max))
+        calendar, ends = self._calendar(), (F.min, F.max)
+        *numbers, first, last = rows.agg(
+            *map(F.collect_set, calendar.values()), *(end(self.time).cast("string") for end in ends)
         ).first()
-        folders = [*(f"{name}=*" for name in self.folders), f"{self.day}={{{','.join(map(str, days))}}}"]
-        pattern = store.path("/".join([self.name, *folders]))
-        if not days or not matches_any(store.spark, pattern):
-            return columns.limit(0)
-        first, last = (F.lit(end).cast(rows.schema[self.time].dataType) for end in span)
-        schema = columns.withColumns({self.time: first, self.day: F.lit(0)}).schema
-        stored = store.spark.read.schema(schema).option("basePath", store.path(self.name)).parquet(pattern)
-        in_span = F.col(self.time).between(first, last) | F.isnull(self.time)
-        return stored.where(is_among(self.day, days) & in_span).select(columns.columns)
+        first, last = (F.lit(end).cast(rows.schema[self.time].dataType) for end in (first, last))
+        schema = columns.withColumns({self.time: first} | dict.fromkeys(calendar, F.lit(0))).schema
+        stored = store.read_folders(self.name, schema, next(iter(calendar)), numbers[0], self.folders)
+        for name, wanted in zip(calendar, numbers):
+            stored = stored.where(is_among(name, wanted))
+        return stored.where(F.col(self.time).between(first, last) | F.isnull(self.time)).select(columns.columns)
 
     def lacking(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose identity is not stored yet."""
+        """The ``rows`` whose identity is not stored yet. Nulls in it equal each other."""
         if not store.has(self.name):
             return rows
         stored = self.stored_around(store, rows, rows.select(*self.identity))
-        return rows.join(stored, list(self.identity), "left_anti").select(rows.columns)
+        return attach(rows, stored, self.identity, "left_anti")
 
     def append(self, store: Store, rows: DataFrame) -> None:
         """Append rows that are known to be new."""
-        rows, partitions = rows.withColumn(self.day, self._day()), [*self.folders, self.day]
-        # A sort is by range, so one dominant key fills consecutive files instead of one task.
-        arranged = rows.orderBy(*partitions, *self.sort_by) if self.sort_by else packed(rows, partitions)
-        store.append(self.name, arranged, partitions)
+        calendar = self._calendar()
+        rows, partitions = rows.withColumns(calendar), [*self.folders, next(iter(calendar))]
+        order = [*self.folders, *calendar, *self.sort_by]
+        if self.sort_by:
+            # One dominant key fills consecutive ranges instead of one task, and repeats meet in the same.
+            rows = rows.repartitionByRange(*order).dropDuplicates(order)
+        elif not self.in_place:
+            rows = packed(rows, partitions)
+        store.append(self.name, rows.sortWithinPartitions(*order), partitions)
 
     def append_new(self, store: Store, rows: DataFrame) -> None:
         """Append the rows that the table lacks: none on a rerun, and just the missing after a stop."""
         self.append(store, self.lacking(store, rows))
 
 
-AUDIT = DailyTable("audit", ("origin", "entry_id"), "sk")
-EVENTS = DailyTable(EVENT_TABLE, ("sequence_number",), "arrived_at", sort_by=("key", "sequence_number"))
+class MonthlyTable(DailyTable):
+    """The same in a folder per ``month``, so that a long span of time makes few files.
+
+    Files are sorted by the column ``day``, whose statistics let a read skip the other days.
+    """
+
+    def _calendar(self) -> dict[str, Column]:
+        day = super()._calendar()[self.day]
+        return {"month": (day / 100).cast("int"), self.day: day}
+
+
+AUDIT = MonthlyTable("audit", ("origin", "entry_id"), "sk")
+EVENTS = MonthlyTable(EVENT_TABLE, tuple(EVENT_OFFSET), "arrived_at", sort_by=("key", *EVENT_OFFSET))
 # Named like the input table, so that an output folder can be the data folder of a billing job.
 LOG = DailyTable(
     "order_log.parquet", ("origin", "source_id"), "currenttimestamp", ("log_type",), "ingestion_yyyymmdd"

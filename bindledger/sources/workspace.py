@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -36,14 +36,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/bindledger/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that lasts as long as the enclosing :func:`staging_scope`."""
+    path = new_folder(spark, label)
+    _staged_in_scope.get([]).append(path)
+    return path
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that outlives executors, and later scans still prune columns.
     """
-    path = new_folder(rows.sparkSession, label)
+    path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    _staged_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,9 +62,29 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staged_in_scope.reset(token)
-        for path in staged:
-            file_system, hadoop_path = _resolve(spark, path)
-            file_system.delete(hadoop_path, True)
+        _release(spark, staged)
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply (label, transform) steps, each to the staged result of the one before.
+
+    Once a step's result is stored, its input and all else that it staged are removed.
+    """
+    spark, earlier = rows.sparkSession, []
+    for label, transform in steps:
+        path = scratch_folder(spark, label)
+        with staging_scope(spark):
+            result = transform(rows)
+            result.write.parquet(path)
+        _release(spark, earlier)
+        rows, earlier = spark.read.schema(result.schema).parquet(path), [path]
+    return rows
+
+
+def _release(spark: SparkSession, staged: Iterable[str]) -> None:
+    for path in staged:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -78,10 +104,22 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files directly in a folder, without those that Spark takes as hidden."""
-    file_system, pattern = _resolve(spark, f"{folder}/[^._]*")
-    return [entry.getPath().toString() for entry in file_system.globStatus(pattern) or [] if entry.isFile()]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(hadoop_path) or []]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def url_path(spark: SparkSession, path: str) -> str:
+    """A path made absolute, without its file system, and escaped as in the ``file_path`` of a scan."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().getRawPath().rstrip("/")
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -94,13 +132,19 @@ def first_line(spark: SparkSession, path: str) -> str:
         return lines.readLine() or ""
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+def write_file(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
     """Write a small file."""
     file_system, hadoop_path = _resolve(spark, path)
-    with closing(file_system.create(hadoop_path)) as stream:
+    with closing(file_system.create(hadoop_path, overwrite)) as stream:
         stream.write(content)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Make a new folder, and remove it when the block ends. A path that exists is refused."""

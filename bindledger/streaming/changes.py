@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bindledger.functions.money import MONEY
 from bindledger.operators import changes
 from bindledger.operators.changes import RECORD_ID
-from bindledger.operators.counters import COUNTS, as_stored_counters, look_up_counters
-from bindledger.operators.ledger import AGENCY_MONTH
+from bindledger.operators.counters import look_up_counters
 from bindledger.plans.changes import land_records, publish_records
 from bindledger.sources.store import Store
-from bindledger.sources.tables import read_table
+from bindledger.sources.tables import take_in
 from bindledger.sources.trail import AUDIT, EVENTS, read_log
-from bindledger.streaming.events import MAX_AGE_SECONDS, read_consumed, start_counting, start_fresh_consumer
-from bindledger.streaming.runner import FIRST, LATEST, Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import PublishedTotals
+from bindledger.streaming.events import (
+    LOOKUP_COUNTERS,
+    MAX_AGE_SECONDS,
+    lookup_counters,
+    read_consumed,
+    start_counting,
+    start_fresh_consumer,
+)
+from bindledger.streaming.runner import FIRST, LATEST, Consumer, Pace, StreamJob, run_to_end
 
 _WRITERS = {"events": publish_records, "log": land_records}
 _SAVE = ("quoteid", "reporttype", "correlationid")
 
 
-def _start_consumer(job: StreamJob, consumer: str, start: str = FIRST) -> StreamingQuery:
+def _start_consumer(job: StreamJob, consumer: str, start: str = FIRST) -> Consumer:
     write, feed = _WRITERS[consumer], job.subscribe(consumer, "change_feed", start)
     return job.for_each_batch(consumer, feed, lambda records, _: write(job.store, records), changes.triage)
 
 
-def _published(store: Store) -> DataFrame:
+@contextmanager
+def publish_feed(store: Store, data_dir: str, pace: Pace) -> Iterator[None]:
+    """Publish all that the feed holds and, with a pace that keeps running, go on until the block ends."""
+    run_to_end(_start_consumer(StreamJob(store.spark, data_dir, store.root, Pace(pace.max_bytes)), "events"))
+    if not pace.every:
+        yield
+        return
+    publisher = _start_consumer(StreamJob(store.spark, data_dir, store.root, pace), "events")
+    try:
+        yield
+    finally:
+        publisher.query.stop()
+        run_to_end(publisher)
+
+
+def read_published(store: Store) -> DataFrame:
     """The stored events that came from the feed."""
     columns = (
         "batch_id bigint, record_index int, arrived_at timestamp_ntz, key string, value string,"
@@ -41,7 +61,7 @@ def _published(store: Store) -> DataFrame:
 
 def _written(store: Store) -> DataFrame:
     """What the publisher and the log writer have stored, in one shape."""
-    events = _published(store).selectExpr(
+    events = read_published(store).selectExpr(
         "'events' AS consumer",
         *RECORD_ID,
         "arrived_at",
@@ -77,7 +97,7 @@ def stream_change_publish(
 
     audit = job.store.read(AUDIT.name, "origin string, entry_id string, status string")
     successes = audit.where("origin = 'publish' AND status = 'Success'")
-    events = _published(job.store).join(successes, changes.record_name() == F.col("entry_id"), "left")
+    events = read_published(job.store).join(successes, changes.record_name() == F.col("entry_id"), "left")
     return events.selectExpr(
         *RECORD_ID,
         "key AS partition_key",
@@ -131,7 +151,7 @@ def stream_from_latest(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
 
-    def attach(consumer: str) -> StreamingQuery:
+    def attach(consumer: str) -> Consumer:
         if consumer == "fresh":
             return start_fresh_consumer(job, start, max_age_seconds)
         return _start_consumer(job, consumer, start)
@@ -154,18 +174,13 @@ def stream_feed_to_lookups(
     take the output folder as their ``counters_dir`` at any time. When both streams have ended, the
     answer to every call is stored in ``lookup_answers``.
     """
-    publisher = StreamJob(spark, data_dir, output_dir, Pace(pace.max_bytes))
-    store = publisher.store
-    run_to_end(_start_consumer(publisher, "events"))
-    going_on = [_start_consumer(StreamJob(spark, data_dir, store.root, pace), "events")] if pace.every else []
-    counters = PublishedTotals(
-        store, "producer_counters.parquet", AGENCY_MONTH, COUNTS, "order_month", as_stored_counters
-    )
-    run_to_end(*going_on, start_counting(StreamJob(spark, store.root, store.root, pace), counters))
-
-    final = counters.read().drop("order_month")
-    answers = store.replace(
-        "lookup_answers", look_up_counters(read_table(spark, data_dir, "ratio_lookups"), final)
-    )
+    store = Store(spark, output_dir)
+    store.claim("stream_feed_to_lookups", LOOKUP_COUNTERS)
+    counters, job = lookup_counters(store), StreamJob(spark, store.root, store.root, pace)
+    with publish_feed(store, data_dir, pace):
+        run_to_end(start_counting(job, counters, job.follow("producer_events")))
+
+    final = counters.table.read().drop("order_month")
+    answers = store.replace("lookup_answers", look_up_counters(take_in(store, data_dir, "ratio_lookups"), final))
     hits = answers.where("found").groupBy("pk", "sk").agg(F.count("*").alias("lookups"))
     return final.join(hits, ["pk", "sk"], "left").fillna({"lookups": 0})

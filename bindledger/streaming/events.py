@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from bindledger.functions.dates import month_number, seconds_between
+from bindledger.functions.dates import month_number, seconds_between, utc_time
 from bindledger.functions.money import MONEY, or_zero
 from bindledger.functions.text import is_filled, or_empty, parse_number
 from bindledger.operators.bills import DEFAULT_THRESHOLD
@@ -16,6 +17,7 @@ from bindledger.operators.counters import (
     COUNTED_STATE,
     COUNTS,
     as_counts,
+    as_keyed_counts,
     last_states,
     with_bind_ratio,
 )
@@ -24,16 +26,22 @@ from bindledger.operators.intake import BILLING, ITEM_KEY
 from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.operators.relational import keep_least
 from bindledger.operators.sessions import number_runs, time_slot
-from bindledger.sources.schemas import ddl
+from bindledger.session import run_together
+from bindledger.sources.current import CurrentTable, signed, summing
+from bindledger.sources.schemas import EVENT_OFFSET, ddl
+from bindledger.sources.state import KeyedState, Transform
 from bindledger.sources.store import Store
-from bindledger.streaming.runner import FIRST, Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import MergedTable, PublishedTotals
+from bindledger.sources.workspace import stage
+from bindledger.streaming.runner import FIRST, Consumer, Pace, StreamJob, run_to_end
+from bindledger.streaming.tables import MergedTable
 
 MAX_AGE_SECONDS = 86_400
+# Named like the input table, so that lookups can take an output folder as their counters.
+LOOKUP_COUNTERS = "producer_counters.parquet"
 
 _CONSUMED = "consumed_events"
 _CONSUMED_COLUMNS = {
-    "sequence_number": "bigint",
+    **EVENT_OFFSET,
     "partition_key": "string",
     "age_seconds": "double",
     "quoteid": "string",
@@ -47,9 +55,11 @@ _CONSUMED_COLUMNS = {
 logger = logging.getLogger(__name__)
 
 
-def start_fresh_consumer(job: StreamJob, start: str, max_age_seconds: int) -> StreamingQuery:
+def start_fresh_consumer(
+    job: StreamJob, start: str, max_age_seconds: int, clock: str | None = None
+) -> Consumer:
     """Store each event with whether it was ``fresh`` when read; the others lose their payload."""
-    age = seconds_between("arrived_at", "read_at")
+    age = seconds_between("arrived_at", F.coalesce("read_at", utc_time(clock)))
     fresh = age <= max_age_seconds
     consumed = read_events(job.subscribe(_CONSUMED, "producer_events", start)).withColumns(
         {"age_seconds": age.cast("double"), "event_json": F.when(fresh, F.col("event_json")), "fresh": fresh}
@@ -72,38 +82,73 @@ def stream_fresh_events(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     start: str = FIRST,
+    clock: str | None = None,
 ) -> DataFrame:
     """Consume the events, and return those that were not too old when they were read.
 
     The others are counted in each batch's progress report as ``too_old``, and leave a trace without
     their payload under ``consumed_events/fresh=false``. ``start`` is 'first', 'latest' or a UTC time.
+    Events that a job has published bring no ``read_at``. They are read at the UTC time ``clock`` or, without
+    one, at the real time of their micro-batch.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    run_to_end(start_fresh_consumer(job, start, max_age_seconds))
+    run_to_end(start_fresh_consumer(job, start, max_age_seconds, clock))
     stored = read_consumed(job.store)
     logger.info("%d events were too old when read.", stored.where("NOT fresh").count())
-    return stored.where("fresh").drop("arrived_at", "event_json", "fresh")
+    return stored.where("fresh").drop("record_index", "request_id", "arrived_at", "event_json", "fresh")
 
 
 def _quote_states(events: DataFrame) -> DataFrame:
     return read_events(events).where(names_quote()).select(*ITEM_KEY, *COUNTED_STATE)
 
 
-def start_counting(job: StreamJob, counters: PublishedTotals, start: str = FIRST) -> StreamingQuery:
-    """Count each quote by its last event.
+class Totals:
+    """A table of sums per ``keys`` that can rise and fall, partitioned by the key ``period``.
 
-    An event can unbind a quote or move it to another agency or month, so the quote's earlier state
-    is taken off its counter before the new one is put on.
+    ``share`` gives what rows of state add to the ``measures``, and ``finish`` adds columns to the sums.
     """
-    quotes = MergedTable(job.store, "state/quotes", last_states, ITEM_KEY)
 
-    def count(states: DataFrame, batch_id: int) -> None:
-        with quotes.revising(batch_id, states, ITEM_KEY) as (before, after):
-            counters.update(batch_id, as_counts(before), as_counts(after))
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str],
+        measures: Sequence[str],
+        period: str,
+        share: Transform = lambda rows: rows,
+        finish: Transform = lambda sums: sums,
+        views: Mapping[str, Transform] | None = None,
+    ) -> None:
+        add_up = summing(keys, measures)
+        self.table = CurrentTable(store, name, lambda rows: finish(add_up(rows)), period, views=views or {})
+        self._keys, self._measures, self._share = keys, measures, share
+
+    def update(self, batch_id: int, before: DataFrame, after: DataFrame) -> None:
+        """Take the share of the state ``before`` a micro-batch off the sums, and put that ``after`` it on."""
+        self.table.add(batch_id, signed(self._share(before), self._share(after), self._keys, self._measures))
+
+    def follow(self, state: KeyedState, batch: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch into its keys' state, and pass the change on to the sums."""
+        before, after, save = state.revise(batch_id, stage(state.merge(batch), "batch"))
+        run_together(state.store.spark, save, lambda: self.update(batch_id, before, after))
+
+
+def lookup_counters(store: Store) -> Totals:
+    """The counters in the shape that lookups read."""
+    keys = ["pk", "sk", "order_month"]
+    return Totals(store, LOOKUP_COUNTERS, keys, COUNTS, "order_month", as_keyed_counts, with_bind_ratio)
 
-    return job.for_each_batch(
-        "counters", job.subscribe("counters", "producer_events", start), count, _quote_states
-    )
+
+def start_counting(job: StreamJob, counters: Totals, events: DataFrame) -> Consumer:
+    """Count each quote by its last event, from a stream of events as they are consumed or already parsed.
+
+    An event can unbind a quote or move it to another agency or month, so the quote's earlier state
+    is taken off its counter before the new one is put on.
+    """
+    consumer = counters.table.name.removesuffix(".parquet")
+    quotes = job.keep_state(f"{consumer}_quotes", ITEM_KEY, last_states)
+    parse = _quote_states if "event_json" in events.columns else None
+    return job.for_each_batch(consumer, events, partial(counters.follow, quotes), parse)
 
 
 def stream_producer_counters(
@@ -114,9 +159,10 @@ def stream_producer_counters(
     ``start`` is 'first', 'latest' or a UTC time.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    counters = PublishedTotals(job.store, "counters", AGENCY_MONTH, COUNTS, "order_month", with_bind_ratio)
-    run_to_end(start_counting(job, counters, start))
-    return counters.read()
+    job.store.claim("stream_producer_counters", "counters")
+    counters = Totals(job.store, "counters", AGENCY_MONTH, COUNTS, "order_month", as_counts, with_bind_ratio)
+    run_to_end(start_counting(job, counters, job.subscribe("counters", "producer_events", start)))
+    return counters.table.read()
 
 
 _SAVE_IDENTITY = ("correlationid", "uncorrelated_event")
@@ -126,7 +172,7 @@ def _charges(events: DataFrame) -> DataFrame:
     readable = read_events(events).where(BILLING.exists())
     return readable.select(
         "correlationid",
-        F.when(~is_filled("correlationid"), F.col("sequence_number")).alias("uncorrelated_event"),
+        F.when(~is_filled("correlationid"), F.struct(*EVENT_OFFSET)).alias("uncorrelated_event"),
         *EVENT_ORDER,
         "producercode",
         or_empty("reporttype").alias("reporttype"),
@@ -152,16 +198,12 @@ def stream_daily_spend(
     Events that share a correlation id are one save, which counts on the day of the first of them.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    saves = MergedTable(job.store, "state/saves", _first_events, _SAVE_IDENTITY)
+    job.store.claim("stream_daily_spend", "daily_spend")
     per_day = ["spend_month", "spend_day", "producercode", "reporttype"]
-    totals = PublishedTotals(job.store, "daily_spend", per_day, ["saves", "spend"], "spend_month")
-
-    def add_up(batch: DataFrame, batch_id: int) -> None:
-        with saves.revising(batch_id, batch, _SAVE_IDENTITY) as (before, after):
-            totals.update(batch_id, _as_spending(before), _as_spending(after))
-
+    totals = Totals(job.store, "daily_spend", per_day, ["saves", "spend"], "spend_month", _as_spending)
+    add_up = partial(totals.follow, job.keep_state("saves", _SAVE_IDENTITY, _first_events))
     run_to_end(job.for_each_batch("daily_spend", job.follow("producer_events"), add_up, _charges))
-    return totals.read().drop("spend_month")
+    return totals.table.read().drop("spend_month")
 
 
 def _states_at_day_end(events: DataFrame) -> DataFrame:
@@ -202,26 +244,28 @@ def stream_threshold_alerts(
 ) -> DataFrame:
     """Keep, in the table ``alerts``, the days on which a counter crossed the billing threshold.
 
-    An event that is read late corrects the alerts from its own day on.
+    An event that is read late corrects the alerts from its own day on. They are derived from the table
+    ``counter_changes``, which has what each day added to a counter.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    quotes = MergedTable(job.store, "state/quote_days", _states_at_day_end, ITEM_KEY)
-    alerts = PublishedTotals(
+    job.store.claim("stream_threshold_alerts", "counter_changes", "alerts")
+    changes = Totals(
         job.store,
-        "alerts",
+        "counter_changes",
         [*AGENCY_MONTH, "alert_day"],
         COUNTS,
         "order_month",
-        lambda daily_changes: _crossings(daily_changes, threshold),
+        _daily_count_changes,
+        views={"alerts": partial(_crossings, threshold=threshold)},
     )
 
-    def watch(states: DataFrame, batch_id: int) -> None:
-        dated = states.withColumn("alert_day", F.col("arrived_at").cast("date"))
-        with quotes.revising(batch_id, dated, ITEM_KEY) as (before, after):
-            alerts.update(batch_id, _daily_count_changes(before), _daily_count_changes(after))
+    def parse(events: DataFrame) -> DataFrame:
+        return _quote_states(events).withColumn("alert_day", F.col("arrived_at").cast("date"))
 
-    run_to_end(job.for_each_batch("alerts", job.follow("producer_events"), watch, _quote_states))
-    return alerts.read()
+    # A quote's state has one row per calendar day at most.
+    watch = partial(changes.follow, job.keep_state("quote_days", ITEM_KEY, _states_at_day_end))
+    run_to_end(job.for_each_batch("alerts", job.follow("producer_events"), watch, parse))
+    return changes.table.read("alerts")
 
 
 def join_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bindledger.operators.intake import accepted_saves, has_item_key, judge_calls
 from bindledger.operators.ledger import LEDGER_INPUT, SAVED_VALUES, price
 from bindledger.operators.routing import route_calls
-from bindledger.sources.tables import read_table
+from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.workspace import stage
-from bindledger.streaming.items import ItemTable
+from bindledger.streaming.items import QUOTE_ITEMS, ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
 from bindledger.streaming.tables import MergedTable
 
@@ -47,8 +47,9 @@ def stream_save_quotes(
     An older save that arrives late adds its charge, but never replaces newer state.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    items = ItemTable(job.store)
-    opening_items = read_table(spark, data_dir, "quote_store")
+    job.store.claim("stream_save_quotes", QUOTE_ITEMS)
+    items = ItemTable(job.store, job.keep_state)
+    opening_items = take_in(job.store, data_dir, "quote_store")
     costs = read_table(spark, data_dir, "report_costs")
 
     def parse(calls: DataFrame) -> DataFrame:

@@ -2,80 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.dates import day_number
+from bindledger.functions.dates import day_number, month_number, parse_us_date
 from bindledger.functions.money import MONEY, or_zero
 from bindledger.operators.intake import ITEM_KEY
 from bindledger.operators.items import ITEM_VALUES, merge_action
 from bindledger.operators.ledger import AGENCY_MONTH, changes_from_saves, opening_totals
 from bindledger.operators.relational import attach, keep_greatest
 from bindledger.session import run_together
+from bindledger.sources.current import CurrentTable
+from bindledger.sources.state import KeyedState, Revision, Transform
 from bindledger.sources.store import Store
-from bindledger.sources.trail import DailyTable
+from bindledger.sources.trail import MonthlyTable
 from bindledger.sources.workspace import stage
-from bindledger.streaming.tables import MergedTable, PublishedTable, summing
 
-ITEM_CHANGES = DailyTable("item_changes", ("request_id",), "received_at")
+QUOTE_ITEMS = "quote_items"
+ITEM_CHANGES = MonthlyTable("item_changes", ("request_id",), "received_at")
 ITEMS_PER_SHELF = 250_000
 
 _KEY = ["pk", "sk"]
 _SHELVES_PER_DAY = 10**7
-_add_up_charges = summing(AGENCY_MONTH, ["charged"])
 
 
-def _shelf(day: int, items: int) -> Column:
-    """Where an item goes that is new among so many on a day. Opening items have day 0."""
-    return day * _SHELVES_PER_DAY + F.pmod(F.xxhash64(*_KEY), F.lit(1 + items // ITEMS_PER_SHELF))
+def _shelf(day: Column, items: int) -> Column:
+    """Where an item goes that is new among so many, and filed under a yyyymmdd."""
+    slot = F.pmod(F.xxhash64(*_KEY), F.lit(1 + items // ITEMS_PER_SHELF))
+    return or_zero(day).cast("long") * _SHELVES_PER_DAY + slot
+
+
+def _as_opened(items: DataFrame) -> DataFrame:
+    """Opening items are filed under their order month."""
+    first_order = parse_us_date(F.get_json_object("payload", "$.billing.firstOrderDate"))
+    shelf = _shelf(month_number(first_order) * 100, items.count())
+    return items.withColumn("shelf", shelf).selectExpr("*", "-1 AS batch", "0L AS saves", "true AS was_stored")
+
+
+def _shelf_if_new(saves: DataFrame) -> Column:
+    """New items are filed under the batch's last day or, if it spans several, under their month."""
+    last_day, count = saves.agg(or_zero(day_number(F.max("received_at"))), F.count("*")).first()
+    return _shelf(F.least(F.lit(last_day), month_number("received_at") * 100 + 31), count)
+
+
+def _first_shelf() -> Column:
+    """An aggregate of the ``batch`` that first had an item, and the ``shelf`` that it chose."""
+    return F.min(F.struct(F.col("batch").cast("long").alias("batch"), "shelf"))
 
 
 def _merge_items(parts: DataFrame) -> DataFrame:
     """An opening item has no time, and so ranks below every save."""
-    return keep_greatest(
+    merged = keep_greatest(
         parts,
-        ["shelf", *_KEY],
+        _KEY,
         ["last_saved_at", "request_id", *(name for name in ITEM_VALUES if name != "totalcharge")],
         saves=F.sum("saves"),
         totalcharge=F.sum("totalcharge").cast(MONEY),
         was_stored=F.max("was_stored"),
+        first=_first_shelf(),
     )
-
-
-def _as_items(merged: DataFrame) -> DataFrame:
     action = merge_action(F.col("was_stored"), F.col("saves") > 0).alias("merge_action")
-    return merged.select(*_KEY, action, "saves", *ITEM_VALUES, "last_saved_at", "shelf")
+    history = ("last_saved_at", "request_id", "was_stored")
+    return merged.select(*_KEY, action, "saves", *ITEM_VALUES, *history, "first.shelf")
 
 
-def _merge_totals(parts: DataFrame) -> DataFrame:
-    first = F.min_by("shelf", "batch").alias("shelf"), F.min("batch").alias("batch")
-    return parts.groupBy(_KEY).agg(*first, F.sum("totalcharge").cast(MONEY).alias("totalcharge"))
+def _add_up_charges(charges: DataFrame) -> DataFrame:
+    return charges.groupBy(*AGENCY_MONTH).agg(F.sum("charged").cast(MONEY).alias("charged"))
 
 
 class ItemTable:
     """The plain table ``quote_items``, with one row per key, and the change that each save makes.
 
-    An item stays on the ``shelf``, a partition, of the day on which it was first stored, and a batch
-    rewrites only the shelves of its items. A save that comes late adds to ``totalcharge`` but never
-    replaces newer state. Running charges are those known when a save is applied.
+    The running totals lie apart from the payloads, in the state that ``keep_state`` makes. That also has
+    each item's greatest value in the ``tracked`` columns of its saves. A save that comes late adds to
+    ``totalcharge`` but never replaces newer state. Running charges are those known when a save is applied.
+
+    Items of an age share a ``shelf``, a partition, for good. A batch rewrites only the shelves of its
+    items, which are mostly the newest.
     """
 
-    def __init__(self, store: Store) -> None:
-        self._items = PublishedTable(store, "quote_items", _merge_items, "shelf", _as_items)
-        self._totals = MergedTable(store, "state/item_totals", _merge_totals, _KEY)
-        self._agencies = MergedTable(store, "state/agency_charges", _add_up_charges, ["producercode"])
-
-    def _changes(self, batch_id: int, saves: DataFrame, earlier: DataFrame) -> DataFrame:
-        changes = changes_from_saves(saves, opening_totals(earlier))
-        if batch_id:
-            changes = (
-                attach(changes, self._agencies.look_up(batch_id - 1, saves, AGENCY_MONTH), AGENCY_MONTH)
-                .withColumn("charge", (F.col("charge") + or_zero("charged")).cast(MONEY))
-                .drop("charged")
-            )
-        return stage(changes, "changes")
+    def __init__(
+        self,
+        store: Store,
+        keep_state: Callable[[str, Sequence[str], Transform], KeyedState],
+        tracked: Sequence[str] = (),
+    ) -> None:
+        self._tracked = tracked
+        self._items = CurrentTable(store, QUOTE_ITEMS, _merge_items, "shelf", _KEY)
+        self._totals = keep_state("item_totals", _KEY, self._merge_totals)
+        self._agencies = keep_state("agency_charges", AGENCY_MONTH, _add_up_charges)
+
+    def _merge_totals(self, parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(_KEY).agg(
+            _first_shelf().alias("first"),
+            F.sum("totalcharge").cast(MONEY).alias("totalcharge"),
+            *(F.max(name).alias(name) for name in self._tracked),
+        )
+        return totals.select(*_KEY, "first.*", "totalcharge", *self._tracked)
 
     def apply(
         self,
@@ -83,44 +108,49 @@ class ItemTable:
         saves: DataFrame,
         opening_items: DataFrame,
         pass_on: Callable[[DataFrame], None] = lambda changes: None,
+        recount: Callable[[Revision], None] = lambda totals: None,
     ) -> None:
         """Add a stored batch of priced saves, and ``pass_on`` the INSERT or MODIFY that each makes.
 
-        The first batch also brings in the opening items, which are not read again.
+        ``recount`` gets the totals of the batch's items. The first batch also brings in the opening
+        items, which are not read again.
         """
-        opened = opening_items.limit(0) if batch_id else opening_items
-        opened = opened.withColumn("shelf", _shelf(0, opened.count()))
-        opened = opened.selectExpr("*", "-1 AS batch", "0L AS saves", "true AS was_stored")
-        shelf = _shelf(*saves.agg(or_zero(day_number(F.max("received_at"))), F.count("*")).first())
-        own_part = {
-            "totalcharge": F.col("currentrequestcharge"), "saves": F.lit(1), "was_stored": F.lit(False)
-        }
-        charged = saves.withColumnsRenamed(dict(zip(ITEM_KEY, _KEY))).withColumns(own_part)
-        totals = charged.withColumns({"shelf": shelf, "batch": F.lit(batch_id)}).unionByName(opened, True)
-        charges = saves.withColumnRenamed("currentrequestcharge", "charged")
-
-        earlier = stage(self._totals.look_up(batch_id - 1, charged, _KEY), "totals") if batch_id else opened
-        changes, *_ = run_together(
-            saves.sparkSession,
-            lambda: self._changes(batch_id, saves, earlier),
-            lambda: self._totals.append(batch_id, _merge_totals(totals)),
-            lambda: self._agencies.append(batch_id, _add_up_charges(charges)),
+        spark = saves.sparkSession
+        own_charge = {"totalcharge": F.col("currentrequestcharge")}
+        opened, shelf = run_together(
+            spark, lambda: None if batch_id else _as_opened(opening_items), lambda: _shelf_if_new(saves)
         )
-        parts = (
-            attach(
-                changes.withColumnRenamed("received_at", "last_saved_at"),
-                earlier.select(*_KEY, "shelf"),
-                _KEY,
-            )
-            .withColumns(own_part | {"shelf": F.coalesce("shelf", shelf)})
-            .unionByName(opened, allowMissingColumns=True)
+
+        def with_opened(rows: DataFrame) -> DataFrame:
+            return rows if batch_id else rows.unionByName(opened, allowMissingColumns=True)
+
+        saves = saves.withColumns(dict(zip(_KEY, map(F.col, ITEM_KEY)))).withColumns(
+            {"shelf": shelf, "batch": F.lit(batch_id).cast("long")}
         )
-        run_together(
-            saves.sparkSession,
-            lambda: self._items.append(batch_id, _merge_items(parts)),
-            lambda: pass_on(changes),
+        totals, agencies = run_together(
+            spark,
+            lambda: self._totals.revise(batch_id, with_opened(saves.withColumns(own_charge))),
+            lambda: self._agencies.revise(batch_id, saves.withColumnRenamed("currentrequestcharge", "charged")),
         )
 
+        def post() -> None:
+            changes = changes_from_saves(saves, opening_totals(totals.before if batch_id else opened))
+            if batch_id:
+                shelves = totals.before.selectExpr(*_KEY, "shelf AS shelved")
+                carried = {
+                    "charge": (F.col("charge") + or_zero("charged")).cast(MONEY),
+                    "shelf": F.coalesce("shelved", "shelf"),
+                }
+                changes = attach(attach(changes, agencies.before, AGENCY_MONTH), shelves, _KEY)
+                changes = changes.withColumns(carried).drop("charged", "shelved")
+            changes = stage(changes.drop(*self._tracked), "changes")
+            parts = changes.withColumns(
+                own_charge | {"last_saved_at": F.col("received_at"), "saves": F.lit(1), "was_stored": F.lit(False)}
+            )
+            run_together(spark, lambda: self._items.add(batch_id, with_opened(parts)), lambda: pass_on(changes))
+
+        run_together(spark, post, totals.save, agencies.save, lambda: recount(totals))
+
     def read(self) -> DataFrame:
         """The items. ``merge_action`` and ``saves`` tell what has happened to each since the opening."""
-        return self._items.read().drop("shelf")
+        return self._items.read().drop("request_id", "was_stored", "shelf")

@@ -8,26 +8,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.functions.money import MONEY
+from bindledger.functions.dates import day_number
 from bindledger.operators import payloads
 from bindledger.operators.audit import audit_rows, call_step, raw_call, rejected_save_entry
 from bindledger.operators.counters import COUNTS, as_counts, with_bind_ratio
-from bindledger.operators.events import event_json, keyed_messages, log_row, names_quote
+from bindledger.operators.events import call_messages, event_json, log_row, names_quote
 from bindledger.operators.intake import BILLING, BODY, CALL_ORDER, ITEM_KEY, judge_saves
-from bindledger.operators.ledger import AGENCY_MONTH, LEDGER_INPUT, SAVED_VALUES, opening_totals, price
-from bindledger.operators.relational import attach, keep_greatest, with_document
+from bindledger.operators.ledger import AGENCY_MONTH, LEDGER_INPUT, SAVED_VALUES, price
+from bindledger.operators.relational import attach, with_document
 from bindledger.session import run_together
-from bindledger.sources.store import Store
-from bindledger.sources.tables import read_table
+from bindledger.sources.schemas import EVENT_OFFSET
+from bindledger.sources.state import Revision
+from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.trail import AUDIT, EVENTS, append_log
 from bindledger.sources.workspace import stage
-from bindledger.streaming.items import ITEM_CHANGES, ItemTable
+from bindledger.streaming.events import Totals
+from bindledger.streaming.items import ITEM_CHANGES, QUOTE_ITEMS, ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import MergedTable, PublishedTotals
 
-_ENTRY_VALUES = (*CALL_ORDER, "published", "producercode", "order_month", "bound")
-# Calls have no place in a feed, so their events are ordered by time and numbered by a hash of their id.
-_CALL_EVENTS = replace(EVENTS, sort_by=("key", "arrived_at", "request_id"))
+_TRACKED = ("last_published", "last_unpublished_at")
+# Calls have no place in a feed, so their events are ordered by time and then by their id.
+_CALL_EVENTS = replace(EVENTS, sort_by=("key", "arrived_at", *EVENT_OFFSET))
 
 
 def _assess(saves: DataFrame) -> DataFrame:
@@ -44,30 +45,27 @@ def _assess(saves: DataFrame) -> DataFrame:
         .when(~names_quote(), failure("intake", F.lit("empty_key")))
         .when(flaw.isNotNull(), failure("publish", flaw))
     )
+    counted = F.struct(*CALL_ORDER, "producercode", "order_month", payloads.is_bound(BILLING).alias("bound"))
     return saves.select(
         *LEDGER_INPUT,
         *SAVED_VALUES,
-        payloads.is_bound(BILLING).alias("bound"),
+        F.when(flaw.isNull(), counted).alias("last_published"),
+        F.when(flaw.isNotNull(), F.col("received_at")).alias("last_unpublished_at"),
         names_quote().alias("stored"),
         flaw.isNull().alias("published"),
         audit.alias("audit"),
     )
 
 
-def _settle(entries: DataFrame) -> DataFrame:
-    """Fold each item's charges up to its last published save into that save.
-
-    Later, unpublished saves stay apart, because a late save may yet be published among them.
-    """
-    position = F.struct(*CALL_ORDER)
-    last = entries.where("published").groupBy(*ITEM_KEY).agg(F.max(position).alias("last_published"))
-    unsettled = F.when(position <= F.col("last_published"), None).otherwise(F.col("request_id"))
-    return keep_greatest(
-        attach(entries, last, ITEM_KEY).withColumn("unsettled", unsettled),
-        [*ITEM_KEY, "unsettled"],
-        _ENTRY_VALUES,
-        totalcharge=F.sum("totalcharge").cast(MONEY),
-    ).drop("unsettled")
+def _as_counted(totals: DataFrame, unpublished: DataFrame) -> DataFrame:
+    """What items add to the counters: each its last published save, with all charges but the later ones."""
+    items = totals.where("last_published IS NOT NULL").selectExpr(
+        "pk AS quoteid", "sk AS reporttype", "last_published.*", "totalcharge"
+    )
+    charges = unpublished.select(*ITEM_KEY, F.struct(*CALL_ORDER).alias("position"), "currentrequestcharge")
+    later = attach(charges, as_counts(items), ITEM_KEY, "inner").where(F.col("position") > F.struct(*CALL_ORDER))
+    credits = later.selectExpr(*AGENCY_MONTH, "0L", "0L", "-currentrequestcharge")
+    return as_counts(items).select(*AGENCY_MONTH, *COUNTS, "totalcharge").union(credits)
 
 
 class LivePath:
@@ -77,33 +75,38 @@ class LivePath:
     counters also take in older saves that are read later.
     """
 
-    def __init__(self, store: Store, opening_items: DataFrame) -> None:
-        self._store = store
+    def __init__(self, job: StreamJob, opening_items: DataFrame) -> None:
+        self._store = job.store
         self._opening_items = opening_items
-        self._item_charges = MergedTable(store, "state/item_charges", _settle, ITEM_KEY)
-        self._items = ItemTable(store)
-        self.counters = PublishedTotals(
-            store, "counters", AGENCY_MONTH, [*COUNTS, "totalcharge"], "order_month", with_bind_ratio
+        self._items = ItemTable(job.store, job.keep_state, _TRACKED)
+        self.counters = Totals(
+            job.store, "counters", AGENCY_MONTH, [*COUNTS, "totalcharge"], "order_month", finish=with_bind_ratio
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         calls = stage(batch, "calls")
         saves = calls.where("stored").drop("stored", "audit")
         publish = partial(self._publish, audit_rows(calls))
-        run_together(
-            self._store.spark,
-            lambda: self._items.apply(batch_id, saves, self._opening_items, publish),
-            lambda: self._count(batch_id, saves),
+        self._items.apply(batch_id, saves, self._opening_items, publish, partial(self._count, batch_id, saves))
+
+    def _unpublished_before(self, batch_id: int, totals: Revision, columns: DataFrame) -> DataFrame:
+        """The unpublished saves of earlier batches, from the first day on which one can follow a published."""
+        published_at = F.col("last_published.received_at")
+        followed = totals.before.union(totals.after).where(F.col("last_unpublished_at") >= published_at)
+        day = followed.agg(day_number(F.min(published_at))).first()[0] if batch_id else None
+        if day is None:
+            return columns.limit(0)
+        schema = columns.selectExpr("*", "true AS published", "0L AS batch", "0 AS day", "0 AS month").schema
+        wanted = f"month >= {day // 100} AND day >= {day} AND batch < {batch_id} AND NOT published"
+        return self._store.read(ITEM_CHANGES.name, schema).where(wanted).select(columns.columns)
+
+    def _count(self, batch_id: int, saves: DataFrame, totals: Revision) -> None:
+        own = saves.where("NOT published").select(*ITEM_KEY, *CALL_ORDER, "currentrequestcharge")
+        earlier = self._unpublished_before(batch_id, totals, own)
+        self.counters.update(
+            batch_id, _as_counted(totals.before, earlier), _as_counted(totals.after, earlier.union(own))
         )
 
-    def _count(self, batch_id: int, saves: DataFrame) -> None:
-        entries = saves.selectExpr(*ITEM_KEY, *_ENTRY_VALUES, "currentrequestcharge AS totalcharge")
-        if batch_id == 0:
-            opened = opening_totals(self._opening_items).toDF(*ITEM_KEY, "totalcharge")
-            entries = entries.unionByName(opened, allowMissingColumns=True)
-        with self._item_charges.revising(batch_id, entries, ITEM_KEY) as before_and_after:
-            self.counters.update(batch_id, *(as_counts(rows.where("published")) for rows in before_and_after))
-
     def _publish(self, failures: DataFrame, all_changes: DataFrame) -> None:
         changes = all_changes.where("published")
         events = with_document(changes, "payload", verbatim_numbers=False).select(
@@ -126,9 +129,7 @@ class LivePath:
             lambda: ITEM_CHANGES.append_new(store, all_changes),
             lambda: append_log(store, log_rows, "call"),
             lambda: AUDIT.append_new(store, failures.union(successes)),
-            lambda: _CALL_EVENTS.append_new(
-                store, keyed_messages(stage(events, "events"), F.xxhash64("request_id"))
-            ),
+            lambda: _CALL_EVENTS.append_new(store, stage(call_messages(events), "events")),
         )
 
 
@@ -141,11 +142,12 @@ def stream_requests_to_counters(
     producer or has an impossible first order date.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    path = LivePath(job.store, read_table(spark, data_dir, "quote_store"))
+    job.store.claim("stream_requests_to_counters", QUOTE_ITEMS, "counters")
+    path = LivePath(job, take_in(job.store, data_dir, "quote_store"))
     costs = read_table(spark, data_dir, "report_costs")
 
     def parse(calls: DataFrame) -> DataFrame:
         return _assess(price(judge_saves(calls), costs))
 
     run_to_end(job.for_each_batch("live_path", job.follow("api_requests"), path, parse))
-    return path.counters.read().select(*AGENCY_MONTH, *COUNTS, "bindratio", "totalcharge")
+    return path.counters.table.read().select(*AGENCY_MONTH, *COUNTS, "bindratio", "totalcharge")

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bindledger.functions.dates import utc_time
+from bindledger.sources.folders import unfiled
+from bindledger.sources.json_lines import CORRUPT_LINES, set_aside_corrupt
+from bindledger.sources.state import Transform
 from bindledger.sources.store import Store
-from bindledger.sources.tables import has_rows, read_table, stream_table, use_all_cores
+from bindledger.sources.tables import Source, latest_arrival, locate, use_all_cores
 from bindledger.sources.workspace import staging_scope
+from bindledger.streaming.state import StreamState
 
 # Where a consumer can subscribe, besides a moment in time.
 FIRST = "first"
@@ -31,6 +38,13 @@ class Pace:
     every: str | None = None
 
 
+class Consumer(NamedTuple):
+    """A running query, and how to end the ``helpers`` that run beside it."""
+
+    query: StreamingQuery
+    helpers: ExitStack
+
+
 class StreamJob:
     """The inputs, outputs and checkpoints of one streaming job."""
 
@@ -40,23 +54,42 @@ class StreamJob:
         self.store = Store(spark, output_dir)
         self._data_dir = data_dir
         self._pace = pace
-        self._followed: set[str] = set()
+        self._followed: list[Source] = []
+        self._helpers = ExitStack()
+
+    def follow_source(self, source: Source) -> DataFrame:
+        """A table as a stream, which takes new files up to the pace's bytes in each micro-batch."""
+        self._followed.append(source)
+        return source.rows(self.store.spark, self._pace.max_bytes)
 
     def follow(self, table: str) -> DataFrame:
-        """An input table as a stream."""
-        self._followed.add(table)
-        return stream_table(self.store.spark, self._data_dir, table, self._pace.max_bytes)
+        """An input table as a stream. A query beside it sets corrupt JSON lines aside."""
+        source = locate(self.store.spark, self._data_dir, table)
+        if source.file_format == "json" and source not in self._followed:
+            writer = source.lines(self.store.spark, self._pace.max_bytes).writeStream.foreachBatch(
+                lambda lines, _: set_aside_corrupt(self.store, table, lines)
+            )
+            query = self._start(f"{CORRUPT_LINES}_{table}", writer)
+            self._helpers.callback(query.stop if self._pace.every else query.awaitTermination)
+        rows = self.follow_source(source)
+        return unfiled(rows) if table == "order_log" else rows
+
+    def keep_state(self, name: str, keys: Sequence[str], merge: Transform) -> StreamState:
+        """Keyed state for the consumer that is started next."""
+        state = StreamState(self.store, name, keys, merge)
+        self._helpers.callback(state.close)
+        return state
 
     def _has_started(self, consumer: str) -> bool:
         return self.store.has(f"checkpoints/{consumer}")
 
     def _moment(self, table: str, start: str) -> DataFrame:
+        spark = self.store.spark
         if start == LATEST:
-            so_far = read_table(self.store.spark, self._data_dir, table)
-            return so_far.selectExpr("max(arrived_at) + INTERVAL 1 MICROSECOND AS since")
-        moment = datetime.fromisoformat(start)
-        moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-        return self.store.spark.sql("SELECT CAST(:moment AS timestamp_ntz) AS since", {"moment": str(moment)})
+            latest = latest_arrival(spark, self._data_dir, table)
+            start = latest and str(latest + timedelta(microseconds=1))
+        since = utc_time(start) if start else F.lit(None).cast("timestamp_ntz")
+        return spark.range(0, 1, 1, 1).select(since.alias("since"))
 
     def subscribe(self, consumer: str, table: str, start: str = FIRST) -> DataFrame:
         """Follow a table from its ``FIRST`` record, after its ``LATEST``, or from an ISO time in UTC.
@@ -72,7 +105,7 @@ class StreamJob:
         if not self.store.has(marker):
             return records
         since = self.store.read(subscription, "since timestamp_ntz").selectExpr("string(since)").first()[0]
-        return records.where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")) if since else records
+        return records.where(F.col("arrived_at") >= utc_time(since)) if since else records
 
     def _start(self, consumer: str, writer: DataStreamWriter) -> StreamingQuery:
         every = self._pace.every
@@ -80,18 +113,22 @@ class StreamJob:
         checkpoint = self.store.path(f"checkpoints/{consumer}")
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
-    def to_table(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> StreamingQuery:
+    def _consume(self, consumer: str, writer: DataStreamWriter) -> Consumer:
+        with self._helpers:
+            return Consumer(self._start(consumer, writer), self._helpers.pop_all())
+
+    def to_table(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> Consumer:
         """Append ``rows`` to a Parquet table, whose commit log hides unfinished batches."""
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        return self._start(table, writer.option("path", self.store.path(table)))
+        return self._consume(table, writer.option("path", self.store.path(table)))
 
     def for_each_batch(
         self,
         consumer: str,
         rows: DataFrame,
         handle: Callable[[DataFrame, int], None],
-        parse: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> StreamingQuery:
+        parse: Transform | None = None,
+    ) -> Consumer:
         """Pass each micro-batch's new or updated rows to ``handle``, which must be repeatable.
 
         A costly ``parse`` is applied first, on all cores even if the batch is one small file. A stream
@@ -103,16 +140,16 @@ class StreamJob:
             with staging_scope(spark):
                 handle(parse(use_all_cores(batch)) if parse else batch, batch_id)
 
-        inputs = (has_rows(spark, self._data_dir, name) for name in self._followed)
-        if not self._has_started(consumer) and not any(inputs):
+        if not self._has_started(consumer) and all(source.rows(spark).isEmpty() for source in self._followed):
             run_batch(spark.read.schema(rows.schema).parquet(), 0)
-        return self._start(consumer, rows.writeStream.outputMode("update").foreachBatch(run_batch))
+        return self._consume(consumer, rows.writeStream.outputMode("update").foreachBatch(run_batch))
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait until every query has ended. One that fails does not stop the others."""
-    if queries:
+def run_to_end(*consumers: Consumer) -> None:
+    """Wait until every consumer has ended. One that fails does not stop the others."""
+    if consumers:
         try:
-            queries[0].awaitTermination()
+            with consumers[0].helpers:
+                consumers[0].query.awaitTermination()
         finally:
-            run_to_end(*queries[1:])
+            run_to_end(*consumers[1:])

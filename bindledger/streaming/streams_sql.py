@@ -104,6 +104,20 @@ STREAM_FEED_TO_LOOKUPS_SQL = f"""
     LEFT JOIN calls USING (pk, sk)
     GROUP BY pk, sk"""
 
+STREAM_CONSUMER_CATCH_UP_SQL = f"""
+    SELECT *, outcome = 'consumed' AND coalesce(quoteid != '' AND reporttype != '', false)
+        AND row_number() OVER (PARTITION BY quoteid, reporttype, outcome
+            ORDER BY arrived_at DESC, batch_id DESC, record_index DESC) = 1 AS is_current
+    FROM (
+        SELECT batch_id, record_index, {tagged_text("producerCode")} AS partition_key, quoteid, reporttype,
+            arrived_at, read_at,
+            CASE WHEN read_at IS NULL THEN 'waiting'
+                WHEN read_at > arrived_at + INTERVAL 2592000 SECOND THEN 'expired'
+                ELSE 'consumed' END AS outcome
+        FROM ({_PUBLISHED})
+        ASOF LEFT JOIN unnest(['2023-12-01', '2024-02-01', '2024-03-15']::TIMESTAMP[]) clocks(read_at)
+            ON arrived_at <= read_at)"""
+
 STREAM_PRODUCER_COUNTERS_SQL = EVENT_COUNTERS
 
 STREAM_DAILY_SPEND_SQL = f"""

@@ -1,51 +1,20 @@
-"""Tables that a stream, or the runs of a batch job, keep current at the cost of what changes."""
+"""Tables to which each micro-batch adds a partial result, for streams that never revise a key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bindledger.sources.store import Store, is_among, packed
+from bindledger.sources.state import Transform
+from bindledger.sources.store import Store, packed
 from bindledger.sources.workspace import first_line, write_file
 
 PARTS_PER_MERGE = 8
 # The most key hashes that are ever broadcast.
 MAX_BROADCAST_ROWS = 1 << 22
-# About the most key ranges that are pushed down to a scan.
-MAX_KEY_RANGES = 64
-
-_LONGEST_PREFIX = 40
-# Small row groups and pages, and no dictionary to load first, make a lookup read little else.
-_FOR_LOOKUPS = {
-    "parquet.block.size": 8 << 20,
-    "parquet.page.row.count.limit": 2_000,
-    "parquet.enable.dictionary": False,
-}
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _any_of(tests: Sequence[Column]) -> Column:
-    half = len(tests) // 2
-    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
-
-
-def _in_ranges_of(batch: DataFrame, key: str) -> Column:
-    """A filter that Parquet can skip pages by, and that all of the batch's values of a text pass.
-
-    The values are grouped by their longest prefix that gives few enough groups. A small batch thus
-    asks for its very keys, and a large one for the stretches in which its keys cluster.
-    """
-    prefixes = batch.select(key, F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length"))
-    groups = prefixes.groupBy("length").agg(F.approx_count_distinct(F.left(key, "length"))).collect()
-    length = max((length for length, count in groups if count <= MAX_KEY_RANGES), default=0)
-    ranges = batch.groupBy(F.left(key, F.lit(length))).agg(F.min(key), F.max(key)).collect()
-    tests = [F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges]
-    return _any_of(tests or [F.lit(False)])
 
 
 def sharing_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +47,7 @@ class MergedTable:
 
     def _write(self, folder: str, rows: DataFrame) -> DataFrame:
         rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        return self._store.replace(folder, rows, **_FOR_LOOKUPS)
+        return self._store.replace(folder, rows)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         return self._store.spark.read.load(list(map(self._store.path, folders)), "parquet", self._schema)
@@ -111,96 +80,3 @@ class MergedTable:
         """The merged :meth:`parts`. ``where`` may only test columns of the merge key."""
         parts = self.parts(through)
         return self._merge(parts if where is None else parts.where(where))
-
-    def look_up(self, through: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The merged rows with the ``keys`` of a stored batch. The table must be sorted by a text key."""
-        nearby = self.parts(through).where(_in_ranges_of(batch, self._sort_by[0]))
-        return self._merge(sharing_keys(nearby, batch, keys))
-
-    @contextmanager
-    def revising(
-        self, batch_id: int, rows: DataFrame, keys: Sequence[str]
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Merge ``rows`` in, and give the merged rows of their keys from before and after that."""
-        part = self.append(batch_id, self._merge(rows))
-        if batch_id == 0:
-            yield part.limit(0), part
-            return
-        before = self.look_up(batch_id - 1, part, keys).persist()
-        try:
-            yield before, self._merge(before.unionByName(part))
-        finally:
-            before.unpersist()
-
-
-def summing(keys: Sequence[str], measures: Sequence[str]) -> Transform:
-    """A merge that adds up ``measures``, in their own types, and drops rows that cancel out."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        sums = (F.sum(name).cast(types[name]).alias(name) for name in measures)
-        return rows.groupBy(*keys).agg(*sums).where(" OR ".join(f"{name} != 0" for name in measures))
-
-    return merge
-
-
-def net_change(
-    withdrawn: DataFrame, added: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Per key, the measures of the ``added`` rows less those of the ``withdrawn``, unless all are 0."""
-    negated = withdrawn.selectExpr(*keys, *(f"-{name}" for name in measures))
-    return summing(keys, measures)(added.select(*keys, *measures).union(negated))
-
-
-class PublishedTable:
-    """A :class:`MergedTable` that anyone can read as plain Parquet, as ``present`` shows it.
-
-    A batch rewrites only the partitions that it touches. ``folder`` is a whole number that a key never
-    changes, and that has few values, such as a calendar month.
-    """
-
-    def __init__(
-        self, store: Store, name: str, merge: Transform, folder: str, present: Transform = lambda rows: rows
-    ) -> None:
-        self._store = store
-        self._name = name
-        self._folder = folder
-        self._present = present
-        self._changes = MergedTable(store, f"state/{name.removesuffix('.parquet')}_changes", merge, [folder])
-
-    def _folders_in(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.select(self._folder).distinct().collect()}
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Merge a batch's rows in, and publish the result."""
-        touched = self._folders_in(self._changes.append(batch_id, rows))
-        current = self._present(self._changes.read(batch_id, is_among(self._folder, touched)))
-        self._store.replace_partitions(self._name, packed(current, [self._folder]), [self._folder])
-        emptied = touched - self._folders_in(current) if batch_id else ()
-        for folder in emptied:
-            self._store.replace(f"{self._name}/{self._folder}={folder}", current.drop(self._folder).limit(0))
-
-    def read(self) -> DataFrame:
-        """The published table."""
-        return self._store.read(self._name, self._present(self._changes.read()).schema)
-
-
-class PublishedTotals(PublishedTable):
-    """Totals that can rise and fall, published by ``period``."""
-
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        keys: Sequence[str],
-        measures: Sequence[str],
-        period: str,
-        present: Transform = lambda totals: totals,
-    ) -> None:
-        super().__init__(store, name, summing(keys, measures), period, present)
-        self._keys = keys
-        self._measures = measures
-
-    def update(self, batch_id: int, withdrawn: DataFrame, added: DataFrame) -> None:
-        """Take the measures of ``withdrawn`` rows off the totals and put those of ``added`` on."""
-        self.append(batch_id, net_change(withdrawn, added, self._keys, self._measures))

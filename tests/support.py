@@ -248,6 +248,14 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def forget_last_commit(output_dir):
+    """Leave each query as if it had died after writing a batch but before recording that."""
+    for commits in Path(output_dir).glob("checkpoints/*/commits"):
+        last = max((int(file.name) for file in commits.iterdir() if file.name.isdigit()), default=0)
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

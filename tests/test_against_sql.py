@@ -24,8 +24,8 @@ def empty_runs(request, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
 
     def run(name):
-        grand_totals = 1 if name in ("expense_rollup", "approx_distinct_drivers") else 0
-        assert len(JOBS[name](spark, folder).collect()) == grand_totals
+        totals_and_misses = {"expense_rollup": 1, "approx_distinct_drivers": 1, "counter_point_read": 12}
+        assert len(JOBS[name](spark, folder).collect()) == totals_and_misses.get(name, 0)
 
     yield from run_side_by_side(request, run)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -26,6 +27,7 @@ from tests.support import (
     batch,
     call,
     data_files,
+    final_plan,
     image,
     log_row,
     record,
@@ -209,12 +211,38 @@ def test_a_corrected_transaction_report_is_billed_as_it_stands(spark, tmp_path,
     assert transactions < data_files(out)
 
 
-def test_a_price_too_large_to_bill_is_set_aside(spark, tmp_path, out):
-    data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), log_row("002", costperreport=1e20)])
-    assert billing.billing_backfill(spark, data_dir, output_dir=out).first().totalamount == 5
-    assert bag(spark.read.parquet(f"{out}/unbillable_quotes").select("quoteid", "reason")) == bag(
-        [("002", "price_too_large")]
+@pytest.mark.parametrize("note", ["note", '"two\nlines"'])
+def test_tasks_find_each_extract_header(spark, tmp_path, note):
+    files = {
+        "a 100%.csv": f"\ufeffQuoteID,{note},waived\r\n1,x,Y\r\n2\r\n",
+        "b.csv": '\n"waived","quoteid"\n"N","3\nquoteid"\n"","4","surplus"\n',
+        "c.csv": "quoteid\n",
+        "d.csv": "",
+    }
+    folder = tmp_path / "extracts" / MARCH.folder
+    folder.mkdir(parents=True)
+    for name, text in files.items():
+        (folder / name).write_text(text, newline="")
+    # Only a scan, which runs in tasks, unpacks this one.
+    (folder / "e.csv.gz").write_bytes(gzip.compress(b"lob,quoteid\nauto,5\n"))
+    records = ReportStore(spark, str(tmp_path)).read_extract_text(MARCH, ["quoteid", "waived"])
+    assert bag(records.select("quoteid", "waived")) == bag(
+        [("1", "Y"), ("2", ""), ("3\nquoteid", "N"), ("4", ""), ("5", "")]
     )
+    assert final_plan(records).count("FileScan csv") == 1
+
+
+def test_an_outage_fails_all_runs_without_trying_each(spark, tmp_path, out, monkeypatch):
+    attempts = []
+
+    def out_of_order(runs, *_):
+        attempts.append(runs.count())
+        raise OSError("an outage, made up for the test")
+
+    monkeypatch.setattr(billing, "_carry_out", out_of_order)
+    data_dir = write_tables(tmp_path, report_runs=[_run(n, "20230101", "20230331") for n in range(8)])
+    status = billing.billing_run_status(spark, data_dir, output_dir=out)
+    assert bag(status.select("status")) == bag([("failed",)] * 8) and attempts == [8, 0]
 
 
 def test_cycle_without_transactions_is_reported(spark, odd_dir, out, caplog):

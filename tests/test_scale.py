@@ -18,6 +18,7 @@ from bindledger.operators.components import connected_components
 from bindledger.operators.counters import one_counter
 from bindledger.operators.cycles import BillingRun
 from bindledger.operators.timeline import Timeline, next_row, overall, previous_row, so_far
+from bindledger.sources.current import summing
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
@@ -85,22 +86,9 @@ def test_history_is_cut_to_a_batchs_keys_on_either_side_of_the_limit(spark, monk
     assert bag(touched) == bag(history.where("id % 10000 < 100"))
 
 
-def test_a_lookup_reads_no_more_rows_from_a_state_ten_times_the_size(spark, out):
-    def rows_scanned(size):
-        table = tables.MergedTable(Store(spark, out), f"state{size}", lambda rows: rows, ["key"])
-        table.append(0, spark.range(0, size, 1, 1).selectExpr("format_string('%08d', id) AS key"))
-        found = table.look_up(0, spark.sql("VALUES '00000007', '00019000', NULL AS batch(key)"), ["key"])
-        assert bag(found) == bag([("00000007",), ("00019000",)])
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert rows_scanned(300_000) == rows_scanned(30_000) <= 4_000
-
-
 def test_merged_parts_stay_exact_through_replays_and_reuse_their_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
-    table = tables.MergedTable(Store(spark, str(tmp_path)), "sums", tables.summing(["key"], ["value"]))
+    table = tables.MergedTable(Store(spark, str(tmp_path)), "sums", summing(["key"], ["value"]))
     for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
         table.append(batch_id, spark.sql(f"SELECT 'k' AS key, {2**batch_id} AS value"))
         assert sum(row.value for row in table.parts(batch_id - 1).collect()) == 2**batch_id - 1

@@ -32,6 +32,7 @@ from tests.support import (
     call,
     data_files,
     event,
+    forget_last_commit,
     image,
     log_row,
     record,
@@ -47,14 +48,6 @@ FILE_BY_FILE = Pace(max_bytes=1)
 HOUR = timedelta(hours=1)
 
 
-def forget_last_commit(output_dir):
-    """Leave each query as if it had died after writing a batch but before recording that."""
-    for commits in Path(output_dir).glob("checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def assert_equals_batch_publishing(result, data_dir):
     published = change_publish(result.sparkSession, data_dir).select(result.columns[:-1])
     assert bag(result.drop("audited")) == bag(published)
@@ -155,7 +148,7 @@ def test_published_events_feed_the_counters_and_a_lookup(spark, tmp_path, out):
     answers = JOBS["bind_ratio_lookup"](spark, data_dir, out)
     assert bag(answers) == bag(spark.read.parquet(f"{out}/lookup_answers"))
     assert dict(answers.select("lookup_id", "bindratio").collect()) == {1: 100, 2: None}
-    assert JOBS["stream_fresh_events"](spark, out).count() == 2
+    assert JOBS["stream_fresh_events"](spark, out, clock=str(NOON)).count() == 2
 
 
 def test_each_consumer_keeps_the_start_that_it_first_had(spark, tmp_path, out):
