@@ -8,6 +8,8 @@ give no rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bindledger.llm.bpe import encode_and_decode, read_ranks
@@ -18,7 +20,7 @@ from bindledger.llm.quality import drop_low_quality
 from bindledger.llm.queries import BYTE_BPE_RANKS, training_labels
 from bindledger.llm.simhash import SimHash, drop_near_copies
 from bindledger.llm.workers import tokenizer_file
-from bindledger.sources.workspace import stage
+from bindledger.sources.workspace import stage_in_turn
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the table ``documents``.
+
+    Each result is stored as Parquet and read back, and is removed once the next one is stored.
+    """
+    steps = ((name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES)
+    return stage_in_turn(read_corpus_table(spark, sf_dir, "documents"), steps)
