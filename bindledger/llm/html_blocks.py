@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import chain
@@ -68,21 +69,43 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Class names such as has-sidebar and tag-social, which do not say what their element is.
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# The whole of a heading that announces reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:readers?|user|add a|leave a)\W++)?"
+    r"(?:comments?|repl(?:y|ies)|responses|comentarios|commentaires|kommentare)[\W\d]*+",
+    re.IGNORECASE,
+)
+BLOCK_BREAK = "\n\n"
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags.
+    """Text between two block-level tags, or the part of that inside or outside a marked inline element.
+
+    The marks of its enclosing elements come in three stretches, outermost first, since a mark around an
+    article means something else than one inside it. ``titled`` has those of the elements that also hold a
+    main heading, ``outer`` the further ones down to the innermost article or main element, and ``inner``
+    the rest. ``leaf`` has those of the innermost element alone. That article holds ``article_share`` of the
+    page's unlinked text, and the innermost element with a mark of clutter ``clutter_share``.
 
-    ``path`` has the marks of all enclosing elements, and ``leaf`` those of the innermost. To get here
-    from the block before, ``closed`` elements were left and ``opened`` ones entered.
+    To get here from the block before, ``closed`` elements were left and ``opened`` ones entered. ``joint``
+    stands between their texts: a ``BLOCK_BREAK``, or within a line a space or nothing.
     """
 
     text: str
-    path: int
+    joint: str
+    titled: int
+    outer: int
+    inner: int
     leaf: int
-    link_share: float
     closed: int
     opened: int
+    link_share: float
+    article_share: float
+    clutter_share: float
+    is_inline: bool
+    below_comments_heading: bool
 
 
 def marks(*names: str) -> int:
@@ -90,6 +113,13 @@ def marks(*names: str) -> int:
     return sum({_PATH_BITS.get(name, 0) for name in names})
 
 
+# The marks that usually name something other than the article.
+CLUTTER = marks(
+    *(part for part in PART_NAMES if part not in ("content", "masthead")),
+    *("aside", "button", "dialog", "footer", "form", "hidden", "label", "nav", "select"),
+)
+
+
 @lru_cache(maxsize=4096)
 def _element_marks(tag: str, attributes: str) -> int:
     if tag in ("html", "body"):
@@ -100,21 +130,56 @@ def _element_marks(tag: str, attributes: str) -> int:
         if name in ("class", "id", "role"):
             words = _NAME_WORD.findall(_MODIFIER.sub("", value))
             names += (_PART_OF_WORD.get(word.lower(), "") for word in words)
-        elif name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", "")):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             names.append("hidden")
     return marks(*names)
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element with its ``own`` marks. The fields from ``titled`` on are as in :class:`Block`."""
+
+    tag: str
+    own: int
+    parent: _Element | None
+    unlinked_chars: float = 0.0
+    holds_title: bool = False
+    titled: int = 0
+    outer: int = 0
+    inner: int = 0
+    article_share: float = 0.0
+    clutter_share: float = 0.0
+
+    def extend_path(self, page_chars: float) -> None:
+        """Take the path of the parent, once the whole page is known, and add this element to it."""
+        parent, share = self.parent, self.unlinked_chars / page_chars
+        is_article = self.tag in ("article", "main")
+        self.article_share = share if is_article else parent.article_share
+        self.clutter_share = share if self.own & CLUTTER else parent.clutter_share
+        if self.holds_title:
+            self.titled = parent.titled | self.own
+        elif is_article:
+            self.titled, self.outer = parent.titled, parent.outer | parent.inner | self.own
+        else:
+            self.titled, self.outer, self.inner = parent.titled, parent.outer, parent.inner | self.own
+
+
 class _Page:
-    """The blocks of a page so far, and the elements that are open."""
+    """The elements and the leaves of text of a page so far, and the elements that are open."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.stack = [("", 0, 0)]
+        self.elements = [_Element("", 0, None)]
+        self.stack = self.elements[:]
         self.open_tags: Counter[str] = Counter()
+        self.leaves: list[tuple] = []
         self.parts: list[str] = []
+        self.joint = BLOCK_BREAK
         self.link_chars = self.link_depth = 0
         self.last_depth = self.least_depth = 1
+        # The marked inline element that is open, and how many with its tag are open from there on.
+        self.inline_tag, self.inline_marks, self.inline_depth, self.inline_nesting = "", 0, 0, 0
+        # The heading that has announced comments, and the depth of its parent.
+        self.comments_tag, self.comments_depth = "", 0
 
     def add_text(self, raw: str) -> None:
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
@@ -122,43 +187,89 @@ class _Page:
         if self.link_depth:
             self.link_chars += len(text.strip())
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            (_, path, leaf), depth = self.stack[-1], len(self.stack)
+    def _read_heading(self, tag: str, text: str) -> None:
+        if _COMMENTS_HEADING.fullmatch(text):
+            self.comments_tag, self.comments_depth = tag, self.comments_depth or len(self.stack) - 1
+        elif tag <= self.comments_tag:
+            self.comments_depth = 0
+
+    def end_leaf(self) -> None:
+        raw = "".join(self.parts)
+        if not self.joint and raw[:1].isspace():
+            self.joint = " "
+        if text := " ".join(raw.split()):
+            element, depth = self.stack[-1], len(self.stack)
             link_share = min(1.0, self.link_chars / len(text))
-            closed, opened = self.last_depth - self.least_depth, depth - self.least_depth
-            self.blocks.append(Block(text, path, leaf, link_share, closed, opened))
+            element.unlinked_chars += len(text) * (1 - link_share)
+            if element.tag in _HEADINGS and self.joint == BLOCK_BREAK:
+                self._read_heading(element.tag, text)
+            shape = self.last_depth - self.least_depth, depth - self.least_depth, link_share
+            self.leaves.append((text, self.joint, element, self.inline_marks, shape, self.comments_depth > 0))
             self.last_depth = self.least_depth = depth
+            self.joint = " " if raw[-1].isspace() else ""
         self.parts.clear()
         self.link_chars = 0
 
     def _pop(self) -> str:
-        tag = self.stack.pop()[0]
+        tag = self.stack.pop().tag
         self.open_tags[tag] -= 1
-        self.least_depth = min(self.least_depth, len(self.stack))
-        if len(self.stack) < self.link_depth:
+        depth = len(self.stack)
+        self.least_depth = min(self.least_depth, depth)
+        if depth < self.link_depth:
             self.link_depth = 0
+        if depth < self.comments_depth:
+            self.comments_depth = 0
+        if depth < self.inline_depth:
+            self.inline_marks = self.inline_depth = 0
         return tag
 
+    def _add_inline_tag(self, is_end: bool, tag: str, attributes: str) -> None:
+        if tag == "br":
+            self.parts.append(" ")
+        elif self.inline_marks:
+            self.inline_nesting += (tag == self.inline_tag) * (-1 if is_end else 1)
+            if not self.inline_nesting:
+                self.end_leaf()
+                self.inline_marks = self.inline_depth = 0
+        elif not is_end and tag != "img" and (own := _element_marks(tag, attributes) & CLUTTER):
+            self.end_leaf()
+            self.inline_tag, self.inline_marks = tag, own
+            self.inline_depth, self.inline_nesting = len(self.stack), 1
+        if tag == "a":
+            self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
+
     def add_tag(self, is_end: bool, tag: str, attributes: str) -> None:
         if tag in _INLINE:
-            if tag == "a":
-                self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
-            elif tag == "br":
-                self.parts.append(" ")
+            self._add_inline_tag(is_end, tag, attributes)
             return
         if self.parts:
-            self.end_block()
+            self.end_leaf()
+        self.joint = BLOCK_BREAK
         if is_end:
             while self.open_tags[tag] and self._pop() != tag:
                 pass
         elif tag not in _VOID:
-            while self.stack[-1][0] == "p" or self.stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
+            while self.stack[-1].tag == "p" or self.stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._pop()
-            own = _element_marks(tag, attributes)
-            self.stack.append((tag, self.stack[-1][1] | own, own))
+            element = _Element(tag, _element_marks(tag, attributes), self.stack[-1], holds_title=tag == "h1")
+            self.elements.append(element)
+            self.stack.append(element)
             self.open_tags[tag] += 1
 
+    def blocks(self) -> list[Block]:
+        root, *elements = self.elements
+        for element in reversed(elements):
+            element.parent.unlinked_chars += element.unlinked_chars
+            element.parent.holds_title |= element.holds_title
+        for element in elements:
+            element.extend_path(root.unlinked_chars or 1)
+        blocks = []
+        for text, joint, element, inline, shape, below_heading in self.leaves:
+            path = element.titled, element.outer, element.inner | inline, inline or element.own
+            shares = element.article_share, element.clutter_share
+            blocks.append(Block(text, joint, *path, *shape, *shares, bool(inline), below_heading))
+        return blocks
+
 
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page, with references decoded and white space collapsed. Any text is a page."""
@@ -171,14 +282,26 @@ def split_blocks(html: str) -> list[Block]:
         if tag:
             page.add_tag(bool(end), tag.lower(), attributes)
     page.add_text(html[done:])
-    page.end_block()
-    return page.blocks
+    page.end_leaf()
+    return page.blocks()
+
+
+def join_blocks(blocks: Sequence[Block], wanted: Sequence[bool]) -> str:
+    """The text of the wanted blocks. Between two of them stands the widest joint that lay between."""
+    parts, joint = [], ""
+    for block, is_wanted in zip(blocks, wanted):
+        joint = max(joint, block.joint, key=len)
+        if is_wanted:
+            parts += joint, block.text
+            joint = ""
+    return "".join(parts[1:])
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """For each of one or more blocks: its path, its leaf, its shape and the shares of its hashed words."""
-    texts, *numbers = zip(*blocks)
-    path, leaf, link_share, closed, opened = map(np.array, numbers)
+    texts, joints, *numbers = zip(*blocks)
+    titled, outer, inner, leaf, closed, opened, *measures = map(np.array, numbers)
+    continues_line = np.array(joints) != BLOCK_BREAK
     words = [text.encode(errors="replace").lower().split(b" ") for text in texts]
     counts = np.array(list(map(len, words)))
     buckets = np.fromiter(map(crc32, chain.from_iterable(words)), np.int64) % _WORD_BUCKETS
@@ -186,11 +309,12 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     bags = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     places, steps = np.arange(len(_PATH_BITS)), np.arange(3)
     columns = [
-        path[:, None] >> places & 1,
-        leaf[:, None] >> places & 1,
+        *(stretch[:, None] >> places & 1 for stretch in (titled, outer, inner, leaf)),
+        *(stretch & CLUTTER > 0 for stretch in (titled, outer, inner)),
+        continues_line | np.roll(continues_line, -1),
         closed[:, None] > steps,
         opened[:, None] > steps,
-        link_share,
+        *measures,
         counts / (counts + 4),
         counts / (counts + 30),
         [text[-1] in ".!?" for text in texts],

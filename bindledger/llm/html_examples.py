@@ -2,7 +2,8 @@
 
 Pages that mark their article up label themselves. A model that saw only those would learn to read
 the markup, so the sample's text is also set in random layouts where parts are marked by tag, by
-class name or not at all. There the labeller has to go by the shape and the order of the blocks.
+class name or not at all. There the labeller has to go by the shape and the order of the blocks. Some
+marks also mislead, as real ones do: a form around the whole page, or a layout named for its sidebar.
 """
 
 from __future__ import annotations
@@ -10,14 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from random import Random
 
-from bindledger.llm.html_blocks import PART_NAMES, Block, marks, split_blocks
+from bindledger.llm.html_blocks import CLUTTER, PART_NAMES, Block, marks, split_blocks
 
 Example = tuple[list[Block], list[bool]]
 
-_CLUTTER = marks(
-    *(part for part in PART_NAMES if part not in ("content", "masthead")),
-    *("aside", "button", "dialog", "footer", "form", "hidden", "label", "nav", "select"),
-)
 # The tag that marks each part of a page, where there is one.
 _PART_TAGS = {"menu": "nav", "masthead": "header", "colophon": "footer", "sidebar": "aside", "signup": "form"}
 # A private-use character, which flags the article's blocks until a layout has been cut up.
@@ -25,9 +22,11 @@ _FLAG = "\ue000"
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[bool] | None:
-    """Which blocks are main text, or None if the page has no article or main element to tell by."""
+    """Which blocks are main text, or None if the page has no titled article or main element."""
     for container in map(marks, ("article", "main")):
-        labels = [bool(block.path & container) and not block.path & _CLUTTER for block in blocks]
+        labels = [
+            bool(block.titled & container) and not (block.outer | block.inner) & CLUTTER for block in blocks
+        ]
         if any(labels):
             return labels
     return None
@@ -90,7 +89,12 @@ class _Layout:
             entries = self.maybe(0.7, self.links(8)) or teaser * 2
             inner = self.maybe(0.7, heading) + self.maybe(0.3, blurb) + entries
         elif name == "comments":
-            inner = self.maybe(0.8, heading) + self.comments()
+            count = self.maybe(0.5, f"{self.random.randint(1, 99)} ")
+            wording = self.random.choice(["Comments", "Replies", "Reader comments", "Leave a reply"])
+            announcing = self.maybe(0.5, self.element("h2 h3 h4", count + wording))
+            inner = (announcing or self.maybe(0.6, heading)) + self.comments()
+            if announcing and self.random.random() < 0.6:
+                return self.maybe(0.7 if always_marked else 1, self.element("div section", inner)) or inner
         elif name == "advert":
             inner = self.maybe(0.3, self.link(12)) or blurb
         else:
@@ -111,6 +115,21 @@ class _Layout:
         )
         return "".join(self.element(item, comment) for comment in comments)
 
+    def misleading(self) -> str:
+        return f' class="{self.random.choice(PART_NAMES[self.random.choice(list(PART_NAMES))].split())}"'
+
+    def wrapped(self, chance: float, inner: str) -> str:
+        tag = self.random.choice(["div", "div", "div", "section", "form"])
+        return self.maybe(chance, f"<{tag}{self.maybe(0.9, self.misleading())}>{inner}</{tag}>") or inner
+
+    def interjection(self) -> str:
+        """A marked element within a line. Unless it is hidden or an advert, it belongs to the sentence."""
+        name, words = self.random.choice(["hidden", "advert"] * 4 + list(PART_NAMES)), self.words(1, 14)
+        mark = name if name == "hidden" else f"class={self.random.choice(PART_NAMES[name].split())}"
+        tag = self.random.choice(["span", "span", "a href=/"])
+        inner = words + self.maybe(0.4, ".") if name in ("hidden", "advert") else _FLAG + words
+        return f" <{tag} {mark}>{inner}</{tag.split()[0]}> " + self.maybe(0.7, _FLAG + self.prose(1, 30))
+
     def passage(self, paragraph_tag: str) -> str:
         kind = self.random.random()
         if kind < 0.07:
@@ -122,6 +141,8 @@ class _Layout:
             items = (self.element(inner, _FLAG + self.prose(1, 15)) for _ in range(self.random.randint(1, 4)))
             return self.element(outer, "".join(items))
         text = _FLAG + " ".join(self.random.choice(self.paragraphs)) + self.maybe(0.15, f" {self.link(4)}.")
+        if self.random.random() < 0.1:
+            text = _FLAG + self.words(1, 25) + self.maybe(0.4, ".") + self.interjection()
         return self.element("blockquote pre figure" if kind < 0.19 else paragraph_tag, text)
 
     def article(self) -> str:
@@ -135,10 +156,9 @@ class _Layout:
         title = self.element("h1 h1 h1 h2", _FLAG + self.words(1, 12) + self.maybe(0.3, "."))
         inner = self.maybe(0.85, self.maybe(0.2, self.part("masthead", title)) or title) + text
         inner += self.maybe(0.15, self.clutter("comments", True))
-        return (
-            self.maybe(self.marked * self.by_tag, self.element("article article main", inner))
-            or self.part("content", inner)
-        )
+        tag, named = self.random.choice(["article", "article", "main"]), self.maybe(0.3, self.misleading())
+        tagged = self.maybe(self.marked * self.by_tag, f"<{tag}{named}>{inner}</{tag}>")
+        return self.wrapped(0.2 if tagged or "<h1>" in inner else 0, tagged or self.part("content", inner))
 
     def surroundings(self, **chances: float) -> str:
         return "".join(
@@ -155,8 +175,9 @@ class _Layout:
         middle += self.surroundings(advert=0.15, sidebar=0.25)
         middle += self.surroundings(comments=0.5, signup=0.25, sidebar=0.3)
         middle = self.random.choice([middle, self.element("div main", middle), self.part("content", middle)])
-        page = before + middle + self.surroundings(advert=0.1, colophon=0.85, notice=0.15)
-        return self.maybe(0.25, self.element("div div table table form", page)) or page
+        page = before + self.wrapped(0.2, middle) + self.surroundings(advert=0.1, colophon=0.85, notice=0.15)
+        framed = self.maybe(0.2, self.element("div div table table form", page))
+        return framed or self.wrapped(0.15, page)
 
 
 def training_examples(sample: Sequence[str], layouts: int, seed: int) -> list[Example]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bindledger.llm import lstm
 from bindledger.llm.frames import bounded_sample
-from bindledger.llm.html_blocks import block_vectors, split_blocks
+from bindledger.llm.html_blocks import block_vectors, join_blocks, split_blocks
 from bindledger.llm.html_examples import Example, training_examples
 from bindledger.llm.workers import prepare_workers, utf8
 
@@ -36,9 +36,9 @@ class Training:
 
     sample_pages: int = 200
     sample_page_bytes: int = 500_000
-    layouts: int = 1200
+    layouts: int = 2400
     hidden: int = 24
-    steps: int = 300
+    steps: int = 500
     seed: int = 42
 
 
@@ -65,10 +65,7 @@ class BlockLabeller:
             return [""] * len(pages)
         lengths = np.array(list(map(len, pages)))
         is_main = lstm.log_odds(self.weights, block_vectors(list(chain.from_iterable(pages))), lengths) > 0
-        return [
-            "\n\n".join(block.text for block in compress(blocks, labels))
-            for blocks, labels in zip(pages, np.split(is_main, np.cumsum(lengths)))
-        ]
+        return list(map(join_blocks, pages, np.split(is_main, np.cumsum(lengths))))
 
 
 def train_labeller(

@@ -1,5 +1,6 @@
 import html
 import re
+from functools import cache
 
 import numpy as np
 import pytest
@@ -7,56 +8,24 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from bindledger.llm import lstm
-from bindledger.llm.html_blocks import split_blocks
+from bindledger.llm.html_blocks import join_blocks, split_blocks
 from bindledger.llm.html_extraction import Training, extract_main_text, train_labeller
 from bindledger.llm.queries import page_texts
+from tests.llm.page_layouts import BODY, LAYOUTS, STORY
 from tests.llm.support import frame, plan_of, with_clashes
 from tests.support import bag
 
 PAGES = "page_id long, html string, text string"
 
-# A story and the clutter around it, made up for these tests.
-STORY = [
-    "Harbour wall to be rebuilt",
-    "The council voted on Tuesday to rebuild the harbour wall, which two winters of storms have left cracked"
-    " along most of its length. Work is to begin in May.",
-    "Boats will moor in the river meanwhile, and the ferry will leave from the old coal quay.",
-    "Nobody objected.",
-    "The engineers expect the new wall to last a century, provided that the channel is dredged"
-    " every few years and the drains behind it are kept clear.",
-]
-BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}</p>" for text in STORY[1:])
-LINKS = "".join(
-    f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "Sport", "Local weather", "About us")
-)
-REMARK = "I have lived beside that wall for forty years and have never once seen anybody come to look at it."
-NOTICE = "We use cookies to give you the best experience on our site."
-LAYOUTS = {
-    "tags": f"<header><h1>The Bugle</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{BODY}</article>"
-    f'<section id="comments"><h2>Comments</h2><article><b>ann</b><p>{REMARK}</p></article></section></main>'
-    f"<aside><p>{REMARK}</p></aside><form><label>Email</label><input><button>Join</button></form>"
-    "<footer>© Bugle</footer>",
-    "names": f'<div class="cookie-bar">{NOTICE}</div><div id="topMenu"><ul>{LINKS}</ul></div>'
-    f'<div class="wrap has-sidebar"><div class="post-body">{BODY}</div>'
-    f'<div class="comment"><p>{REMARK}</p></div>'
-    f'<div class="sidebar"><h3>Popular</h3><ul>{LINKS}</ul></div></div>'
-    f'<div id="footer"><p>{NOTICE}</p></div>',
-    "insets": "<article>"
-    + BODY.replace("</p>", f'</p><div class="advert"><p>{NOTICE}</p></div>', 1).replace(
-        "ferry", "<a href=f>ferry</a>"
-    )
-    + f'<div class="comments"><p>{REMARK}</p></div></article>',
-    "bare": f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>'
-    f'<div class="x3"><h3>More</h3><ul>{LINKS}</ul></div>'
-    '<div class="x4">© 2020 The Bugle. All rights reserved.</div>',
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}"
-    "<tr><td>© 2020 The Bugle <a href=/p>Privacy</a></table>",
-}
+
+@cache
+def trained(spark, sample_data, seed):
+    return train_labeller(spark.read.parquet(f"{sample_data}/sf0.001/pages.parquet"), Training(seed=seed))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def labeller(spark, sample_data):
-    return train_labeller(spark.read.parquet(f"{sample_data}/sf0.001/pages.parquet"))
+    return trained(spark, sample_data, Training().seed)
 
 
 def article_of(page):
@@ -73,9 +42,18 @@ def test_sample_pages_give_their_articles_though_most_were_not_learnt_from(spark
     assert bag(page_texts(spark, f"{sample_data}/sf0.1")) == bag(expected)
 
 
+@pytest.mark.parametrize("seed", [Training().seed, 1, 2])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_and_a_language_that_the_sample_lacks(labeller, layout):
-    assert labeller.main_texts([f"<html><body>{LAYOUTS[layout]}</body></html>"]) == ["\n\n".join(STORY)]
+def test_layouts_and_a_language_that_the_sample_lacks(spark, sample_data, layout, seed):
+    page = f"<html><body>{LAYOUTS[layout]}</body></html>"
+    assert trained(spark, sample_data, seed).main_texts([page]) == ["\n\n".join(STORY)]
+
+
+def test_a_line_that_marked_elements_cut_up_joins_again_with_its_own_spacing():
+    blocks = split_blocks("<p>un<b hidden>x</b>cut <span class=ad>y<p><i class=ad>z</i> next")
+    assert [block.text for block in blocks] == ["un", "x", "cut", "y", "z", "next"]
+    assert join_blocks(blocks, [True] * 6) == "unxcut y\n\nz next"
+    assert join_blocks(blocks, [not block.is_inline for block in blocks]) == "uncut\n\nnext"
 
 
 @pytest.mark.parametrize(
