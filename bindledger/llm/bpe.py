@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.llm.patterns import for_basic_plane, in_basic_plane
+from bindledger.llm.patterns import in_basic_plane, with_classes_of_tiktoken
 from bindledger.llm.workers import Memo, id_lists, numpy_lists, prepare_workers, utf8
 
 # The split pattern that goes with the public 50k rank files.
@@ -54,7 +54,9 @@ class Transducer:
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")
         self.ranks = ranks
-        self.pattern = regex.compile(pattern)
+        self._for_any_text, self._for_basic_plane = (
+            with_classes_of_tiktoken(pattern) if pattern == SPLIT_PATTERN else [regex.compile(pattern)] * 2
+        )
         self.transitions = Memo(self._compile_transition, cache_entries)
         self.final_outputs = Memo(self._apply_merges, cache_entries)
         self._pieces = Memo(self._encode_piece, cache_entries)
@@ -114,8 +116,7 @@ class Transducer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, each match of the split pattern being encoded on its own."""
-        is_usual = self.pattern.pattern == SPLIT_PATTERN and in_basic_plane(text)
-        pieces = (for_basic_plane(SPLIT_PATTERN) if is_usual else self.pattern).findall(text)
+        pieces = (self._for_basic_plane if in_basic_plane(text) else self._for_any_text).findall(text)
         return b"".join(map(self._pieces.__getitem__, pieces))
 
     def encode_batch(self, texts: pa.BinaryArray) -> pa.ListArray:

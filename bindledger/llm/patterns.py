@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import sys
+from collections.abc import Callable
 from functools import cache
 
+import numpy as np
 import regex
 
+_BASIC_PLANE = 0x10000
 _CLASS = re.compile(r"\\p\{\w+\}|\\[sS]")
 _SET_OR_CLASS = re.compile(rf"\[[^]]+\]|{_CLASS.pattern}")
 
@@ -16,17 +20,42 @@ def in_basic_plane(text: str) -> bool:
     return text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
 
 
+def _spelt_out(pattern: str, members: Callable[[str], str], code_points: int) -> re.Pattern:
+    def ranges(name: re.Match) -> str:
+        points = np.frombuffer(members(name[0]).encode("utf-32-le", "surrogatepass"), "<u4")
+        points = points[points < code_points]
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    def as_set(part: re.Match) -> str:
+        return _CLASS.sub(ranges, part[0] if part[0].startswith("[") else f"[{part[0]}]".replace(r"\S", r"^\s"))
+
+    return re.compile(_SET_OR_CLASS.sub(as_set, pattern))
+
+
 @cache
 def for_basic_plane(pattern: str) -> re.Pattern:
     """A pattern without flags, with its Unicode classes spelt out for texts in the basic plane."""
-    plane = "".join(map(chr, range(0x10000)))
+    plane = "".join(map(chr, range(_BASIC_PLANE)))
+    return _spelt_out(pattern, lambda name: "".join(regex.findall(name, plane)), _BASIC_PLANE)
 
-    def ranges(name: re.Match) -> str:
-        return "".join(
-            rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in regex.finditer(name[0] + "+", plane)
-        )
 
-    def spelt_out(part: re.Match) -> str:
-        return _CLASS.sub(ranges, part[0] if part[0].startswith("[") else f"[{part[0]}]")
+@cache
+def with_classes_of_tiktoken(pattern: str) -> tuple[re.Pattern, re.Pattern]:
+    """A pattern without flags for any text, and a faster one for texts in the basic plane.
+
+    Which characters are letters or numbers changes with each Unicode version, and the ``regex`` package
+    knows a later one than the library that rank files are made for. So that library lists the classes.
+    """
+    # Imported here, since the workers get the finished patterns and need not load it.
+    from tiktoken import Encoding
+
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
+
+    @cache
+    def members(name: str) -> str:
+        sieve = Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        return bytes(sieve.encode_ordinary(everything)).decode()
 
-    return re.compile(_SET_OR_CLASS.sub(spelt_out, pattern))
+    return _spelt_out(pattern, members, sys.maxunicode + 1), _spelt_out(pattern, members, _BASIC_PLANE)

@@ -66,6 +66,16 @@ def test_any_text_matches_the_library(transducer, expected_ids, text):
     assert ids_of(transducer, text) == expected_ids(text)
 
 
+def test_every_code_point_is_classed_as_by_the_library():
+    # These merges apply only where a character shares its piece with the letter, digit or sign before it.
+    pairs = (bytes([mark, byte]) for mark in b"a1!" for byte in range(256))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    transducer, expected_ids = Transducer(ranks), library_encoder(ranks)
+    for plane in np.arange(0x110000, dtype="<u4").reshape(17, -1):
+        text = "".join(f"a{one}1{one}!{one}" for one in plane.tobytes().decode("utf-32-le", "ignore"))
+        assert np.array_equal(ids_of(transducer, text), expected_ids(text))
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=14), st.text("ab", max_size=40))
 def test_any_order_of_merges_matches_the_library(tokens, text):
