@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindledger.llm.simhash import find_near_copies
+from bindledger.sources import workspace
 from bindledger.sources.workspace import stage
 from corpus_pipeline import STAGES, run
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
@@ -54,12 +55,14 @@ def test_every_stage_takes_effect_on_the_sample_documents(spark, sample_data):
     assert encoded.orderBy("step").select("step", "doc_id").collect() == list(enumerate(stored))
 
 
-def test_odd_rows_pass_through_the_whole_pipeline(spark, unlabelled):
+def test_odd_rows_pass_through_the_whole_pipeline(spark, unlabelled, tmp_path, monkeypatch):
     long = prose(Random(1), 60_000)
     rows = [*enumerate(ODD_TEXTS), (None, "no id at all"), (20, "twice the same"), (20, "twice the same")]
     rows += [(21, long), (22, long + " and a little more"), (23, "ONE")]
     with_clashes(frame(spark, rows)).write.parquet(f"{unlabelled}/documents.parquet")
+    monkeypatch.setattr(workspace, "_shared_root", lambda _: str(tmp_path))
     encoded = run(spark, unlabelled)
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("bindledger/*/")] == [STAGES[-1][0]]
     assert set(ids(encoded)) == {None, *range(4, len(ODD_TEXTS)), 20, 21, 23}
     assert max(ids(encoded).values()) <= 2 and encoded.where("NOT round_trip").isEmpty()
 
