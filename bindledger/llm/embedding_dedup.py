@@ -2,7 +2,8 @@
 
 1. Identical vectors are collapsed, and counted back in at the end.
 2. Iterative quantisation (Gong and Lazebnik, 2011) learns rotations that make the signs of the
-   principal components balanced bits with little rounding error. Their bits form one long code.
+   centred vectors balanced bits with little rounding error. Their bits form one long code. No direction
+   is preferred, since near copies may differ along any.
 3. The code is cut into substrings, each the key of one table (Norouzi, Punjani and Fleet, 2012).
    Keys lengthen with the number of vectors so that chance collisions stay rare, and there are as
    many tables as the wanted recall then takes.
@@ -34,8 +35,8 @@ from bindledger.sources.workspace import stage
 _SIGNATURE_BITS = 63
 # Centring balances the bits but widens the angle between near copies, so it goes only this far.
 _MAX_CENTRE = 0.7
-# Codes are made from this many principal components at most.
-_MAX_AXES = 128
+# A rotation takes cubic time to learn, so a larger space is divided into subspaces of this many axes.
+_AXES_PER_ROTATION = 128
 # The most node numbers that are ever broadcast.
 _MAX_BROADCAST_NODES = 2_000_000
 
@@ -45,7 +46,8 @@ class Quantisation:
     """Vectors link from cosine ``threshold``. The index aims to find ``recall`` of the pairs right at it.
 
     The rotations are fitted in ``iterations`` steps on at most ``sample_size`` distinct vectors. All
-    vectors are indexed. ``tile_size`` bounds the work in one place and changes no result.
+    vectors are indexed. ``tile_size`` bounds the work in one place and changes no result. A ``recall`` of 1
+    is exact: all vectors then share one bucket, whose tiles are all compared, in quadratic time.
     """
 
     threshold: float = 0.95
@@ -56,8 +58,8 @@ class Quantisation:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must be from 0.5 to 1, and recall between 0 and 1")
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall <= 1):
+            raise ValueError("threshold must be from 0.5 to 1, and recall above 0 and at most 1")
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -85,6 +87,13 @@ def learn_rotation(points: np.ndarray, iterations: int, random: np.random.Genera
     return rotation
 
 
+def _random_subspaces(dimension: int, axes: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Bases with so many axes in all, which are orthogonal to each other until they fill the space."""
+    for taken in range(0, axes, dimension):
+        basis = np.linalg.qr(random.standard_normal((dimension, min(dimension, axes - taken)))).Q
+        yield from np.array_split(basis, math.ceil(basis.shape[1] / _AXES_PER_ROTATION), axis=1)
+
+
 @dataclass(frozen=True)
 class Coder:
     """Turns a vector into a signature and one key of ``key_bits`` bits for each table."""
@@ -98,6 +107,8 @@ class Coder:
     def fit(cls, sample: Sequence[np.ndarray], population: int, settings: Quantisation) -> Coder:
         """Learn from ``sample`` a code that suits an index of ``population`` vectors."""
         [(dimension, _)] = Counter(map(len, sample)).most_common(1) or [(1, 0)]
+        if settings.recall == 1:
+            return cls(np.zeros(dimension), np.zeros((dimension, _SIGNATURE_BITS + 1)), key_bits=1, radius=0)
         points = _directions(sample, dimension)
         # One large group of near copies would otherwise claim the centre and the leading axes.
         rough = points.astype(np.float32)
@@ -105,7 +116,6 @@ class Coder:
         centre = points.sum(axis=0) / (len(points) + dimension)
         centre *= _MAX_CENTRE / max(np.linalg.norm(centre), _MAX_CENTRE)
         points = points - centre
-        axes = np.linalg.eigh(points.T @ points).eigenvectors[:, -_MAX_AXES:]
 
         # A bit differs between two vectors with the probability of their angle over pi.
         flip = math.acos(max(0.0, 1 - (1 - settings.threshold) / (1 - centre @ centre))) / math.pi
@@ -115,10 +125,10 @@ class Coder:
 
         bits, random = _SIGNATURE_BITS + tables * key_bits, np.random.default_rng(settings.seed)
         rotations = [
-            learn_rotation(points @ axes, settings.iterations, random)
-            for _ in range(math.ceil(bits / axes.shape[1]))
+            axes @ learn_rotation(points @ axes, settings.iterations, random)
+            for axes in _random_subspaces(dimension, bits, random)
         ]
-        return cls(centre, (axes @ np.hstack(rotations))[:, :bits], key_bits, radius)
+        return cls(centre, np.hstack(rotations), key_bits, radius)
 
     def bits(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         """The binary code of each vector."""
@@ -284,7 +294,7 @@ def find_embedding_copies(
     """
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
-    usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+    usable = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
     # Two 64-bit hashes stand for the vector, so that copies are told apart without shuffling it again.
     rows = rows.withColumn(
         "digest", F.expr(f"if({usable}, array(xxhash64(vector), xxhash64(1, vector)), NULL)")

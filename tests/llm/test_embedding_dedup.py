@@ -63,6 +63,25 @@ def test_recall_right_at_the_threshold_and_no_link_just_below_it(spark, dimensio
     assert sum(found.values()) >= 0.95 * sum(expected.values())
 
 
+def test_long_vectors_that_differ_along_a_few_shared_directions_are_found(spark):
+    random = np.random.default_rng(4)
+    bases = unit(random.normal(size=(2000, 768)))
+    noise = random.normal(size=(2000, 8)) @ random.normal(size=(8, 768))
+    sideways = unit(noise - bases * np.sum(noise * bases, axis=1, keepdims=True))
+    vectors = np.vstack([bases, 0.952 * bases + np.sqrt(1 - 0.952**2) * sideways])
+    found = find_embedding_copies(frame(spark, enumerate(vectors), EMBEDDINGS))
+    assert found.where("n_links = 1 AND component_id = vec_id % 2000").count() >= 0.99 * len(vectors)
+
+
+def test_the_exact_mode_equals_brute_force(spark):
+    random = np.random.default_rng(5)
+    bases = unit(random.normal(size=(400, 150)))
+    partners = at_cosine(bases[:300], 0.950001, random), at_cosine(bases[300:], 0.949999, random)
+    vectors = np.vstack([bases, *partners, bases[:5]])
+    rows = frame(spark, enumerate(vectors), EMBEDDINGS)
+    assert bag(find_embedding_copies(rows, Quantisation(recall=1, tile_size=100))) == bag(brute_force(vectors))
+
+
 def test_a_hot_group_is_counted_exactly_across_tiles(spark):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(200, 32)))
