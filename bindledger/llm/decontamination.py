@@ -158,7 +158,7 @@ def find_contamination(
 
 
 def _split(keyed: DataFrame, benchmark: Benchmark, max_broadcast: int) -> tuple[DataFrame, DataFrame]:
-    """The clean rows, and the others with their ``spans``. Clean texts stay in place unless these are many."""
+    """The clean rows, and the others with their ``spans``. If these are few, the clean stay in place."""
     found = stage(_verify(stage(_scan(keyed, benchmark), "candidates"), benchmark), "contaminated")
     keys = broadcast_if_few(found.select(*_DOCUMENT), max_broadcast, "contaminated-keys")
     contaminated = attach(attach(keyed, keys, _DOCUMENT, "left_semi"), found, _DOCUMENT)

@@ -28,7 +28,9 @@ def _spelt_out(pattern: str, members: Callable[[str], str], code_points: int) ->
         return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
     def as_set(part: re.Match) -> str:
-        return _CLASS.sub(ranges, part[0] if part[0].startswith("[") else f"[{part[0]}]".replace(r"\S", r"^\s"))
+        return _CLASS.sub(
+            ranges, part[0] if part[0].startswith("[") else f"[{part[0]}]".replace(r"\S", r"^\s")
+        )
 
     return re.compile(_SET_OR_CLASS.sub(as_set, pattern))
 

@@ -150,7 +150,8 @@ def _with_relatives(nodes: DataFrame, max_crowded: int) -> DataFrame:
         .join(ordinary.selectExpr("node AS asked", "struct(conv_id) AS of_ordinary"), "asked", "left")
         .selectExpr(
             *nodes.columns,
-            "if(depth > 0, coalesce(of_crowded, of_ordinary, struct(conv_id)).conv_id, NULL) AS parent_conv_id",
+            "if(depth > 0, coalesce(of_crowded, of_ordinary, struct(conv_id)).conv_id, NULL)"
+            " AS parent_conv_id",
         )
     )
 

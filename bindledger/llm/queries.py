@@ -95,7 +95,8 @@ WITH worded AS (
           UNION ALL BY NAME SELECT coalesce(item_id::VARCHAR, '') AS item, text FROM benchmark)
 ), item_windows AS (
     SELECT DISTINCT item, width, array_to_string(words[start:start + width - 1], ' ') AS gram
-    FROM (SELECT item, words, least(len(words), 10) AS width, unnest(range(1, len(words) - width + 2)) AS start
+    FROM (SELECT item, words, least(len(words), 10) AS width,
+                 unnest(range(1, len(words) - width + 2)) AS start
           FROM worded WHERE item IS NOT NULL AND len(words) > 0)
 ), document_windows AS (
     SELECT doc_id, start, array_to_string(words[start:start + width - 1], ' ') AS gram
@@ -278,7 +279,8 @@ def _end_digests(ends: DataFrame) -> DataFrame:
     A digest cannot be computed in parts, but its input can. All tasks spell runs of at most 4,096 ids, and
     those are streamed through the hash, so no row or task ever holds a node's whole list.
     """
-    spelt = "array_join(transform(sort_array(collect_list(struct(conv_id))), one -> string(one.conv_id)), ',')"
+    ascending = "sort_array(collect_list(struct(conv_id)))"
+    spelt = f"array_join(transform({ascending}, one -> string(one.conv_id)), ',')"
     runs = ends.groupBy("node", F.shiftright("conv_id", 12).alias("run")).agg(F.expr(spelt).alias("ids"))
     in_order = runs.repartition("node").sortWithinPartitions("node", "run").selectExpr("string(node)", "ids")
     prepare_workers(ends.sparkSession)

@@ -50,27 +50,32 @@ LAYOUTS = {
     "article alone in a form": f'<form id="aspnetForm">{ARTICLE}</form>',
     "legal news": f'{TOP}<article class="news legal">{BODY}</article>{FOOT}',
     "open comments": f'{TOP}<article class="post comments-open">{BODY}</article>{FOOT}',
-    "sidebar layout": f'{TOP}<div class="layout sidebar-right">{ARTICLE}<aside>{TEASER * 2}</aside></div>{FOOT}',
+    "sidebar layout": f'{TOP}<div class="layout sidebar-right">{ARTICLE}'
+    f'<aside>{TEASER * 2}</aside></div>{FOOT}',
     "sidebar wrap": f'<div class="content-sidebar-wrap">{ARTICLE}</div>',
     "wrap without tags": f'{TOP}<div class="content-sidebar-wrap"><div class="entry">{BODY}</div>'
     f'<div class="sidebar"><p>{REMARK}</p></div></div>{FOOT}',
     "second-level title": f'<header><h1>The Bugle</h1></header><div class="layout sidebar-left"><article>'
     f"<h2>{STORY[0]}</h2>{TEXT}</article><aside><ul>{LINKS}</ul></aside></div>{FOOT}",
-    "ad-supported shell": f'<div class="ad-wrapper"><div class="menu-push">{TOP}<main>{BODY}</main></div></div>',
+    "ad-supported shell": f'<div class="ad-wrapper"><div class="menu-push">{TOP}'
+    f'<main>{BODY}</main></div></div>',
     "inline advert": _with_inset("<span class=ad>Cheap boats, today only!</span>"),
     "inline sponsor link": _with_inset('<a class="sponsored" href=/s>Insure <b>your</b> boat</a>'),
     "hidden words": _with_inset("<span hidden>never <span>shown</span> to anybody</span>"),
     "unseen by style": _with_inset('<i style="display: none">copied from elsewhere</i>'),
     "marked word in a sentence": TOP + ARTICLE.replace("ferry", '<a class="popup" href=/f>ferry</a>') + FOOT,
-    "unnamed comments": f"{TOP}<article>{BODY}<section><h2>Comments</h2><p>{REMARK}</p><p>{REMARK}</p></section>"
-    f"</article>{FOOT}",
-    "comments without a section": f"<article>{BODY}<h3>2 responses</h3><p>ann: {REMARK}</p><p>Agreed.</p></article>",
-    "mostly comments": f'{TOP}{ARTICLE}<ol class="comment-list">{f"<li><article><p>{REMARK}</p></article>" * 40}</ol>',
+    "unnamed comments": f"{TOP}<article>{BODY}<section><h2>Comments</h2><p>{REMARK}</p>"
+    f"<p>{REMARK}</p></section></article>{FOOT}",
+    "comments without a section": f"<article>{BODY}<h3>2 responses</h3><p>ann: {REMARK}</p>"
+    "<p>Agreed.</p></article>",
+    "mostly comments": f'{TOP}{ARTICLE}<ol class="comment-list">'
+    + f"<li><article><p>{REMARK}</p></article>" * 40
+    + "</ol>",
     "titled by its header": f'{TOP}<article><header class="entry-header"><h1>{STORY[0]}</h1></header>'
     f'<div class="entry-content">{TEXT}</div><footer><a href=/n>News</a></footer></article>{FOOT}',
     "related stories": f'{TOP}<main>{ARTICLE}<div class="related">{TEASER * 3}</div></main>{FOOT}',
     "consent dialog": f'<div role="dialog"><h2>Your privacy</h2><p>{NOTICE}</p><button>Accept</button></div>'
     f'<div role="navigation"><ul>{LINKS}</ul></div><div role="main">{BODY}</div>',
-    "newsletter and sharing": f'<article>{BODY}<div class="share"><a href=/s>Share</a></div><form><p>{NOTICE}</p>'
-    "<label>Email</label></form></article>",
+    "newsletter and sharing": f'<article>{BODY}<div class="share"><a href=/s>Share</a></div>'
+    f"<form><p>{NOTICE}</p><label>Email</label></form></article>",
 }

@@ -56,7 +56,9 @@ def found_rows(docs, benchmark):
 def test_hits_equal_brute_force_even_if_nearly_all_hashes_pass(spark, max_set_entries):
     random = Random(3)
     items = [(n, prose(random, random.randint(9, 25))) for n in range(5, 13)]
-    items += [(1, PASSAGE), (100, "so " + PASSAGE), (1, PASSAGE), (None, "two words"), (2, "École"), (3, None)]
+    items += [
+        (1, PASSAGE), (100, "so " + PASSAGE), (1, PASSAGE), (None, "two words"), (2, "École"), (3, None)
+    ]
     items += [(4, "?!"), (1, "it's they")]
 
     def planted():
@@ -127,4 +129,5 @@ def test_texts_meet_a_broadcast_set_without_a_shuffle_or_python(spark, sample_da
     of_documents = plans["candidates"].split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in of_documents and "Exchange" not in of_documents
     assert of_documents.count("regexp_extract_all") == 1 and not runs_python(overlap)
-    assert assert_matches_sql(overlap, folder, BENCHMARK_OVERLAP_SQL) > overlap.where("contaminated").count() > 0
+    documents = assert_matches_sql(overlap, folder, BENCHMARK_OVERLAP_SQL)
+    assert documents > overlap.where("contaminated").count() > 0

@@ -70,7 +70,9 @@ def test_audit_equals_filtering_one_by_one_also_on_odd_rows(spark, tmp_path):
     texts = [text() for _ in range(120)] + ODD_TEXTS * 2 + at_the_limits
     docs = [(n - 9, one, random.choice(["web", "web", "b", "", None])) for n, one in enumerate(texts)]
     docs += [docs[0], docs[50], (3, "same id, other text", "b"), (None, texts[0], "alone"), (None, None, "b")]
-    labels = [(n, random.choice([0, 1, None]), random.choice([0, 1])) for n in [*range(0, 300, 2), 4, 4, None]]
+    labels = [
+        (n, random.choice([0, 1, None]), random.choice([0, 1])) for n in [*range(0, 300, 2), 4, 4, None]
+    ]
     assert bag(audit(spark, tmp_path, docs, labels)) == bag(one_by_one(docs, labels))
 
 

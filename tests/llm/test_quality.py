@@ -57,7 +57,9 @@ def test_scores_equal_plain_refits_that_each_leave_one_example_out(spark):
     noisy_label = F.expr("int((doc_id < 60) != (doc_id % 7 = 0)) AS label")
     examples = frame(spark, GOOD + BAD).select(document_statistics("text").alias("statistics"), noisy_label)
     model = fit_quality_model(examples, KernelRidge(features=32, penalty=0.5))
-    statistics, labels, scores = map(np.array, zip(*examples.select("*", model.score("statistics")).collect()))
+    statistics, labels, scores = map(
+        np.array, zip(*examples.select("*", model.score("statistics")).collect())
+    )
     mapped, prior, count = model.features(statistics), labels.mean(), len(labels)
 
     def ridge(rows):
@@ -68,8 +70,12 @@ def test_scores_equal_plain_refits_that_each_leave_one_example_out(spark):
     left_out = np.round(left_out * quality._CALIBRATION_STEPS) / quality._CALIBRATION_STEPS
     # The isotonic fit by its definition: the greatest, over starts, of the least mean over ends.
     steps = np.unique(left_out)
-    means = {(a, b): labels[(a <= left_out) & (left_out <= b)].mean() for a in steps for b in steps[steps >= a]}
-    fitted = np.array([max(min(means[a, b] for b in steps[steps >= x]) for a in steps[steps <= x]) for x in left_out])
+    means = {
+        (a, b): labels[(a <= left_out) & (left_out <= b)].mean() for a in steps for b in steps[steps >= a]
+    }
+    fitted = np.array(
+        [max(min(means[a, b] for b in steps[steps >= x]) for a in steps[steps <= x]) for x in left_out]
+    )
     levels = np.unique(fitted)
     knots = [left_out[fitted == level].mean() for level in levels]
     assert len(levels) > 2 and scores == pytest.approx(np.interp(ridge(slice(None)), knots, levels), abs=1e-6)
