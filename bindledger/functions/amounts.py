@@ -54,7 +54,9 @@ def summed(amount: Column | str, over: WindowSpec | None = None) -> Column:
 def cents(amount: Column | str) -> Column:
     """Round an amount to cents, half to even."""
     amount = as_column(amount)
-    return F.struct(amount["high"].alias("high"), F.bround(amount["low"], 2).cast("decimal(34,2)").alias("low"))
+    return F.struct(
+        amount["high"].alias("high"), F.bround(amount["low"], 2).cast("decimal(34,2)").alias("low")
+    )
 
 
 def shown(amount: Column | str) -> Column:

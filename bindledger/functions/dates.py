@@ -99,7 +99,9 @@ def utc_time(moment: str | None = None) -> Column:
     In a stream, the present is the start of the micro-batch, and a replay of that batch sees the same.
     """
     if moment is None:
-        return F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')")
+        return F.expr(
+            "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
+        )
     time = datetime.fromisoformat(moment)
     time = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
     return F.lit(str(time)).cast("timestamp_ntz")

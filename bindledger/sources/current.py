@@ -68,13 +68,17 @@ class CurrentTable:
         stored = self.store.read_folders(self.name, self._schema(), self.folder, touched)
         if not self.keys:
             return packed(self.merge(stored.unionByName(rows, True)), [self.folder])
-        changed, others = (attach(stored, rows.select(*self.keys), self.keys, how) for how in ("semi", "anti"))
+        changed, others = (
+            attach(stored, rows.select(*self.keys), self.keys, how) for how in ("semi", "anti")
+        )
         return others.unionByName(packed(self.merge(changed.unionByName(rows, True)), [self.folder]))
 
     def _swap_in(self, table: str, rows: DataFrame, touched: set[int]) -> None:
         self.store.replace_partitions(table, rows, [self.folder])
         if table == self.name:
-            filled = {number for number in touched if self.store.has(self._state(f"next/{self.folder}={number}"))}
+            filled = {
+                number for number in touched if self.store.has(self._state(f"next/{self.folder}={number}"))
+            }
         else:
             filled = self._folders_in(rows) if touched else set()
         for emptied in touched - filled:

@@ -48,7 +48,7 @@ def is_whole() -> Column:
 
 
 def file_month() -> Column:
-    """The yyyymm in a ``file_name``: that of a folder ``file_month=``, or else the first that stands alone."""
+    """The yyyymm in a ``file_name``: that of a ``file_month=``, or else the first that stands alone."""
     patterns = r"file_month=(\d+)", r"(?<!\p{Alnum})(\d{4}(?:0[1-9]|1[0-2]))(?!\p{Alnum})"
     return F.coalesce(*(F.regexp_extract("file_name", pattern, 1).try_cast("int") for pattern in patterns))
 

@@ -129,7 +129,9 @@ class ReportStore(Store):
         )
         firsts = lines.groupBy("file_path").agg(F.lower(F.min_by("line", "place")).alias("line"))
         headers = stage(firsts.withColumn("header", split_fields(F.col("line"))), "headers")
-        width, is_cut = headers.selectExpr("max(size(header))", "any(regexp_count(line, '\"') % 2 = 1)").first()
+        width, is_cut = headers.selectExpr(
+            "max(size(header))", "any(regexp_count(line, '\"') % 2 = 1)"
+        ).first()
         # Only a line break within a quoted name makes it necessary to take each file as one text.
         return self._headers(folder, True) if is_cut and not whole_files else (headers, width or 1)
 

@@ -150,6 +150,8 @@ def latest_arrival(spark: SparkSession, data_dir: str, name: str) -> datetime |
         if source.file_format == "parquet" and (microseconds := _latest_in_footers(spark, source.path)):
             return datetime(1970, 1, 1) + timedelta(microseconds=microseconds)
     except (PySparkException, Py4JJavaError):
-        logger.warning("The footers in %s do not tell the latest arrival, so all rows are scanned.", source.path)
+        logger.warning(
+            "The footers in %s do not tell the latest arrival, so all rows are scanned.", source.path
+        )
     latest = source.rows(spark).selectExpr("string(max(arrived_at))").first()[0]
     return datetime.fromisoformat(latest) if latest else None

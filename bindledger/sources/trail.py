@@ -49,7 +49,8 @@ class DailyTable:
         stored = store.read_folders(self.name, schema, next(iter(calendar)), numbers[0], self.folders)
         for name, wanted in zip(calendar, numbers):
             stored = stored.where(is_among(name, wanted))
-        return stored.where(F.col(self.time).between(first, last) | F.isnull(self.time)).select(columns.columns)
+        in_span = F.col(self.time).between(first, last) | F.isnull(self.time)
+        return stored.where(in_span).select(columns.columns)
 
     def lacking(self, store: Store, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose identity is not stored yet. Nulls in it equal each other."""

@@ -65,7 +65,9 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _release(spark, staged)
 
 
-def stage_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+def stage_in_turn(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
     """Apply (label, transform) steps, each to the staged result of the one before.
 
     Once a step's result is stored, its input and all else that it staged are removed.

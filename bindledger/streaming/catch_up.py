@@ -69,7 +69,9 @@ class _Run:
     def _read(self, batch: DataFrame, batch_id: int) -> None:
         events = stage(batch.select(*_EVENT_COLUMNS, "read_at"), "events")
         early = events.where("arrived_at > read_at").drop("read_at")
-        run_together(self._store.spark, lambda: self._enter(events), lambda: _HELD.append_new(self._store, early))
+        run_together(
+            self._store.spark, lambda: self._enter(events), lambda: _HELD.append_new(self._store, early)
+        )
         if not self._clock:
             self._release_held()
 
@@ -88,7 +90,9 @@ class _Run:
 
     def _report(self) -> None:
         reads = _read_entries(self._store).where(F.col("run_id") == self._run_id)
-        consumed, too_old = reads.selectExpr("count_if(outcome = 'consumed')", "count_if(outcome = 'expired')").first()
+        consumed, too_old = reads.selectExpr(
+            "count_if(outcome = 'consumed')", "count_if(outcome = 'expired')"
+        ).first()
         logger.info("%d events were consumed, and %d were too old when read.", consumed, too_old)
         figures = {"run_id": self._run_id, "consumed": consumed, "too_old": too_old}
         columns = {name: F.lit(value).cast("long") for name, value in figures.items()}

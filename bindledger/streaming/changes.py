@@ -181,6 +181,8 @@ def stream_feed_to_lookups(
         run_to_end(start_counting(job, counters, job.follow("producer_events")))
 
     final = counters.table.read().drop("order_month")
-    answers = store.replace("lookup_answers", look_up_counters(take_in(store, data_dir, "ratio_lookups"), final))
+    answers = store.replace(
+        "lookup_answers", look_up_counters(take_in(store, data_dir, "ratio_lookups"), final)
+    )
     hits = answers.where("found").groupBy("pk", "sk").agg(F.count("*").alias("lookups"))
     return final.join(hits, ["pk", "sk"], "left").fillna({"lookups": 0})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,14 +25,11 @@ from bindledger.operators.intake import BILLING, ITEM_KEY
 from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.operators.relational import keep_least
 from bindledger.operators.sessions import number_runs, time_slot
-from bindledger.session import run_together
-from bindledger.sources.current import CurrentTable, signed, summing
 from bindledger.sources.schemas import EVENT_OFFSET, ddl
-from bindledger.sources.state import KeyedState, Transform
 from bindledger.sources.store import Store
-from bindledger.sources.workspace import stage
 from bindledger.streaming.runner import FIRST, Consumer, Pace, StreamJob, run_to_end
 from bindledger.streaming.tables import MergedTable
+from bindledger.streaming.totals import Totals
 
 MAX_AGE_SECONDS = 86_400
 # Named like the input table, so that lookups can take an output folder as their counters.
@@ -89,7 +85,8 @@ def stream_fresh_events(
     The others are counted in each batch's progress report as ``too_old``, and leave a trace without
     their payload under ``consumed_events/fresh=false``. ``start`` is 'first', 'latest' or a UTC time.
     Events that a job has published bring no ``read_at``. They are read at the UTC time ``clock`` or, without
-    one, at the real time of their micro-batch.
+    one, at the real time of their micro-batch. Their ``sequence_number`` is only the first part of their
+    offset; the stored table has all of it.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     run_to_end(start_fresh_consumer(job, start, max_age_seconds, clock))
@@ -102,37 +99,6 @@ def _quote_states(events: DataFrame) -> DataFrame:
     return read_events(events).where(names_quote()).select(*ITEM_KEY, *COUNTED_STATE)
 
 
-class Totals:
-    """A table of sums per ``keys`` that can rise and fall, partitioned by the key ``period``.
-
-    ``share`` gives what rows of state add to the ``measures``, and ``finish`` adds columns to the sums.
-    """
-
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        keys: Sequence[str],
-        measures: Sequence[str],
-        period: str,
-        share: Transform = lambda rows: rows,
-        finish: Transform = lambda sums: sums,
-        views: Mapping[str, Transform] | None = None,
-    ) -> None:
-        add_up = summing(keys, measures)
-        self.table = CurrentTable(store, name, lambda rows: finish(add_up(rows)), period, views=views or {})
-        self._keys, self._measures, self._share = keys, measures, share
-
-    def update(self, batch_id: int, before: DataFrame, after: DataFrame) -> None:
-        """Take the share of the state ``before`` a micro-batch off the sums, and put that ``after`` it on."""
-        self.table.add(batch_id, signed(self._share(before), self._share(after), self._keys, self._measures))
-
-    def follow(self, state: KeyedState, batch: DataFrame, batch_id: int) -> None:
-        """Merge a micro-batch into its keys' state, and pass the change on to the sums."""
-        before, after, save = state.revise(batch_id, stage(state.merge(batch), "batch"))
-        run_together(state.store.spark, save, lambda: self.update(batch_id, before, after))
-
-
 def lookup_counters(store: Store) -> Totals:
     """The counters in the shape that lookups read."""
     keys = ["pk", "sk", "order_month"]

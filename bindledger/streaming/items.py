@@ -38,7 +38,9 @@ def _as_opened(items: DataFrame) -> DataFrame:
     """Opening items are filed under their order month."""
     first_order = parse_us_date(F.get_json_object("payload", "$.billing.firstOrderDate"))
     shelf = _shelf(month_number(first_order) * 100, items.count())
-    return items.withColumn("shelf", shelf).selectExpr("*", "-1 AS batch", "0L AS saves", "true AS was_stored")
+    return items.withColumn("shelf", shelf).selectExpr(
+        "*", "-1 AS batch", "0L AS saves", "true AS was_stored"
+    )
 
 
 def _shelf_if_new(saves: DataFrame) -> Column:
@@ -72,6 +74,23 @@ def _add_up_charges(charges: DataFrame) -> DataFrame:
     return charges.groupBy(*AGENCY_MONTH).agg(F.sum("charged").cast(MONEY).alias("charged"))
 
 
+def _as_parts(saves: DataFrame) -> DataFrame:
+    """What each save alone adds to its item."""
+    part = {"totalcharge": F.col("currentrequestcharge"), "last_saved_at": F.col("received_at")}
+    return saves.withColumns(part | {"saves": F.lit(1), "was_stored": F.lit(False)})
+
+
+def _continued_changes(saves: DataFrame, totals: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The changes of saves, going on from what their items and agencies had before."""
+    changes = attach(changes_from_saves(saves, opening_totals(totals)), agencies, AGENCY_MONTH)
+    charge = (F.col("charge") + or_zero("charged")).cast(MONEY)
+    return (
+        attach(changes, totals.selectExpr(*_KEY, "shelf AS shelved"), _KEY)
+        .withColumns({"charge": charge, "shelf": F.coalesce("shelved", "shelf")})
+        .drop("charged", "shelved")
+    )
+
+
 class ItemTable:
     """The plain table ``quote_items``, with one row per key, and the change that each save makes.
 
@@ -116,7 +135,6 @@ class ItemTable:
         items, which are not read again.
         """
         spark = saves.sparkSession
-        own_charge = {"totalcharge": F.col("currentrequestcharge")}
         opened, shelf = run_together(
             spark, lambda: None if batch_id else _as_opened(opening_items), lambda: _shelf_if_new(saves)
         )
@@ -129,25 +147,20 @@ class ItemTable:
         )
         totals, agencies = run_together(
             spark,
-            lambda: self._totals.revise(batch_id, with_opened(saves.withColumns(own_charge))),
-            lambda: self._agencies.revise(batch_id, saves.withColumnRenamed("currentrequestcharge", "charged")),
+            lambda: self._totals.revise(batch_id, with_opened(_as_parts(saves))),
+            lambda: self._agencies.revise(
+                batch_id, saves.withColumnRenamed("currentrequestcharge", "charged")
+            ),
         )
 
         def post() -> None:
-            changes = changes_from_saves(saves, opening_totals(totals.before if batch_id else opened))
             if batch_id:
-                shelves = totals.before.selectExpr(*_KEY, "shelf AS shelved")
-                carried = {
-                    "charge": (F.col("charge") + or_zero("charged")).cast(MONEY),
-                    "shelf": F.coalesce("shelved", "shelf"),
-                }
-                changes = attach(attach(changes, agencies.before, AGENCY_MONTH), shelves, _KEY)
-                changes = changes.withColumns(carried).drop("charged", "shelved")
+                changes = _continued_changes(saves, totals.before, agencies.before)
+            else:
+                changes = changes_from_saves(saves, opening_totals(opened))
             changes = stage(changes.drop(*self._tracked), "changes")
-            parts = changes.withColumns(
-                own_charge | {"last_saved_at": F.col("received_at"), "saves": F.lit(1), "was_stored": F.lit(False)}
-            )
-            run_together(spark, lambda: self._items.add(batch_id, with_opened(parts)), lambda: pass_on(changes))
+            parts = with_opened(_as_parts(changes))
+            run_together(spark, lambda: self._items.add(batch_id, parts), lambda: pass_on(changes))
 
         run_together(spark, post, totals.save, agencies.save, lambda: recount(totals))
 

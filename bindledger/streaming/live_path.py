@@ -22,9 +22,9 @@ from bindledger.sources.state import Revision
 from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.trail import AUDIT, EVENTS, append_log
 from bindledger.sources.workspace import stage
-from bindledger.streaming.events import Totals
 from bindledger.streaming.items import ITEM_CHANGES, QUOTE_ITEMS, ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
+from bindledger.streaming.totals import Totals
 
 _TRACKED = ("last_published", "last_unpublished_at")
 # Calls have no place in a feed, so their events are ordered by time and then by their id.
@@ -63,7 +63,9 @@ def _as_counted(totals: DataFrame, unpublished: DataFrame) -> DataFrame:
         "pk AS quoteid", "sk AS reporttype", "last_published.*", "totalcharge"
     )
     charges = unpublished.select(*ITEM_KEY, F.struct(*CALL_ORDER).alias("position"), "currentrequestcharge")
-    later = attach(charges, as_counts(items), ITEM_KEY, "inner").where(F.col("position") > F.struct(*CALL_ORDER))
+    later = attach(
+        charges, as_counts(items), ITEM_KEY, "inner"
+    ).where(F.col("position") > F.struct(*CALL_ORDER))
     credits = later.selectExpr(*AGENCY_MONTH, "0L", "0L", "-currentrequestcharge")
     return as_counts(items).select(*AGENCY_MONTH, *COUNTS, "totalcharge").union(credits)
 
@@ -80,17 +82,21 @@ class LivePath:
         self._opening_items = opening_items
         self._items = ItemTable(job.store, job.keep_state, _TRACKED)
         self.counters = Totals(
-            job.store, "counters", AGENCY_MONTH, [*COUNTS, "totalcharge"], "order_month", finish=with_bind_ratio
+            job.store, "counters", AGENCY_MONTH, [
+                *COUNTS, "totalcharge"
+            ], "order_month", finish=with_bind_ratio
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         calls = stage(batch, "calls")
         saves = calls.where("stored").drop("stored", "audit")
         publish = partial(self._publish, audit_rows(calls))
-        self._items.apply(batch_id, saves, self._opening_items, publish, partial(self._count, batch_id, saves))
+        self._items.apply(
+            batch_id, saves, self._opening_items, publish, partial(self._count, batch_id, saves)
+        )
 
     def _unpublished_before(self, batch_id: int, totals: Revision, columns: DataFrame) -> DataFrame:
-        """The unpublished saves of earlier batches, from the first day on which one can follow a published."""
+        """The unpublished saves of earlier batches, from the first day on which they can matter."""
         published_at = F.col("last_published.received_at")
         followed = totals.before.union(totals.after).where(F.col("last_unpublished_at") >= published_at)
         day = followed.agg(day_number(F.min(published_at))).first()[0] if batch_id else None

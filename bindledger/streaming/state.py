@@ -85,13 +85,13 @@ class StreamState(KeyedState):
         make_folder(spark, answers)
         self._send(rows.select(*self.keys).distinct().select("*", blank), answers)
         values = f"inline(if(version.step < {step}, version.after, version.before))"
-        return spark.read.schema(schema).parquet(answers).selectExpr(*self.keys, values).select(merged.columns)
+        versions = spark.read.schema(schema).parquet(answers)
+        return versions.selectExpr(*self.keys, values).select(merged.columns)
 
     def _save(self, step: int, before: DataFrame, after: DataFrame) -> None:
         self._send(self._versions(step, before, after))
 
     def close(self) -> None:
-        """Stop the query, once the stream has ended."""
+        """Stop the query for good, once the stream has ended."""
         if self._query:
             self._query.stop()
-            self._query = None

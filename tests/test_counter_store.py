@@ -53,7 +53,9 @@ def test_any_calls_get_the_answers_of_the_bulk_lookup(spark, sample_data, out, m
     data_dir = str(sample_data / "sf0.01")
     asked = pq.read_table(f"{data_dir}/ratio_lookups.parquet").to_pylist()[:150]
     calls = [[dict(row["params"] or ()).get(name) for name in LOOKUP_PARAMETERS] for row in asked]
-    bulk = {row[0]: row[1:] for row in bind_ratio_lookup(spark, data_dir).select("lookup_id", *ANSWER).collect()}
+    bulk = {
+        row[0]: row[1:] for row in bind_ratio_lookup(spark, data_dir).select("lookup_id", *ANSWER).collect()
+    }
     expected = [(*(text or "" for text in call), *bulk[row["lookup_id"]]) for call, row in zip(calls, asked)]
     for count in (150, 20, 1, 0):
         assert bag(counter_point_read(spark, data_dir, calls[:count], out)) == bag(expected[:count])
@@ -77,6 +79,8 @@ def test_calls_leave_the_store_alone_and_see_only_the_counters_of_its_last_refre
 
 def test_a_few_bulk_calls_push_their_keys_to_the_scan(spark, tmp_path):
     lookups = [{"lookup_id": 1, "params": dict(zip(LOOKUP_PARAMETERS, ("MVR", "1", "2023", "A")))}]
-    data_dir = write_tables(tmp_path, producer_counters=[counter("A", 3), counter("B", 4)], ratio_lookups=lookups)
+    data_dir = write_tables(
+        tmp_path, producer_counters=[counter("A", 3), counter("B", 4)], ratio_lookups=lookups
+    )
     answers = bind_ratio_lookup(spark, data_dir)
     assert f"EqualTo(sk,{counter('A', 3)['sk']})" in final_plan(answers) and answers.first().ordercounter == 3

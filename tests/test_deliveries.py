@@ -28,7 +28,9 @@ def test_whole_lines_load_unchanged_and_all_others_keep_their_text(spark, tmp_pa
     calls = [call(f"r{n}", body, received_at=moment) for n, body in enumerate(bodies)]
     whole = line(calls[1])
     corrupt = [whole[:-1], whole[:-1], whole + whole, f"[{whole}]", whole.replace('"', "'"), "null", "", "}"]
-    deliver(folder / "api_requests.json/file_month=202301/a.jsonl", corrupt[0], *map(line, calls), *corrupt[1:])
+    deliver(
+        folder / "api_requests.json/file_month=202301/a.jsonl", corrupt[0], *map(line, calls), *corrupt[1:]
+    )
     deliver(folder / "change_feed-202302.jsonl", line(batch(-(2**63))), "{}")
 
     expected = [("api_requests", 202301, "corrupt", *[None] * 4, text) for text in corrupt]
@@ -58,7 +60,9 @@ def test_a_load_resumes_takes_further_lines_and_feeds_the_other_jobs(spark, tmp_
     assert bag(JOBS["change_publish"](spark, out).select("batch_id", "quoteid")) == bag([(1, "001")])
 
 
-@pytest.mark.parametrize("name", ["request_intake", "stream_request_intake", "change_publish", "stream_fan_out"])
+@pytest.mark.parametrize(
+    "name", ["request_intake", "stream_request_intake", "change_publish", "stream_fan_out"]
+)
 def test_a_job_that_reads_json_lines_sets_a_cut_one_aside_once(spark, tmp_path, out, name):
     source, row = ("api_requests", save("r1")) if "intake" in name else (
         "change_feed", batch(1, record("INSERT", image()))
@@ -74,4 +78,6 @@ def test_partition_folders_of_json_lines_supply_their_columns(spark, tmp_path):
     row = {name: value for name, value in log_row("007").items() if name != "log_type"}
     deliver(tmp_path / "order_log.json/log_type=clue/a", line(row), line(row)[1:])
     (read,) = read_table(spark, str(tmp_path), "order_log").collect()
-    assert {name: value for name, value in read.asDict().items() if value is not None} == row | {"log_type": "clue"}
+    assert {
+        name: value for name, value in read.asDict().items() if value is not None
+    } == row | {"log_type": "clue"}

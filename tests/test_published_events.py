@@ -36,16 +36,24 @@ def change(quote, **fields):
 
 
 def test_any_batch_id_keeps_its_identity_and_order_across_runs(spark, tmp_path, out):
-    pairs = [(7, 7 + 2**43), (2**42 - 1, 2**42), (-1, 0), (-(2**63), 2**63 - 1), (-(2**43), 2**43), (1, 2**62 + 1)]
-    binding = [batch(later, change(str(n)), change(str(n), policyNumber="P")) for n, (_, later) in enumerate(pairs)]
+    pairs = [
+        (7, 7 + 2**43), (2**42 - 1, 2**42), (-1, 0), (-(2**63), 2**63 - 1), (-(2**43), 2**43), (1, 2**62 + 1)
+    ]
+    binding = [
+        batch(later, change(str(n)), change(str(n), policyNumber="P")) for n, (_, later) in enumerate(pairs)
+    ]
     data_dir = write_tables(tmp_path / "in", change_feed=binding)
     JOBS["change_publish"](spark, data_dir, out)
-    add_file(data_dir, "change_feed", [batch(first, *[change(str(n))] * 3) for n, (first, _) in enumerate(pairs)])
+    add_file(
+        data_dir, "change_feed", [batch(first, *[change(str(n))] * 3) for n, (first, _) in enumerate(pairs)]
+    )
     counters = JOBS["stream_feed_to_lookups"](spark, data_dir, out)
     assert bag(counters.select("ordercounter", "bindratio")) == bag([(len(pairs), 100)])
 
     stored = spark.read.parquet(f"{out}/events").select("batch_id", "record_index")
-    assert bag(stored) == bag((number, n) for pair in pairs for number, size in zip(pair, (3, 2)) for n in range(size))
+    assert bag(stored) == bag(
+        (number, n) for pair in pairs for number, size in zip(pair, (3, 2)) for n in range(size)
+    )
     add_file(out, "producer_counters", [])
     upserted, spending = run_together(
         spark,
@@ -104,7 +112,9 @@ def test_a_late_consumer_drops_and_counts_old_events_and_a_replay_agrees(spark,
 def test_without_a_clock_events_are_read_at_the_real_time(spark, tmp_path, out):
     start = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     feed = [batch(1, change("old"), at=start - 2 * DAY), batch(2, change("new"), at=start)]
-    events = JOBS["stream_consumer_catch_up"](spark, write_tables(tmp_path, change_feed=feed), [], 86_400, out)
+    events = JOBS["stream_consumer_catch_up"](
+        spark, write_tables(tmp_path, change_feed=feed), [], 86_400, out
+    )
     (fresh,) = JOBS["stream_fresh_events"](spark, out, output_dir=out).collect()
     end = datetime.now(UTC).replace(tzinfo=None)
     assert dict(events.select("quoteid", "outcome").collect()) == {"old": "expired", "new": "consumed"}
@@ -116,18 +126,23 @@ def test_without_a_clock_events_are_read_at_the_real_time(spark, tmp_path, out):
 
 def test_the_latest_record_is_found_without_reading_a_data_page(spark, tmp_path, out):
     for days in (1, 3, 2):
-        add_file(tmp_path, "change_feed", [batch(n, at=NOON + days * DAY - n * MICROSECOND) for n in range(50)])
+        add_file(
+            tmp_path, "change_feed", [batch(n, at=NOON + days * DAY - n * MICROSECOND) for n in range(50)]
+        )
     # Everything but the footers is wiped on purpose.
     for file in data_files(tmp_path):
         content = file.read_bytes()
         footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
         file.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
     StreamJob(spark, str(tmp_path), out, Pace()).subscribe("events", "change_feed", LATEST)
-    assert spark.read.parquet(f"{out}/state/subscriptions/events").first().since == NOON + 3 * DAY + MICROSECOND
+    (subscription,) = spark.read.parquet(f"{out}/state/subscriptions/events").collect()
+    assert subscription.since == NOON + 3 * DAY + MICROSECOND
 
 
 @pytest.mark.parametrize("options", [{"write_statistics": False}, {"coerce_timestamps": "ms"}])
 def test_files_whose_footers_cannot_tell_the_latest_record_are_scanned(spark, tmp_path, options):
     add_file(tmp_path, "change_feed", [batch(1)])
-    pq.write_table(pa.table({"arrived_at": [NOON + DAY]}), tmp_path / "change_feed.parquet/other.parquet", **options)
+    pq.write_table(
+        pa.table({"arrived_at": [NOON + DAY]}), tmp_path / "change_feed.parquet/other.parquet", **options
+    )
     assert latest_arrival(spark, str(tmp_path), "change_feed") == NOON + DAY

@@ -19,7 +19,8 @@ PAYLOADS = [
     "[]",
     f'{{"billing": {{"firstOrderDate": "12/31/2023", "driver": {PEOPLE}}}',
     *(
-        f'{{"n": {NUMBERS}, "billing": {{"driver": {people}, "Driver": 1, "é": null, "firstOrderDate": {day}}}}}'
+        f'{{"n": {NUMBERS}, "billing": {{"driver": {people}, "Driver": 1,'
+        f' "é": null, "firstOrderDate": {day}}}}}'
         for day in ('"12/31/2023"', '"1/2/2023"', '"01/01/2024"', '"02/30/2023"', '" 1/2/2023"', "null")
         for people in (PEOPLE, "null", '{"lastName": "Invented"}')
     ),
@@ -41,17 +42,23 @@ def purged_by_hand(row):
     except (ValueError, TypeError, KeyError, AttributeError):
         return row
     people = payload["billing"].pop("driver", None)
-    row |= {"action": "purged", "payload": payload, "drivers_removed": len(people) if type(people) is list else 0}
+    row |= {
+        "action": "purged", "payload": payload, "drivers_removed": len(people) if type(people) is list else 0
+    }
     return row | ({"raw_input": None} if "raw_input" in row else {})
 
 
 def rows_of(folder, table):
-    return sorted(pq.read_table(f"{folder}/{table}.parquet").to_pylist(), key=lambda row: (row["pk"], row["sk"]))
+    return sorted(
+        pq.read_table(f"{folder}/{table}.parquet").to_pylist(), key=lambda row: (row["pk"], row["sk"])
+    )
 
 
 @pytest.fixture(params=["made", "sample"])
 def data_dir(request, tmp_path, sample_data):
-    rows = [{"pk": str(n), "sk": "MVR", "payload": text, "raw_input": PEOPLE} for n, text in enumerate(PAYLOADS)]
+    rows = [
+        {"pk": str(n), "sk": "MVR", "payload": text, "raw_input": PEOPLE} for n, text in enumerate(PAYLOADS)
+    ]
     made = write_tables(tmp_path / "in", quote_store=rows, audit_log=[*rows, {"pk": "bare", "sk": ""}])
     return made if request.param == "made" else str(sample_data / "sf0.01")
 
@@ -60,7 +67,9 @@ def test_only_the_people_of_old_orders_go_and_a_second_purge_removes_nothing(spa
     purge_driver_details(spark, data_dir, "2030-01-01", out)
     result, unsure = purge_driver_details(spark, data_dir, output_dir=out), []
     for table in ("quote_store", "audit_log"):
-        expected, stored = list(map(purged_by_hand, rows_of(data_dir, table))), rows_of(f"{out}/purged", table)
+        expected, stored = list(
+            map(purged_by_hand, rows_of(data_dir, table))
+        ), rows_of(f"{out}/purged", table)
         assert expected == [
             row | {"payload": loads(row["payload"])} if row["action"] == "purged" else row for row in stored
         ]

@@ -45,6 +45,7 @@ def test_a_step_finds_the_same_state_after_a_replay_or_a_restart(spark, tmp_path
             save_step()
         if then and kind is StreamState:
             state.close()
+            state = kind(store, "sums", ["key"], add_up)
     assert not data_files(store.path("state/sums/inbox"))
 
 
@@ -58,10 +59,13 @@ def test_random_keys_cost_the_state_store_the_same_at_ten_times_the_state(spark,
             (query,) = spark.streams.active
             *_, asked, saved = (report for report in query.recentProgress if report.numInputRows)
         names = ("rocksdbGetCount", "rocksdbPutCount", "rocksdbTotalBytesReadThroughIterator")
-        return [sum(report.stateOperators[0].customMetrics[name] for report in (asked, saved)) for name in names]
+        return [
+            sum(report.stateOperators[0].customMetrics[name] for report in (asked, saved)) for name in names
+        ]
 
     gets, puts, scanned = work_for_a_batch(10_000)
-    assert [gets, puts, scanned] == work_for_a_batch(100_000) and 2_000 <= puts <= gets <= 4_000 and not scanned
+    assert [gets, puts, scanned] == work_for_a_batch(100_000)
+    assert 2_000 <= puts <= gets <= 4_000 and not scanned
     assert list(Path(out).rglob("*.changelog"))
 
 
