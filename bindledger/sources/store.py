@@ -88,7 +88,12 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def read_folders(
-        self, table: str, schema: StructType | str, column: str, numbers: Collection[int], above: Sequence[str] = ()
+        self,
+        table: str,
+        schema: StructType | str,
+        column: str,
+        numbers: Collection[int],
+        above: Sequence[str] = (),
     ) -> DataFrame:
         """The partitions whose ``column`` is one of ``numbers``, below any of those ``above``.
 

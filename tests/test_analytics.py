@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bindledger.analytics.agencies import shortfalls
 from bindledger.catalog import JOBS
+from bindledger.functions.amounts import exact
 from bindledger.functions.money import bind_ratio
 from tests.odd_tables import odd_tables
 from tests.support import NOON, bag, batch, event, image, log_row, record, save, write_tables
@@ -52,7 +53,9 @@ def test_shortfall_is_the_fewest_binds_that_reach_the_threshold(spark, threshold
     bills = bills.withColumns(
         {"ratio": bind_ratio("binds", "quotes"), "billed": F.lit(True), "totalamount": F.lit(0)}
     )
-    for bill in shortfalls(bills, spark.range(1).toDF("ingestion_yyyymmdd"), threshold).collect():
+    for bill in shortfalls(bills.withColumn(
+        "totalamount", exact("totalamount")
+    ), spark.range(1).toDF("ingestion_yyyymmdd"), threshold).collect():
         enough = (n for n in range(bill.quotes + 1) if round(n / bill.quotes * 100) >= threshold)
         assert bill.binds_needed == next(enough)
 

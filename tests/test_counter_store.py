@@ -73,7 +73,8 @@ def test_calls_leave_the_store_alone_and_see_only_the_counters_of_its_last_refre
     assert orders(new) == {"A": 1, "B": None} and data_files(out) == files
     for _ in range(2):
         assert orders(new, refresh=True) == {"A": None, "B": 2}
-    main(["counter_point_read", "nowhere", "--output-dir", out, "--calls", *calls[1], "--result", f"{out}/answer"])
+    options = ["--output-dir", out, "--calls", *calls[1], "--result", f"{out}/answer"]
+    main(["counter_point_read", "nowhere", *options])
     assert bag(spark.read.parquet(f"{out}/answer")) == bag([(*calls[1], True, 2, None, None)])
 
 
