@@ -51,11 +51,9 @@ def test_shortfall_is_the_fewest_binds_that_reach_the_threshold(spark, threshold
         "'mvr' AS log_type", "202301 AS order_month", "'A' AS producercode", "id AS quotes", "0 AS binds"
     )
     bills = bills.withColumns(
-        {"ratio": bind_ratio("binds", "quotes"), "billed": F.lit(True), "totalamount": F.lit(0)}
+        {"ratio": bind_ratio("binds", "quotes"), "billed": F.lit(True), "totalamount": exact(F.lit(0))}
     )
-    for bill in shortfalls(bills.withColumn(
-        "totalamount", exact("totalamount")
-    ), spark.range(1).toDF("ingestion_yyyymmdd"), threshold).collect():
+    for bill in shortfalls(bills, spark.range(1).toDF("ingestion_yyyymmdd"), threshold).collect():
         enough = (n for n in range(bill.quotes + 1) if round(n / bill.quotes * 100) >= threshold)
         assert bill.binds_needed == next(enough)
 
