@@ -79,9 +79,8 @@ def test_the_exact_mode_equals_brute_force(spark):
     partners = at_cosine(bases[:300], 0.950001, random), at_cosine(bases[300:], 0.949999, random)
     vectors = np.vstack([bases, *partners, bases[:5]])
     rows = frame(spark, enumerate(vectors), EMBEDDINGS)
-    assert bag(
-        find_embedding_copies(rows, Quantisation(recall=1, tile_size=100))
-    ) == bag(brute_force(vectors))
+    found = find_embedding_copies(rows, Quantisation(recall=1, tile_size=100))
+    assert bag(found) == bag(brute_force(vectors))
 
 
 def test_a_hot_group_is_counted_exactly_across_tiles(spark):
