@@ -160,6 +160,19 @@ def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
         file_system.delete(hadoop_path, True)
 
 
+@contextmanager
+def passing_files(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Remove the data files that the block writes to a folder, to which nothing else may write meanwhile.
+
+    A stream may list the folder all the while. A vanishing subfolder could fail that listing.
+    """
+    earlier = set(matching_paths(spark, f"{folder}/part-*"))
+    try:
+        yield
+    finally:
+        _release(spark, set(matching_paths(spark, f"{folder}/part-*")) - earlier)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -63,9 +63,8 @@ def _as_counted(totals: DataFrame, unpublished: DataFrame) -> DataFrame:
         "pk AS quoteid", "sk AS reporttype", "last_published.*", "totalcharge"
     )
     charges = unpublished.select(*ITEM_KEY, F.struct(*CALL_ORDER).alias("position"), "currentrequestcharge")
-    later = attach(
-        charges, as_counts(items), ITEM_KEY, "inner"
-    ).where(F.col("position") > F.struct(*CALL_ORDER))
+    of_items = attach(charges, as_counts(items), ITEM_KEY, "inner")
+    later = of_items.where(F.col("position") > F.struct(*CALL_ORDER))
     credits = later.selectExpr(*AGENCY_MONTH, "0L", "0L", "-currentrequestcharge")
     return as_counts(items).select(*AGENCY_MONTH, *COUNTS, "totalcharge").union(credits)
 
@@ -81,10 +80,9 @@ class LivePath:
         self._store = job.store
         self._opening_items = opening_items
         self._items = ItemTable(job.store, job.keep_state, _TRACKED)
+        measures = [*COUNTS, "totalcharge"]
         self.counters = Totals(
-            job.store, "counters", AGENCY_MONTH, [
-                *COUNTS, "totalcharge"
-            ], "order_month", finish=with_bind_ratio
+            job.store, "counters", AGENCY_MONTH, measures, "order_month", finish=with_bind_ratio
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,6 @@ checkpoints, which ``JOB_DEFAULTS`` selects, its cost does not depend on how man
 from __future__ import annotations
 
 import time
-import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bindledger.sources.state import KeyedState
-from bindledger.sources.workspace import make_folder, scratch_folder, temporary_folder
+from bindledger.sources.workspace import make_folder, passing_files, scratch_folder
 
 
 @dataclass
@@ -61,7 +60,7 @@ class StreamState(KeyedState):
         spark = self.store.spark
         make_folder(spark, self._path("inbox"))
         # A failed step takes its files away, and sends them again when it is replayed.
-        inbox = spark.readStream.schema(schema).options(ignoreMissingFiles=True, recursiveFileLookup=True)
+        inbox = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
         newest = inbox.parquet(self._path("inbox")).groupBy(*self.keys).agg(F.max("version").alias("version"))
         writer = newest.writeStream.outputMode("update").foreachBatch(self._emit)
         self._query = writer.start(checkpointLocation=self._path("checkpoint"))
@@ -70,9 +69,9 @@ class StreamState(KeyedState):
 
     def _send(self, versions: DataFrame, answers: str | None = None) -> None:
         self._start(versions.schema)
-        self._answers, folder = answers, self._path(f"inbox/{uuid.uuid4().hex}")
-        with temporary_folder(self.store.spark, folder):
-            versions.write.parquet(folder, mode="append")
+        self._answers = answers
+        with passing_files(self.store.spark, self._path("inbox")):
+            self.store.append(f"state/{self.name}/inbox", versions)
             self._query.processAllAvailable()
         if not self._query.isActive:
             raise InterruptedError(f"The query that keeps the state {self.name} was stopped.")

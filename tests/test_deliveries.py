@@ -78,6 +78,5 @@ def test_partition_folders_of_json_lines_supply_their_columns(spark, tmp_path):
     row = {name: value for name, value in log_row("007").items() if name != "log_type"}
     deliver(tmp_path / "order_log.json/log_type=clue/a", line(row), line(row)[1:])
     (read,) = read_table(spark, str(tmp_path), "order_log").collect()
-    assert {
-        name: value for name, value in read.asDict().items() if value is not None
-    } == row | {"log_type": "clue"}
+    filled = {name: value for name, value in read.asDict().items() if value is not None}
+    assert filled == row | {"log_type": "clue"}

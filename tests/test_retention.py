@@ -67,9 +67,8 @@ def test_only_the_people_of_old_orders_go_and_a_second_purge_removes_nothing(spa
     purge_driver_details(spark, data_dir, "2030-01-01", out)
     result, unsure = purge_driver_details(spark, data_dir, output_dir=out), []
     for table in ("quote_store", "audit_log"):
-        expected, stored = list(
-            map(purged_by_hand, rows_of(data_dir, table))
-        ), rows_of(f"{out}/purged", table)
+        expected = list(map(purged_by_hand, rows_of(data_dir, table)))
+        stored = rows_of(f"{out}/purged", table)
         assert expected == [
             row | {"payload": loads(row["payload"])} if row["action"] == "purged" else row for row in stored
         ]
