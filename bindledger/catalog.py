@@ -23,7 +23,7 @@ from bindledger.plans import (
     reliability,
     retention,
 )
-from bindledger.streaming import catch_up, live_path
+from bindledger.streaming import catch_up, live_path, sessions
 from bindledger.streaming import changes as change_streams
 from bindledger.streaming import events as event_streams
 from bindledger.streaming import intake as intake_streams
@@ -49,6 +49,7 @@ JOB_MODULES = (
     intake_streams,
     change_streams,
     event_streams,
+    sessions,
     catch_up,
     log_streams,
 )

@@ -24,11 +24,9 @@ from bindledger.operators.events import EVENT_ORDER, names_quote, read_events
 from bindledger.operators.intake import BILLING, ITEM_KEY
 from bindledger.operators.ledger import AGENCY_MONTH
 from bindledger.operators.relational import keep_least
-from bindledger.operators.sessions import number_runs, time_slot
 from bindledger.sources.schemas import EVENT_OFFSET, ddl
 from bindledger.sources.store import Store
 from bindledger.streaming.runner import FIRST, Consumer, Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import MergedTable
 from bindledger.streaming.totals import Totals
 
 MAX_AGE_SECONDS = 86_400
@@ -232,48 +230,3 @@ def stream_threshold_alerts(
     watch = partial(changes.follow, job.keep_state("quote_days", ITEM_KEY, _states_at_day_end))
     run_to_end(job.for_each_batch("alerts", job.follow("producer_events"), watch, parse))
     return changes.table.read("alerts")
-
-
-def join_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each quote's sessions wherever they overlap or lie at most ``gap_seconds`` apart."""
-    figures = [
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("event_count").alias("event_count"),
-        F.max("peak_drivers").alias("peak_drivers"),
-        F.max("any_bound").alias("any_bound"),
-    ]
-    slots = sessions.groupBy("quoteid", time_slot("session_start", gap_seconds).alias("slot"))
-    runs = number_runs(slots.agg(*figures), ["quoteid"], "session_start", "session_end", gap_seconds)
-    return runs.groupBy("quoteid", "run").agg(*figures).drop("run")
-
-
-def stream_quote_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    gap_seconds: int = 1_800,
-    output_dir: str | None = None,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Group each quote's events into working sessions.
-
-    Each micro-batch stores its own sessions, which join those of other batches on reading. A late
-    event can therefore bridge two sessions, where ``session_window`` would have to drop it.
-    """
-    job = StreamJob(spark, data_dir, output_dir, pace)
-
-    def join(parts: DataFrame) -> DataFrame:
-        return join_sessions(parts, gap_seconds)
-
-    sessions = MergedTable(job.store, "sessions", join, ["quoteid"])
-    events = read_events(job.follow("producer_events")).where(is_filled("quoteid"))
-    moments = events.select(
-        "quoteid",
-        F.col("arrived_at").alias("session_start"),
-        F.col("arrived_at").alias("session_end"),
-        F.lit(1).alias("event_count"),
-        BILLING.integer("totalOrderedDrivers").alias("peak_drivers"),
-        F.col("bound").alias("any_bound"),
-    )
-    run_to_end(job.for_each_batch("sessions", moments, lambda rows, n: sessions.append(n, join(rows))))
-    return sessions.read()

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindledger.functions.dates import month_number
 from bindledger.operators.intake import accepted_saves, has_item_key, judge_calls
 from bindledger.operators.ledger import LEDGER_INPUT, SAVED_VALUES, price
 from bindledger.operators.routing import route_calls
+from bindledger.sources.current import CurrentTable
 from bindledger.sources.tables import read_table, take_in
 from bindledger.sources.workspace import stage
 from bindledger.streaming.items import QUOTE_ITEMS, ItemTable
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import MergedTable
 
 ALARM_MIN_REJECTED = 3
 ALARM_ONE_IN = 5
@@ -62,10 +63,13 @@ def stream_save_quotes(
     return items.read().select("pk", "sk", "saves", "correlationid", "last_saved_at", "totalcharge")
 
 
-def _latest_counts(versions: DataFrame) -> DataFrame:
+def _latest_rates(versions: DataFrame) -> DataFrame:
     """A window's counts only grow, so its latest version has the greatest."""
     latest = (F.max(name).alias(name) for name in ("calls", "rejected"))
-    return versions.groupBy("window_start", "route").agg(*latest)
+    calls, rejected = F.col("calls"), F.col("rejected")
+    alarm = (rejected >= ALARM_MIN_REJECTED) & (rejected * ALARM_ONE_IN >= calls)
+    windows = versions.groupBy("window_start", "route", "window_month").agg(*latest)
+    return windows.withColumns({"failure_rate": rejected / calls, "alarm": alarm})
 
 
 def stream_failure_rates(
@@ -76,21 +80,25 @@ def stream_failure_rates(
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Monitor the share of rejected calls per route in sliding windows.
+    """Keep the share of rejected calls per route and sliding window current in the table ``failure_windows``.
 
     Late calls count in their own windows. The state is one row per window and route, however many
     calls there are.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    windows = MergedTable(job.store, "failure_windows", _latest_counts, ["window_start"])
+    job.store.claim("stream_failure_rates", "failure_windows")
+    windows = CurrentTable(job.store, "failure_windows", _latest_rates, "window_month")
     counts = (
         judge_calls(job.follow("api_requests"), verbatim_numbers=False)
         .fillna({"route": "other"})
         .groupBy(F.window("received_at", window, slide), "route")
         .agg(F.count("*").alias("calls"), F.expr("count_if(outcome != 'accepted') AS rejected"))
         .selectExpr("window.start AS window_start", "route", "calls", "rejected")
+        .withColumn("window_month", month_number("window_start"))
     )
-    run_to_end(job.for_each_batch("failure_rates", counts, lambda rows, n: windows.append(n, rows)))
-    calls, rejected = F.col("calls"), F.col("rejected")
-    alarm = (rejected >= ALARM_MIN_REJECTED) & (rejected * ALARM_ONE_IN >= calls)
-    return windows.read().withColumns({"failure_rate": rejected / calls, "alarm": alarm})
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        windows.add(batch_id, stage(changed, "windows"))
+
+    run_to_end(job.for_each_batch("failure_rates", counts, publish))
+    return windows.read().drop("window_month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindledger.analytics.reliability import timely_matches
@@ -13,27 +13,33 @@ from bindledger.operators.cycles import landed_by, landed_early, with_close_mont
 from bindledger.operators.quotes import QUOTE_STATE, fill_billing_values, reduce_to_quotes
 from bindledger.operators.reports import producers_from_quotes
 from bindledger.operators.sessions import time_slot
+from bindledger.session import run_together
+from bindledger.sources.current import CurrentTable
 from bindledger.sources.folders import type_folder
 from bindledger.sources.reports import LABEL, CycleLabel, ReportStore, belongs_in
-from bindledger.sources.store import is_among
+from bindledger.sources.store import Store, is_among
+from bindledger.sources.workspace import stage
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
-from bindledger.streaming.tables import MergedTable, sharing_keys
+from bindledger.streaming.tables import History, sharing_keys
 
 _QUOTE_COLUMNS = (*LABEL, "quoteid", "currenttimestamp", *QUOTE_STATE, "totalordereddrivers", "last_day")
 _MIN_PERIOD_SECONDS = 3_600
+_PERIODS_PER_FOLDER = 7 * 24
 
 
 def _most_complete(matches: DataFrame) -> DataFrame:
     """Log rows are only ever added, so the best of all attempts to match a publish is exact."""
-    return matches.groupBy("pk", "sk", "correlationid", "audited_at").agg(
+    return matches.groupBy("pk", "sk", "correlationid", "audited_at", "audit_day").agg(
         F.max("log_rows").alias("log_rows"), F.min("first_ingestion").alias("first_ingestion")
     )
 
 
-def _in_periods_around(rows: DataFrame) -> Column:
-    """A filter for the periods of ``rows`` and their neighbours, at most one per calendar hour."""
+def _sighted_around(sightings: History, batch_id: int, rows: DataFrame) -> DataFrame:
+    """Earlier sightings of the ids of ``rows``, in their periods and the neighbouring ones."""
+    # A calendar hour has one period at most.
     periods = {row.period + step for row in rows.select("period").distinct().collect() for step in (-1, 0, 1)}
-    return is_among("period", periods)
+    around = sightings.before(batch_id, rows, {period // _PERIODS_PER_FOLDER for period in periods})
+    return sharing_keys(around.where(is_among("period", periods)), rows, ["correlationid"])
 
 
 def stream_audit_match(
@@ -46,11 +52,13 @@ def stream_audit_match(
     """Match each save audited as published with the log rows of about the same time.
 
     Either side may be read first. Each micro-batch matches anew only its own correlation ids, and
-    reads back only the hours around its own rows.
+    reads back only the hours around its own rows. The table ``audit_matches`` has one row per publish,
+    in a folder for each ``audit_day``.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    sightings = MergedTable(job.store, "state/sightings", lambda parts: parts, ["period"])
-    matches = MergedTable(job.store, "audit_matches", _most_complete)
+    job.store.claim("stream_audit_match", "audit_matches")
+    sightings = History(job.store, "state/sightings", "folder")
+    matches = CurrentTable(job.store, "audit_matches", _most_complete, "audit_day", ["pk", "sk"])
     publishes = (
         job.follow("audit_log")
         .where("status = 'Success'")
@@ -62,18 +70,19 @@ def stream_audit_match(
         .selectExpr("correlationid", "currenttimestamp AS at", "ingestion_yyyymmdd")
     )
     period = time_slot("at", max(_MIN_PERIOD_SECONDS, 2 * tolerance_seconds))
-    both = publishes.unionByName(log_rows, True).where("at IS NOT NULL").withColumn("period", period)
+    periods = {"period": period, "folder": F.floor(period / _PERIODS_PER_FOLDER)}
+    both = publishes.unionByName(log_rows, True).where("at IS NOT NULL").withColumns(periods)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        nearby = arrived = sightings.append(batch_id, batch)
+        nearby = arrived = stage(batch, "sightings")
         if batch_id:
-            around = sightings.read(batch_id, _in_periods_around(arrived))
-            nearby = sharing_keys(around, arrived, ["correlationid"])
-        sides = nearby.where("pk IS NOT NULL"), nearby.where("pk IS NULL")
-        matches.append(batch_id, timely_matches(*sides, tolerance_seconds))
+            nearby = stage(arrived.unionByName(_sighted_around(sightings, batch_id, arrived)), "nearby")
+        found = timely_matches(nearby.where("pk IS NOT NULL"), nearby.where("pk IS NULL"), tolerance_seconds)
+        found = stage(found.withColumn("audit_day", day_number("audited_at")), "matches")
+        run_together(spark, lambda: sightings.add(batch_id, arrived), lambda: matches.add(batch_id, found))
 
     run_to_end(job.for_each_batch("audit_matches", both, match))
-    return matches.read()
+    return matches.read().drop("audit_day")
 
 
 def _merge_quotes(rows: DataFrame) -> DataFrame:
@@ -85,6 +94,16 @@ def _last_days(rows: DataFrame) -> DataFrame:
     return rows.withColumn("log_type", type_folder()).groupBy(*LABEL).agg(F.max("last_day").alias("last_day"))
 
 
+def _advance(store: Store, batch_id: int, arrived: DataFrame) -> DataFrame:
+    """Record the last days that a batch has seen, and return those from before it.
+
+    Even and odd batches write tables of their own, so a replay finds its predecessor's unchanged.
+    """
+    earlier = store.read(f"state/cycle_progress/{(batch_id - 1) % 2}", arrived.schema)
+    store.replace(f"state/cycle_progress/{batch_id % 2}", _last_days(earlier.union(arrived)))
+    return earlier
+
+
 def _cycles_due(earlier: DataFrame, arrived: DataFrame) -> list[CycleLabel]:
     """The closed cycles that this batch has closed or added to. Both inputs have a row per cycle."""
     close_day = day_number(F.last_day(month_start("ingestion_yyyymm"))).alias("close_day")
@@ -109,8 +128,7 @@ def stream_cycle_close(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     reports = ReportStore(spark, job.store.root)
-    quotes = MergedTable(job.store, "state/cycle_quotes", _merge_quotes, LABEL)
-    progress = MergedTable(job.store, "state/cycle_progress", _last_days)
+    history = History(job.store, "state/cycle_quotes", "ingestion_yyyymm")
     # Rows outside their cycle only show how far the log has come. They share one unlabelled quote.
     in_cycle = ~landed_early() & landed_by()
     rows = (
@@ -120,12 +138,16 @@ def stream_cycle_close(
     )
 
     def close_cycles(batch: DataFrame, batch_id: int) -> None:
-        arrived = progress.append(batch_id, _last_days(quotes.append(batch_id, _merge_quotes(batch))))
-        due = _cycles_due(progress.read(batch_id - 1), arrived)
+        quotes = stage(_merge_quotes(batch), "quotes")
+        arrived = _last_days(quotes)
+        due, _ = run_together(
+            spark,
+            lambda: _cycles_due(_advance(job.store, batch_id, arrived), arrived),
+            lambda: history.add(batch_id, quotes.where("ingestion_yyyymm IS NOT NULL")),
+        )
         if due:
-            # The test on the month alone is the one that Parquet can skip data by.
-            months = F.col("ingestion_yyyymm").isin({month for _, month in due})
-            parts = quotes.parts(batch_id).where(months & belongs_in(due))
+            earlier = history.before(batch_id, quotes, {month for _, month in due})
+            parts = quotes.unionByName(earlier).where(belongs_in(due))
             reports.write_producers(producers_from_quotes(reduce_to_quotes(parts, LABEL), threshold))
 
     run_to_end(job.for_each_batch("cycle_close", rows.select(*_QUOTE_COLUMNS), close_cycles))

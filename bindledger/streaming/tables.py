@@ -1,18 +1,15 @@
-"""Tables to which each micro-batch adds a partial result, for streams that never revise a key."""
+"""The rows of earlier micro-batches, for streams whose keys can have too many rows for the state store."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bindledger.sources.state import Transform
 from bindledger.sources.store import Store, packed
-from bindledger.sources.workspace import first_line, write_file
 
-PARTS_PER_MERGE = 8
 # The most key hashes that are ever broadcast.
 MAX_BROADCAST_ROWS = 1 << 22
 
@@ -26,57 +23,25 @@ def sharing_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(hashes, key_hash == F.col("key_hash"), "semi")
 
 
-class MergedTable:
-    """A table that is the ``merge`` of the parts that all batches appended.
+def _numbered(batch_id: int, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch_id).cast("long"))
 
-    ``merge`` must accept its own output, as sums and latest rows do. Every ``PARTS_PER_MERGE`` parts
-    of one level are merged into one of the next, like the digits of the number of batches. A row is
-    thus copied, and a read opens parts, only logarithmically often, and new parts overwrite those
-    that were merged. Parts are sorted by ``sort_by``, so a filter on that skips most of the data.
-    """
 
-    def __init__(self, store: Store, name: str, merge: Transform, sort_by: Sequence[str] = ()) -> None:
-        self._store = store
-        self._name = name
-        self._merge = merge
-        self._sort_by = sort_by
-        self._schema: StructType | None = None
+@dataclass(frozen=True)
+class History:
+    """A Parquet table partitioned by ``period``, a whole number such as a day, and then by micro-batch."""
 
-    def _folder(self, level: int, slot: int) -> str:
-        return f"{self._name}/level-{level}-{slot % PARTS_PER_MERGE}"
+    store: Store
+    name: str
+    period: str
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        return self._store.replace(folder, rows)
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, replacing those of an earlier attempt. No other batch's files are touched."""
+        numbered = _numbered(batch_id, packed(rows, [self.period]))
+        self.store.replace_partitions(self.name, numbered, [self.period, "batch"])
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self._store.spark.read.load(list(map(self._store.path, folders)), "parquet", self._schema)
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's part, replacing that of an earlier attempt, and return it."""
-        part = self._write(self._folder(0, batch_id), rows)
-        self._schema = part.schema
-        level, parts = 0, batch_id + 1
-        while parts % PARTS_PER_MERGE == 0:
-            merged = self._merge(self._load([self._folder(level, slot) for slot in range(PARTS_PER_MERGE)]))
-            merged = merged.repartitionByRange(*self._sort_by) if self._sort_by else packed(merged, ())
-            level, parts = level + 1, parts // PARTS_PER_MERGE
-            self._write(self._folder(level, parts - 1), merged.to(part.schema))
-        write_file(self._store.spark, self._store.path(f"{self._name}/_last_batch"), str(batch_id).encode())
-        return part
-
-    def parts(self, through: int | None = None) -> DataFrame:
-        """The unmerged rows up to the last batch that was appended, or up to the one before it."""
-        if through is None:
-            through = int(first_line(self._store.spark, self._store.path(f"{self._name}/_last_batch")))
-        folders, level, parts = [], 0, through + 1
-        while parts:
-            parts, unmerged = divmod(parts, PARTS_PER_MERGE)
-            folders += [self._folder(level, slot) for slot in range(unmerged)]
-            level += 1
-        return self._load(folders)
-
-    def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
-        """The merged :meth:`parts`. ``where`` may only test columns of the merge key."""
-        parts = self.parts(through)
-        return self._merge(parts if where is None else parts.where(where))
+    def before(self, batch_id: int, rows: DataFrame, periods: Collection[int]) -> DataFrame:
+        """What earlier batches added to ``periods``, in the columns of ``rows``. No other period is listed."""
+        schema = _numbered(batch_id, rows).schema
+        stored = self.store.read_folders(self.name, schema, self.period, periods)
+        return stored.where(F.col("batch") < batch_id).drop("batch")

@@ -18,7 +18,6 @@ from bindledger.operators.components import connected_components
 from bindledger.operators.counters import one_counter
 from bindledger.operators.cycles import BillingRun
 from bindledger.operators.timeline import Timeline, next_row, overall, previous_row, so_far
-from bindledger.sources.current import summing
 from bindledger.sources.schemas import LOG_PARTITIONS
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
@@ -86,13 +85,16 @@ def test_history_is_cut_to_a_batchs_keys_on_either_side_of_the_limit(spark, monk
     assert bag(touched) == bag(history.where("id % 10000 < 100"))
 
 
-def test_merged_parts_stay_exact_through_replays_and_reuse_their_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
-    table = tables.MergedTable(Store(spark, str(tmp_path)), "sums", summing(["key"], ["value"]))
+def test_history_stays_exact_through_replays_and_lists_only_the_periods_asked_for(spark, tmp_path):
+    history = tables.History(Store(spark, str(tmp_path)), "values", "day")
     for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
-        table.append(batch_id, spark.sql(f"SELECT 'k' AS key, {2**batch_id} AS value"))
-        assert sum(row.value for row in table.parts(batch_id - 1).collect()) == 2**batch_id - 1
-    assert bag(table.read()) == bag([("k", 511)]) and len(list(tmp_path.glob("sums/level-*"))) == 7
+        rows = spark.sql(f"SELECT explode(array(-1, 1, 10)) AS day, {2**batch_id} AS value")
+        others = {file for file in data_files(tmp_path) if file.parent.name != f"batch={batch_id}"}
+        history.add(batch_id, rows)
+        earlier = history.before(batch_id, rows, [1, 2])
+        assert sum(row.value for row in earlier.collect()) == 2**batch_id - 1
+        assert others <= data_files(tmp_path) and all("/day=1/" in file for file in earlier.inputFiles())
+    assert bag(history.before(9, rows, [-1, 10]).groupBy("day").sum("value")) == bag([(-1, 511), (10, 511)])
 
 
 def test_join_on_a_dominant_agency_is_split(spark, tmp_path):

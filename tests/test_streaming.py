@@ -18,7 +18,6 @@ from bindledger.catalog import JOBS
 from bindledger.plans.changes import change_publish
 from bindledger.sources.schemas import TABLES
 from bindledger.sources.tables import read_table
-from bindledger.streaming import tables
 from bindledger.streaming.runner import Pace
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -78,9 +77,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
         else:
             assert_equals_batch_publishing(result, data_dir)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "PARTS_PER_MERGE", 2)
-        yield from run_side_by_side(request, run)
+    yield from run_side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -250,6 +247,48 @@ def test_cycle_is_billed_when_it_closes_and_corrected_alone(spark, tmp_path, out
     assert untouched <= data_files(out)
 
 
+def test_a_late_event_bridges_sessions_across_midnight_and_leaves_other_days_alone(spark, tmp_path, out):
+    midnight, minute = NOON + 12 * HOUR, timedelta(minutes=1)
+    long_ago, evening, morning = NOON - 72 * HOUR, midnight - 25 * minute, midnight + 25 * minute
+    add_file(tmp_path, "producer_events", [event(n, at) for n, at in enumerate([long_ago, evening, morning])])
+    assert JOBS["stream_quote_sessions"](spark, str(tmp_path), output_dir=out).count() == 3
+    untouched = data_files(f"{out}/sessions/session_day=20230107")
+    add_file(tmp_path, "producer_events", [event(3, midnight)])
+    for _ in range(2):
+        JOBS["stream_quote_sessions"](spark, str(tmp_path), output_dir=out)
+        sessions = spark.read.parquet(f"{out}/sessions").select("session_start", "session_end", "event_count")
+        assert bag(sessions) == bag([(long_ago, long_ago, 1), (evening, morning, 3)])
+        forget_last_commit(out)
+    assert untouched and untouched <= data_files(out)
+
+
+def test_a_late_log_row_completes_its_match_in_the_plain_table(spark, tmp_path, out):
+    def matches():
+        JOBS["stream_audit_match"](spark, data_dir, output_dir=out)
+        return dict(spark.read.parquet(f"{out}/audit_matches").select("pk", "log_rows").collect())
+
+    # In UTC, the second publish is a minute before a week ends, and its log rows follow in the next.
+    times = {"1": "2023-01-10 07:00:00.000000", "2": "2023-01-15 18:59:00.000000"}
+    publishes = [{"pk": pk, "sk": sk, "status": "Success", "correlationid": pk} for pk, sk in times.items()]
+    data_dir = write_tables(tmp_path / "in", audit_log=publishes)
+    assert matches() == {"1": 0, "2": 0}
+    untouched = data_files(f"{out}/audit_matches/audit_day=20230110")
+    for count in (1, 2):
+        add_file(data_dir, "order_log", [log_row("2", correlationid="2", currenttimestamp=NOON + 132 * HOUR)])
+        assert matches() == {"1": 0, "2": count}
+    assert untouched and untouched <= data_files(out)
+
+
+def test_late_rejects_raise_the_alarm_in_the_plain_table(spark, tmp_path, out):
+    def windows_after(*calls):
+        add_file(tmp_path, "api_requests", calls)
+        JOBS["stream_failure_rates"](spark, str(tmp_path), output_dir=out)
+        return bag(spark.read.parquet(f"{out}/failure_windows").select("calls", "failure_rate", "alarm"))
+
+    assert windows_after(save("r0")) == bag([(1, 0.0, False)] * 4)
+    assert windows_after(*(call(f"r{n}", "") for n in (1, 2, 3))) == bag([(4, 0.75, True)] * 4)
+
+
 def test_a_stream_can_follow_the_partitioned_log_that_another_lands(spark, tmp_path, out):
     change = record("INSERT", image(costPerReport=4))
     feed = [batch(1, change), batch(2, change, at=NOON + timedelta(days=90))]
