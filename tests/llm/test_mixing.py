@@ -98,6 +98,8 @@ def test_mixed_rows_keep_their_columns_and_come_in_order(spark):
     assert bag(mixed.drop("position")) == bag(with_clashes(frame(spark, rows[:4] * 2)).drop("position"))
 
 
-def test_no_rows(spark):
+def test_no_rows(spark, tmp_path):
     docs = frame(spark, [])
     assert mix_sources(docs, rotating_schedule(docs)).collect() == []
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert source_mix(spark, str(tmp_path)).collect() == []
