@@ -41,7 +41,7 @@ class History:
         self.store.replace_partitions(self.name, numbered, [self.period, "batch"])
 
     def before(self, batch_id: int, rows: DataFrame, periods: Collection[int]) -> DataFrame:
-        """What earlier batches added to ``periods``, in the columns of ``rows``. No other period is listed."""
+        """What earlier batches added to ``periods``, in the columns of ``rows``. No others are listed."""
         schema = _numbered(batch_id, rows).schema
         stored = self.store.read_folders(self.name, schema, self.period, periods)
         return stored.where(F.col("batch") < batch_id).drop("batch")
