@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from bindledger.operators.relational import attach
 from bindledger.session import run_together
 from bindledger.sources.state import Transform
-from bindledger.sources.store import Store, packed
+from bindledger.sources.store import Store, folder_name, packed
 from bindledger.sources.workspace import first_line, write_file
 
 
@@ -40,8 +40,8 @@ class CurrentTable:
     """A Parquet table that is the ``merge`` of the rows of all steps. ``merge`` must accept its own output.
 
     A step reads and rewrites only the partitions that it touches. ``folder`` is a whole number that a key
-    never changes, such as a calendar month. Given the ``keys``, their other rows are copied without a
-    shuffle. Each of the ``views`` is a further table, derived partition by partition.
+    never changes, such as a calendar month, or null. Given the ``keys``, their other rows are copied without
+    a shuffle. Each of the ``views`` is a further table, derived partition by partition.
 
     The new partitions are stored in full before the first is swapped in. A step that is taken again swaps
     in that same copy, so it neither adds its rows twice nor misses a partition that a stop left absent.
@@ -61,10 +61,10 @@ class CurrentTable:
         text = first_line(self.store.spark, self.store.path(self._state("schema")))
         return StructType.fromJson(json.loads(text))
 
-    def _folders_in(self, rows: DataFrame) -> set[int]:
+    def _folders_in(self, rows: DataFrame) -> set[int | None]:
         return {row[0] for row in rows.select(self.folder).distinct().collect()}
 
-    def _merged_with_stored(self, rows: DataFrame, touched: set[int]) -> DataFrame:
+    def _merged_with_stored(self, rows: DataFrame, touched: set[int | None]) -> DataFrame:
         stored = self.store.read_folders(self.name, self._schema(), self.folder, touched)
         if not self.keys:
             return packed(self.merge(stored.unionByName(rows, True)), [self.folder])
@@ -73,16 +73,16 @@ class CurrentTable:
         )
         return others.unionByName(packed(self.merge(changed.unionByName(rows, True)), [self.folder]))
 
-    def _swap_in(self, table: str, rows: DataFrame, touched: set[int]) -> None:
+    def _swap_in(self, table: str, rows: DataFrame, touched: set[int | None]) -> None:
         self.store.replace_partitions(table, rows, [self.folder])
         if table == self.name:
-            filled = {
-                number for number in touched if self.store.has(self._state(f"next/{self.folder}={number}"))
-            }
+            copies = self._state(f"next/{self.folder}")
+            filled = {number for number in touched if self.store.has(f"{copies}={folder_name(number)}")}
         else:
             filled = self._folders_in(rows) if touched else set()
         for emptied in touched - filled:
-            self.store.replace(f"{table}/{self.folder}={emptied}", rows.drop(self.folder).limit(0))
+            partition = f"{table}/{self.folder}={folder_name(emptied)}"
+            self.store.replace(partition, rows.drop(self.folder).limit(0))
 
     def add(self, step: int, rows: DataFrame) -> None:
         """Merge in the rows of a step. Steps count from 0, and the last one can be taken again."""

@@ -19,6 +19,8 @@ from bindledger.sources.workspace import stage
 
 # The most keys that are pushed down to a scan. More are joined with it.
 MAX_PUSHED_KEYS = 1_000
+# So many steps append to one table of state. A month of daily runs then pays for one copy of it.
+STEPS_PER_SNAPSHOT = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -69,6 +71,9 @@ class BucketedState(KeyedState):
     A step appends the new version of its own keys and rewrites nothing. The stored side is never
     shuffled: a few keys prune it by bucket and Bloom filter, and many are shuffled to its buckets. The
     first step fixes the number of buckets as that of the shuffle partitions.
+
+    Every ``STEPS_PER_SNAPSHOT`` steps, a new table starts from a snapshot of the latest versions, so the
+    files and versions that a step meets do not grow with the job's age. Older tables are left as they are.
     """
 
     def _versions(self, step: int, rows: DataFrame) -> DataFrame:
@@ -78,26 +83,34 @@ class BucketedState(KeyedState):
         return int(self.store.settle(f"state/{self.name}/_buckets", shuffle_partitions(self.store.spark)))
 
     @contextmanager
-    def _registered(self, versions: DataFrame) -> Iterator[str]:
-        """Spark knows buckets only from its catalog, so the folder is entered there while it is opened."""
+    def _registered(self, step: int, versions: DataFrame) -> Iterator[str]:
+        """The table that a step appends to. Spark knows buckets only while they are in its catalog."""
         spark, table = self.store.spark, f"bindledger_{uuid.uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {table} ({versions.schema.toNullable().toDDL()}) USING parquet"
             " OPTIONS ('parquet.bloom.filter.enabled#key_hash' = true,"
             " 'parquet.bloom.filter.adaptive.enabled' = true, 'parquet.block.size' = 8388608)"
             f" CLUSTERED BY (key_hash) SORTED BY (key_hash) INTO {self._buckets()} BUCKETS LOCATION :path",
-            {"path": self.store.qualified_path(f"state/{self.name}")},
+            {"path": self.store.qualified_path(f"state/{self.name}/snapshot_{step // STEPS_PER_SNAPSHOT}")},
         )
         try:
             yield table
         finally:
             spark.sql(f"DROP TABLE {table}")
 
+    def _stored_before(self, step: int, versions: DataFrame) -> DataFrame:
+        with self._registered(max(step - 1, 0), versions) as table:
+            return self.store.spark.table(table).where(F.col("step") < step)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        keys = ["key_hash", *self.keys]
+        values = [name for name in versions.columns if name not in (*keys, "step")]
+        return keep_greatest(versions, keys, ["step", *values])
+
     def latest(self, step: int, rows: DataFrame) -> DataFrame:
         """What the keys of ``rows`` had before a step, and rarely a whole key more."""
         added = self.merge(rows)
-        with self._registered(self._versions(step, added)) as table:
-            stored = self.store.spark.table(table).where(F.col("step") < step)
+        stored = self._stored_before(step, self._versions(step, added))
         hashes = self._versions(step, rows).select("key_hash")
         few = [row.key_hash for row in hashes.take(MAX_PUSHED_KEYS + 1)]
         if len(few) <= MAX_PUSHED_KEYS:
@@ -105,13 +118,14 @@ class BucketedState(KeyedState):
         else:
             by_bucket = hashes.distinct().repartition(self._buckets(), "key_hash")
             stored = stored.join(by_bucket, "key_hash", "left_semi")
-        values = [name for name in added.columns if name not in self.keys]
-        return keep_greatest(stored, ["key_hash", *self.keys], ["step", *values]).select(added.columns)
+        return self._newest(stored).select(added.columns)
 
     def _recall(self, step: int, rows: DataFrame) -> DataFrame:
         return stage(self.latest(step, rows), self.name)
 
     def _save(self, step: int, before: DataFrame, after: DataFrame) -> None:
-        versions = self._versions(step, after)
-        with self._registered(versions) as table:
-            versions.repartition(self._buckets(), "key_hash").write.insertInto(table)
+        versions = self._versions(step, after).repartition(self._buckets(), "key_hash")
+        if step and step % STEPS_PER_SNAPSHOT == 0:
+            versions = versions.unionByName(self._newest(self._stored_before(step, versions)))
+        with self._registered(step, versions) as table:
+            versions.write.insertInto(table)

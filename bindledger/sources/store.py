@@ -33,6 +33,11 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})")
 
 
+def folder_name(number: int | None) -> str:
+    """A value of a partition column, as it is spelt in the name of its folder."""
+    return "__HIVE_DEFAULT_PARTITION__" if number is None else str(number)
+
+
 def packed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, many for a large."""
     return rows.hint("rebalance", *partition_by)
@@ -92,7 +97,7 @@ class Store:
         table: str,
         schema: StructType | str,
         column: str,
-        numbers: Collection[int],
+        numbers: Collection[int | None],
         above: Sequence[str] = (),
     ) -> DataFrame:
         """The partitions whose ``column`` is one of ``numbers``, below any of those ``above``.
@@ -100,7 +105,7 @@ class Store:
         No other folder is listed, so the cost does not grow with the table.
         """
         schema = as_schema(schema)
-        folders = [*(f"{name}=*" for name in above), f"{column}={{{','.join(map(str, numbers))}}}"]
+        folders = [*(f"{name}=*" for name in above), f"{column}={{{','.join(map(folder_name, numbers))}}}"]
         pattern, reader = self.path("/".join([table, *folders])), self.spark.read.schema(schema)
         if not numbers or not matches_any(self.spark, pattern):
             return reader.parquet()

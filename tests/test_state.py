@@ -83,6 +83,28 @@ def test_bucketed_state_is_pruned_for_few_keys_and_never_shuffled(spark, out, mo
     assert bag(joined) == bag(asked) and not spark.catalog.listTables()
 
 
+def test_bucketed_state_goes_on_from_snapshots_that_a_replay_does_not_spoil(spark, out, monkeypatch):
+    monkeypatch.setattr(batch_state, "STEPS_PER_SNAPSHOT", 2)
+    state = BucketedState(Store(spark, out), "sums", ["key"], add_up)
+    steps = [["a", "idle", None], ["a", "b"], ["a", "c"], ["a", None], []]
+    for step in [0, 1, 2, 2, 3, 4]:
+        earlier = Counter(key for keys in steps[:step] for key in keys if key in steps[step])
+        before, _, save_step = state.revise(step, ones(spark, steps[step]))
+        assert dict(before.collect()) == earlier
+        save_step()
+    totals = Counter(key for keys in steps for key in keys)
+    latest = state.latest(5, ones(spark, totals))
+    assert bag(latest) == bag(totals.items())
+    assert spark.read.parquet(*latest.inputFiles()).count() == len(totals)
+
+
+def test_a_current_table_keeps_and_empties_the_partition_of_null(spark, out):
+    table = CurrentTable(Store(spark, out), "sums", summing(["month"], ["value"]), "month")
+    for step, (value, expected) in enumerate([(1, [(None, 1)]), (2, [(None, 3)]), (-3, [])]):
+        table.add(step, spark.sql(f"SELECT int(NULL) AS month, {value} AS value"))
+        assert bag(table.read()) == bag(expected)
+
+
 def test_a_current_table_survives_a_stop_between_dropping_and_replacing_a_partition(spark, out):
     def rows(*values):
         return spark.sql(f"VALUES {', '.join(map(str, values))} AS rows(month, key, value)")
