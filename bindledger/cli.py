@@ -25,6 +25,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             "--max-bytes", type=int, default=default.max_bytes, help="input per micro-batch"
         )
         parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        parser.add_argument(
+            "--max-file-age", help="forget and ignore files this much older than the newest, such as '90d'"
+        )
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif name == "consumers":
@@ -66,7 +69,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     options = vars(parser.parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result")
     if "every" in options:
-        options["pace"] = Pace(options.pop("max_bytes"), options.pop("every"))
+        options["pace"] = Pace(options.pop("max_bytes"), options.pop("every"), options.pop("max_file_age"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bindledger").setLevel(logging.INFO)

@@ -9,6 +9,7 @@ and published events as ``producer_events``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -27,14 +28,14 @@ from bindledger.sources.workspace import is_folder, path_exists
 FORMATS = ("parquet", "json")
 # Tables of JSON text, where parsing costs far more than the compressed bytes suggest.
 PARSE_BOUND_TABLES = frozenset({"api_requests", "change_feed", "producer_events"})
-# By default a file stream ignores a new file that is dated a week before one it has seen.
-NO_FILE_TOO_OLD = "36500d"
 
 # Only Spark's second Parquet source answers aggregates from the footers.
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 # The years 1973 to 5138 in microseconds, which no time of our day is in milliseconds or nanoseconds.
 _MICROSECOND_TIMES = range(10**14, 10**17)
 
+StreamOptions = Mapping[str, int | str]
+
 logger = logging.getLogger(__name__)
 
 
@@ -52,25 +53,26 @@ class Source(NamedTuple):
         """The table's file or folder."""
         return f"{self.folder}/{self.entry}"
 
-    def _load(self, spark: SparkSession, file_format: str, schema: str, max_bytes: int | None) -> DataFrame:
+    def _load(
+        self, spark: SparkSession, file_format: str, schema: str, stream: StreamOptions | None
+    ) -> DataFrame:
         apply_defaults(spark)
-        if max_bytes is None:
+        if stream is None:
             return spark.read.load(self.path, file_format, schema)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         path = self.path if is_folder(spark, self.path) else f"{self.folder}/{{{self.entry}}}"
-        reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=NO_FILE_TOO_OLD)
-        return reader.load(path, file_format, schema)
+        return spark.readStream.options(**stream).load(path, file_format, schema)
 
-    def lines(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
-        """All parsed lines of a JSON table; with ``max_bytes``, as a stream in batches of that size."""
-        text = self._load(spark, "text", spark.read.text(self.path).schema.toDDL(), max_bytes)
+    def lines(self, spark: SparkSession, stream: StreamOptions | None = None) -> DataFrame:
+        """All parsed lines of a JSON table, as a stream if its options are given."""
+        text = self._load(spark, "text", spark.read.text(self.path).schema.toDDL(), stream)
         return parse_lines(text, self.folder, self.stored)
 
-    def rows(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
-        """The table without corrupt lines; with ``max_bytes``, as a stream in batches of that size."""
+    def rows(self, spark: SparkSession, stream: StreamOptions | None = None) -> DataFrame:
+        """The table without corrupt lines, as a stream if its options are given."""
         if self.file_format == "json":
-            return self.lines(spark, max_bytes).where(is_whole()).selectExpr(*self.declared)
-        return self._load(spark, self.file_format, ddl(self.stored), max_bytes).selectExpr(*self.declared)
+            return self.lines(spark, stream).where(is_whole()).selectExpr(*self.declared)
+        return self._load(spark, self.file_format, ddl(self.stored), stream).selectExpr(*self.declared)
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> Source:
@@ -96,12 +98,7 @@ def use_all_cores(rows: DataFrame, in_ranges_of: str | None = None) -> DataFrame
     return rows.repartitionByRange(cores, in_ranges_of) if in_ranges_of else rows.repartition(cores)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, in_ranges_of: str | None = None) -> DataFrame:
-    """Read a whole input table with its declared schema. A corrupt JSON line gives no row.
-
-    If a small table of JSON texts is spread over the cores, each takes a range of ``in_ranges_of``.
-    """
-    source = locate(spark, data_dir, name)
+def _read(spark: SparkSession, source: Source, name: str, in_ranges_of: str | None) -> DataFrame:
     rows = source.rows(spark)
     if name in PARSE_BOUND_TABLES:
         return use_all_cores(rows, in_ranges_of)
@@ -112,12 +109,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str, in_ranges_of: str
     return rows.drop(*OTHER_TYPE)
 
 
+def _warn_of_corrupt_lines(spark: SparkSession, source: Source) -> None:
+    by_file = source.lines(spark).where(~is_whole()).groupBy("file_name").count()
+    lines, *where = by_file.agg(F.sum("count"), F.count("*"), F.min("file_name")).first()
+    if lines:
+        logger.warning("%s: left out %d corrupt lines in %d files, first %s.", source.path, lines, *where)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, in_ranges_of: str | None = None) -> DataFrame:
+    """Read a whole input table with its declared schema.
+
+    Corrupt JSON lines give no rows, and a pass of its own counts them for a warning. If a small table of
+    JSON texts is spread over the cores, each takes a range of ``in_ranges_of``.
+    """
+    source = locate(spark, data_dir, name)
+    if source.file_format == "json":
+        _warn_of_corrupt_lines(spark, source)
+    return _read(spark, source, name, in_ranges_of)
+
+
 def take_in(store: Store, data_dir: str, name: str, in_ranges_of: str | None = None) -> DataFrame:
     """:func:`read_table` for a job that stores what it reads, and so sets corrupt lines aside."""
     source = locate(store.spark, data_dir, name)
     if source.file_format == "json":
         set_aside_corrupt(store, name, source.lines(store.spark))
-    return read_table(store.spark, data_dir, name, in_ranges_of)
+    return _read(store.spark, source, name, in_ranges_of)
 
 
 def _latest_in_footers(spark: SparkSession, path: str) -> int | None:

@@ -102,7 +102,7 @@ class _Run:
     def consume(self, pace: Pace) -> None:
         """Read what has arrived and count it. With a pace that keeps running, go on doing so."""
         self._release_held()
-        run_to_end(self._start_reading(Pace(pace.max_bytes)))
+        run_to_end(self._start_reading(pace.until_caught_up()))
         run_to_end(*[self._start_reading(pace)] if pace.every else [], self._start_counting(pace))
         self._report()
 
@@ -145,7 +145,7 @@ def stream_consumer_catch_up(
     *earlier, last = clocks or [None]
     with publish_feed(store, data_dir, pace):
         for clock in earlier:
-            catch_up(store, clock, max_age_seconds, Pace(pace.max_bytes))
+            catch_up(store, clock, max_age_seconds, pace.until_caught_up())
         catch_up(store, last, max_age_seconds, pace)
 
     reads = _read_entries(store).where("request_id = ''")

@@ -38,7 +38,8 @@ def _start_consumer(job: StreamJob, consumer: str, start: str = FIRST) -> Consum
 @contextmanager
 def publish_feed(store: Store, data_dir: str, pace: Pace) -> Iterator[None]:
     """Publish all that the feed holds and, with a pace that keeps running, go on until the block ends."""
-    run_to_end(_start_consumer(StreamJob(store.spark, data_dir, store.root, Pace(pace.max_bytes)), "events"))
+    catching_up = StreamJob(store.spark, data_dir, store.root, pace.until_caught_up())
+    run_to_end(_start_consumer(catching_up, "events"))
     if not pace.every:
         yield
         return

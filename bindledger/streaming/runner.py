@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -17,13 +17,15 @@ from bindledger.sources.folders import unfiled
 from bindledger.sources.json_lines import CORRUPT_LINES, set_aside_corrupt
 from bindledger.sources.state import Transform
 from bindledger.sources.store import Store
-from bindledger.sources.tables import Source, latest_arrival, locate, use_all_cores
+from bindledger.sources.tables import Source, StreamOptions, latest_arrival, locate, use_all_cores
 from bindledger.sources.workspace import staging_scope
 from bindledger.streaming.state import StreamState
 
 # Where a consumer can subscribe, besides a moment in time.
 FIRST = "first"
 LATEST = "latest"
+# By default a file stream ignores a new file that is dated a week before one it has seen.
+NO_FILE_TOO_OLD = "36500d"
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,23 @@ class Pace:
 
     ``max_bytes`` bounds the input of one micro-batch. With ``every``, such as '1 minute', the job
     keeps running; without it, the job stops once it has caught up.
+
+    A stream holds the name of every file that it has read in memory. With ``max_file_age``, such as '90d',
+    it forgets those dated that long before the newest one, and ignores new files of that age too.
     """
 
     max_bytes: int = 64 << 30
     every: str | None = None
+    max_file_age: str | None = None
+
+    def until_caught_up(self) -> Pace:
+        """The same pace, for a stream that stops once it has read all there is."""
+        return replace(self, every=None)
+
+    @property
+    def options(self) -> StreamOptions:
+        """What a file source needs to keep this pace."""
+        return {"maxBytesPerTrigger": self.max_bytes, "maxFileAge": self.max_file_age or NO_FILE_TOO_OLD}
 
 
 class Consumer(NamedTuple):
@@ -60,13 +75,13 @@ class StreamJob:
     def follow_source(self, source: Source) -> DataFrame:
         """A table as a stream, which takes new files up to the pace's bytes in each micro-batch."""
         self._followed.append(source)
-        return source.rows(self.store.spark, self._pace.max_bytes)
+        return source.rows(self.store.spark, self._pace.options)
 
     def follow(self, table: str) -> DataFrame:
         """An input table as a stream. A query beside it sets corrupt JSON lines aside."""
         source = locate(self.store.spark, self._data_dir, table)
         if source.file_format == "json" and source not in self._followed:
-            writer = source.lines(self.store.spark, self._pace.max_bytes).writeStream.foreachBatch(
+            writer = source.lines(self.store.spark, self._pace.options).writeStream.foreachBatch(
                 lambda lines, _: set_aside_corrupt(self.store, table, lines)
             )
             query = self._start(f"{CORRUPT_LINES}_{table}", writer)

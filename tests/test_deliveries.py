@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from bindledger.catalog import JOBS
 from bindledger.sources.tables import read_table
-from tests.support import NOON, bag, batch, call, data_files, image, log_row, record, save
+from bindledger.streaming.runner import Pace, StreamJob, run_to_end
+from tests.support import NOON, add_file, bag, batch, call, data_files, image, log_row, record, save
 
 
 def line(row):
@@ -80,3 +82,25 @@ def test_partition_folders_of_json_lines_supply_their_columns(spark, tmp_path):
     (read,) = read_table(spark, str(tmp_path), "order_log").collect()
     filled = {name: value for name, value in read.asDict().items() if value is not None}
     assert filled == row | {"log_type": "clue"}
+
+
+def test_a_report_that_stores_nothing_warns_of_the_lines_that_it_leaves_out(spark, tmp_path, caplog):
+    whole = line(save("r1"))
+    deliver(tmp_path / "api_requests.json/a", whole)
+    assert JOBS["flatten_saves"](spark, str(tmp_path)).count() == 1 and "corrupt" not in caplog.text
+    deliver(tmp_path / "api_requests.json/b", whole[:-1], whole[:-1])
+    deliver(tmp_path / "api_requests.json/c", whole[1:])
+    assert JOBS["flatten_saves"](spark, str(tmp_path)).count() == 1
+    assert "3 corrupt lines in 2 files" in caplog.text and "api_requests.json/b" in caplog.text
+
+
+@pytest.mark.parametrize(("max_file_age", "taken"), [(None, [900, 890, 100]), ("30d", [900, 890])])
+def test_a_stream_takes_files_of_any_date_unless_it_is_told_to_forget(
+    spark, tmp_path, out, max_file_age, taken
+):
+    for number, day in enumerate([900, 890, 100]):
+        add_file(tmp_path, "change_feed", [batch(day)])
+        os.utime(tmp_path / f"change_feed.parquet/part-{number}.parquet", (day * 86_400,) * 2)
+        job = StreamJob(spark, str(tmp_path), out, Pace(max_file_age=max_file_age))
+        run_to_end(job.to_table("copy", job.follow("change_feed"), []))
+    assert bag(spark.read.parquet(f"{out}/copy").select("batch_id")) == bag((day,) for day in taken)
