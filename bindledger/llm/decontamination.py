@@ -4,6 +4,9 @@ The hashes of the benchmark's word n-grams, its *windows*, are broadcast as a se
 document probes that set where the document lies, so no text is shuffled. The few windows that pass are
 verified against the benchmark's own words, and a hash collision therefore never changes the result.
 
+Items shorter than a window have widths of their own. Such a width is tried only at the places where
+the first words of one of these items stand, so a benchmark of many widths costs little more than one.
+
 Texts are normalised by lower-casing A-Z. A word is a run of ASCII letters, digits and any characters
 beyond ASCII.
 """
@@ -88,23 +91,50 @@ class Benchmark:
         hash_set = windows.groupBy(entry.alias("entry")).agg(F.bit_or(_entry_bits()).alias("bits"))
         return cls(windows, sorted(widths) or [window_words], hash_set, entry)
 
+    def openings(self) -> DataFrame:
+        """The ``widths`` to try for each ``opening``: the entry of a short window's first words.
+
+        It has no more rows than the hash set may have.
+        """
+        shortest, longest = self.widths[0], self.widths[-1]
+        return (
+            self.windows.where(F.col("width") < longest)
+            .withColumn("hash", F.xxhash64(F.slice(F.split("gram", " "), 1, shortest)))
+            .groupBy(self.entry.alias("opening"))
+            .agg(F.array_append(F.collect_set("width"), longest).alias("widths"))
+        )
+
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = text_or_empty(text_col)
     return docs.select(F.struct("*"), F.col(id_col), F.xxhash64(text), text).toDF("row", *_DOCUMENT, "text")
 
 
+def _places(keyed: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Each ``start`` in a document's ``words``, with the greatest ``width`` and all others worth trying."""
+    shortest, longest = benchmark.widths[0], benchmark.widths[-1]
+    starts = keyed.select(*_DOCUMENT, _words(F.col("text")).alias("words")).withColumn(
+        "start", F.expr(f"explode(sequence(0, greatest(size(words) - {shortest}, 0)))")
+    )
+    if shortest == longest:
+        return starts.withColumn("width", F.lit(longest))
+    return (
+        starts.withColumn("hash", F.xxhash64(F.slice("words", F.col("start") + 1, shortest)))
+        .join(F.broadcast(benchmark.openings()), benchmark.entry == F.col("opening"), "left")
+        .withColumn("width", F.explode(F.coalesce("widths", F.lit([longest]))))
+    )
+
+
 def _scan(keyed: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The ``gram`` of each window that passes the hash set, and one row that ``opens`` each document."""
     windows = (
-        keyed.select(*_DOCUMENT, _words(F.col("text")).alias("words"))
-        .withColumn("width", F.explode(F.lit(benchmark.widths)))
-        .withColumn("start", F.expr("explode(sequence(0, greatest(size(words) - width, 0)))"))
+        _places(keyed, benchmark)
         .withColumn("hash", F.xxhash64(_window()))
         .join(F.broadcast(benchmark.hash_set), benchmark.entry == F.col("entry"), "left")
     )
-    passes = (F.col("bits").bitwiseAND(_entry_bits()) == _entry_bits()) & (F.size("words") >= F.col("width"))
-    opens = (F.col("start") == 0) & (F.col("width") == benchmark.widths[0])
+    fits = F.col("start") + F.col("width") <= F.size("words")
+    passes = (F.col("bits").bitwiseAND(_entry_bits()) == _entry_bits()) & fits
+    opens = (F.col("start") == 0) & (F.col("width") == benchmark.widths[-1])
     return windows.where(passes | opens).select(
         *_DOCUMENT,
         F.size("words").cast("long").alias("n_words"),

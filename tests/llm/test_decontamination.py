@@ -75,8 +75,26 @@ def test_hits_equal_brute_force_even_if_nearly_all_hashes_pass(spark, max_set_en
     assert bag(found) == bag(by_comparing_all_windows(docs, items))
 
 
-def test_the_end_of_a_very_long_text_and_a_text_of_nothing_but_hits(spark):
-    benchmark = Benchmark.of(frame(spark, [(1, PASSAGE), (2, "la " * 10)], ITEMS))
+@pytest.mark.parametrize(("shortest", "longest", "max_set_entries"), [(3, 12, 1 << 20), (2, 6, 3)])
+def test_items_of_all_widths_that_begin_and_end_each_other(spark, shortest, longest, max_set_entries):
+    random = Random(shortest)
+    items = list(enumerate(" ".join(random.choices("ab", k=n)) for n in [*range(shortest, longest + 1)] * 2))
+    docs = [(n, " ".join(random.choices("aaabbbc", k=n % 17)), "s") for n in range(170)]
+    docs += [(-n, text[: len(text) - cut], "s") for n, text in items for cut in (0, 2)]
+    benchmark = Benchmark.of(frame(spark, items, ITEMS), max_set_entries=max_set_entries)
+    assert benchmark.openings().count() <= max_set_entries
+    assert bag(found_rows(frame(spark, docs), benchmark)) == bag(by_comparing_all_windows(docs, items))
+
+
+def test_short_widths_are_tried_only_where_a_short_item_begins(spark):
+    benchmark = Benchmark.of(frame(spark, [(n, "go" + " on" * n) for n in range(10)], ITEMS))
+    docs = decontamination._keyed(frame(spark, [(1, "pad " * 98 + "go on", "s")]), "doc_id", "text")
+    assert decontamination._places(docs, benchmark).count() == 100 + 9
+
+
+@pytest.mark.parametrize("short_items", [[], [(3, "pad out")]])
+def test_the_end_of_a_very_long_text_and_a_text_of_nothing_but_hits(spark, short_items):
+    benchmark = Benchmark.of(frame(spark, [(1, PASSAGE), (2, "la " * 10), *short_items], ITEMS))
     docs = frame(spark, [(1, "pad " * 300_000 + PASSAGE, "s"), (2, "la " * 50_000, "s")])
     assert sorted(found_rows(docs, benchmark)) == [
         (1, 300_012, 12, [(300_000, 300_012)], ["1"]),
