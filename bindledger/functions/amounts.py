@@ -59,6 +59,11 @@ def cents(amount: Column | str) -> Column:
     )
 
 
+def as_issued(bill: Column | str) -> Column:
+    """A stored bill as an amount in cents. Unlike a price, one that has outgrown a double stays infinite."""
+    return cents(exact(bill)).withField("high", or_zero(F.when(F.abs(bill) >= 1e20, as_column(bill))))
+
+
 def shown(amount: Column | str) -> Column:
     """An amount as the double that reports show."""
     amount = as_column(amount)

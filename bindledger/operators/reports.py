@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindledger.functions.amounts import as_double, cents, exact, less, only_if, summed, times
+from bindledger.functions.amounts import as_double, as_issued, cents, exact, less, only_if, summed, times
 from bindledger.functions.dates import elapsed, format_seconds
 from bindledger.functions.money import bind_ratio, or_zero, percent_text, total
 from bindledger.functions.text import or_empty, parse_decimal, parse_number, parse_whole
@@ -124,7 +124,7 @@ def expenses_from_quotes(quotes: DataFrame, threshold: int, issued: DataFrame |
         agencies = (
             attach(agencies, cycles, LABEL)
             .withColumn("totalamount", F.when(F.isnull("issued"), F.col("totalamount")))
-            .unionByName(issued.select(*per_agency, cents(exact("totalamount")).alias("totalamount")), True)
+            .unionByName(issued.select(*per_agency, as_issued("totalamount").alias("totalamount")), True)
         )
     lines = agencies.groupingSets([per_agency, list(LABEL)], *per_agency).agg(
         F.when(F.grouping("producercode") == 1, "total").otherwise("agency").alias("line"),

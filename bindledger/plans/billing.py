@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindledger.functions.amounts import as_double, cents, exact, shown, summed
+from bindledger.functions.amounts import as_double, as_issued, shown, summed
 from bindledger.functions.dates import MONTHS_TO_CLOSE, order_month_of, shift_month
 from bindledger.operators import reports
 from bindledger.operators.archives import text_records
@@ -106,7 +106,7 @@ def run_billing(log: DataFrame, run: BillingRun, store: ReportStore, threshold:
     )
     _write_bills(store, run.label, threshold)
 
-    totals = F.sum("quotes"), F.count("*"), shown(summed(cents(exact("totalamount"))))
+    totals = F.sum("quotes"), F.count("*"), shown(summed(as_issued("totalamount")))
     figures = rows, *store.read_producers([run.label]).agg(*totals).first()
     logger.info("Billed %s %d: %d rows, %d quotes, %d producers, %.2f in all.", *run.label, *figures)
     return RunSummary(run.label, *figures)
@@ -167,9 +167,12 @@ def monthly_billing(
     The month of ``start_date`` is billed, from the log rows ingested ``start_date`` through
     ``end_date`` (both yyyyMMdd). A rerun replaces the outputs of this cycle only. An unknown type
     and unreadable or reversed dates raise ``InvalidRun``. However the run ends, that is entered in
-    ``run_status`` under ``run_id``, by default the time in microseconds.
+    ``run_status`` under ``run_id``, by default the time in microseconds. Runs of different cycles,
+    under new ids, can share an output folder at the same time.
     """
     store = ReportStore(spark, output_dir)
+    status, label = RunStatus(store), None
+    is_repeat = run_id is not None and status.knows(run_id)
     outcome = {
         "run_id": time.time_ns() // 1000 if run_id is None else run_id,
         "received_at": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}",
@@ -177,18 +180,22 @@ def monthly_billing(
     }
     try:
         run = BillingRun.parse(report_type, start_date, end_date)
-        outcome |= run.label._asdict()
+        label = run.label
+        outcome |= label._asdict()
         summary = run_billing(read_table(spark, data_dir, "order_log"), run, store, threshold)
         outcome |= dict(zip(TOTALS, astuple(summary)[1:]), status=summary.status)
     except InvalidRun as refusal:
         outcome["status"] = refusal.status
         raise
     finally:
-        status = RunStatus(store)
         status.record(
             spark.range(0, 1, 1, 1).withColumns({name: F.lit(value) for name, value in outcome.items()})
         )
-        status.publish()
+        # An id that is used again may take its row out of another cycle.
+        if is_repeat:
+            status.publish()
+        else:
+            status.publish_cycle(label)
     written = [run.label] if summary.rows else []
     return store.read_producers(written).select("producercode", "bindratio", "totalamount")
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindledger.operators.relational import keep_greatest
-from bindledger.sources.reports import LABEL, LABEL_COLUMNS
+from bindledger.sources.reports import LABEL, LABEL_COLUMNS, CycleLabel
 from bindledger.sources.schemas import ddl
 from bindledger.sources.store import Store
 
@@ -17,10 +17,16 @@ OUTCOME_COLUMNS = {
 }
 
 _OUTCOMES = "state/run_outcomes"
+_REFUSED = "refused"
+
+
+def _cycle(*label: Column | str) -> Column:
+    """The folder of a label's runs, such as 'mvr-202303'. Refused runs have no label."""
+    return F.coalesce(F.nullif(F.concat_ws("-", *label), F.lit("")), F.lit(_REFUSED))
 
 
 class RunStatus:
-    """One row per run. Outcomes are only ever appended, and the table is derived from them."""
+    """One row per run, in a folder for each ``cycle``, derived from outcomes that are only ever appended."""
 
     def __init__(self, store: Store) -> None:
         self._store = store
@@ -38,18 +44,30 @@ class RunStatus:
         typed = (value.cast(OUTCOME_COLUMNS[name]).alias(name) for name, value in values.items())
         self._store.append(_OUTCOMES, outcomes.select(*typed))
 
-    def publish(self) -> DataFrame:
-        """Store and return the table. The last run of a cycle that is done ``is_current``."""
+    def knows(self, run_id: int) -> bool:
+        """Whether any outcome has been recorded under an id."""
+        return not self._outcomes().where(F.col("run_id") == run_id).isEmpty()
+
+    def _table(self) -> DataFrame:
         ranking = [F.expr("status != 'failed' AS settled"), *list(OUTCOME_COLUMNS)[1:]]
         runs = keep_greatest(self._outcomes(), ["run_id"], ranking)
         turn = F.when(F.col("status") == "done", F.struct("received_at", "run_id"))
         is_last = F.coalesce(turn == F.max(turn).over(Window.partitionBy(*LABEL)), F.lit(False))
-        table = runs.select(
+        return runs.select(
             "run_id",
             "status",
             F.expr("CASE status WHEN 'done' THEN 200 WHEN 'no_data' THEN 404 ELSE 500 END AS status_code"),
             *LABEL,
             *TOTALS,
             F.when(F.isnotnull("log_type"), is_last).alias("is_current"),
+            _cycle(*LABEL).alias("cycle"),
         )
-        return self._store.replace(RUN_STATUS, table)
+
+    def publish(self) -> DataFrame:
+        """Store and return the table. The last run of a cycle that is done ``is_current``."""
+        return self._store.replace(RUN_STATUS, self._table(), ["cycle"]).drop("cycle")
+
+    def publish_cycle(self, label: CycleLabel | None) -> None:
+        """Swap in the runs of one cycle, or the refused ones. Other cycles can be published meanwhile."""
+        runs = self._table().where(F.col("cycle") == _cycle(*map(F.lit, label or ())))
+        self._store.replace_partitions(RUN_STATUS, runs, ["cycle"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from bindledger.functions.money import bind_ratio
 from bindledger.operators.cycles import BillingRun, InvalidRun
 from bindledger.plans import billing
 from bindledger.plans.changes import land_order_log
+from bindledger.session import run_together
 from bindledger.sources.reports import CycleLabel, ReportStore
 from bindledger.sources.store import Store
 from bindledger.sources.tables import read_table
@@ -310,7 +312,23 @@ def test_a_run_that_breaks_is_recorded_alone_and_tried_again(spark, tmp_path, ou
         billing.monthly_billing(spark, data_dir, "other", output_dir=out, run_id=6)
     single = [(5, "done", 200, *MARCH, 1, 1, 1, 0.0, True), (6, "bad_type", 500, *[None] * 7)]
     replaced = (1, "done", 200, *MARCH, 1, 1, 1, 5.0, False)
-    assert bag(spark.read.parquet(f"{out}/run_status")) == bag([replaced, *others, *single])
+    assert bag(spark.read.parquet(f"{out}/run_status").drop("cycle")) == bag([replaced, *others, *single])
+
+
+def test_runs_of_different_cycles_go_side_by_side_and_keep_each_others_status(spark, tmp_path, out):
+    def stored():
+        return bag(spark.read.parquet(f"{out}/run_status").select("run_id", "cycle", "is_current"))
+
+    data_dir = write_tables(tmp_path / "in", order_log=[log_row("001"), log_row("001", log_type="clue")])
+    bill = partial(billing.monthly_billing, spark, data_dir, output_dir=out)
+    run_together(spark, lambda: bill("MVR", run_id=1), lambda: bill("CLUE", run_id=2))
+    written = data_files(f"{out}/run_status")
+    with pytest.raises(InvalidRun):
+        bill("other", run_id=3)
+    assert stored() == bag([(1, "mvr-202303", True), (2, "clue-202303", True), (3, "refused", None)])
+    assert written < data_files(f"{out}/run_status")
+    bill("MVR", run_id=3)
+    assert stored() == bag([(1, "mvr-202303", False), (2, "clue-202303", True), (3, "mvr-202303", True)])
 
 
 def test_bills_from_calls_leave_out_rows_from_the_feed_and_untouched_cycles(spark, tmp_path, out):

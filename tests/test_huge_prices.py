@@ -72,3 +72,11 @@ def test_cents_survive_beside_huge_prices_and_the_border_has_no_gap(spark, tmp_p
     bills = JOBS["billing_backfill"](spark, write_tables(tmp_path, order_log=log))
     expected = {agency: listed[0] for agency, listed in prices.items()} | {"cents": 0.12}
     assert dict(bills.select("producercode", "totalamount").collect()) == expected
+
+
+def test_a_bill_beyond_the_greatest_double_is_infinite_in_the_totals_too(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, order_log=[log_row("001", costperreport=1e308, totalordereddrivers=2)])
+    bill = JOBS["monthly_billing"](spark, data_dir, output_dir=out).first()
+    status = spark.read.parquet(f"{out}/run_status").first()
+    expenses = JOBS["expense_report"](spark, data_dir, output_dir=out).first()
+    assert bill.totalamount == status.billed_amount == expenses.billed_back == float("inf")
