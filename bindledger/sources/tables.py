@@ -22,13 +22,16 @@ from bindledger.session import apply_defaults, side_session
 from bindledger.sources.folders import OTHER_FOLDER, OTHER_TYPE, unfiled
 from bindledger.sources.json_lines import is_whole, parse_lines, set_aside_corrupt
 from bindledger.sources.schemas import EVENT_OFFSET, EVENT_TABLE, MESSAGE_COLUMNS, TABLES, ddl
-from bindledger.sources.store import Store
+from bindledger.sources.store import Store, is_among
 from bindledger.sources.workspace import is_folder, path_exists
 
 FORMATS = ("parquet", "json")
 # Tables of JSON text, where parsing costs far more than the compressed bytes suggest.
 PARSE_BOUND_TABLES = frozenset({"api_requests", "change_feed", "producer_events"})
+# The most files that a stream is told to leave unopened. Any further ones are read.
+MAX_UNOPENED_FILES = 100_000
 
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 # Only Spark's second Parquet source answers aggregates from the footers.
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 # The years 1973 to 5138 in microseconds, which no time of our day is in milliseconds or nanoseconds.
@@ -47,6 +50,7 @@ class Source(NamedTuple):
     file_format: str
     stored: dict[str, str]
     declared: list[str]
+    unopened: tuple[int, ...] = ()
 
     @property
     def path(self) -> str:
@@ -61,7 +65,19 @@ class Source(NamedTuple):
             return spark.read.load(self.path, file_format, schema)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         path = self.path if is_folder(spark, self.path) else f"{self.folder}/{{{self.entry}}}"
-        return spark.readStream.options(**stream).load(path, file_format, schema)
+        rows = spark.readStream.options(**stream).load(path, file_format, schema)
+        return rows.where(~is_among(_FILE_ID, self.unopened)) if self.unopened else rows
+
+    def past_backlog(self, spark: SparkSession) -> Source:
+        """The table for a stream that has no use for the Parquet files that are there now.
+
+        Spark pushes no filter on a time without a zone down, but it prunes files by their metadata.
+        """
+        if self.file_format != "parquet":
+            return self
+        largest_first = spark.read.load(self.path, "binaryFile").orderBy(F.desc("length"))
+        ids = largest_first.selectExpr(_FILE_ID).take(MAX_UNOPENED_FILES)
+        return self._replace(unopened=tuple(row[0] for row in ids))
 
     def lines(self, spark: SparkSession, stream: StreamOptions | None = None) -> DataFrame:
         """All parsed lines of a JSON table, as a stream if its options are given."""

@@ -110,13 +110,18 @@ class StreamJob:
         """Follow a table from its ``FIRST`` record, after its ``LATEST``, or from an ISO time in UTC.
 
         Records are judged by ``arrived_at``, whenever they are read. Only the first start of a
-        consumer decides where it begins; a restart keeps that.
+        consumer decides where it begins; a restart keeps that. The run that subscribes after the latest
+        record does not open the backlog's files.
         """
+        source = locate(self.store.spark, self._data_dir, table)
         subscription = f"state/subscriptions/{consumer}"
         marker = f"{subscription}/_SUCCESS"
         if start != FIRST and not self._has_started(consumer) and not self.store.has(marker):
+            if start == LATEST:
+                # Listed before the latest record is looked up, so none of these files has a later one.
+                source = source.past_backlog(self.store.spark)
             self.store.replace(subscription, self._moment(table, start))
-        records = self.follow(table)
+        records = self.follow_source(source) if source.unopened else self.follow(table)
         if not self.store.has(marker):
             return records
         since = self.store.read(subscription, "since timestamp_ntz").selectExpr("string(since)").first()[0]

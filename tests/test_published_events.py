@@ -10,9 +10,10 @@ import pytest
 
 from bindledger.catalog import JOBS
 from bindledger.session import run_together
+from bindledger.sources import tables
 from bindledger.sources.store import Store
 from bindledger.sources.tables import latest_arrival
-from bindledger.streaming.runner import LATEST, Pace, StreamJob
+from bindledger.streaming.runner import LATEST, Pace, StreamJob, run_to_end
 from tests.support import (
     NOON,
     add_file,
@@ -146,3 +147,24 @@ def test_files_whose_footers_cannot_tell_the_latest_record_are_scanned(spark, tm
         pa.table({"arrived_at": [NOON + DAY]}), tmp_path / "change_feed.parquet/other.parquet", **options
     )
     assert latest_arrival(spark, str(tmp_path), "change_feed") == NOON + DAY
+
+
+@pytest.mark.parametrize("max_unopened", [1, 100])
+def test_a_start_from_the_latest_record_leaves_the_backlog_unopened_but_no_later_file(
+    spark, tmp_path, out, monkeypatch, max_unopened
+):
+    monkeypatch.setattr(tables, "MAX_UNOPENED_FILES", max_unopened)
+    folder = tmp_path / "feeds 100%"
+    add_file(folder, "change_feed", [batch(number) for number in range(100)])
+    add_file(folder, "change_feed", [batch(100)])
+    largest = folder / "change_feed.parquet/part-0.parquet"
+    content = largest.read_bytes()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    # Everything but the footer is wiped on purpose.
+    largest.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+
+    job = StreamJob(spark, str(folder), out, Pace())
+    records = job.subscribe("copy", "change_feed", LATEST)
+    add_file(folder, "change_feed", [batch(101, at=NOON - DAY), batch(102, at=NOON + DAY)])
+    run_to_end(job.to_table("copy", records, []))
+    assert bag(spark.read.parquet(f"{out}/copy").select("batch_id")) == bag([(102,)])
