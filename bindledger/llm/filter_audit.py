@@ -49,6 +49,18 @@ class FailingIds:
     failures: DataFrame
     names: Sequence[str]
 
+    def _failing_any(self, names: Sequence[str]) -> DataFrame:
+        bits = [1 << self.names.index(name) for name in names]
+        return self.failures.where(F.col("filter").isin(bits)).select("row_key")
+
+    def survivors(self, prefix: Sequence[str]) -> DataFrame:
+        """The ``documents`` that pass all the named filters. An unknown name raises ``ValueError``."""
+        return self.documents.join(self._failing_any(prefix), "row_key", "left_anti")
+
+    def removals(self, name: str, prefix: Sequence[str] = ()) -> DataFrame:
+        """The ``documents`` that a filter removes after those of ``prefix``: the rows behind that count."""
+        return self.survivors(prefix).join(self._failing_any([name]), "row_key", "left_semi")
+
 
 def _later_copies(verdicts: DataFrame, digest: str) -> DataFrame:
     rows = verdicts.where("doc_id IS NOT NULL")

@@ -53,10 +53,13 @@ def _stride(filled: Column) -> Column:
     return F.when(filled > 0, high * (1 << 48) + low).otherwise(0).cast("decimal(29,0)")
 
 
-def _number_turns(turns: DataFrame, tokens: Column) -> DataFrame:
+def _turn_id() -> Column:
     role, text = text_or_empty("role"), text_or_empty("text")
-    turn_id = F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
-    narrow = turns.select("conv_id", "turn", turn_id, F.coalesce(tokens.cast("long"), F.lit(0)))
+    return F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
+
+
+def _number_turns(turns: DataFrame, tokens: Column) -> DataFrame:
+    narrow = turns.select("conv_id", "turn", _turn_id(), F.coalesce(tokens.cast("long"), F.lit(0)))
     narrow = stage(narrow.toDF("conv_id", "turn", "turn_id", "tokens"), "turn-ids")
     return Timeline.of(narrow, ["conv_id"], ["turn", "turn_id"]).measure(depth=so_far(F.sum, F.lit(1))).rows
 
@@ -178,3 +181,16 @@ def build_prefix_trie(
     blocks = _lay_out(numbered, block_turns)
     ends = blocks.where(f"(block + 1) * {block_turns} >= n_turns").selectExpr("exit AS node", "conv_id")
     return PrefixTrie(_with_relatives(stage(_nodes(blocks, block_turns), "nodes"), max_crowded_nodes), ends)
+
+
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to the nodes of the trie of ``turns`` the ``role`` and ``text`` of their last turn.
+
+    With the trie's ``ends``, that holds every conversation, and each shared prefix only once. Odd rows
+    are read as by :func:`build_prefix_trie`, so only the root has a null role and text. A text is fetched
+    from the node's own conversation, and one that many conversations repeat is therefore no hot key.
+    """
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    texts = turns.select("conv_id", "turn", _turn_id().alias("turn_id"), *said).distinct()
+    placed = attach(nodes, _number_turns(turns, F.lit(0)).drop("tokens"), ["conv_id", "depth"])
+    return attach(placed, texts, ["conv_id", "turn", "turn_id"]).drop("turn", "turn_id")

@@ -102,3 +102,18 @@ def test_each_filter_has_an_id_table_and_the_joins_read_no_text(spark, out):
 def test_unusable_filters_are_refused(spark, names):
     with pytest.raises(ValueError, match="filters"):
         store_failing_ids(frame(spark, []), dict.fromkeys(names, F.lit(True)))
+
+
+def test_the_documents_behind_a_count_can_be_listed(spark):
+    rows = [(1, "good", "s"), (2, "good", None), (3, None, "s"), (4, "", "s"), *[(None, "good", "s")] * 2]
+    filters = {"short": F.length(F.coalesce("text", F.lit(""))) < 2, "copy": LaterCopy()}
+    failing = store_failing_ids(frame(spark, rows), filters)
+
+    def ids(documents):
+        return sorted(row.doc_id or 0 for row in documents.collect())
+
+    assert ids(failing.survivors([])) == [0, 0, 1, 2, 3, 4]
+    assert ids(failing.survivors(["copy", "short"])) == [0, 0, 1]
+    assert ids(failing.removals("copy")) == [2, 4] and ids(failing.removals("copy", ["short"])) == [2]
+    with pytest.raises(ValueError):
+        failing.survivors(["unknown"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindledger.llm import prefix_trie
-from bindledger.llm.prefix_trie import build_prefix_trie
+from bindledger.llm.prefix_trie import build_prefix_trie, with_last_turns
 from bindledger.llm.queries import trie_digests
 from bindledger.operators import timeline
 from tests.llm.support import ODD_TEXTS, TURNS, frame, plain_trie, plan_of, with_clashes
@@ -67,6 +67,24 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert nodes.where("depth = 0").first().saved_tokens == 23
 
 
+def test_the_nodes_with_their_turns_give_every_conversation_back(spark):
+    conversations = branching(Random(5), 40)
+    turns, ids = as_frames(spark, conversations)
+    odd = [(None, None, None, None), (None, 1, "u", "long " * 100_000), *[(None, 2, "a", "again")] * 2]
+    conversations[None] = [(role or "", text or "") for *_, role, text in odd]
+    turns = with_clashes(turns.union(frame(spark, odd, TURNS)))
+    trie = build_prefix_trie(turns, ids)
+    nodes = {row.node: row for row in with_last_turns(trie.nodes, turns).collect()}
+
+    def path(node):
+        return [*path(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    assert {end.conv_id: path(nodes[end.node]) for end in trie.ends.collect()} == conversations
+    assert with_last_turns(trie.nodes, turns).count() == trie.nodes.count()
+    assert [node.depth for node in nodes.values() if node.text is None] == [0]
+    assert with_last_turns(trie.nodes.limit(0), turns.limit(0)).collect() == []
+
+
 def test_without_turns_there_is_at_most_a_root(spark):
     assert trie_digests(frame(spark, [], TURNS)).collect() == []
     assert bag(trie_digests(*as_frames(spark, {4: [], 2: []}))) == bag(plain_trie({4: [], 2: []}))
