@@ -6,6 +6,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from bindledger.functions.money import or_zero
 from bindledger.operators.bills import BILL, bill_quotes
 from bindledger.operators.cycles import CYCLE, cycle_rows, landed_by
 from bindledger.operators.quotes import cycle_quotes, in_view, quote_views, save_time_ranking
-from bindledger.sources.workspace import stage
+from bindledger.operators.timeline import Timeline, so_far
+from bindledger.sources.workspace import scratch_folder, stage
 
 # Hash buckets for each distinct value among the training rows, so that few values share one.
 BUCKETS_PER_VALUE = 32
@@ -30,6 +32,50 @@ def _clipped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(or_zero(value), F.lit(low)), F.lit(high))
 
 
+def _with_sparse_features(
+    rows: DataFrame, kept: list[str], size: int, indices: Column, values: Column
+) -> DataFrame:
+    """Stage the ``kept`` columns with the sparse vector ``features``.
+
+    Spark casts no struct to a vector, but it reads a stored struct of these fields as one.
+    """
+    fields = {"type": F.lit(0).cast("byte"), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    path = scratch_folder(rows.sparkSession, "features")
+    rows.select(*kept, vector.alias("features")).write.parquet(path)
+    schema = rows.select(*kept).schema.add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+class _CompactHasher(Transformer):
+    """Hash ``columns`` into ``features``, keeping only the buckets that the training rows use.
+
+    Every step of a fit collects a gradient as wide as the features. An empty bucket would only ever get
+    the coefficient 0, so leaving it out changes no score.
+    """
+
+    def __init__(self, training: DataFrame, columns: list[str], buckets: int) -> None:
+        super().__init__()
+        self._hasher = FeatureHasher(inputCols=columns, outputCol="hashed", numFeatures=buckets)
+        bucket = F.explode(F.unwrap_udt("hashed")["indices"]).alias("bucket")
+        used = self._hasher.transform(training).select(bucket).distinct().withColumn("key", F.lit(0))
+        in_order = Timeline.of(stage(used, "buckets"), ["key"], ["bucket"])
+        ranked = in_order.measure(rank=so_far(F.sum, F.lit(1))).rows
+        self._slots = stage(ranked.selectExpr("bucket", "int(rank - 1) AS slot"), "slots")
+        self._width = self._slots.count()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows, hashed = self._hasher.transform(dataset), F.unwrap_udt("hashed")
+        slots = [f"slot_{place}" for place in range(len(self._hasher.getInputCols()))]
+        # A row fills at most one bucket per column. VectorSlicer would walk all kept buckets for each row.
+        for place, slot in enumerate(slots):
+            lookup = F.broadcast(self._slots.withColumnRenamed("slot", slot))
+            rows = rows.withColumn("bucket", F.get(hashed["indices"], place)).join(lookup, "bucket", "left")
+        entries = F.arrays_zip(F.array(*slots).alias("slot"), hashed["values"].alias("value"))
+        known = F.filter(entries, lambda entry: entry["slot"].isNotNull())
+        return _with_sparse_features(rows, dataset.columns, self._width, known["slot"], known["value"])
+
+
 def _with_probability(
     training: DataFrame, scored: DataFrame, label: str, encoder: Transformer, precision: float
 ) -> DataFrame:
@@ -69,7 +115,7 @@ def bind_probabilities(log: DataFrame, train_through: int) -> DataFrame:
     learnt_from = F.col("order_month") <= train_through
     values = sum(quotes.where(learnt_from).agg(*map(F.approx_count_distinct, features)).first())
     buckets = 1 << (BUCKETS_PER_VALUE * values).bit_length()
-    encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=buckets)
+    encoder = _CompactHasher(quotes.where(learnt_from), list(features), buckets)
     scored = _with_probability(
         quotes.where(learnt_from), quotes.where(~learnt_from), "is_bound", encoder, QUOTE_PRIOR_PRECISION
     )

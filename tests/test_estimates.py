@@ -9,7 +9,10 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 
+from bindledger.analytics.forecasts import _CompactHasher
 from bindledger.analytics.sketches import activity_between
 from bindledger.analytics.smoothing import fit_prior, log_likelihood
 from bindledger.plans import estimates
@@ -125,6 +128,42 @@ def test_bind_propensity_beats_the_base_rate(spark, data_dir):
         assert np.mean((probability - outcome) ** 2) < 0.92 * np.mean((base_rate - outcome) ** 2)
 
 
+def test_bind_propensity_fits_at_most_one_coefficient_per_value(spark, tmp_path, monkeypatch):
+    models, fit = [], LogisticRegression.fit
+
+    def recorded_fit(regression, rows):
+        models.append(fit(regression, rows))
+        return models[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded_fit)
+    october = {"firstorderdate": date(2023, 10, 10), "ingestion_yyyymmdd": 20231010}
+    rows = [log_row(str(n), producercode=f"p{n % 40}", policynumber="P" * (n % 2)) for n in range(400)]
+    rows += [log_row(agency, producercode=agency, **october) for agency in ("p0", "p1", "unseen")]
+    scored = estimates.bind_propensity(spark, write_tables(tmp_path, order_log=rows)).collect()
+    scores = {row.quoteid: row.probability for row in scored}
+    assert scores["p0"] < scores["unseen"] < scores["p1"]
+    # The agencies, and one value of each other feature.
+    assert models[0].numFeatures <= 40 + 5
+
+
+@pytest.mark.parametrize("buckets", [4, 1 << 17])
+def test_compact_features_are_the_hashed_ones_without_empty_buckets(spark, buckets):
+    columns = ["agency", "state", "months"]
+    rows = spark.range(2_600).selectExpr(
+        "id",
+        "string(nullif(id, 0)) AS agency",
+        "string(nullif(id % 3, 0)) AS state",
+        "nullif(id, 0) % 9 / 7 AS months",
+    )
+    compact = _CompactHasher(rows.where("id < 2500"), columns, buckets)
+    wide = FeatureHasher(inputCols=columns, outputCol="wide", numFeatures=buckets)
+    encoded = wide.transform(compact.transform(rows)).collect()
+    used = sorted({bucket for row in encoded if row.id < 2_500 for bucket in row.wide.indices})
+    assert sorted(row.id for row in encoded) == list(range(2_600))
+    for row in encoded:
+        assert np.array_equal(row.features.toArray(), row.wide.toArray()[used])
+
+
 def test_scores_and_forecasts_do_not_see_later_rows(spark, sample_data, tmp_path):
     known = str(sample_data / "sf0.001")
     rows = pq.read_table(f"{known}/order_log.parquet").to_pylist()
