@@ -21,8 +21,9 @@ from bindledger.operators.changes import IMAGE, OLD_IMAGE, RECORD, RECORD_ID
 
 _NODES = f"array<struct<leaf_path:string,old:{OPENED_VALUE},new:{OPENED_VALUE}>>"
 _LEAVES = "array<struct<leaf_path:string,old_tag:string,old_value:string,new_tag:string,new_value:string>>"
-# Three nested loops of eight steps reach 512 levels, which is deeper than the JSON parser accepts.
-# Spark copies the accumulator at every step, so one long loop would be slow even when idle.
+# Spark copies the accumulator, with all leaves so far, at every step of a loop, even an idle one. So an image
+# takes one loop of eight steps. Only a deeper one goes on through three nested loops, whose 512 levels are
+# more than the JSON parser accepts.
 _NESTED_LOOPS = 3
 _STEPS_PER_LOOP = 8
 
@@ -60,9 +61,13 @@ def _descend(walk: Column) -> Column:
     return _walk(deeper, F.concat(walk["leaves"], found))
 
 
+def _has_levels(walk: Column) -> Column:
+    return F.size(walk["level"]) > 0
+
+
 def _looped(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
     def unless_done(walk: Column, _: Column) -> Column:
-        return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
+        return F.when(_has_levels(walk), step(walk)).otherwise(walk)
 
     return lambda walk: F.aggregate(F.array_repeat(F.lit(0), _STEPS_PER_LOOP), walk, unless_done)
 
@@ -72,16 +77,14 @@ def differing_leaves(old: Column, new: Column) -> Column:
 
     Both are walked together, level by level within the row, and equal branches are not entered.
     """
-    step = _descend
-    for _ in range(_NESTED_LOOPS):
-        step = _looped(step)
-    too_deep = F.raise_error(f"An image is nested over {_STEPS_PER_LOOP**_NESTED_LOOPS} levels deep.")
-    walks = F.array(step(_walk(_unequal_members(F.lit(""), old, new), F.array())))
-    return (
-        F.transform(
-            walks, lambda walk: F.when(F.size(walk["level"]) > 0, too_deep).otherwise(walk["leaves"])
-        )[0]
-    )
+    first_levels = further_levels = _looped(_descend)
+    for _ in range(_NESTED_LOOPS - 1):
+        further_levels = _looped(further_levels)
+    most_levels = _STEPS_PER_LOOP + _STEPS_PER_LOOP**_NESTED_LOOPS
+    too_deep = F.raise_error(f"An image is nested over {most_levels} levels deep.")
+    walks = F.array(first_levels(_walk(_unequal_members(F.lit(""), old, new), F.array())))
+    walks = F.transform(walks, lambda walk: F.when(_has_levels(walk), further_levels(walk)).otherwise(walk))
+    return F.transform(walks, lambda walk: F.when(_has_levels(walk), too_deep).otherwise(walk["leaves"]))[0]
 
 
 def _attributes(image: TaggedFields) -> Column:

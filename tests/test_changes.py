@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bindledger.functions.tagged import untag
+from bindledger.operators import images
 from bindledger.plans import changes
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -187,6 +188,42 @@ def test_leaves_are_found_at_any_depth(spark, tmp_path):
     assert bag(changes.change_field_diffs(spark, data_dir)) == bag([(1, 0, path, "N", "5", "L", None)])
 
 
+def test_the_leaves_of_a_shallow_image_are_carried_through_one_short_loop(spark, tmp_path, monkeypatch):
+    aggregate = F.aggregate
+    mark = F.array(F.struct(*[F.lit("step")] * 5))
+
+    def marked(walk):
+        return walk.withField("leaves", F.concat(walk["leaves"], mark.cast(images._LEAVES)))
+
+    def marking_each_step(steps, start, merge):
+        return aggregate(steps, start, lambda walk, step: F.transform(F.array(merge(walk, step)), marked)[0])
+
+    monkeypatch.setattr(F, "aggregate", marking_each_step)
+    data_dir = write_tables(tmp_path, change_feed=[batch(1, record("INSERT", image()))])
+    steps = changes.decode_change_images(spark, data_dir).where("leaf_path = 'step'")
+    assert 0 < steps.count() <= images._STEPS_PER_LOOP
+
+
+def test_each_leaf_comes_once_around_the_end_of_a_loop_and_among_odd_batches(spark, tmp_path):
+    def nested(depth):
+        return {"n": depth} | ({"in": nested(depth - 1)} if depth > 1 else {})
+
+    depths = [1, 7, 8, 9, 16, 17, 72, 73]
+    deep = batch(1, *(record("INSERT", tagged(nested(depth))["M"]) for depth in depths))
+    # Batches and records damaged on purpose for this test.
+    unreadable = [batch(2) | {"batch_json": text} for text in (None, "", deep["batch_json"][:-1])]
+    imageless = batch(3, record("REMOVE"), record("INSERT", None), record("INSERT", {}), "text")
+    nameless = batch(None, record("INSERT", {"a": {"N": "1"}, "untagged": 2}))
+    data_dir = write_tables(tmp_path, change_feed=[deep, deep, *unreadable, imageless, batch(4), nameless])
+    expected = [
+        (1, index, "in." * level + "n", "N", None, float(depth - level), None)
+        for index, depth in enumerate(depths)
+        for level in range(depth)
+    ]
+    expected += [(None, 0, "a", "N", None, 1.0, None)]
+    assert bag(changes.decode_change_images(spark, data_dir)) == bag(expected)
+
+
 def test_huge_batches_fleets_and_notes_are_processed_whole(spark, tmp_path):
     fields = {"driver": [{"licenseNumber": str(n)} for n in range(10_000)], "note": 'a"\\\n' * 250_000}
     records = [record("INSERT", image(fields)), *[record("MODIFY", image())] * 3_000]
