load_json_lines: read and parse each delivered line once

Symptom: The loaded table and the quarantine each read and parsed all delivered files, and a rerun did so a third time to find the span of the new rows.
Evidence: For 165,712 lines the load made four text scans over 641 MB, where two over 320 MB cover the files; the second pass kept only a tenth of the lines.
Fix: The parsed lines stay on the executors' disks while the two writes run one after the other, and are released afterwards.
Effect: at 1 GB of input CPU 446 -> 489 s, shuffle 0.39 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 4.66 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 1568 -> 1626 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 42.82 -> 27.99 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 430 -> 468 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 4.66 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -12,7 +12,7 @@ from bindledger.sources.json_lines import LINE_ID
 from bindledger.sources.schemas import TABLES, ddl
 from bindledger.sources.store import Store
 from bindledger.sources.trail import MonthlyTable
-from bindledger.sources.workspace import matching_paths
+from bindledger.sources.workspace import computed_once, matching_paths
 
 # What each source shows as a record's id, time, resource and content.
 _SHOWN = {
@@ -29,12 +29,10 @@ def _load(store: Store, data_dir: str, source: str) -> DataFrame:
     entries = matching_paths(spark, f"{data_dir}/{{{source},source={source}}}*")
     if delivered := [path for path in entries if not path.endswith(".parquet")]:
         text = spark.read.text(delivered, recursiveFileLookup=True)
-        lines = json_lines.parse_lines(text, data_dir, TABLES[source])
-        run_together(
-            spark,
-            lambda: table.append_new(store, lines.where(json_lines.is_whole()).select(*columns)),
-            lambda: json_lines.set_aside_corrupt(store, source, lines),
-        )
+        # One write after the other, so that the second finds every line parsed.
+        with computed_once(json_lines.parse_lines(text, data_dir, TABLES[source])) as lines:
+            table.append_new(store, lines.where(json_lines.is_whole()).select(*columns))
+            json_lines.set_aside_corrupt(store, source, lines)
     values = (f"{value} AS {name}" for name, value in zip(_RECORD, shown))
     return store.read(table.name, ddl(columns)).selectExpr(f"'{source}' AS source", "file_name", *values)
 

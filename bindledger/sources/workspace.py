@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bindledger.session import is_local
@@ -53,6 +54,23 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks from their first use until the block ends.
+
+    Unlike :func:`stage`, this encodes no Parquet and keeps the lineage, from which lost parts are rebuilt.
+    """
+    spark = rows.sparkSession
+    # Spark knows kept rows by their plan, which for JSON depends on the settings of the active session.
+    # A new thread has no such session, and its rows would never be found again.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that :func:`stage` makes within the block, once the block has ended."""

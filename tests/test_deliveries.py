@@ -7,8 +7,10 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from bindledger.catalog import JOBS
+from bindledger.sources import json_lines
 from bindledger.sources.tables import read_table
 from bindledger.streaming.runner import Pace, StreamJob, run_to_end
 from tests.support import NOON, add_file, bag, batch, call, data_files, image, log_row, record, save
@@ -62,6 +64,38 @@ def test_a_load_resumes_takes_further_lines_and_feeds_the_other_jobs(spark, tmp_
     assert bag(JOBS["change_publish"](spark, out).select("batch_id", "quoteid")) == bag([(1, "001")])
 
 
+def test_a_load_and_its_rerun_each_parse_a_line_once(spark, tmp_path, out, monkeypatch):
+    parse_lines, parsed = json_lines.parse_lines, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    def counting(*arguments):
+        return parse_lines(*arguments).withColumn("raw_line", counted("raw_line"))
+
+    monkeypatch.setattr(json_lines, "parse_lines", counting)
+    deliver(tmp_path / "in/api_requests.json", line(save("r1")), line(save("r2"))[:-1])
+    deliver(tmp_path / "in/change_feed.json", line(batch(1)), line(batch(2))[:-1])
+    for run in (1, 2):
+        assert JOBS["load_json_lines"](spark, str(tmp_path / "in"), out).count() == 4
+        assert parsed.value == 4 * run
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_repeated_lines_repeated_keys_null_ids_and_empty_files_are_loaded_as_they_are(spark, tmp_path, out):
+    nameless, cut = line(call(None, None)), line(batch(1))[:-1]
+    deliver(tmp_path / "in/api_requests.json/a", nameless, nameless, '{"request_id": "a", "request_id": "b"}')
+    deliver(tmp_path / "in/api_requests.json/empty")
+    deliver(tmp_path / "in/change_feed.json", cut, cut, '{"batch_id": 1, "batch_id": 2}')
+    expected = [("loaded", None, None), ("corrupt", None, cut)] * 2
+    expected += [("loaded", "b", None), ("loaded", "2", None)]
+    for _ in range(2):
+        lines = JOBS["load_json_lines"](spark, str(tmp_path / "in"), out)
+        assert bag(lines.select("status", "record_id", "raw_line")) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "name", ["request_intake", "stream_request_intake", "change_publish", "stream_fan_out"]
 )
