@@ -53,16 +53,19 @@ def opening_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def post_to_ledger(saves: DataFrame, openings: DataFrame) -> DataFrame:
+def post_to_ledger(saves: DataFrame, openings: DataFrame, save_count: int | None = None) -> DataFrame:
     """Add the running charges to stored, priced saves that have an item key.
 
     ``totalcharge`` continues the item's ``opening_total``, and ``charge`` runs over the agency's
     order month. ``event_name`` is INSERT for the first save of an item without an opening, else
-    MODIFY.
+    MODIFY. A ``save_count`` that is known already spares a pass over the saves.
     """
     running_charge = so_far(F.sum, "currentrequestcharge")
+    save_count = saves.count() if save_count is None else save_count
     hot_agencies, hot_items = run_together(
-        saves.sparkSession, lambda: hot_keys(saves, AGENCY_MONTH), lambda: hot_keys(saves, ITEM_KEY)
+        saves.sparkSession,
+        lambda: hot_keys(saves, AGENCY_MONTH, save_count),
+        lambda: hot_keys(saves, ITEM_KEY, save_count),
     )
     by_agency = Timeline.of(saves, AGENCY_MONTH, CALL_ORDER, hot_agencies).measure(charge=running_charge)
     by_item = Timeline.of(by_agency.rows, ITEM_KEY, CALL_ORDER, hot_items).measure(
@@ -77,12 +80,12 @@ def post_to_ledger(saves: DataFrame, openings: DataFrame) -> DataFrame:
     return attach(by_item.rows, openings, ITEM_KEY).withColumns(posted).drop("opening_total", "save_no")
 
 
-def changes_from_saves(saves: DataFrame, openings: DataFrame) -> DataFrame:
+def changes_from_saves(saves: DataFrame, openings: DataFrame, save_count: int | None = None) -> DataFrame:
     """The change that each stored, priced save makes: its ledger entry with the item's new values.
 
     Bodies stay out of the ledger's sorts and are joined back afterwards.
     """
-    ledger = post_to_ledger(saves.select(*LEDGER_INPUT), openings)
+    ledger = post_to_ledger(saves.select(*LEDGER_INPUT), openings, save_count)
     others = saves.drop(*(name for name in LEDGER_INPUT if name != "request_id"))
     return (
         ledger.join(others, "request_id")

@@ -82,12 +82,12 @@ def next_row(*columns: Column | str) -> Measure:
     return _neighbour(F.lead, F.min_by, columns)
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
-    """Estimate which keys exceed a partition's share of the rows; about ``partitions`` at most.
+def _hot_key_hashes(rows: DataFrame, key_hash: Column, row_count: int) -> list[int]:
+    """Estimate which keys exceed a partition's share of the rows; about one per partition at most.
 
     The sample only decides how the work is divided and cannot affect a result.
     """
-    row_count = rows.count()
+    partitions = shuffle_partitions(rows.sparkSession)
     if row_count <= MIN_HOT_KEY_ROWS:
         return []
     fraction = min(1.0, SAMPLED_ROWS_PER_PARTITION * partitions / row_count)
@@ -97,9 +97,12 @@ def _hot_key_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[
     return [row.key_hash for row in hot.collect()]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that a :class:`Timeline` of these rows would slice."""
-    return _hot_key_hashes(rows, F.xxhash64(*keys), shuffle_partitions(rows.sparkSession))
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
+    """The hashes of the keys that a :class:`Timeline` of these rows would slice.
+
+    A ``row_count`` that is known already spares a pass over the rows.
+    """
+    return _hot_key_hashes(rows, F.xxhash64(*keys), rows.count() if row_count is None else row_count)
 
 
 @dataclass(frozen=True)

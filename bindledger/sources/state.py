@@ -64,6 +64,12 @@ class KeyedState(ABC):
             before = after.limit(0)
         return Revision(before, after, lambda: self._save(step, before, after))
 
+    def revise_staged(self, step: int, rows: DataFrame) -> Revision:
+        """:meth:`revise` for a step that also reads ``after``, which is stored so that it is merged once."""
+        before, merged, _ = self.revise(step, rows)
+        after = stage(merged, self.name)
+        return Revision(before, after, lambda: self._save(step, before, after))
+
 
 class BucketedState(KeyedState):
     """State with one row per key, in a Parquet table that is bucketed by a hash of the key.

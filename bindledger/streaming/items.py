@@ -43,9 +43,8 @@ def _as_opened(items: DataFrame) -> DataFrame:
     )
 
 
-def _shelf_if_new(saves: DataFrame) -> Column:
+def _shelf_if_new(last_day: int, count: int) -> Column:
     """New items are filed under the batch's last day or, if it spans several, under their month."""
-    last_day, count = saves.agg(or_zero(day_number(F.max("received_at"))), F.count("*")).first()
     return _shelf(F.least(F.lit(last_day), month_number("received_at") * 100 + 31), count)
 
 
@@ -80,9 +79,9 @@ def _as_parts(saves: DataFrame) -> DataFrame:
     return saves.withColumns(part | {"saves": F.lit(1), "was_stored": F.lit(False)})
 
 
-def _continued_changes(saves: DataFrame, totals: DataFrame, agencies: DataFrame) -> DataFrame:
+def _continued_changes(saves: DataFrame, count: int, totals: DataFrame, agencies: DataFrame) -> DataFrame:
     """The changes of saves, going on from what their items and agencies had before."""
-    changes = attach(changes_from_saves(saves, opening_totals(totals)), agencies, AGENCY_MONTH)
+    changes = attach(changes_from_saves(saves, opening_totals(totals), count), agencies, AGENCY_MONTH)
     charge = (F.col("charge") + or_zero("charged")).cast(MONEY)
     return (
         attach(changes, totals.selectExpr(*_KEY, "shelf AS shelved"), _KEY)
@@ -127,7 +126,7 @@ class ItemTable:
         saves: DataFrame,
         opening_items: DataFrame,
         pass_on: Callable[[DataFrame], None] = lambda changes: None,
-        recount: Callable[[Revision], None] = lambda totals: None,
+        recount: Callable[[Revision], None] | None = None,
     ) -> None:
         """Add a stored batch of priced saves, and ``pass_on`` the INSERT or MODIFY that each makes.
 
@@ -135,19 +134,22 @@ class ItemTable:
         items, which are not read again.
         """
         spark = saves.sparkSession
-        opened, shelf = run_together(
-            spark, lambda: None if batch_id else _as_opened(opening_items), lambda: _shelf_if_new(saves)
+        opened, (last_day, count) = run_together(
+            spark,
+            lambda: None if batch_id else _as_opened(opening_items),
+            saves.agg(or_zero(day_number(F.max("received_at"))), F.count("*")).first,
         )
 
         def with_opened(rows: DataFrame) -> DataFrame:
             return rows if batch_id else rows.unionByName(opened, allowMissingColumns=True)
 
         saves = saves.withColumns(dict(zip(_KEY, map(F.col, ITEM_KEY)))).withColumns(
-            {"shelf": shelf, "batch": F.lit(batch_id).cast("long")}
+            {"shelf": _shelf_if_new(last_day, count), "batch": F.lit(batch_id).cast("long")}
         )
+        revise_totals = self._totals.revise_staged if recount else self._totals.revise
         totals, agencies = run_together(
             spark,
-            lambda: self._totals.revise(batch_id, with_opened(_as_parts(saves))),
+            lambda: revise_totals(batch_id, with_opened(_as_parts(saves))),
             lambda: self._agencies.revise(
                 batch_id, saves.withColumnRenamed("currentrequestcharge", "charged")
             ),
@@ -155,14 +157,14 @@ class ItemTable:
 
         def post() -> None:
             if batch_id:
-                changes = _continued_changes(saves, totals.before, agencies.before)
+                changes = _continued_changes(saves, count, totals.before, agencies.before)
             else:
-                changes = changes_from_saves(saves, opening_totals(opened))
+                changes = changes_from_saves(saves, opening_totals(opened), count)
             changes = stage(changes.drop(*self._tracked), "changes")
             parts = with_opened(_as_parts(changes))
             run_together(spark, lambda: self._items.add(batch_id, parts), lambda: pass_on(changes))
 
-        run_together(spark, post, totals.save, agencies.save, lambda: recount(totals))
+        run_together(spark, post, totals.save, agencies.save, lambda: recount(totals) if recount else None)
 
     def read(self) -> DataFrame:
         """The items. ``merge_action`` and ``saves`` tell what has happened to each since the opening."""

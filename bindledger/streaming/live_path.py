@@ -60,10 +60,12 @@ def _assess(saves: DataFrame) -> DataFrame:
 def _as_counted(totals: DataFrame, unpublished: DataFrame) -> DataFrame:
     """What items add to the counters: each its last published save, with all charges but the later ones."""
     items = totals.where("last_published IS NOT NULL").selectExpr(
-        "pk AS quoteid", "sk AS reporttype", "last_published.*", "totalcharge"
+        "pk AS quoteid", "sk AS reporttype", "last_published.*", "last_unpublished_at", "totalcharge"
     )
+    # Few items can have a later charge, and only those are shuffled to meet it.
+    followed = items.where("last_unpublished_at >= received_at OR received_at IS NULL")
     charges = unpublished.select(*ITEM_KEY, F.struct(*CALL_ORDER).alias("position"), "currentrequestcharge")
-    of_items = attach(charges, as_counts(items), ITEM_KEY, "inner")
+    of_items = attach(charges, as_counts(followed), ITEM_KEY, "inner")
     later = of_items.where(F.col("position") > F.struct(*CALL_ORDER))
     credits = later.selectExpr(*AGENCY_MONTH, "0L", "0L", "-currentrequestcharge")
     return as_counts(items).select(*AGENCY_MONTH, *COUNTS, "totalcharge").union(credits)

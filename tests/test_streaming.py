@@ -18,6 +18,7 @@ from bindledger.catalog import JOBS
 from bindledger.plans.changes import change_publish
 from bindledger.sources.schemas import TABLES
 from bindledger.sources.tables import read_table
+from bindledger.streaming import live_path
 from bindledger.streaming.runner import Pace
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -324,3 +325,52 @@ def test_live_path_writes_every_stage(spark, tmp_path, out):
     assert bag(audit) == bag(
         [("001", None), ("MVR#Failure", "bad_payload"), ("UNKNOWN#Failure", "bad_json")]
     )
+
+
+def test_live_path_counts_its_saves_and_merges_their_totals_once(spark, tmp_path, out, monkeypatch):
+    frame, counted, merged_again = type(spark.range(0)), [], []
+    count, recount = frame.count, live_path.LivePath._count
+
+    def noting_count(rows):
+        counted.extend(rows.columns)
+        return count(rows)
+
+    def noting_totals(path, batch_id, saves, totals):
+        merged_again.append(not set(saves.inputFiles()).isdisjoint(totals.after.inputFiles()))
+        recount(path, batch_id, saves, totals)
+
+    monkeypatch.setattr(frame, "count", noting_count)
+    monkeypatch.setattr(live_path.LivePath, "_count", noting_totals)
+    data_dir = write_tables(tmp_path / "in", api_requests=[save("r1"), save("r2", policyNumber="P1")])
+    counters = JOBS["stream_requests_to_counters"](spark, data_dir, out)
+    assert bag(counters) == bag([("MVR", 202301, "A", 1, 1, 100, 0)])
+    assert merged_again == [False] and "request_id" not in counted
+
+
+def test_later_unpublished_charges_are_taken_off_despite_ties_repeats_and_nulls(spark):
+    # Each quote was last published by the call r5, and has unpublished calls of one charge each.
+    quotes = {
+        "none": (NOON, [], 10),
+        "earlier": (NOON, [(NOON - HOUR, "r9"), (None, "r9")], 10),
+        "later twice": (NOON, [(NOON + HOUR, "r1")] * 2, 8),
+        "tied": (NOON, [(NOON, "r4"), (NOON, "r6")], 9),
+        "timeless": (None, [(None, "r4"), (None, "r6")], 9),
+        None: (NOON, [(NOON + HOUR, None)], 9),
+    }
+    totals = spark.createDataFrame(
+        [
+            (name, "MVR", (at, "r5", name, 202301, False), max(filter(None, dict(calls)), default=None), 10)
+            for name, (at, calls, _) in quotes.items()
+        ],
+        "pk string, sk string, last_published struct<received_at:timestamp_ntz, request_id:string,"
+        " producercode:string, order_month:int, bound:boolean>, last_unpublished_at timestamp_ntz,"
+        " totalcharge int",
+    )
+    unpublished = spark.createDataFrame(
+        [(name, "MVR", *position, 1) for name, (_, calls, _) in quotes.items() for position in calls],
+        "quoteid string, reporttype string, received_at timestamp_ntz, request_id string,"
+        " currentrequestcharge int",
+    )
+    sums = live_path._as_counted(totals, unpublished).groupBy("producercode")
+    expected = [(name, 1, charge) for name, (_, _, charge) in quotes.items()]
+    assert bag(sums.sum("ordercounter", "totalcharge")) == bag(expected)
